@@ -30,7 +30,9 @@ def is_well_formed(line: Column, field_count: int) -> Column:
 
     Spark's CSV reader guesses what a stray quote meant, so it cannot be asked this question.
     """
-    return line.rlike(r"\A" + ",".join([_FIELD] * field_count) + r"\z")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    pattern = r"\A" + ",".join([_FIELD] * field_count) + r"\z"
+    return F.when(line.contains('"'), line.rlike(pattern)).otherwise(commas == field_count - 1)
 
 
 def split_fields(line: Column, names: Sequence[str]) -> Column:
@@ -45,8 +47,14 @@ def typed_field(field: Column, kind: str, missing_marks: Sequence[str] = MISSING
     return parse_number(field).cast(kind) if kind in ("float", "double") else parse_integer(field, kind)
 
 
-def type_width(field: Column) -> Column:
-    """The index in ``WIDENING_TYPES`` of the narrowest type that holds the field; null if it is empty."""
+def type_width(field: Column, missing_marks: Sequence[str]) -> Column:
+    """The index in ``WIDENING_TYPES`` of the narrowest type that holds the field; null for a missing mark."""
     integer = F.when(field.try_cast("int").isNotNull(), 0).when(field.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    number = F.when(field.rlike(INTEGER_PATTERN), integer).otherwise(2)
-    return F.when(field.rlike(NUMBER_PATTERN), number).when(field != "", 3)
+    starts_like_a_word = field >= "A"
+    return (
+        F.when(field.isNull() | field.isin(*missing_marks), None)
+        .when(starts_like_a_word, 3)
+        .when(field.rlike(INTEGER_PATTERN), integer)
+        .when(field.rlike(NUMBER_PATTERN), 2)
+        .otherwise(3)
+    )

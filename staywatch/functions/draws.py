@@ -23,14 +23,14 @@ class PortableDraws:
     key: str
     seed: int = DEFAULT_SEED
 
-    def digest(self, purpose: str) -> Column:
-        return F.md5(F.concat(F.lit(f"{self.seed}|{purpose}|"), F.col(self.key).cast("string")))
+    def digest(self, purpose: str | Column) -> Column:
+        return F.md5(F.concat_ws("|", F.lit(str(self.seed)), F.lit(purpose), F.col(self.key).cast("string")))
 
-    def uniform(self, purpose: str) -> Column:
+    def uniform(self, purpose: str | Column) -> Column:
         """A draw from [0, 1): the digest's first 13 hex digits as a fraction."""
         return F.conv(F.substring(self.digest(purpose), 1, 13), 16, 10).cast("long") / _OUTCOMES
 
-    def happens(self, purpose: str, chance: float) -> Column:
+    def happens(self, purpose: str | Column, chance: float) -> Column:
         """The same as ``uniform(purpose) < chance``, decided on the hex digits without converting them."""
         return F.lit(True) if chance >= 1 else self.digest(purpose) < f"{math.ceil(chance * _OUTCOMES):013x}"
 
@@ -42,11 +42,11 @@ class FastDraws:
     key: str
     seed: int = DEFAULT_SEED
 
-    def uniform(self, purpose: str) -> Column:
-        bits = F.xxhash64(F.lit(f"{self.seed}|{purpose}"), F.col(self.key).cast("long"))
+    def uniform(self, purpose: str | Column) -> Column:
+        bits = F.xxhash64(F.lit(str(self.seed)), F.lit(purpose), F.col(self.key).cast("long"))
         return F.shiftrightunsigned(bits, 12) / _OUTCOMES
 
-    def happens(self, purpose: str, chance: float) -> Column:
+    def happens(self, purpose: str | Column, chance: float) -> Column:
         return self.uniform(purpose) < chance
 
 

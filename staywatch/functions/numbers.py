@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 # Spark's own cast also accepts text such as '12d', '0x1p3' and 'NaN', so text is matched first.
 _DIGITS = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -14,20 +14,24 @@ DECIMAL_PATTERN = rf"\A\s*{_DIGITS}\s*\z"
 NUMBER_PATTERN = rf"\A\s*{_DIGITS}(?:[eE][+-]?[0-9]+)?\s*\z"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
-
-def is_finite(number: Column) -> Column:
-    """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
-    return F.abs(number.cast("double")) < math.inf
+# The usual case, which cannot overflow and so is converted only once.
+_SHORT_DECIMAL_PATTERN = r"\A[0-9]{1,18}(?:\.[0-9]*)?\z"
 
 
 def finite(number: Column) -> Column:
-    """The number in its own type, or null if it is NaN or infinite."""
-    return F.when(is_finite(number), number)
+    """The number, or null if it is infinite or NaN, which Spark orders above infinity."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
+def clean_number(table: DataFrame, name: str) -> Column:
+    """A numeric column in its own type, with NaN and infinity as null."""
+    return F.col(name) if isinstance(table.schema[name].dataType, IntegralType) else finite(F.col(name))
 
 
 def parse_number(text: Column) -> Column:
     """The finite double that the text holds, or null."""
-    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_DECIMAL_PATTERN), number).when(text.rlike(NUMBER_PATTERN), finite(number))
 
 
 def parse_integer(text: Column, kind: str = "int") -> Column:
@@ -40,8 +44,7 @@ def parse_integer(text: Column, kind: str = "int") -> Column:
 
 def amount(table: DataFrame, name: str) -> Column:
     """A text or numeric column as a double, fraction kept."""
-    column = F.col(name)
-    return parse_number(column) if _is_text(table, name) else finite(column.cast("double"))
+    return parse_number(F.col(name)) if _is_text(table, name) else clean_number(table, name).cast("double")
 
 
 def whole_amount(table: DataFrame, name: str) -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from staywatch.errors import LayoutError
 from staywatch.functions.literals import quoted
@@ -36,6 +36,8 @@ class RecordLayout:
         absent = [name for name in (self.identifier, self.total, self.label) if name not in self.columns]
         if absent:
             raise LayoutError(f"the record has no column named {', '.join(absent)}")
+        if len({name.lower() for name in (self.key, *self.columns)}) <= len(self.fields):
+            raise LayoutError(f"the key {self.key} and the record's columns must all have different names")
         for name, kind in self.fields:
             if "." in name or "`" in name:
                 raise LayoutError(f"column name {name!r} holds a dot or a backtick")
@@ -43,10 +45,10 @@ class RecordLayout:
                 raise LayoutError(f"column {name} is {kind}, not text or a number")
 
     @classmethod
-    def from_schema(cls, schema: StructType, key: str = "row_id", **roles: str) -> RecordLayout:
-        """Describe a table whose columns, apart from the key, are exactly the record."""
-        fields = tuple((field.name, field.dataType.simpleString()) for field in schema if field.name != key)
-        return cls(fields, key=key, **roles)
+    def of_columns(cls, columns: Iterable[tuple[str, str]], **roles: str) -> RecordLayout:
+        """Describe a table by its (name, type) pairs, such as ``dtypes``; all but the key belong to the record."""
+        key, total = roles.get("key", cls.key), roles.get("total", cls.total)
+        return cls(tuple((name, "string" if name == total else kind) for name, kind in columns if name != key), **roles)
 
     @property
     def columns(self) -> list[str]:
@@ -76,10 +78,9 @@ class RecordLayout:
 
     def is_complete(self) -> Column:
         """True if every required feature is a finite number. Never null."""
-        tests = [
-            f"{name} IS NOT NULL AND abs(double({name})) < double('Infinity')"
-            for name in map(quoted, self.required_features)
-        ]
+        fractional = [name for name in self.required_features if dict(self.fields)[name] not in INTEGER_TYPES]
+        tests = [f"{quoted(name)} IS NOT NULL" for name in self.required_features]
+        tests += [f"abs({quoted(name)}) < double('Infinity')" for name in fractional]
         return F.expr(" AND ".join(tests) or "true")
 
     def is_labelled(self) -> Column:

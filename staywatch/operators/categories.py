@@ -22,8 +22,9 @@ from staywatch.sources.scratch import checkpointed
 UNSEEN = 0
 LISTED_BYTES = 2 * 2**20
 
-# Up to this many values, scanning a constant array is cheaper than probing a hash table.
-SCANNED_VALUES = 48
+# Up to this length, scanning a comma-separated list is cheaper than probing a hash table.
+SCANNED_BYTES = 512
+SCANNED_VALUES_WITH_COMMA = 4
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,19 @@ class ListedCategories:
 
     def encode(self, rows: DataFrame, column: str, helper: str) -> tuple[DataFrame, Column]:
         """Return ``rows``, possibly with a new column ``helper``, and the code of ``column`` in them."""
-        if self.size <= SCANNED_VALUES:
-            place = F.array_position(array_literal(self.values, "string"), F.col(column))
-            return rows, F.coalesce(place.cast("int"), F.lit(self.code_of(None)))
-        side = local_table(rows.sparkSession, self._codes.items(), "category string, code int")
-        side_bytes = sum(ROW_OVERHEAD_BYTES + len((value or "").encode()) for value in self.values)
-        return _look_up(rows, side, side_bytes, column, helper)
+        texts = [value for value in self._codes if value is not None]
+        with_comma = [value for value in texts if "," in value]
+        text_bytes = sum(len(value.encode()) + 1 for value in texts)
+        if text_bytes > SCANNED_BYTES or len(with_comma) > SCANNED_VALUES_WITH_COMMA:
+            side = local_table(rows.sparkSession, self._codes.items(), "category string, code int")
+            return _look_up(rows, side, text_bytes + self.size * ROW_OVERHEAD_BYTES, column, helper)
+        plain = [value for value in texts if "," not in value]
+        place = F.find_in_set(column, F.lit(",".join(plain)))
+        # An empty list would still match empty text, at place 1.
+        code = F.get(array_literal([UNSEEN, *map(self.code_of, plain or [""])], "int"), place)
+        for value in with_comma:
+            code = F.when(F.col(column) == value, self.code_of(value)).otherwise(code)
+        return rows, F.coalesce(code, F.lit(self.code_of(None)))
 
     def decode(self, rows: DataFrame, code: Column, helper: str) -> tuple[DataFrame, Column]:
         """Return ``rows`` and the value that a valid ``code`` stands for."""

@@ -13,18 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.operators.lookup import attach
-from staywatch.operators.metrics import class_counts, ratio
+from staywatch.operators.metrics import class_counts, ratio, with_band
 from staywatch.operators.ordering import running_totals
 from staywatch.operators.selection import latest_per_key
 
 BANDS_PER_UNIT = 512
-OUTERMOST_MARGIN = 16.0
-
-
-def _banded(scored: DataFrame) -> DataFrame:
-    """Bands are right-closed, so band 0 ends exactly where predictions change."""
-    limited = F.greatest(F.least("margin", F.lit(OUTERMOST_MARGIN)), F.lit(-OUTERMOST_MARGIN))
-    return scored.withColumn("band", F.ceil(limited * BANDS_PER_UNIT))
 
 
 def _band_summary(banded: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,7 +45,7 @@ def best_f1_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     Ties go to the highest margin. Returns ``by``, threshold, flagged_rows, true_positives, f1, and
     default_f1 for flagging positive margins.
     """
-    banded, group = _banded(scored), Window.partitionBy(*by)
+    banded, group = with_band(scored, BANDS_PER_UNIT), Window.partitionBy(*by)
     caught, flagged = F.col("churners_above") + F.col("churners"), F.col("rows_above") + F.col("rows")
     if_churners_lead = _f1(caught, F.col("rows_above") + F.col("churners"))
     by_default = [F.zeroifnull(F.max(F.when(F.col("band") > 0, count)).over(group)) for count in (caught, flagged)]
@@ -91,7 +84,7 @@ def gains_table(scored: DataFrame, key: str, parts: int = 10) -> DataFrame:
     def part_at(place: str) -> Column:
         return F.expr(f"int({parts} * ({place} - 1) DIV all_rows) + 1")
 
-    banded = _banded(scored)
+    banded = with_band(scored, BANDS_PER_UNIT)
     is_cut = part_at("rows_above + 1") != part_at("rows_above + rows")
     bands = _band_summary(banded, []).select("band", "all_rows", "all_churners", is_cut.alias("is_cut"))
     steps = (

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions.numbers import amount, finite, whole_amount
+from staywatch.functions.numbers import amount, clean_number, whole_amount
 from staywatch.layout import SUBSCRIBER, RecordLayout
 from staywatch.operators.categories import UNSEEN, Categories, fit_categories, text_columns
 from staywatch.session import together
@@ -26,7 +26,7 @@ class Encoder:
     def expressions(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """Return ``rows`` with any lookups joined, and the encoded form of each column, in record order."""
         layout = self.layout
-        encoded = {name: finite(F.col(name)) for name in layout.required_features}
+        encoded = {name: clean_number(rows, name) for name in layout.required_features}
         encoded[layout.total] = F.coalesce(whole_amount(rows, layout.total), F.lit(self.total_fill))
         for name, categories in self.categories.items():
             rows, encoded[name] = categories.encode(rows, name, f"_code_{name}")

@@ -44,17 +44,11 @@ def infer_types(
 
     Returns ``by``, column_name, data_rows, empty_rows and inferred_type. A column without values is text.
     """
-    fields = _with_fields(lines, names, by)
-    widths = fields.withColumns({name: type_width(typed_field(F.col(name), "string", missing_marks)) for name in names})
-    summaries = widths.groupBy(*by).agg(
+    cells = _with_fields(lines, names, by).unpivot(list(by), list(names), "column_name", "field")
+    widths = cells.withColumn("width", type_width(F.col("field"), missing_marks))
+    widest = F.get(array_literal(WIDENING_TYPES, "string"), F.max("width"))
+    return widths.groupBy(*by, "column_name").agg(
         F.count("*").alias("data_rows"),
-        *(F.struct(F.count(name).alias("filled"), F.max(name).alias("width")).alias(name) for name in names),
-    )
-    widest = F.get(array_literal(WIDENING_TYPES, "string"), "summary.width")
-    return summaries.unpivot([*by, "data_rows"], list(names), "column_name", "summary").select(
-        *by,
-        "column_name",
-        "data_rows",
-        (F.col("data_rows") - F.col("summary.filled")).alias("empty_rows"),
+        F.count_if(F.isnull("width")).alias("empty_rows"),
         F.coalesce(widest, F.lit("string")).alias("inferred_type"),
     )

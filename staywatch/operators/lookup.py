@@ -58,7 +58,8 @@ def for_every(groups: DataFrame, figures: DataFrame, on: Sequence[str], counts:
 
     ``figures`` has at most one row per listed group, which bounds the broadcast.
     """
-    joined = groups.join(F.broadcast(figures), list(on), "left")
+    # A plain join would infer "key is not null" and push it, with all that computes the key, into the scan.
+    joined = join_null_safe(groups, F.broadcast(figures), on, "left")
     return joined.fillna(0, list(counts)) if counts else joined
 
 

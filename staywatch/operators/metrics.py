@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.operators.lookup import attach
-from staywatch.operators.ordering import RANGE, in_earlier_ranges, running_totals, totals_within_ranges
+from staywatch.operators.ordering import PLACE, RANGE, in_earlier_ranges, running_totals, sorted_in_ranges
 from staywatch.operators.scoring import Sigmoid
 from staywatch.sources.scratch import checkpointed
 
 # Probabilities are kept this far from 0 and 1 before their logarithm is taken.
 PROBABILITY_FLOOR = 2.0**-52
 
+OUTERMOST_MARGIN = 16.0
 AUC_BANDS_PER_UNIT = 128
 
 
@@ -37,34 +38,49 @@ def class_counts() -> list[Column]:
     return [F.count_if("churned").alias("churners"), F.count_if(~F.col("churned")).alias("stayers")]
 
 
-def margin_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Churners and stayers per distinct margin. Ties, however many, shrink to one row before any sort."""
-    return scored.groupBy(*by, "margin").agg(*class_counts())
+def with_band(scored: DataFrame, bands_per_unit: int) -> DataFrame:
+    """Add the margin's right-closed ``band``. The outermost ones are open-ended, so their number is fixed."""
+    limited = F.greatest(F.least("margin", F.lit(OUTERMOST_MARGIN)), F.lit(-OUTERMOST_MARGIN))
+    return scored.withColumn("band", F.ceil(limited * bands_per_unit))
 
 
-def roc_auc(counts: DataFrame, by: Sequence[str] = (), **sums: Column) -> DataFrame:
-    """Each group's churners, stayers and exact roc_auc, from its :func:`margin_counts`.
+def roc_auc(scored: DataFrame, by: Sequence[str] = (), **sums: Column) -> DataFrame:
+    """Each group's churners, stayers and exact roc_auc, from one range-partitioned sort.
 
     The area is the share of churner-stayer pairs in which the churner has the higher margin, ties
-    counting half. ``sums`` are further expressions to add up in the same pass.
+    counting half. Each churner is sorted in twice, before and after the stayers it ties with, and
+    both copies count the stayers below them. So tied rows need not meet in one task, however many
+    there are. ``sums`` are expressions of ``margin`` and ``churned`` to add up in the same pass.
     """
-    churners, stayers = F.col("churners"), F.col("stayers")
-    sums = {"churners": churners, "stayers": stayers, **sums}
+    tie_order = F.explode(F.expr("if(churned, array(-1, 1), array(0))")).alias("_tie_order")
+    copies = scored.select(*by, "margin", tie_order).withColumn("_source", F.spark_partition_id())
+    is_original = F.col("_tie_order") >= 0
     per_range = (
-        totals_within_ranges(counts, by, ["margin"], ["stayers"])
+        sorted_in_ranges(copies, [*by, "margin", "_tie_order", "_source"])
+        .withColumn("churned", F.col("_tie_order") != 0)
         .groupBy(RANGE, *by)
         .agg(
-            F.sum(churners * (F.col("running_stayers") - stayers / 2)).alias("_won"),
-            *(F.sum(value).alias(name) for name, value in sums.items()),
+            F.count_if("churned").alias("_copies"),
+            F.count_if(~F.col("churned")).alias("stayers"),
+            F.min(PLACE).alias("_first_place"),
+            F.sum(F.col(PLACE) * F.col("churned").cast("double")).alias("_places"),
+            *(F.sum(F.when(is_original, value)).alias(name) for name, value in sums.items()),
         )
     )
-    stayers_below = F.coalesce(in_earlier_ranges("stayers", by), F.lit(0)).cast("double")
+    copied = F.col("_copies").cast("double")
+    within_range = F.col("_places") - copied * (F.col("_first_place") + (copied - 1) / 2)
+    wins = (within_range + copied * F.zeroifnull(in_earlier_ranges("stayers", by))) / 2
     totals = (
-        per_range.withColumn("_won", F.col("_won") + churners * stayers_below)
+        per_range.withColumns({"_wins": wins, "churners": F.col("_copies")})
         .groupBy(*by)
-        .agg(F.sum("_won").alias("_won"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ["_wins", "churners", "stayers", *sums]))
+        .withColumn("churners", F.expr("churners DIV 2"))
     )
-    return totals.select(*by, *sums, ratio("_won", churners.cast("double") * stayers).alias("roc_auc"))
+    return totals.select(*by, "churners", "stayers", *sums, ratio("_wins", _pairs()).alias("roc_auc"))
+
+
+def _pairs() -> Column:
+    return F.col("churners").cast("double") * F.col("stayers")
 
 
 def approximate_roc_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.005) -> DataFrame:
@@ -74,33 +90,35 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str], max_error: float =
     holds different margins can be misjudged, each by a half. A group with too many of those is
     computed exactly instead.
     """
-    bands = scored.groupBy(*by, F.floor(F.col("margin") * AUC_BANDS_PER_UNIT).alias("band")).agg(
-        *class_counts(), (F.min("margin") < F.max("margin")).alias("is_mixed")
-    )
-    pairs = F.col("churners").cast("double") * F.col("stayers")
+    lower_bands = Window.partitionBy(*by).orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
     estimates = checkpointed(
-        roc_auc(bands.withColumnRenamed("band", "margin"), by, unsure_pairs=F.when(F.col("is_mixed"), pairs))
+        with_band(scored, AUC_BANDS_PER_UNIT)
+        .groupBy(*by, "band")
+        .agg(*class_counts(), (F.min("margin") < F.max("margin")).alias("is_mixed"))
+        .withColumn("wins", F.col("churners") * (F.sum("stayers").over(lower_bands) - F.col("stayers") / 2))
+        .withColumn("doubts", F.when(F.col("is_mixed"), _pairs() / 2).otherwise(0))
+        .groupBy(*by)
+        .agg(*(F.sum(name).alias(name) for name in ("churners", "stayers", "wins", "doubts")))
+        .withColumn("is_close", F.zeroifnull(ratio("doubts", _pairs())) < max_error)
     )
-    is_close = F.col("unsure_pairs") / 2 <= 0.99 * max_error * pairs
-    close, unsure = estimates.where(is_close).drop("unsure_pairs"), estimates.where(~is_close)
-    if unsure.isEmpty():
+    close = estimates.where("is_close").select(*by, "churners", "stayers", ratio("wins", _pairs()).alias("roc_auc"))
+    doubtful = estimates.where(~F.col("is_close")).select(*by, "is_close")
+    if doubtful.isEmpty():
         return close
-    unsure_rows = attach(scored, unsure.select(*by, "unsure_pairs"), by).where(F.col("unsure_pairs").isNotNull())
-    return close.unionByName(roc_auc(margin_counts(unsure_rows, by), by))
+    return close.unionByName(roc_auc(attach(scored, doubtful, by).where(~F.col("is_close")), by))
 
 
 def classification_metrics(scored: DataFrame, sigmoid: Sigmoid) -> DataFrame:
     """One row: row_count, accuracy, precision, recall and F1 weighted by class size, log_loss and roc_auc."""
-    churners, stayers, margin = F.col("churners"), F.col("stayers"), F.col("margin")
-    p_stay = sigmoid.p_stay(margin)
+    churned, p_stay = F.col("churned"), sigmoid.p_stay(F.col("margin"))
     totals = roc_auc(
-        margin_counts(scored),
-        caught=F.when(margin > 0, churners),
-        cleared=F.when(margin <= 0, stayers),
-        surprise=churners * _surprise(1 - p_stay) + stayers * _surprise(p_stay),
+        scored,
+        caught=(churned & is_correct()).cast("int"),
+        cleared=(~churned & is_correct()).cast("int"),
+        surprise=_surprise(F.when(churned, 1 - p_stay).otherwise(p_stay)),
     )
-    rows, caught, cleared = churners + stayers, F.col("caught"), F.col("cleared")
-    flagged = caught + stayers - cleared
+    churners, stayers, caught, cleared = map(F.col, ("churners", "stayers", "caught", "cleared"))
+    rows, flagged = churners + stayers, caught + stayers - cleared
 
     def weighted(churner_figure: Column, stayer_figure: Column) -> Column:
         return ratio(churners * F.zeroifnull(churner_figure) + stayers * F.zeroifnull(stayer_figure), rows)
@@ -123,7 +141,7 @@ def _surprise(probability: Column) -> Column:
 
 def curve_points(scored: DataFrame) -> DataFrame:
     """The ROC and precision-recall curves, one point per distinct margin from the highest down."""
-    counts = margin_counts(scored).withColumn("points", F.lit(1))
+    counts = scored.groupBy("margin").agg(*class_counts(), F.lit(1).alias("points"))
     points = running_totals(counts, [], [F.desc("margin")], ["points", "churners", "stayers"])
     all_churners, all_stayers = (F.lit(total or 0) for total in points.agg(F.sum("churners"), F.sum("stayers")).first())
     caught, misjudged = F.col("running_churners"), F.col("running_stayers")

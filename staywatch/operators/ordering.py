@@ -17,32 +17,27 @@ from staywatch.operators.lookup import join_null_safe
 from staywatch.sources.scratch import materialize
 
 RANGE = "_range"
+PLACE = "_place"
 
 # ``monotonically_increasing_id`` keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's place, from 1, in an ``order`` that has no ties."""
+def sorted_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add the number of each row's ``RANGE`` and its ``PLACE`` in it, both from 0.
+
+    The ranges are cut by a sample that differs between runs, so the result must be read only once.
+    """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Range boundaries come from a sample, so both readers below must see one stored outcome.
-    numbered = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
-    range_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    return numbered.withColumn(name, array_literal(list(starts), "bigint")[range_no] + F.col(name) % 2**_ROW_BITS)
+    return ranged.withColumns({RANGE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id() % 2**_ROW_BITS})
 
 
-def totals_within_ranges(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
-) -> DataFrame:
-    """Add the range number ``RANGE`` and ``running_<column>``, which restarts with each range and group."""
-    ranged = rows.repartitionByRange(*by, *order).withColumn(RANGE, F.spark_partition_id())
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    so_far = Window.partitionBy(RANGE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.repartitionById(ranges, RANGE).withColumns(
-        {f"running_{name}": F.sum(name).over(so_far) for name in columns}
-    )
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place, from 1, in an ``order`` that has no ties."""
+    numbered = materialize(sorted_in_ranges(rows, order))
+    sizes = dict(numbered.groupBy(RANGE).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    return numbered.select(*rows.columns, (F.get(array_literal(starts, "bigint"), RANGE) + F.col(PLACE)).alias(name))
 
 
 def in_earlier_ranges(column: str, by: Sequence[str]) -> Column:
@@ -55,19 +50,21 @@ def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<column>``: the group's sum up to and including the row."""
-    local = materialize(totals_within_ranges(rows, by, order, columns))
     keys = [RANGE, *by]
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = materialize(
+        rows.repartitionByRange(*by, *order)
+        .withColumn(RANGE, F.spark_partition_id())
+        .repartitionById(ranges, RANGE)
+        .withColumns({f"_local_{name}": F.sum(name).over(so_far) for name in columns})
+    )
     carried = (
         local.groupBy(*keys)
         .agg(*(F.sum(name).alias(name) for name in columns))
         .select(*keys, *(in_earlier_ranges(name, by).alias(f"_carried_{name}") for name in columns))
         .where(F.col(f"_carried_{columns[0]}").isNotNull())
     )
+    totals = ((F.col(f"_local_{name}") + F.zeroifnull(f"_carried_{name}")).alias(f"running_{name}") for name in columns)
     # Only the first group of a range can continue an earlier one: at most one row per range is broadcast.
-    return join_null_safe(local, F.broadcast(carried), keys, "left").select(
-        *rows.columns,
-        *(
-            (F.col(f"running_{name}") + F.coalesce(f"_carried_{name}", F.lit(0))).alias(f"running_{name}")
-            for name in columns
-        ),
-    )
+    return join_null_safe(local, F.broadcast(carried), keys, "left").select(*rows.columns, *totals)

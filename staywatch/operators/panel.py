@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions.literals import array_literal
-from staywatch.functions.numbers import finite, whole_amount
+from staywatch.functions.literals import array_literal, quoted
+from staywatch.functions.numbers import clean_number, whole_amount
 from staywatch.layout import SUBSCRIBER
 from staywatch.operators.categories import UNSEEN, ListedCategories
-from staywatch.operators.scoring import ChurnModel, predicted_label, stay_probability, usable_records
+from staywatch.operators.scoring import ChurnModel, margin_by_slot, predicted_label, stay_probability, usable_records
 from staywatch.sources.local import local_table
 
 _SLOT = "_slot"
@@ -50,18 +50,17 @@ class ModelPanel:
 
     def score_as_of(self, rows: DataFrame, time: str, keep: Sequence[str]) -> DataFrame:
         """Score each record with the highest version registered by its ``time``; nulls if there was none."""
-        slot = F.lit(None).cast("int")
-        if self.models:
-            slot = F.when(F.lit(False), slot)
-            for index, model in reversed(list(enumerate(self.models))):
-                slot = slot.when(F.col(time) >= F.lit(model.registered_at.isoformat()).cast("timestamp_ntz"), index)
+        available = [
+            f"if({quoted(time)} >= timestamp_ntz'{model.registered_at}', {slot}, NULL)"
+            for slot, model in enumerate(self.models)
+        ]
+        slot = F.expr(f"coalesce({', '.join([*reversed(available), 'int(NULL)'])})")
         return self._score_slot(self._encode_once(rows.withColumn(_SLOT, slot), [*keep, _SLOT]), keep)
 
     def score_each_encoded(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`score_each`, for features that are numbers already."""
         slots = array_literal(range(len(self.models)), "int")
-        features = {name: F.col(name) for name in self.layout.features}
-        return self._apply_weights(rows.withColumn(_SLOT, F.explode(slots)), features, keep)
+        return self._apply_weights(rows.withColumn(_SLOT, F.explode(slots)), "", keep)
 
     def _listed(self, feature: str) -> list[ListedCategories | None]:
         known = (model.encoder.categories[feature] for model in self.models)
@@ -73,7 +72,7 @@ class ModelPanel:
 
     def _encode_once(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         layout = self.layout
-        shared = {f"_x_{name}": finite(F.col(name)) for name in layout.required_features}
+        shared = {f"_x_{name}": clean_number(rows, name) for name in layout.required_features}
         shared[f"_x_{layout.total}"] = whole_amount(rows, layout.total)
         for name in layout.text_features:
             rows, shared[f"_x_{name}"] = self._pooled(name).encode(rows, name, f"_code_{name}")
@@ -84,12 +83,10 @@ class ModelPanel:
         return rows.select(*keep, *(value.alias(name) for name, value in shared.items()))
 
     def _score_slot(self, shared: DataFrame, keep: Sequence[str]) -> DataFrame:
-        layout = self.layout
-        features = {name: F.col(f"_x_{name}") for name in layout.features}
-        fill = self._by_slot(lambda model: model.encoder.total_fill, "int")
-        features[layout.total] = F.coalesce(features[layout.total], fill)
-        features.update({name: self._own_code(name) for name in layout.text_features})
-        return self._apply_weights(shared, features, keep)
+        total = f"_x_{self.layout.total}"
+        own = {f"_x_{name}": self._own_code(name) for name in self.layout.text_features}
+        own[total] = F.coalesce(total, self._by_slot(lambda model: model.encoder.total_fill, "int"))
+        return self._apply_weights(shared.withColumns(own), "_x_", keep)
 
     def _own_code(self, feature: str) -> Column:
         """Translate the pooled code of a text feature into the code that the row's version gives it."""
@@ -103,10 +100,8 @@ class ModelPanel:
                 code = F.when(F.col(_SLOT) == slot, F.col(f"_x{slot}_{feature}")).otherwise(code)
         return code
 
-    def _apply_weights(self, rows: DataFrame, features: dict[str, Column], keep: Sequence[str]) -> DataFrame:
-        margin = self._by_slot(lambda model: model.linear.intercept)
-        for name, value in features.items():
-            margin += self._by_slot(lambda model, name=name: model.linear.weights[name]) * value
+    def _apply_weights(self, rows: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
+        margin = margin_by_slot([model.linear for model in self.models], _SLOT, prefix)
         a, b = self._by_slot(lambda model: model.sigmoid.a), self._by_slot(lambda model: model.sigmoid.b)
         return rows.select(*keep, _SLOT, margin.alias("margin")).select(
             *keep,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.draws import DEFAULT_SEED, FastDraws, PortableDraws
+from staywatch.functions.literals import array_literal
 from staywatch.functions.numbers import amount, to_cents
 from staywatch.operators.categories import fit_categories, text_columns
 from staywatch.session import together
@@ -76,30 +77,42 @@ class Perturber:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The same rows and columns, disturbed. Fractional columns come out as doubles."""
-        order = rows.columns
-        rows = rows.withColumns({name: amount(rows, name) for name in [*self._means, *self._whole]})
+        order, bias = rows.columns, self._settings.bias
+        numbers = {name: amount(rows, name) for name in [*self._means, *self._whole]}
+        rows = rows.withColumns({**numbers, "_draws": self._cell_draws()})
         disturbed = {}
-        for name, mean in self._means.items():
-            rows = rows.withColumn(f"_moved_{name}", self._if_selected(name, self._moved(name, mean)))
-            disturbed[name] = F.coalesce(to_cents(F.col(f"_moved_{name}")), name)
-        for name in self._whole:
-            moved = stepped(F.col(name), self._noise(name) * WHOLE_SCALE)
-            disturbed[name] = self._if_selected(name, moved).otherwise(F.col(name).try_cast("int"))
-        for name, known in self._categories.items():
-            if choices := known.size - known.has_null:
-                code = F.floor(self._draws.uniform(f"{name}|choice") * choices) + (known.has_null + 1)
-                rows, redrawn = known.decode(rows, code, f"_redrawn_{name}")
-                disturbed[name] = self._if_selected(name, redrawn).otherwise(F.col(name))
+        for place, name in enumerate(self.columns):
+            value, draw = F.col(name), F.get("_draws", place)
+            if name in self._means:
+                moved = value + noise(draw, bias) * FRACTIONAL_SCALE * F.lit(self._means[name])
+                new_value = to_cents(F.greatest(moved, F.lit(0.0)))
+            elif name in self._whole:
+                value, new_value = value.try_cast("int"), stepped(value, noise(draw, bias) * WHOLE_SCALE)
+            else:
+                rows, new_value = self._redraw(rows, name, draw)
+            disturbed[name] = F.when(draw.isNull(), value).otherwise(new_value)
         return rows.withColumns(disturbed).select(*order)
 
-    def _moved(self, name: str, mean: float | None) -> Column:
-        return F.greatest(F.col(name) + self._noise(name) * FRACTIONAL_SCALE * F.lit(mean), F.lit(0.0))
-
-    def _noise(self, name: str) -> Column:
-        return noise(self._draws.uniform(f"{name}|noise"), self._settings.bias)
+    def _cell_draws(self) -> Column:
+        """An array with one entry per disturbed column: the cell's uniform draw, or null if it is not selected."""
+        cells = [
+            {"gate": f"{name}|gate", "use": f"{name}|{'choice' if name in self._categories else 'noise'}"}
+            for name in self.columns
+        ]
+        draws, chance = self._draws, self._settings.chance
+        return F.transform(
+            array_literal(cells, "struct<gate string, use string>"),
+            lambda cell: F.when(draws.happens(cell["gate"], chance), draws.uniform(cell["use"])),
+        )
 
-    def _if_selected(self, name: str, value: Column) -> Column:
-        return F.when(self._draws.happens(f"{name}|gate", self._settings.chance), value)
+    def _redraw(self, rows: DataFrame, name: str, draw: Column) -> tuple[DataFrame, Column]:
+        known = self._categories[name]
+        choices = known.size - known.has_null
+        if not choices:
+            return rows, F.col(name)
+        # Unselected cells look up a value too. Otherwise they would all share one key, null, in a join.
+        pick = F.coalesce(draw, FastDraws(self._draws.key).uniform("unselected"))
+        return known.decode(rows, F.floor(pick * choices) + (known.has_null + 1), f"_redrawn_{name}")
 
 
 def perturb(rows: DataFrame, key: str, perturbation: Perturbation = Perturbation()) -> DataFrame:

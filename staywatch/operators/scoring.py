@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -27,6 +27,17 @@ class LinearFunction:
         return F.expr(" + ".join([double_sql(self.intercept), *terms]))
 
 
+def margin_by_slot(functions: Sequence[LinearFunction], slot: str, prefix: str = "") -> Column:
+    """Each row's margin under the function whose index its ``slot`` column holds; null for a null slot."""
+
+    def own(values: Iterable[float]) -> str:
+        return f"get(array({', '.join(map(double_sql, values))}), {quoted(slot)})"
+
+    features = functions[0].weights if functions else ()
+    terms = [f"{own(function.weights[name] for function in functions)} * {quoted(prefix + name)}" for name in features]
+    return F.expr(" + ".join([own(function.intercept for function in functions), *terms])).cast("double")
+
+
 @dataclass(frozen=True)
 class Sigmoid:
     """Turns a margin into the probability that the customer stays."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.layout import SUBSCRIBER, RecordLayout
+from staywatch.operators.ordering import with_position
 from staywatch.operators.selection import latest_per_key
 from staywatch.session import together
 from staywatch.sources.merged_table import MergedTable
@@ -54,6 +55,12 @@ class CustomerTable:
         source_row = F.col(self._layout.key).alias("source_row_id")
         return self._customers.read().select(*self._layout.columns, source_row, "feed_date")
 
+    def as_snapshot(self) -> DataFrame:
+        """The records under new row keys, since those of the snapshot and of the feed may collide."""
+        layout = self._layout
+        numbered = with_position(self.read().select(*layout.columns), [layout.identifier], layout.key)
+        return numbered.select(layout.key, *layout.columns)
+
     def quarantined(self) -> DataFrame:
         return self._unidentified.read()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from staywatch.layout import SUBSCRIBER, RecordLayout
 from staywatch.operators.export_lines import malformed_lines, staged_records
 from staywatch.session import together
+from staywatch.sources.csv_files import holds_csv, infer_layout, read_export
 from staywatch.sources.datasets import Dataset
 from staywatch.sources.outputs import ensure_apart, replace_table
 from staywatch.sources.store import ModelStore
@@ -23,11 +24,26 @@ def stage_lines(lines: DataFrame, target: str, quarantine: str, layout: RecordLa
     return staged
 
 
-def stage_into_store(lines: DataFrame, store: ModelStore, layout: RecordLayout = SUBSCRIBER) -> Dataset:
-    """Stage an export as a dataset of the store, whose :func:`quarantine_path` gets the malformed lines."""
-    dataset = store.add_dataset(staged_records(lines, layout))
-    replace_table(malformed_lines(lines, layout), quarantine_path(store, dataset))
-    return dataset
+def stage_source(
+    source: str, store: ModelStore, layout: RecordLayout | None = SUBSCRIBER, **roles: str
+) -> tuple[Dataset, RecordLayout]:
+    """Copy a snapshot into the store, from CSV files, from a Parquet table of their lines, or from one of records.
+
+    Without a ``layout``, one is inferred from the source and the ``roles`` of its special columns.
+    Malformed lines go to the dataset's :func:`quarantine_path`.
+    """
+    if holds_csv(store.spark, source):
+        rows, layout = read_export(store.spark, source, layout, **roles)
+    else:
+        rows = store.spark.read.parquet(str(source))
+    if "line_text" not in rows.columns:
+        layout = layout or RecordLayout.of_columns(rows.dtypes, **roles)
+        layout.check(rows, str(source))
+        return store.add_dataset(rows), layout
+    layout = layout or infer_layout(rows, **roles)
+    dataset = store.add_dataset(staged_records(rows, layout))
+    replace_table(malformed_lines(rows, layout), quarantine_path(store, dataset))
+    return dataset, layout
 
 
 def quarantine_path(store: ModelStore, dataset: Dataset) -> str:

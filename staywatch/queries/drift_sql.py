@@ -109,7 +109,8 @@ GATE_SENSITIVITY = f"""
         FROM unnest([30, 100]) a(chance_percent), unnest([-1, 0, 1]) b(bias), unnest([10, 20, 40]) c(noise_scale)),
     shifted AS (
         SELECT tenure AS old_tenure, * REPLACE (if({draw("tenure", "gate")} < g.chance_percent / 100,
-            greatest(0, tenure + trunc((g.bias - 1 + 2 * {draw("tenure", "noise")}) * g.noise_scale)), tenure) AS tenure)
+            greatest(0, tenure + trunc((g.bias - 1 + 2 * {draw("tenure", "noise")}) * g.noise_scale)),
+            tenure) AS tenure)
         FROM subscribers_current, settings WHERE {COMPLETE})
     SELECT g.chance_percent, g.bias, g.noise_scale,
         (SELECT count(*) FROM shifted WHERE shifted.g = settings.g AND tenure <> old_tenure) AS changed_rows,

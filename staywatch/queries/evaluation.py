@@ -11,6 +11,7 @@ from staywatch.operators.split import TRAIN, exact_split
 from staywatch.plans.training import backfill_metrics
 from staywatch.queries.workspace import new_store
 from staywatch.reports import model_quality, robustness
+from staywatch.sources.scratch import materialize
 from staywatch.sources.tables import Tables
 
 
@@ -23,7 +24,8 @@ def training_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The quality figures that every run logs, for the latest model on the current training rows."""
     tables = Tables(spark, folder)
     model = tables.latest_model()
-    return classification_metrics(model.score_usable(_training_records(tables)), model.sigmoid)
+    margins = materialize(model.score_usable(_training_records(tables)).select("margin", "churned"))
+    return classification_metrics(margins, model.sigmoid)
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def with_split(table: str) -> str:
         <= (count(*) OVER () + 4) // 5 THEN 'test' ELSE 'train' END AS split FROM {table})"""
 
 
-_PASSED_THROUGH = f"support_calls AS x_support_calls, tenure AS x_tenure, {number('monthly_charges')} AS x_monthly_charges"
+_PASSED_THROUGH = f"{each('@ AS x_@', NUMERIC[:2])}, {number('monthly_charges')} AS x_monthly_charges"
 
 
 def with_own_codes(table: str) -> str:
@@ -97,7 +97,8 @@ def bin_of(value: str) -> str:
 def psi_bins(baseline: str, candidate: str, range_of: str = "true") -> str:
     """Ten rows per group. Each side is a SELECT of (group, value); ``range_of`` picks the rows that span the bins."""
     return f"""(
-        WITH sides(g, x, is_candidate) AS (SELECT *, false FROM ({baseline}) UNION ALL SELECT *, true FROM ({candidate})),
+        WITH sides(g, x, is_candidate) AS (
+            SELECT *, false FROM ({baseline}) UNION ALL SELECT *, true FROM ({candidate})),
         ranged AS (
             SELECT *, min(x::DOUBLE) FILTER ({range_of}) OVER (PARTITION BY g) AS lo,
                 max(x::DOUBLE) FILTER ({range_of}) OVER (PARTITION BY g) AS hi FROM sides),

@@ -10,10 +10,11 @@ from staywatch.operators.split import TEST, exact_split
 from staywatch.plans import monitoring, training
 from staywatch.plans.catch_up import FeedMonitor
 from staywatch.plans.preparation import write_splits
-from staywatch.plans.staging import stage_into_store
+from staywatch.plans.staging import stage_source
 from staywatch.queries.workspace import new_store
 from staywatch.reports import model_quality
 from staywatch.reports.experiments import Experiments
+from staywatch.session import together
 from staywatch.sources.local import local_table
 from staywatch.sources.scratch import scratch_path
 from staywatch.sources.tables import Tables
@@ -23,7 +24,7 @@ def retrain_model(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain from the raw export, then score its test rows with the model reloaded from the store."""
     tables = Tables(spark, folder)
     store = new_store(spark, tables.models)
-    version = training.retrain(stage_into_store(tables.export_lines(), store), store)
+    version = training.retrain_from(spark, tables.path("export_lines"), store.path)
     model = store.load()
     return model.score_usable(store.current().test_records(model.layout)).select(
         *(SUBSCRIBER.key, SUBSCRIBER.label, model.version_column(), "margin", "prediction", "p_stay"),
@@ -34,8 +35,11 @@ def retrain_model(spark: SparkSession, folder: str) -> DataFrame:
 def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     """Two daily runs of the monitor on the candidate; after a retrain, the second has nothing to do."""
     tables, store = Tables(spark, folder), new_store(spark)
-    monitoring.initialise(store, tables.snapshot("current"), tables.models)
-    candidate = store.add_dataset(tables.snapshot("candidate"))
+    _, (candidate, _) = together(
+        spark,
+        lambda: monitoring.initialise(store, tables.snapshot("current"), tables.models),
+        lambda: stage_source(tables.path("subscribers_candidate"), store),
+    )
     runs = []
     for run_no in (1, 2):
         outcome = monitoring.monitor(candidate, store)

@@ -38,8 +38,7 @@ class Experiments:
     def out_of_fold_scores(self) -> DataFrame:
         """Each training row's margin from a fit that did not see it, and the sigmoid fitted to those margins."""
         layout = self._layout
-        (folds,) = self._trainer().cross_validate([self._settings.cost])
-        scored = self._examples.withColumns({"fold_no": folds.fold, "margin": folds.margin()})
+        scored = self._trainer().cross_validate([self._settings.cost])
         sigmoid = fit_sigmoid(scored)
         return scored.select(
             layout.key,
@@ -67,12 +66,11 @@ class Experiments:
 
     def cost_search(self, exponents: Sequence[int] = (-2, -1, 0, 1)) -> DataFrame:
         """Cross-validated accuracy for each cost 10^exponent; the best is ``chosen``, the smaller cost on a tie."""
-        validations = self._trainer().cross_validate([10.0**exponent for exponent in exponents])
-        margins = {f"margin_{index}": validation.margin() for index, validation in enumerate(validations)}
-        row_count, *shares = self._examples.withColumns(margins).agg(F.count("*"), *map(accuracy, margins)).first()
-        accuracies = dict(zip(exponents, shares))
-        chosen = max(sorted(exponents), key=accuracies.get)
-        rows = [(exponent, row_count, share, exponent == chosen) for exponent, share in accuracies.items()]
+        scored = self._trainer().cross_validate([10.0**exponent for exponent in exponents])
+        measured = scored.groupBy("cost_no").agg(F.count("*"), accuracy()).collect()
+        results = sorted((exponents[cost_no], row_count, share) for cost_no, row_count, share in measured)
+        best = max(results, key=lambda result: result[-1])
+        rows = [(*result, result is best) for result in results]
         return local_table(self._spark, rows, "cost_exponent int, row_count bigint, cv_accuracy double, chosen boolean")
 
     def fit_per_segment(self, segment: str = "market", min_rows: int = 30) -> DataFrame:

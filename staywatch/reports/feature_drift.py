@@ -16,7 +16,7 @@ from staywatch.functions.numbers import amount, whole_amount
 from staywatch.layout import SUBSCRIBER, RecordLayout
 from staywatch.operators.encoding import Encoder
 from staywatch.operators.lookup import for_every
-from staywatch.operators.metrics import margin_counts, roc_auc
+from staywatch.operators.metrics import roc_auc
 from staywatch.operators.scoring import ChurnModel, LinearFunction
 from staywatch.operators.split import TEST, TRAIN, exact_split
 from staywatch.operators.stability import bin_table, both_sides, count_sides, index_table, pooled_histograms
@@ -55,7 +55,8 @@ def quantile_psi(
     Outliers cannot squeeze these bins as they do equal-width ones. An edge's rank is off by at most
     1 / ``accuracy`` of the rows; the counts are exact for the edges returned.
     """
-    before, after = (side.withColumns({name: amount(side, name) for name in features}) for side in (baseline, candidate))
+    before = baseline.withColumns({name: amount(baseline, name) for name in features})
+    after = candidate.withColumns({name: amount(candidate, name) for name in features})
     levels = [i / bins for i in range(1, bins)]
     quantiles = before.agg(*(F.percentile_approx(name, levels, accuracy) for name in features)).first()
     edges = {name: found or [] for name, found in zip(features, quantiles)}
@@ -118,4 +119,4 @@ def tell_snapshots_apart(current: DataFrame, candidate: DataFrame, encoder: Enco
         "snapshot", layout.key, (1 / (1 + F.exp(-log_odds.margin()))).alias("p_candidate")
     )
     ranked = tested.select(F.col("p_candidate").alias("margin"), is_candidate.alias("churned"))
-    return tested.withColumn("roc_auc", F.lit(roc_auc(margin_counts(ranked)).first().roc_auc).cast("double"))
+    return tested.withColumn("roc_auc", F.lit(roc_auc(ranked).first().roc_auc).cast("double"))

@@ -11,7 +11,7 @@ from staywatch.functions.psi import bin_between
 from staywatch.operators.calibration import fit_sigmoids
 from staywatch.operators.cutoffs import best_f1_thresholds
 from staywatch.operators.lookup import for_every
-from staywatch.operators.metrics import accuracy, approximate_roc_auc, margin_counts, ratio, roc_auc
+from staywatch.operators.metrics import accuracy, approximate_roc_auc, is_correct, ratio, roc_auc
 from staywatch.operators.panel import ModelPanel
 from staywatch.operators.scoring import ChurnModel, predicted_label
 from staywatch.operators.selection import latest_per_key
@@ -63,10 +63,8 @@ def calibration_bands(records: DataFrame, model: ChurnModel, bands: int = 10) ->
 
 def rank_versions(records: DataFrame, panel: ModelPanel) -> DataFrame:
     """Each version's accuracy, exact ROC AUC and place by accuracy; ties go to the newer version."""
-    by = ["model_version"]
-    correct = F.when(F.col("margin") > 0, F.col("churners")).otherwise(F.col("stayers"))
-    counts = margin_counts(panel.score_usable(records), by)
-    figures = roc_auc(counts, by, row_count=F.col("churners") + F.col("stayers"), correct_rows=correct)
+    scored = panel.score_usable(records)
+    figures = roc_auc(scored, ["model_version"], row_count=F.lit(1), correct_rows=is_correct().cast("int"))
     measured = {row.model_version: (row.correct_rows, row.row_count, row.roc_auc) for row in figures.collect()}
     standings = [(*measured.get(model.version, (0, 0, None)), model) for model in panel.models]
     standings.sort(key=lambda standing: (standing[0], standing[-1].version), reverse=True)
@@ -109,13 +107,15 @@ def prediction_flips(records: DataFrame, old: ChurnModel, new: ChurnModel) -> Da
     layout, models = new.layout, {"old": old, "new": new}
     both = new.with_margin(old.with_margin(records.where(layout.is_complete()), "old_margin"), "new_margin")
     margins = {age: F.col(f"{age}_margin") for age in models}
-    return both.where((margins["old"] > 0) != (margins["new"] > 0)).select(
+    flip = F.struct(
         layout.key,
         layout.identifier,
         *(model.version_column(f"{age}_version") for age, model in models.items()),
         *(predicted_label(margins[age], layout).alias(f"{age}_prediction") for age in models),
         *(model.sigmoid.p_stay(margins[age]).alias(f"{age}_p_stay") for age, model in models.items()),
     )
+    # A filter would get its own copy of both margins, making the generated code too long for the JVM to compile.
+    return both.select(F.inline(F.when((margins["old"] > 0) != (margins["new"] > 0), F.array(flip))))
 
 
 def served_accuracy(requests: DataFrame, feed: DataFrame, panel: ModelPanel) -> DataFrame:

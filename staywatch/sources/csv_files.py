@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from staywatch.errors import LayoutError
 from staywatch.functions.csv_text import DIALECT, MISSING_MARKS
-from staywatch.layout import SUBSCRIBER, RecordLayout
+from staywatch.layout import RecordLayout
 from staywatch.operators.export_lines import infer_types
 from staywatch.operators.lookup import attach
 from staywatch.operators.ordering import running_totals
+from staywatch.sources.folder import Folder
 from staywatch.sources.scratch import materialize
 
 
@@ -74,11 +75,25 @@ def header_names(lines: DataFrame) -> list[str]:
     return next(csv.reader([variants[0].header]))
 
 
-def infer_layout(lines: DataFrame, missing_marks: Sequence[str] = MISSING_MARKS, **roles: str) -> RecordLayout:
-    """Describe an export by its header and by the types that hold all its values. The total stays text."""
+def infer_layout(lines: DataFrame, **roles: str) -> RecordLayout:
+    """Describe an export by its header and the types that hold all its values. ``roles`` name its special columns."""
     names = header_names(lines)
-    inferred = infer_types(lines, names, by=[], missing_marks=missing_marks)
-    kinds = dict(inferred.select("column_name", "inferred_type").collect())
-    for role in ("identifier", "total", "label"):
-        kinds[roles.get(role, getattr(SUBSCRIBER, role))] = "string"
-    return RecordLayout(tuple((name, kinds[name]) for name in names), **roles)
+    layout = RecordLayout(tuple((name, "string") for name in names), **roles)
+    inferred = infer_types(lines, names, by=[], missing_marks=MISSING_MARKS).select("column_name", "inferred_type")
+    kinds = {name: kind for name, kind in inferred.collect() if name in layout.features}
+    return RecordLayout.of_columns(((name, kinds.get(name, "string")) for name in names), **roles)
+
+
+def read_export(
+    spark: SparkSession, path: str, layout: RecordLayout | None = None, **roles: str
+) -> tuple[DataFrame, RecordLayout]:
+    """An export's lines and its layout, which is inferred unless given. Fields go by position, so headers must fit."""
+    lines = read_export_lines(spark, path)
+    if layout and (names := header_names(lines)) != layout.columns:
+        raise LayoutError(f"{path} has the columns {names}, expected {layout.columns}")
+    return lines, layout or infer_layout(lines, **roles)
+
+
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path names CSV files, plain or compressed, or a folder that holds some."""
+    return any(re.search(r"\.csv(\.\w+)?$", name, re.IGNORECASE) for name in (str(path), *Folder(spark, path).names()))

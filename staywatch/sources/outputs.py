@@ -21,5 +21,6 @@ def ensure_apart(spark: SparkSession, target: str, *inputs: str) -> None:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and return what is stored."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(str(path))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)

@@ -15,20 +15,17 @@ from staywatch.sources.merged_table import MergedTable
 from staywatch.sources.scratch import materialize
 from staywatch.sources.store import ModelStore
 from staywatch.sources.tables import feed_schema, requests_schema
-from staywatch.streaming.batch_tables import DailyTable
+from staywatch.streaming.batch_tables import BatchTable, DatedBatch
 from staywatch.streaming.job import StreamJob
 
+# Requests are filed by the service's clock, which copies share and which a caller cannot set.
+_REQUEST = "request_id bigint, received_at timestamp_ntz"
+
 
 def _request_time() -> Column:
     return F.coalesce("requested_at", "received_at")
 
 
-def _seen_requests(job: StreamJob, columns: str) -> DailyTable:
-    """Filed by the service's clock, which copies of a request share and which a caller cannot set."""
-    schema = f"request_id bigint, received_at timestamp_ntz, {columns}"
-    return DailyTable(job.spark, job.location("requests"), schema, "received_at")
-
-
 class HourlyPredictions(StreamJob):
     """Requests, rejections, predicted churners and the mean score, for each clock hour and caller."""
 
@@ -37,7 +34,7 @@ class HourlyPredictions(StreamJob):
         super().__init__(store.spark, output, requests_schema(self._model.layout))
         keys = "hour_start timestamp_ntz, caller string"
         figures = "requests bigint, rejected bigint, predicted_churners bigint, p_stay_sum double, mean_p_stay double"
-        self._seen = _seen_requests(self, f"{keys}, margin double")
+        self._seen = BatchTable(self.spark, self.location("requests"), f"{_REQUEST}, {keys}, margin double")
         self._hours = MergedTable(self.spark, self.location("hours"), f"{keys}, {figures}", self._add_up)
 
     @staticmethod
@@ -51,7 +48,7 @@ class HourlyPredictions(StreamJob):
         midnight = F.to_date(_request_time()).cast("timestamp_ntz")
         hour_start = midnight + F.make_dt_interval(hours=F.hour(_request_time()))
         scored = self._model.with_margin(batch).withColumn("hour_start", hour_start)
-        fresh = self._seen.append_new(scored, "request_id", batch_id, self._seen.days_of(batch))
+        fresh = DatedBatch(self._seen, batch, batch_id, "received_at").store_first_seen(scored, "request_id")
         added = fresh.groupBy("hour_start", "caller").agg(
             F.count("*").alias("requests"),
             F.count_if(F.isnull("margin")).alias("rejected"),
@@ -76,7 +73,7 @@ class DailyDrift(StreamJob):
         super().__init__(store.spark, output, requests_schema(latest.layout))
         self._baseline = self.decide_once("baseline", lambda: _measure_baseline(baseline, latest))
         self._model = store.load(self._baseline["version"])
-        self._seen = _seen_requests(self, "request_date date, bin_no int")
+        self._seen = BatchTable(self.spark, self.location("requests"), f"{_REQUEST}, request_date date, bin_no int")
         figures = "request_date date, candidate_counts array<bigint>, requests bigint, psi double, drifted boolean"
         self._days = MergedTable(self.spark, self.location("days"), figures, self._add_up)
 
@@ -92,7 +89,7 @@ class DailyDrift(StreamJob):
         binned = self._model.score_complete(batch).withColumns(
             {"request_date": F.to_date(_request_time()), "bin_no": psi.bin_between("p_stay", self._baseline["edges"])}
         )
-        fresh = self._seen.append_new(binned, "request_id", batch_id, self._seen.days_of(batch))
+        fresh = DatedBatch(self._seen, batch, batch_id, "received_at").store_first_seen(binned, "request_id")
         added = fresh.groupBy("request_date").agg(psi.count_per_bin().alias("candidate_counts"))
         self._days.merge(added, f"batch-{batch_id}")
 
@@ -142,8 +139,7 @@ class DailyAccuracy(StreamJob):
         layout = self._layout = self._model.layout
         super().__init__(store.spark, output, feed_schema(layout))
         keys = f"`{layout.identifier}` string, feed_date date, loaded_at timestamp_ntz, `{layout.key}` bigint"
-        scored = f"{keys}, churned boolean, margin double"
-        self._rows = DailyTable(self.spark, self.location("rows"), scored, "feed_date")
+        self._rows = BatchTable(self.spark, self.location("rows"), f"{keys}, churned boolean, margin double")
         figures = "feed_date date, row_count bigint, churners bigint, predicted_churners bigint, accuracy double"
         self._days = MergedTable(self.spark, self.location("days"), f"{figures}, batch_id bigint", self._last_counted)
 
@@ -151,9 +147,6 @@ class DailyAccuracy(StreamJob):
     def _last_counted(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["feed_date"], ["batch_id"])
 
-    def _standing(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [self._layout.identifier, "feed_date"], ["loaded_at", self._layout.key])
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         layout = self._layout
         scored = self._model.with_margin(batch.where(F.isnotnull(layout.identifier))).select(
@@ -161,9 +154,10 @@ class DailyAccuracy(StreamJob):
             layout.is_churner().alias("churned"),
             F.when(layout.is_labelled(), F.col("margin")).alias("margin"),
         )
-        self._rows.append(scored, batch_id)
-        touched = self._standing(self._rows.read(self._rows.days_of(batch)))
-        figures = touched.groupBy("feed_date").agg(
+        dated = DatedBatch(self._rows, batch, batch_id, "feed_date")
+        rivals = dated.store(scored).unionByName(dated.earlier_rows())
+        standing = latest_per_key(rivals, [layout.identifier, "feed_date"], ["loaded_at", layout.key])
+        figures = standing.groupBy("feed_date").agg(
             F.count("margin").alias("row_count"),
             F.count_if(F.col("churned") & F.isnotnull("margin")).alias("churners"),
             F.count_if(F.col("margin") > 0).alias("predicted_churners"),

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from staywatch.queries import (
@@ -18,6 +20,7 @@ from staywatch.queries import (
     training,
     training_sql,
 )
+from tests.builders import write_awkward_tables
 from tests.comparison import assert_matches_sql
 
 QUERY_SQL = {
@@ -77,8 +80,36 @@ QUERY_SQL = {
     streams.stream_daily_accuracy: streams_sql.DAILY_ACCURACY,
 }
 
+_OTHER_DATA = ["subscribers_initial", "daily_feed", "score_requests", "request_payloads", "export_lines", "orders"]
+EMPTIED_TABLES = {
+    "awkward": [],
+    "no baseline": ["subscribers_current"],
+    "no rows": ["subscribers_current", "subscribers_candidate", *_OTHER_DATA],
+}
+
+
+def _cases():
+    for query, sql in QUERY_SQL.items():
+        has_baseline = "subscribers_current" in sql and "psi" in sql
+        for tables in ["sample", "awkward", "no rows", *["no baseline"] * has_baseline]:
+            yield pytest.param(query, tables, id=f"{query.__name__}, {tables}")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """Starts the selected cases together: on tables this small, one query keeps only one core busy."""
+    folders = {name: write_awkward_tables(tmp_path_factory.mktemp("in"), empty) for name, empty in EMPTIED_TABLES.items()}
+    folders["sample"] = str(data_root / "sf0.01")
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), QUERY_SQL[query], folders[tables])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("query", QUERY_SQL)
-def test_on_sample_tables(spark, data_root, query):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, folder), QUERY_SQL[query], folder)
+@pytest.mark.parametrize(("query", "tables"), list(_cases()))
+def test_query_matches_its_sql(request, comparisons, query, tables):
+    comparisons[request.node.name].result()
