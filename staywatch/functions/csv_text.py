@@ -17,7 +17,12 @@ MISSING_MARKS = (
 )
 
 # Inner quotes are doubled, a backslash is plain text, and white space belongs to the value.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # Types that a field can be inferred to have; each holds every value of those before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")

@@ -83,7 +83,7 @@ def churn_targets(churned: np.ndarray) -> np.ndarray:
 
 
 def _solve(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
-    scale = np.sqrt(np.diag(matrix))
+    scale = np.sqrt(np.diag(matrix) + (np.diag(matrix) == 0))
     return np.linalg.pinv(matrix / np.outer(scale, scale), hermitian=True) @ (right / scale) / scale
 
 

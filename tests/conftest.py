@@ -56,3 +56,25 @@ def set_conf(spark):
 def many_partitions(set_conf):
     """Keep Spark from merging small shuffle partitions, so that a few rows are spread like many."""
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Make the next call of a method fail, or the next one for which ``when(*arguments)`` holds."""
+
+    def arm(owner, name: str, when=lambda *arguments: True) -> None:
+        original = getattr(owner, name)
+
+        def interrupted(*arguments, **keywords):
+            if when(*arguments):
+                monkeypatch.setattr(owner, name, original)
+                raise Stopped(name)
+            return original(*arguments, **keywords)
+
+        monkeypatch.setattr(owner, name, interrupted)
+
+    return arm
