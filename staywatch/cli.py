@@ -7,6 +7,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,12 +23,15 @@ from staywatch.queries.catalog import all_queries
 from staywatch.session import build_session
 from staywatch.sources.csv_files import read_export, write_csv
 from staywatch.sources.outputs import ensure_apart, replace_table
+from staywatch.sources.scratch import discard_scratch, scratch_root
 from staywatch.sources.store import ModelStore
 from staywatch.sources.tables import models_from_registry
 from staywatch.streaming.running_reports import DailyAccuracy, DailyDrift, HourlyPredictions, LatestRisk
 from staywatch.streaming.serving import AsOfService, PayloadService, RequestService
 from staywatch.streaming.staging import ExportStaging
 
+logger = logging.getLogger(__name__)
+
 SHOWN_ROWS = 100
 
 ROLES = {
@@ -238,11 +242,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staywatch").setLevel(logging.INFO)
+    callers_session = SparkSession.getActiveSession()
+    spark = callers_session or build_session(args.master)
     try:
-        result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        with ExitStack() as at_end:
+            logger.info("intermediate results go to %s", scratch_root(spark))
+            if callers_session is None:
+                at_end.callback(discard_scratch, spark)
+            if (result := args.run(spark, args)) is not None:
+                result.show(SHOWN_ROWS, truncate=60)
     except StaywatchError as error:
         print(f"staywatch: {error}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(SHOWN_ROWS, truncate=60)
     return 0

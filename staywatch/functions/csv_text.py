@@ -42,7 +42,8 @@ def is_well_formed(line: Column, field_count: int) -> Column:
 
 def split_fields(line: Column, names: Sequence[str]) -> Column:
     """A well-formed line as a struct of unquoted text fields. An empty field may be null or ''."""
-    return F.from_csv(line, ", ".join(f"{quoted(name)} string" for name in names), {**DIALECT, "lineSep": "\n"})
+    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    return F.from_csv(line, schema, {**DIALECT, "lineSep": "\n"})
 
 
 def typed_field(field: Column, kind: str, missing_marks: Sequence[str] = MISSING_MARKS) -> Column:

@@ -24,7 +24,7 @@ class PortableDraws:
     seed: int = DEFAULT_SEED
 
     def digest(self, purpose: str | Column) -> Column:
-        return F.md5(F.concat_ws("|", F.lit(str(self.seed)), F.lit(purpose), F.col(self.key).cast("string")))
+        return F.md5(F.concat(F.lit(f"{self.seed}|"), F.lit(purpose), F.lit("|"), F.col(self.key).cast("string")))
 
     def uniform(self, purpose: str | Column) -> Column:
         """A draw from [0, 1): the digest's first 13 hex digits as a fraction."""

@@ -65,7 +65,7 @@ class ListedCategories:
         return rows, F.coalesce(code, F.lit(self.code_of(None)))
 
     def decode(self, rows: DataFrame, code: Column, helper: str) -> tuple[DataFrame, Column]:
-        """Return ``rows`` and the value that a valid ``code`` stands for."""
+        """Return ``rows`` and the value that ``code`` stands for, or null if there is none."""
         return rows, F.get(array_literal(self.values, "string"), code.cast("int") - 1)
 
 

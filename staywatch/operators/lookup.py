@@ -16,9 +16,10 @@ ROW_OVERHEAD_BYTES = 64
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The memory that a row of numbers and text takes in a hash table, roughly."""
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES}L", *texts]))
+    """The memory that a row of numbers, text and arrays of numbers takes in a hash table, roughly."""
+    texts = [f"zeroifnull(octet_length({quoted(name)}))" for name, kind in table.dtypes if kind == "string"]
+    arrays = [f"8L * zeroifnull(array_size({quoted(name)}))" for name, kind in table.dtypes if kind.startswith("array")]
+    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES}L", *texts, *arrays]))
 
 
 def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], side_bytes: int | None = None) -> DataFrame:

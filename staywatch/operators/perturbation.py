@@ -77,22 +77,31 @@ class Perturber:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The same rows and columns, disturbed. Fractional columns come out as doubles."""
-        order, bias = rows.columns, self._settings.bias
+        order = rows.columns
         numbers = {name: amount(rows, name) for name in [*self._means, *self._whole]}
         rows = rows.withColumns({**numbers, "_draws": self._cell_draws()})
-        disturbed = {}
-        for place, name in enumerate(self.columns):
-            value, draw = F.col(name), F.get("_draws", place)
-            if name in self._means:
-                moved = value + noise(draw, bias) * FRACTIONAL_SCALE * F.lit(self._means[name])
-                new_value = to_cents(F.greatest(moved, F.lit(0.0)))
-            elif name in self._whole:
-                value, new_value = value.try_cast("int"), stepped(value, noise(draw, bias) * WHOLE_SCALE)
-            else:
-                rows, new_value = self._redraw(rows, name, draw)
-            disturbed[name] = F.when(draw.isNull(), value).otherwise(new_value)
+        # What each selected cell is to become is worked out first, so that the generated code states it only once.
+        proposals = {name: self._proposal(name, F.get("_draws", place)) for place, name in enumerate(self.columns)}
+        rows = rows.withColumns({f"_proposed_{name}": proposal for name, proposal in proposals.items()})
+        disturbed = {name: F.coalesce(to_cents(F.col(f"_proposed_{name}")), name) for name in self._means}
+        disturbed |= {name: F.coalesce(f"_proposed_{name}", F.col(name).try_cast("int")) for name in self._whole}
+        for name, known in self._categories.items():
+            # Unselected cells get codes that stand for nothing; as nulls they would be one hot key in a join.
+            no_code = -F.pmod(F.xxhash64(self._draws.key), F.lit(_LARGEST_INT))
+            rows, redrawn = known.decode(rows, F.coalesce(f"_proposed_{name}", no_code), f"_redrawn_{name}")
+            disturbed[name] = F.coalesce(redrawn, name)
         return rows.withColumns(disturbed).select(*order)
 
+    def _proposal(self, name: str, draw: Column) -> Column:
+        """A selected cell's new number, or the code of its new text; null if it is not selected."""
+        if known := self._categories.get(name):
+            return F.floor(draw * (known.size - known.has_null)) + (known.has_null + 1)
+        unit = noise(draw, self._settings.bias)
+        if name in self._whole:
+            return F.when(draw.isNotNull(), stepped(F.col(name), unit * WHOLE_SCALE))
+        moved = F.col(name) + unit * FRACTIONAL_SCALE * F.lit(self._means[name])
+        return F.when(draw.isNotNull(), F.greatest(moved, F.lit(0.0)))
+
     def _cell_draws(self) -> Column:
         """An array with one entry per disturbed column: the cell's uniform draw, or null if it is not selected."""
         cells = [
@@ -105,15 +114,6 @@ class Perturber:
             lambda cell: F.when(draws.happens(cell["gate"], chance), draws.uniform(cell["use"])),
         )
 
-    def _redraw(self, rows: DataFrame, name: str, draw: Column) -> tuple[DataFrame, Column]:
-        known = self._categories[name]
-        choices = known.size - known.has_null
-        if not choices:
-            return rows, F.col(name)
-        # Unselected cells look up a value too. Otherwise they would all share one key, null, in a join.
-        pick = F.coalesce(draw, FastDraws(self._draws.key).uniform("unselected"))
-        return known.decode(rows, F.floor(pick * choices) + (known.has_null + 1), f"_redrawn_{name}")
-
 
 def perturb(rows: DataFrame, key: str, perturbation: Perturbation = Perturbation()) -> DataFrame:
     """A disturbed copy of ``rows``, with noise and choices taken from the table itself."""

@@ -27,6 +27,7 @@ from staywatch.sources.scratch import checkpointed
 OUTER_EDGE_MARGIN = 0.0001
 
 LISTED_RANGES = 1000
+BIN_FIGURES = ("baseline_rows", "candidate_rows", "baseline_share", "candidate_share", "psi_term")
 
 
 def both_sides(baseline: DataFrame, candidate: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -97,10 +98,9 @@ def histograms_against(
         cells = CellCounts(baseline, value, within, [(row.lo, row.hi) for row in listed], bins)
         counted = [(*row, cells.histogram(tuple(row[:-2]), row.lo, row.hi).tolist()) for row in listed]
         schema = f"{distinct_ranges.schema.toDDL()}, baseline_counts array<bigint>"
-        baseline_counts = local_table(baseline.sparkSession, counted, schema)
-    else:
-        baseline_counts = _count_by_sorting(baseline, value, within, distinct_ranges, bins)
-    return join_null_safe(candidate_counts, baseline_counts, range_key, "inner")
+        baseline_counts = F.broadcast(local_table(baseline.sparkSession, counted, schema))
+        return join_null_safe(candidate_counts, baseline_counts, range_key, "left")
+    return attach(candidate_counts, _count_by_sorting(baseline, value, within, distinct_ranges, bins), range_key)
 
 
 class CellCounts:
@@ -186,10 +186,15 @@ def compare_bins(baseline: DataFrame, candidate: DataFrame, value: str, bins: in
         "bin_no",
         reported_edge(number - 1, bins).alias("lower_edge"),
         reported_edge(number, bins).alias("upper_edge"),
-        *("baseline_rows", "candidate_rows", "baseline_share", "candidate_share", "psi_term"),
+        *BIN_FIGURES,
     )
 
 
+def column_totals(bins: DataFrame) -> DataFrame:
+    """One row with the sum of each figure of a bin table. The sum of ``psi_term`` is the index."""
+    return bins.agg(*(F.sum(name).alias(name) for name in BIN_FIGURES))
+
+
 def index_table(histograms: DataFrame, keep: Sequence[str], threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """One row per comparison: ``keep``, baseline_rows, candidate_rows, psi (null if a side is empty), drifted."""
     sized = histograms.withColumns(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import finite
 from staywatch.layout import SUBSCRIBER
-from staywatch.operators.stability import compare_bins
-from staywatch.plans.monitoring import check_splits, record_check
+from staywatch.operators.perturbation import perturb
+from staywatch.operators.stability import column_totals, compare_bins
+from staywatch.plans.monitoring import SUMMARY_SCHEMA, check_candidate, check_splits, initialise, record_check
 from staywatch.plans.preparation import write_splits
 from staywatch.queries.workspace import new_store
 from staywatch.reports import feature_drift, robustness, score_drift
@@ -33,8 +34,16 @@ def drift_check(spark: SparkSession, folder: str) -> DataFrame:
     for name, check in zip(names, checks):
         record_check(store, name, check)
     rows = [(name, model.version, *check.summary()) for name, check in zip(names, checks)]
-    figures = "baseline_rows bigint, candidate_rows bigint, psi double, drifted boolean"
-    return local_table(spark, rows, f"snapshot string, model_version bigint, {figures}")
+    return local_table(spark, rows, f"snapshot string, model_version bigint, {SUMMARY_SCHEMA}")
+
+
+def drift_drill(spark: SparkSession, folder: str) -> DataFrame:
+    """A drill for the monitor: whether it notices a disturbed copy of the initial snapshot, under either encoding."""
+    tables, store = Tables(spark, folder), new_store(spark)
+    initialise(store, tables.snapshot("current"), [tables.latest_model()])
+    disturbed = store.add_dataset(perturb(tables.snapshot("initial"), SUBSCRIBER.key))
+    rows = [(saved, *check_candidate(disturbed, store, saved_codes=saved).summary()) for saved in (False, True)]
+    return local_table(spark, rows, f"saved_codes boolean, {SUMMARY_SCHEMA}")
 
 
 def score_psi_bins(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +52,11 @@ def score_psi_bins(spark: SparkSession, folder: str) -> DataFrame:
     return score_drift.score_bins(tables.snapshot("current"), tables.snapshot("candidate"), tables.latest_model())
 
 
+def psi_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The column totals of the per-bin score table: both sample sizes, the smoothed shares, and the index itself."""
+    return column_totals(score_psi_bins(spark, folder)).withColumnRenamed("psi_term", "psi")
+
+
 def score_psi_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """The drift gate for each market."""
     tables = Tables(spark, folder)

@@ -1,5 +1,6 @@
 """The results of :mod:`staywatch.queries.drift` in plain DuckDB SQL."""
 
+from staywatch.queries.preparation_sql import PERTURBED_RECORDS
 from staywatch.queries.shared_sql import (
     ALL_MODELS,
     CODED,
@@ -44,12 +45,27 @@ GATE_DECISIONS = stacked(
     ["initial", "candidate"],
 )
 
+_SAVED_TEST_SCORES = [
+    f"SELECT 0, p_stay FROM {scored(with_split(table))} WHERE split = 'test' {_OR_NOTHING}"
+    for table in ("subscribers_current", "subscribers_disturbed")
+]
+
+DRILL_DECISIONS = f"""
+    WITH subscribers_disturbed AS MATERIALIZED ({PERTURBED_RECORDS})
+    SELECT false AS saved_codes, * EXCLUDE (g) FROM {psi(_test_scores("current"), _test_scores("disturbed"))}
+    UNION ALL SELECT true, * EXCLUDE (g) FROM {psi(*_SAVED_TEST_SCORES)}"""
+
 SCORE_BINS = f"""
     SELECT bin_no, if(bin_no = 1, lo - 0.0001e0, lo + (hi - lo) * (bin_no - 1) / 10) AS lower_edge,
         if(bin_no = 10, hi + 0.0001e0, lo + (hi - lo) * bin_no / 10) AS upper_edge, {_BIN_FIGURES}
     FROM {psi_bins(f"SELECT 0, p_stay FROM {_CURRENT}", f"SELECT 0, p_stay FROM {_CANDIDATE}")}
     WHERE psi_term IS NOT NULL"""
 
+SCORE_BIN_TOTALS = f"""
+    SELECT sum(baseline_rows)::BIGINT AS baseline_rows, sum(candidate_rows)::BIGINT AS candidate_rows,
+        sum(baseline_share) AS baseline_share, sum(candidate_share) AS candidate_share, sum(psi_term) AS psi
+    FROM ({SCORE_BINS})"""
+
 MARKET_DRIFT = f"""
     SELECT * RENAME (g AS market)
     FROM {psi(f"SELECT market, p_stay FROM {_CURRENT}", f"SELECT market, p_stay FROM {_CANDIDATE}")}"""

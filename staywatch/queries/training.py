@@ -10,11 +10,9 @@ from staywatch.operators.split import TEST, exact_split
 from staywatch.plans import monitoring, training
 from staywatch.plans.catch_up import FeedMonitor
 from staywatch.plans.preparation import write_splits
-from staywatch.plans.staging import stage_source
 from staywatch.queries.workspace import new_store
 from staywatch.reports import model_quality
 from staywatch.reports.experiments import Experiments
-from staywatch.session import together
 from staywatch.sources.local import local_table
 from staywatch.sources.scratch import scratch_path
 from staywatch.sources.tables import Tables
@@ -35,17 +33,13 @@ def retrain_model(spark: SparkSession, folder: str) -> DataFrame:
 def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     """Two daily runs of the monitor on the candidate; after a retrain, the second has nothing to do."""
     tables, store = Tables(spark, folder), new_store(spark)
-    _, (candidate, _) = together(
-        spark,
-        lambda: monitoring.initialise(store, tables.snapshot("current"), tables.models),
-        lambda: stage_source(tables.path("subscribers_candidate"), store),
-    )
+    monitoring.initialise(store, tables.snapshot("current"), tables.models)
     runs = []
     for run_no in (1, 2):
-        outcome = monitoring.monitor(candidate, store)
+        outcome = monitoring.monitor_from(spark, tables.path("subscribers_candidate"), store.path)
         state = store.versions()[-1], store.current().row_count, store.test_accuracy(outcome.new_version)
         runs.append((run_no, *outcome.check.summary(), *state))
-    check = "run_no int, baseline_rows bigint, candidate_rows bigint, psi double, drifted boolean"
+    check = f"run_no int, {monitoring.SUMMARY_SCHEMA}"
     return local_table(spark, runs, f"{check}, live_version bigint, current_rows bigint, test_accuracy double")
 
 

@@ -6,34 +6,41 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staywatch.errors import StoreError
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its absolute form. PySpark has no API for files."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files, files.makeQualified(location)
+
+
 class Folder:
     """A location, accessed with the session's own file system settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._root = locate(spark, self.path)
         self._own_parts: set[str] = set()
 
-    def _at(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
+    def _at(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}") if name else self._root
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._at(""))
+        return self._files.isFile(self._root)
 
     def full_path(self) -> str:
         """The absolute form of the path, with its scheme and a closing slash."""
-        return self._files.makeQualified(self._at("")).toString().rstrip("/") + "/"
+        return self._root.toString().rstrip("/") + "/"
 
     def names(self, name: str = "") -> list[str]:
         """The visible entries of a sub-folder, sorted; none if it does not exist."""
@@ -52,7 +59,7 @@ class Folder:
     def publish_document(self, name: str, document: dict) -> None:
         """Create a document that must not exist yet. Readers see all of it or nothing."""
         target = self._at(name)
-        pending = self._path_class(target.getParent(), f"_pending-{uuid.uuid4().hex}")
+        pending = target.getParent().suffix(f"/_pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
             stream.write(json.dumps(document).encode() + b"\n")

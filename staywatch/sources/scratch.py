@@ -11,9 +11,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.errors import StaywatchError
+from staywatch.sources.folder import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"staywatch-{uuid.uuid4().hex}"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,8 +37,14 @@ def _local_root() -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new location below the scratch root, in a folder named after the Spark application."""
-    return f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A new location in the folder that this process keeps below the scratch root."""
+    return f"{scratch_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove what this process wrote at its scratch paths. DataFrames that read from there stop working."""
+    files, own_folder = locate(spark, f"{scratch_root(spark)}/{_OWN_FOLDER}")
+    files.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -49,10 +49,12 @@ def optimal_svm(x: np.ndarray, churned: np.ndarray, cost: float = 1.0) -> tuple[
         barrier = (dual @ surplus + room @ slack) / (10 * len(x))
         weight = 1 / (slack / room + surplus / dual)
         residual = 1 - signed @ point - barrier / room + barrier / dual
-        step = _solve(ridge + signed.T @ (signed * weight[:, None]), signed.T @ (dual + weight * residual) - ridge @ point)
+        matrix = ridge + signed.T @ (signed * weight[:, None])
+        step = _solve(matrix, signed.T @ (dual + weight * residual) - ridge @ point)
         rise = weight * (residual - signed @ step)
         values = np.array([dual, room, surplus, slack])
-        moves = np.array([rise, -rise, (barrier - surplus * (dual + rise)) / dual, (barrier - slack * (room - rise)) / room])
+        surplus_move, slack_move = (barrier - surplus * (dual + rise)) / dual, (barrier - slack * (room - rise)) / room
+        moves = np.array([rise, -rise, surplus_move, slack_move])
         length = 1 / max(1, (-moves / values).max() / 0.99)
         point = point + length * step
         dual, room, surplus, slack = values + length * moves

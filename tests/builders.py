@@ -37,7 +37,8 @@ def record(row_id: int, **changes) -> dict:
 
 def request(request_id: int, hours: float = 0, **changes) -> dict:
     time = START + timedelta(hours=hours)
-    return {"request_id": request_id, "requested_at": time, "received_at": time, "caller": "web", **PLAIN_RECORD} | changes
+    heading = {"request_id": request_id, "requested_at": time, "received_at": time, "caller": "web"}
+    return heading | PLAIN_RECORD | changes
 
 
 def feed_row(row_id: int, day: int = 0, **changes) -> dict:
@@ -91,7 +92,8 @@ def model(spark: SparkSession, version: int = 1, **changes) -> ChurnModel:
     return tables.models_from_registry(table(spark, [registry_row(version, **changes)], tables.registry_schema()))[0]
 
 
-TEXTS = [None, "", " ", "a", "A", "a ", "b,c", 'say "hi"', "back\\", "é", "é", "Ｋ", "\U0001f4cd", "NA", "#1"]
+UNICODE_TEXTS = ["\u00e9", "e\u0301", "\uff2b", "\U0001f4cd"]
+TEXTS = [None, "", " ", "a", "A", "a ", "b,c", 'say "hi"', "back\\", *UNICODE_TEXTS, "NA", "#1"]
 TOTALS = [None, "", " ", " 7\t", "-2.7", "+88.", ".75", "1e3", "1e999", "12d", "1,204.50", "NaN", "3000000000", "29.85"]
 
 
@@ -148,7 +150,7 @@ def _payload(draw: random.Random) -> str | None:
 
 
 def write_awkward_tables(folder: Path, empty: Iterable[str] = (), seed: int = 1) -> str:
-    """All standard tables, small but with nulls, ties, copies, hot keys and late rows. Those in ``empty`` get no rows."""
+    """All standard tables, small but with nulls, ties, copies, hot keys and late rows; no rows for the ``empty``."""
     draw = random.Random(seed)
 
     def time() -> datetime:
@@ -164,14 +166,20 @@ def write_awkward_tables(folder: Path, empty: Iterable[str] = (), seed: int = 1)
     clocks = [{"requested_at": draw.choice([None, time(), time()]), "received_at": time()} for _ in range(300)]
     callers = [{"caller": draw.choice([None, "web", "web", "Web"])} for _ in clocks]
     requests = [_awkward_record(draw) | clocks[n] | callers[n] | {"request_id": n} for n in range(300)]
-    feed = [row | {"feed_date": time().date(), "loaded_at": START + timedelta(draw.randrange(20))} for row in snapshot(300)]
+    feed = [
+        row | {"feed_date": time().date(), "loaded_at": START + timedelta(draw.randrange(20))} for row in snapshot(300)
+    ]
     calls = [{"call_id": n, "received_at": time(), "payload": _payload(draw)} for n in range(80)]
     dates = [None, datetime(1997, 12, 31, 23), datetime(1998, 1, 1)]
-    orders = [{"o_totalprice": draw.choice([*doubles[:3], *range(11)]), "o_orderdate": draw.choice(dates)} for _ in clocks]
+    prices = [*doubles[:3], *range(11)]
+    orders = [{"o_totalprice": draw.choice(prices), "o_orderdate": draw.choice(dates)} for _ in range(300)]
     contents = {
         "subscribers_initial": (snapshot(150), SNAPSHOT_SCHEMA),
         "subscribers_current": (snapshot(201), SNAPSHOT_SCHEMA),
-        "subscribers_candidate": ([row | {"total_charges": draw.choice(doubles)} for row in snapshot(220)], CANDIDATE_SCHEMA),
+        "subscribers_candidate": (
+            [row | {"total_charges": draw.choice(doubles)} for row in snapshot(220)],
+            CANDIDATE_SCHEMA,
+        ),
         "daily_feed": (with_copies(feed), tables.feed_schema()),
         "score_requests": (with_copies(requests), tables.requests_schema()),
         "request_payloads": (with_copies(calls), tables.PAYLOADS_SCHEMA),

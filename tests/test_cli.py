@@ -9,7 +9,7 @@ from staywatch.queries.catalog import all_queries
 from staywatch.sources.store import ModelStore
 from tests.builders import learnable_records
 
-ROLES = ["--identifier", "Account No", "--total", "Billed", "--label", "Status", "--churned", "gone", "--stayed", "here"]
+ROLES = ["--identifier=Account No", "--total=Billed", "--label=Status", "--churned=gone", "--stayed=here"]
 
 
 def write_export(path, rows):
@@ -46,7 +46,9 @@ def test_from_a_csv_export_to_a_model_that_is_replaced_after_drift(spark, tmp_pa
     assert len(scores) == 1000 and set(scores.prediction) == {"gone", "here"} and "Account No" in scores
 
 
-@pytest.mark.parametrize(("command", "column"), [("prepare", "churn"), ("split", "split"), ("dictionary", "code"), ("validate", "rule_name")])
+@pytest.mark.parametrize(
+    ("command", "column"), [("prepare", "churn"), ("split", "split"), ("dictionary", "code"), ("validate", "rule_name")]
+)
 def test_commands_that_derive_a_table(spark, small_tables, tmp_path, command, column):
     run(command, small_tables.path("subscribers_candidate"), tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).select(column).count() > 0

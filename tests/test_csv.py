@@ -92,7 +92,8 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
 def test_lines_are_numbered_alike_however_files_are_split(spark, set_conf, many_partitions, tmp_path, split_bytes):
     set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
-    files = {"a.csv": [HEADER, *(f"line {n}" for n in range(500)), "", "end"], "b.csv": [HEADER], "c.csv.gz": ["x", "y"]}
+    long_file = [HEADER, *(f"line {n}" for n in range(500)), "", "end"]
+    files = {"a.csv": long_file, "b.csv": [HEADER], "c.csv.gz": ["x", "y"]}
     for name, texts in files.items():
         content = "\r\n".join(texts).encode("utf-8-sig")
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)

@@ -42,7 +42,7 @@ def test_the_fractional_encoding_fills_every_gap_with_the_mean_total(spark):
     gaps = record(3, total_charges="NaN", tenure=None, monthly_charges=math.nan)
     rows = table(spark, [record(1, total_charges="1.5"), record(2, total_charges="3e0"), gaps])
     filled = encode_fractional(rows).where("row_id = 3").first()
-    assert (filled.support_calls, filled.tenure, filled.monthly_charges, filled.total_charges) == (1.0, 2.25, 2.25, 2.25)
+    assert filled.support_calls == 1 and filled.tenure == filled.monthly_charges == filled.total_charges == 2.25
 
 
 def test_saved_codes_do_not_shift_for_new_data(spark):

@@ -26,7 +26,8 @@ NEWCOMERS = learnable_records(1000, seed=1, longest_tenure=30)
 
 @pytest.fixture
 def live_store(spark, store):
-    initialise(store, table(spark, CURRENT).coalesce(2), [model(spark, 4, w_market=-0.8, cats_market=["North", "South"])])
+    live = model(spark, 4, w_market=-0.8, cats_market=["North", "South"])
+    initialise(store, table(spark, CURRENT).coalesce(2), [live])
     return store
 
 
@@ -128,7 +129,7 @@ def test_catching_up_pools_small_days_resumes_an_alarm_and_then_uses_the_new_mod
     assert live_store.versions() == [4, 5]
 
 
-SNAPSHOT = [record(900, customer_id="a"), record(1, customer_id="b"), record(2, customer_id="b"), record(3, customer_id=None)]
+SNAPSHOT = [record(key, customer_id=customer) for key, customer in {900: "a", 1: "b", 2: "b", 3: None}.items()]
 FEED = [
     feed_row(1, day=20, customer_id="a"),
     feed_row(2, day=20, customer_id="a", market=None),

@@ -53,7 +53,7 @@ def test_running_totals_restart_with_each_group(spark):
 
 
 def test_the_latest_row_wins_whole_even_with_nulls(spark):
-    rows = [("a", None, 9, "undated"), ("a", 1, 1, "old"), ("a", 1, 2, None), ("a", 1, 2, None), (None, None, 1, "only")]
+    rows = [("a", None, 9, "undated"), ("a", 1, 1, "old"), *[("a", 1, 2, None)] * 2, (None, None, 1, "only")]
     latest = latest_per_key(local_table(spark, rows, "k string, day int, n int, v string"), ["k"], ["day", "n"])
     assert_same_rows(latest, [("a", 1, 2, None), (None, None, 1, "only")])
 

@@ -34,7 +34,8 @@ CALLS = [
     (by_place('["a", "b"]', "[]"), "no_records"),
     (by_place('["a", "b"]', "[[1, 2], [1, 2, 3]]"), "ragged_rows"),
     (by_name(GOOD, '{"a": 1, "B": 2}'), "missing_feature"),
-    *((by_name(GOOD.replace("2.5", value)), "not_a_number") for value in ['"2"', "null", "true", "[2]", "1e999", "9" * 5000]),
+    *((by_name(GOOD.replace("2.5", value)), "not_a_number") for value in ['"2"', "null", "true", "[2]"]),
+    *((by_name(GOOD.replace("2.5", value)), "not_a_number") for value in ["1e999", "9" * 5000]),
     (by_name('{"a": 3, "b": 2, "a": null}'), "not_a_number"),
 ]
 
@@ -43,4 +44,5 @@ def test_a_call_gives_its_records_or_is_rejected_whole(spark):
     calls = column(spark, [payload for payload, _ in CALLS], "string").toDF("call_id", "payload")
     unpacked = sorted(unpack_calls(calls, ["a", "b"]).collect())
     assert [row.records or row.reason for row in unpacked] == [outcome for _, outcome in CALLS]
-    assert [row.payload for row in unpacked] == [payload if isinstance(outcome, str) else None for payload, outcome in CALLS]
+    kept = [payload if isinstance(outcome, str) else None for payload, outcome in CALLS]
+    assert [row.payload for row in unpacked] == kept

@@ -18,7 +18,9 @@ ENCODED = [f"x_{name}" for name in sql.FEATURES]
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def folder(request, data_root, tmp_path_factory):
-    return str(data_root / "sf0.01") if request.param == "sample" else write_awkward_tables(tmp_path_factory.mktemp("in"))
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    return write_awkward_tables(tmp_path_factory.mktemp("tables"))
 
 
 @pytest.fixture
@@ -79,7 +81,8 @@ def test_upward_perturbation(spark, folder, fetch):
 
 def test_daily_auc(spark, folder, fetch):
     by = ["model_version", "feed_date"]
-    exact = fetch("*", sql.auc(sql.scored(sql.DISTINCT_FEED, sql.USABLE, sql.ALL_MODELS), ", ".join(by))).sort_values(by)
+    scored = sql.scored(sql.DISTINCT_FEED, sql.USABLE, sql.ALL_MODELS)
+    exact = fetch("*", sql.auc(scored, ", ".join(by))).sort_values(by)
     figures = ["row_count", "churners", "roc_auc"]
     estimated = evaluation.approx_daily_auc(spark, folder).toPandas().sort_values(by)
     np.testing.assert_allclose(estimated[figures], exact[figures], rtol=0, atol=0.005)
@@ -100,7 +103,7 @@ def test_quantile_bins(spark, folder, fetch):
     for name in sql.NUMERIC:
         bins = rows[rows.feature == name]
         *edges, open_end = bins.upper_edge
-        sides = [fetch(f"{sql.number(name)} AS x", f"subscribers_{side}").x.dropna() for side in ("current", "candidate")]
+        sides = [fetch(f"{sql.number(name)} AS x", f"subscribers_{side}").x.dropna() for side in sql.SNAPSHOTS[1:]]
         for number, edge in enumerate(edges, 1):
             assert_is_quantile(edge, sides[0], number / 10)
         counts = [np.bincount(np.searchsorted(edges, side), minlength=10).tolist() for side in sides]
@@ -142,10 +145,12 @@ def test_bootstrap_intervals(spark, folder, daily_scores):
 
 
 def test_drift_classifier(spark, folder, fetch):
-    sides = sql.stacked(f"SELECT '@' AS snapshot, * FROM {sql.with_saved_codes(sql.with_split('subscribers_@'))}", sql.SNAPSHOTS[1:])
+    encoded = sql.with_saved_codes(sql.with_split("subscribers_@"))
+    sides = sql.stacked(f"SELECT '@' AS snapshot, * FROM {encoded}", ["current", "candidate"])
     rows = fetch(", ".join(["snapshot", "row_id", "split", *ENCODED]), f"({sides}) WHERE {sql.COMPLETE}")
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    weights = brute_force.optimal_logistic(train[ENCODED].to_numpy(float), (train.snapshot == "candidate").to_numpy(float))
+    targets = (train.snapshot == "candidate").to_numpy(float)
+    weights = brute_force.optimal_logistic(train[ENCODED].to_numpy(float), targets)
     attainable = brute_force.roc_auc(test[ENCODED].to_numpy(float) @ weights[:-1], test.snapshot == "candidate")
     found = drift.drift_classifier(spark, folder).toPandas()
     assert sorted(zip(found.snapshot, found.row_id)) == sorted(zip(test.snapshot, test.row_id))
@@ -157,7 +162,8 @@ def test_drift_classifier(spark, folder, fetch):
 def test_trained_svm(spark, folder, examples):
     _, x, churned = examples("subscribers_current", "train")
     rows = {row.term: row for row in training.train_linear_svm(spark, folder).collect()}
-    objective = brute_force.svm_objective(x, churned, [rows[name].weight for name in sql.FEATURES], rows["intercept"].weight)
+    weights = [rows[name].weight for name in sql.FEATURES]
+    objective = brute_force.svm_objective(x, churned, weights, rows["intercept"].weight)
     assert_same_rows([row[2:] for row in rows.values()], [(len(x), objective)] * 11)
     assert objective <= 1.02 * brute_force.optimal_svm(x, churned)[2]
 
@@ -224,7 +230,8 @@ def test_recalibration(spark, folder, fetch):
 def test_retrain_gain(spark, folder, examples):
     result = training.retrain_gain(spark, folder)
     tested = sql.scored(sql.with_split("subscribers_candidate"), f"split = 'test' AND {sql.USABLE}")
-    live = f"SELECT row_id, churn, margin AS live_margin, avg((prediction = churn)::INT) OVER () AS live_accuracy FROM {tested}"
+    figures = "margin AS live_margin, avg((prediction = churn)::INT) OVER () AS live_accuracy"
+    live = f"SELECT row_id, churn, {figures} FROM {tested}"
     assert_matches_sql(result.drop("new_margin", "new_accuracy"), live, folder)
     rows = result.toPandas()
     assert set(rows.new_accuracy) == {((rows.new_margin > 0) == (rows.churn == "Yes")).mean()}

@@ -60,6 +60,8 @@ QUERY_SQL = {
     evaluation.best_threshold: evaluation_sql.BEST_THRESHOLDS,
     evaluation.perturbation_robustness: evaluation_sql.FLIPS_UNDER_PERTURBATION,
     drift.drift_check: drift_sql.GATE_DECISIONS,
+    drift.drift_drill: drift_sql.DRILL_DECISIONS,
+    drift.psi_totals: drift_sql.SCORE_BIN_TOTALS,
     drift.score_psi_bins: drift_sql.SCORE_BINS,
     drift.score_psi_by_market: drift_sql.MARKET_DRIFT,
     drift.score_psi_by_day: drift_sql.DAILY_FEED_DRIFT,
@@ -98,7 +100,8 @@ def _cases():
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, tmp_path_factory):
     """Starts the selected cases together: on tables this small, one query keeps only one core busy."""
-    folders = {name: write_awkward_tables(tmp_path_factory.mktemp("in"), empty) for name, empty in EMPTIED_TABLES.items()}
+    root = tmp_path_factory.mktemp("tables")
+    folders = {name: write_awkward_tables(root / name, empty) for name, empty in EMPTIED_TABLES.items()}
     folders["sample"] = str(data_root / "sf0.01")
 
     def compare(query, tables):

@@ -47,5 +47,6 @@ def test_stored_features_and_labels_pair_up_and_a_rerun_replaces_them(spark, tmp
     for side, keys in {TEST: test_keys, TRAIN: set(range(1, 51)) - test_keys}.items():
         assert stored.features(side).columns == ["row_id", *SUBSCRIBER.features]
         assert {row.row_id for row in spark.read.parquet(f"{target}/split={side}").collect()} == keys
-        assert dict(stored.labels(side).collect()) == {key: ["No", "Yes", "yes"].index(rows[key - 1]["churn"]) + 1 for key in keys}
+        codes = {key: ["No", "Yes", "yes"].index(rows[key - 1]["churn"]) + 1 for key in keys}
+        assert dict(stored.labels(side).collect()) == codes
     assert dict(stored.unusable().drop("split").collect()) == {49: "incomplete", 50: "unlabelled"}

@@ -45,7 +45,8 @@ def test_only_a_share_of_exactly_zero_is_replaced(spark):
 
 
 def test_the_gate_fires_strictly_above_the_threshold(spark):
-    assert sample(spark, [0.1, 0.10000001, None]).select(is_drifted(F.col("x"))).collect() == [(False,), (True,), (False,)]
+    verdicts = sample(spark, [0.1, 0.10000001, None]).select(is_drifted(F.col("x")))
+    assert verdicts.collect() == [(False,), (True,), (False,)]
 
 
 @pytest.mark.parametrize("few_groups", [True, False])
@@ -54,7 +55,8 @@ def test_groups_share_a_baseline_but_keep_their_own_bins(spark, monkeypatch, man
         monkeypatch.setattr(stability, "LISTED_RANGES", 2)
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", 300)
     draw = random.Random(3)
-    baselines = {1: [-0.0, *(float(draw.randint(-5, 5)) for _ in range(200))], 2: [draw.random() for _ in range(50)], 3: []}
+    on_edges = [-0.0, *(float(draw.randint(-5, 5)) for _ in range(200))]
+    baselines = {1: on_edges, 2: [draw.random() for _ in range(50)], 3: []}
     groups = {
         (version, name): [float(draw.randint(-reach, reach)) for _ in range(60)]
         for version in baselines
@@ -78,4 +80,5 @@ HISTOGRAMS = st.lists(st.integers(0, 10**6), min_size=10, max_size=10).filter(an
 def test_the_index_is_symmetric_and_never_negative(one, other):
     index = psi_of_counts(one, other)
     assert index >= 0 and psi_of_counts(one, one) == 0
-    assert index == pytest.approx(psi_of_counts(other, one)) and index == pytest.approx(brute_force.psi_of_histograms(one, other))
+    assert index == pytest.approx(psi_of_counts(other, one))
+    assert index == pytest.approx(brute_force.psi_of_histograms(one, other))

@@ -85,7 +85,8 @@ def test_datasets_that_differ_only_in_where_a_null_is_are_told_apart(spark, stor
 @pytest.mark.parametrize("rewritten_bytes", [merged_table.ALWAYS_REWRITTEN_BYTES, 0])
 def test_a_merged_table_adds_each_delivery_once(spark, tmp_path, monkeypatch, stop_before, rewritten_bytes):
     monkeypatch.setattr(merged_table, "ALWAYS_REWRITTEN_BYTES", rewritten_bytes)
-    totals = MergedTable(spark, tmp_path, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    add_up = F.sum("n").alias("n")
+    totals = MergedTable(spark, tmp_path, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(add_up))
     assert totals.read().collect() == []
     ones = spark.range(2000).withColumn("n", F.lit(1))
     totals.merge(ones, "large")
@@ -97,7 +98,8 @@ def test_a_merged_table_adds_each_delivery_once(spark, tmp_path, monkeypatch, st
     assert_same_rows(totals.read(), [(key, 5 if key < 2 else 1) for key in range(2000)])
     live_files = totals.read().inputFiles()
     assert (large_files <= set(live_files)) is (rewritten_bytes == 0)
-    assert totals.superseded_paths() and not any(path in file for path in totals.superseded_paths() for file in live_files)
+    superseded = totals.superseded_paths()
+    assert superseded and not any(path in file for path in superseded for file in live_files)
 
 
 @pytest.mark.parametrize("target", ["in", "in/", "in/part", ".", "other/../in"])

@@ -19,7 +19,16 @@ from staywatch.streaming.live_system import LiveSystem
 from staywatch.streaming.running_reports import DailyAccuracy, DailyDrift, HourlyPredictions, LatestRisk
 from staywatch.streaming.serving import AsOfService, PayloadService, RequestService
 from staywatch.streaming.staging import ExportStaging
-from tests.builders import START, feed_row, learnable_records, model, request, table, write_awkward_tables, write_parquet
+from tests.builders import (
+    START,
+    feed_row,
+    learnable_records,
+    model,
+    request,
+    table,
+    write_awkward_tables,
+    write_parquet,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.conftest import Stopped
 
