@@ -97,14 +97,15 @@ class RecordLayout:
         return F.col(self.label).eqNullSafe(self.churned)
 
     def check(self, table: DataFrame, name: str = "the table") -> None:
-        """Raise unless ``table`` has the key and the record. The total may be text or any number."""
+        """Raise unless ``table`` has the key and the record, in types that can be read as the layout's."""
         found = dict(table.dtypes)
-        allowed = {self.key: INTEGER_TYPES, **{column: (kind,) for column, kind in self.fields}}
-        allowed[self.total] = ("string", *NUMBER_TYPES)
+        fitting = dict.fromkeys(NUMBER_TYPES, NUMBER_TYPES) | dict.fromkeys(INTEGER_TYPES, INTEGER_TYPES)
+        fitting |= {"string": ("string",), "text or a number": ("string", *NUMBER_TYPES)}
+        expected = {self.key: "bigint", **dict(self.fields), self.total: "text or a number"}
         problems = [
-            f"{column} is {found.get(column, 'absent')}, expected {' or '.join(kinds)}"
-            for column, kinds in allowed.items()
-            if found.get(column) not in kinds
+            f"{column} is {found.get(column, 'absent')}, expected {kind}"
+            for column, kind in expected.items()
+            if found.get(column) not in fitting[kind]
         ]
         if problems:
             raise LayoutError(f"{name} does not hold the record: {'; '.join(problems)}")

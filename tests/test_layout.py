@@ -20,6 +20,12 @@ def test_check_names_every_wrong_column(spark):
         SUBSCRIBER.check(wrong)
 
 
+def test_whole_numbers_fit_a_fractional_column_but_not_the_reverse(spark):
+    SUBSCRIBER.check(table(spark, []).withColumn("monthly_charges", F.lit(50)))
+    with pytest.raises(LayoutError, match="tenure is double"):
+        SUBSCRIBER.check(table(spark, []).withColumn("tenure", F.lit(1.5)))
+
+
 @pytest.mark.parametrize("extra", [("a.b", "int"), ("since", "date"), ("MARKET", "string"), ("row_id", "bigint")])
 def test_unusable_columns_are_refused(extra):
     with pytest.raises(LayoutError):
