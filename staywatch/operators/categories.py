@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.literals import array_literal
@@ -48,13 +48,16 @@ class ListedCategories:
     def code_of(self, value: str | None) -> int:
         return self._codes.get(value, UNSEEN)
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return local_table(spark, self._codes.items(), "category string, code int")
+
     def encode(self, rows: DataFrame, column: str, helper: str) -> tuple[DataFrame, Column]:
         """Return ``rows``, possibly with a new column ``helper``, and the code of ``column`` in them."""
         texts = [value for value in self._codes if value is not None]
         with_comma = [value for value in texts if "," in value]
         text_bytes = sum(len(value.encode()) + 1 for value in texts)
         if text_bytes > SCANNED_BYTES or len(with_comma) > SCANNED_VALUES_WITH_COMMA:
-            side = local_table(rows.sparkSession, self._codes.items(), "category string, code int")
+            side = self.as_table(rows.sparkSession)
             return _look_up(rows, side, text_bytes + self.size * ROW_OVERHEAD_BYTES, column, helper)
         plain = [value for value in texts if "," not in value]
         place = F.find_in_set(column, F.lit(",".join(plain)))
@@ -82,6 +85,9 @@ class TabledCategories:
         found = self.table.where(F.col("category").eqNullSafe(value)).first()
         return found["code"] if found else UNSEEN
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return self.table
+
     def encode(self, rows: DataFrame, column: str, helper: str) -> tuple[DataFrame, Column]:
         return _look_up(rows, self.table, self.table_bytes, column, helper)
 

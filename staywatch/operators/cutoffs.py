@@ -103,7 +103,10 @@ def gains_table(scored: DataFrame, key: str, parts: int = 10) -> DataFrame:
         )
     )
     return totals.select(
-        *("part", "row_count", "churners", "min_margin"),
+        "part",
+        "row_count",
+        "churners",
+        "min_margin",
         ratio("reached", "all_churners").alias("cumulative_recall"),
         ratio(ratio("churners", "row_count"), ratio("all_churners", "all_rows")).alias("lift"),
     )

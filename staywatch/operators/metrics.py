@@ -68,13 +68,14 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), **sums: Column) -> DataFr
         )
     )
     copied = F.col("_copies").cast("double")
-    within_range = F.col("_places") - copied * (F.col("_first_place") + (copied - 1) / 2)
-    wins = (within_range + copied * F.zeroifnull(in_earlier_ranges("stayers", by))) / 2
+    # A copy's place counts all rows before it. Without other groups' rows and earlier copies, the stayers remain.
+    stayers_in_range = F.col("_places") - copied * F.col("_first_place") - copied * (copied - 1) / 2
+    wins = (stayers_in_range + copied * F.zeroifnull(in_earlier_ranges("stayers", by))) / 2
     totals = (
-        per_range.withColumns({"_wins": wins, "churners": F.col("_copies")})
+        per_range.withColumn("_wins", wins)
         .groupBy(*by)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ["_wins", "churners", "stayers", *sums]))
-        .withColumn("churners", F.expr("churners DIV 2"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ["_wins", "_copies", "stayers", *sums]))
+        .withColumn("churners", F.expr("_copies DIV 2"))
     )
     return totals.select(*by, "churners", "stayers", *sums, ratio("_wins", _pairs()).alias("roc_auc"))
 

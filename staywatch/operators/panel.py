@@ -7,31 +7,76 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.errors import LayoutError
 from staywatch.functions.literals import array_literal, quoted
 from staywatch.functions.numbers import clean_number, whole_amount
 from staywatch.layout import SUBSCRIBER
-from staywatch.operators.categories import UNSEEN, ListedCategories
+from staywatch.operators.categories import UNSEEN, Categories, ListedCategories
+from staywatch.operators.lookup import attach, union_all
 from staywatch.operators.scoring import ChurnModel, margin_by_slot, predicted_label, stay_probability, usable_records
-from staywatch.sources.local import local_table
 
+CONSTANT_CODES = 500_000
+
+# The column with the index, in the panel, of the version that scores a row.
 _SLOT = "_slot"
 
 
+class _PooledList:
+    """One feature's codes in all versions: a place in their pooled lists, translated by a constant array."""
+
+    def __init__(self, versions: Sequence[ListedCategories], pooled: ListedCategories) -> None:
+        self._pooled = pooled
+        self._translation = [code for own in versions for code in (UNSEEN, *map(own.code_of, pooled.values))]
+
+    def look_up(self, rows: DataFrame, feature: str) -> tuple[DataFrame, Column]:
+        return self._pooled.encode(rows, feature, f"_code_{feature}")
+
+    def own_code(self, found: Column) -> Column:
+        return F.get(array_literal(self._translation, "int"), F.col(_SLOT) * (self._pooled.size + 1) + found)
+
+
+class _PooledTable:
+    """The same for any number of values: a table with an array of codes, one per version, for each value."""
+
+    def __init__(self, versions: Sequence[Categories]) -> None:
+        self._versions = versions
+
+    def look_up(self, rows: DataFrame, feature: str) -> tuple[DataFrame, Column]:
+        slots = range(len(self._versions))
+        entries = union_all(
+            self._versions[slot].as_table(rows.sparkSession).withColumn("slot", F.lit(slot)) for slot in slots
+        )
+        codes = F.array(*(F.max(F.when(F.col("slot") == slot, F.col("code"))) for slot in slots))
+        pooled = entries.groupBy(F.col("category").alias(feature)).agg(codes.alias(f"_codes_{feature}"))
+        return attach(rows, pooled, [feature]), F.col(f"_codes_{feature}")
+
+    def own_code(self, found: Column) -> Column:
+        return F.coalesce(F.get(found, _SLOT), F.lit(UNSEEN))
+
+
+def _pool(versions: Sequence[Categories]) -> _PooledList | _PooledTable:
+    if all(isinstance(own, ListedCategories) for own in versions):
+        pooled = ListedCategories(tuple(dict.fromkeys(value for own in versions for value in own.values)))
+        if pooled.size * len(versions) <= CONSTANT_CODES:
+            return _PooledList(versions, pooled)
+    return _PooledTable(versions)
+
+
 class ModelPanel:
     """Registered versions of one model, each with its own encoding.
 
-    A record's text is looked up once, in the versions' pooled lists. Each version's codes and
-    weights are then read from constant arrays, so more versions add no scans and no joins.
+    A record's text is looked up once for all versions, and their weights are read from constant
+    arrays. So more versions add no scans and no joins.
     """
 
     def __init__(self, models: Iterable[ChurnModel]) -> None:
         self.models = sorted(models, key=lambda model: model.version)
         self.layout = self.models[-1].layout if self.models else SUBSCRIBER
-
-    def versions(self, like: DataFrame) -> DataFrame:
-        """One row per version, in the session of ``like``: model_version and run_id."""
-        rows = [(model.version, model.run_id) for model in self.models]
-        return local_table(like.sparkSession, rows, "model_version bigint, run_id string")
+        if len({(*model.layout.features, *model.layout.text_features) for model in self.models}) > 1:
+            raise LayoutError("versions with different features cannot be scored together")
+        self._codes = {
+            name: _pool([model.encoder.categories[name] for model in self.models]) for name in self.layout.text_features
+        }
 
     def score_each(self, rows: DataFrame, keep: Sequence[str] = (), distinct: bool = False) -> DataFrame:
         """One row per record and version: ``keep``, model_version, margin, prediction and p_stay.
@@ -39,15 +84,16 @@ class ModelPanel:
         With ``distinct``, copies of a record are dropped before it is multiplied by the versions.
         """
         shared = self._encode_once(rows, keep)
-        if distinct:
-            shared = shared.distinct()
-        slots = array_literal(range(len(self.models)), "int")
-        return self._score_slot(shared.withColumn(_SLOT, F.explode(slots)), keep)
+        return self._score_slot(self._in_every_slot(shared.distinct() if distinct else shared), keep)
 
     def score_usable(self, rows: DataFrame, keep: Sequence[str] = (), distinct: bool = False) -> DataFrame:
         """:meth:`score_each` on the complete, labelled records, with their true class as ``churned``."""
         return self.score_each(usable_records(rows, self.layout), [*keep, "churned"], distinct)
 
+    def score_each_encoded(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`score_each`, for features that are numbers already."""
+        return self._apply_weights(self._in_every_slot(rows), "", keep)
+
     def score_as_of(self, rows: DataFrame, time: str, keep: Sequence[str]) -> DataFrame:
         """Score each record with the highest version registered by its ``time``; nulls if there was none."""
         available = [
@@ -57,49 +103,24 @@ class ModelPanel:
         slot = F.expr(f"coalesce({', '.join([*reversed(available), 'int(NULL)'])})")
         return self._score_slot(self._encode_once(rows.withColumn(_SLOT, slot), [*keep, _SLOT]), keep)
 
-    def score_each_encoded(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Like :meth:`score_each`, for features that are numbers already."""
-        slots = array_literal(range(len(self.models)), "int")
-        return self._apply_weights(rows.withColumn(_SLOT, F.explode(slots)), "", keep)
-
-    def _listed(self, feature: str) -> list[ListedCategories | None]:
-        known = (model.encoder.categories[feature] for model in self.models)
-        return [categories if isinstance(categories, ListedCategories) else None for categories in known]
-
-    def _pooled(self, feature: str) -> ListedCategories:
-        values = (value for listed in self._listed(feature) if listed for value in listed.values)
-        return ListedCategories(tuple(dict.fromkeys(values)))
+    def _in_every_slot(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLOT, F.explode(array_literal(range(len(self.models)), "int")))
 
     def _encode_once(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The part of encoding that is the same for all versions."""
         layout = self.layout
-        shared = {f"_x_{name}": clean_number(rows, name) for name in layout.required_features}
-        shared[f"_x_{layout.total}"] = whole_amount(rows, layout.total)
-        for name in layout.text_features:
-            rows, shared[f"_x_{name}"] = self._pooled(name).encode(rows, name, f"_code_{name}")
-            for slot, listed in enumerate(self._listed(name)):
-                if listed is None:
-                    tabled = self.models[slot].encoder.categories[name]
-                    rows, shared[f"_x{slot}_{name}"] = tabled.encode(rows, name, f"_code{slot}_{name}")
-        return rows.select(*keep, *(value.alias(name) for name, value in shared.items()))
+        shared = {name: clean_number(rows, name) for name in layout.required_features}
+        shared[layout.total] = whole_amount(rows, layout.total)
+        for name, codes in self._codes.items():
+            rows, shared[name] = codes.look_up(rows, name)
+        return rows.select(*keep, *(value.alias(f"_x_{name}") for name, value in shared.items()))
 
     def _score_slot(self, shared: DataFrame, keep: Sequence[str]) -> DataFrame:
+        own = {f"_x_{name}": codes.own_code(F.col(f"_x_{name}")) for name, codes in self._codes.items()}
         total = f"_x_{self.layout.total}"
-        own = {f"_x_{name}": self._own_code(name) for name in self.layout.text_features}
         own[total] = F.coalesce(total, self._by_slot(lambda model: model.encoder.total_fill, "int"))
         return self._apply_weights(shared.withColumns(own), "_x_", keep)
 
-    def _own_code(self, feature: str) -> Column:
-        """Translate the pooled code of a text feature into the code that the row's version gives it."""
-        pooled, lists = self._pooled(feature), self._listed(feature)
-        translation = []
-        for listed in lists:
-            translation += [UNSEEN, *(listed.code_of(value) if listed else UNSEEN for value in pooled.values)]
-        code = F.get(array_literal(translation, "int"), F.col(_SLOT) * (pooled.size + 1) + F.col(f"_x_{feature}"))
-        for slot, listed in enumerate(lists):
-            if listed is None:
-                code = F.when(F.col(_SLOT) == slot, F.col(f"_x{slot}_{feature}")).otherwise(code)
-        return code
-
     def _apply_weights(self, rows: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
         margin = margin_by_slot([model.linear for model in self.models], _SLOT, prefix)
         a, b = self._by_slot(lambda model: model.sigmoid.a), self._by_slot(lambda model: model.sigmoid.b)

@@ -89,7 +89,13 @@ class FeedMonitor:
             self._decisions.as_table(_DECISIONS_SCHEMA)
             .join(published, "run_id", "left")
             .select(
-                *("first_date", "last_date", "checked_version", "baseline_rows", "candidate_rows", "psi", "drifted"),
+                "first_date",
+                "last_date",
+                "checked_version",
+                "baseline_rows",
+                "candidate_rows",
+                "psi",
+                "drifted",
                 F.coalesce("model_version", "checked_version").alias("live_version"),
                 "test_accuracy",
             )

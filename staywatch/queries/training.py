@@ -25,8 +25,13 @@ def retrain_model(spark: SparkSession, folder: str) -> DataFrame:
     version = training.retrain_from(spark, tables.path("export_lines"), store.path)
     model = store.load()
     return model.score_usable(store.current().test_records(model.layout)).select(
-        *(SUBSCRIBER.key, SUBSCRIBER.label, model.version_column(), "margin", "prediction", "p_stay"),
-        F.lit(store.test_accuracy(version)).cast("double").alias("test_accuracy"),
+        SUBSCRIBER.key,
+        SUBSCRIBER.label,
+        model.version_column(),
+        "margin",
+        "prediction",
+        "p_stay",
+        F.lit(store.registration(version).test_accuracy).cast("double").alias("test_accuracy"),
     )
 
 
@@ -37,8 +42,9 @@ def monitor_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     runs = []
     for run_no in (1, 2):
         outcome = monitoring.monitor_from(spark, tables.path("subscribers_candidate"), store.path)
-        state = store.versions()[-1], store.current().row_count, store.test_accuracy(outcome.new_version)
-        runs.append((run_no, *outcome.check.summary(), *state))
+        live = store.registration()
+        test_accuracy = live.test_accuracy if outcome.check.drifted else None
+        runs.append((run_no, *outcome.check.summary(), live.version, store.current().row_count, test_accuracy))
     check = f"run_no int, {monitoring.SUMMARY_SCHEMA}"
     return local_table(spark, runs, f"{check}, live_version bigint, current_rows bigint, test_accuracy double")
 

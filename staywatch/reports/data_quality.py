@@ -105,7 +105,10 @@ def code_shifts(current: DataFrame, candidate: DataFrame, layout: RecordLayout =
     )
     status = F.when(F.isnull("current_code"), "new").when(F.isnull("candidate_code"), "gone").otherwise("shifted")
     return codes.where(~F.equal_null("current_code", "candidate_code")).select(
-        *("column_name", "category", "current_code", "candidate_code"),
+        "column_name",
+        "category",
+        "current_code",
+        "candidate_code",
         status.alias("status"),
         F.zeroifnull("row_count").alias("candidate_rows"),
     )

@@ -130,7 +130,9 @@ def served_accuracy(requests: DataFrame, feed: DataFrame, panel: ModelPanel) ->
         panel.score_as_of(complete, "received_at", ["request_id", customer, "received_at"])
         .dropna(subset="model_version")
         .select(
-            *("request_id", customer, "model_version"),
+            "request_id",
+            customer,
+            "model_version",
             F.to_date("received_at").alias("day"),
             (F.col("margin") > 0).alias("flagged"),
         )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,7 @@ from staywatch.operators.encoding import fit_encoder
 from staywatch.operators.lookup import for_every
 from staywatch.operators.panel import ModelPanel
 from staywatch.operators.scoring import ChurnModel
-from staywatch.operators.stability import (
-    CellCounts,
-    compare_bins,
-    histograms_against,
-    index_table,
-    pooled_histograms,
-    value_range,
-)
+from staywatch.operators.stability import CellCounts, compare_bins, histograms_against, index_table, pooled_histograms
 from staywatch.session import together
 from staywatch.sources.local import local_table
 from staywatch.sources.scratch import materialize
@@ -112,28 +105,29 @@ def replay_gate(
     """
     snapshot = _scores(baseline, model).withColumn("feed_date", F.lit(None).cast("date"))
     scores = materialize(snapshot.unionByName(_scores_once(feed, model, model.layout.key, "feed_date")))
-    ranges = {row.feed_date: row for row in value_range(scores, "p_stay", ["feed_date"]).collect()}
-    standard = ranges.pop(None, None)
-    days = sorted(ranges.values())
-    decisions = []
-    for start in range(0, len(days), REPLAYED_DAYS_PER_PASS):
-        month = days[start : start + REPLAYED_DAYS_PER_PASS]
-        cells = _count_for_any_pair(scores, [standard or month[0], *month])
-        for day in month:
-            lo, hi = _pooled(standard or month[0], day)
-            after = cells.histogram((day.feed_date,), lo, hi)
-            if standard is None:
-                decisions.append((day.feed_date, None, 0, int(after.sum()), None, False))
-                continue
-            before = cells.histogram((standard.feed_date,), lo, hi)
-            index = float(psi_of_counts(before, after))
-            sizes = int(before.sum()), int(after.sum())
-            decisions.append((day.feed_date, standard.feed_date, *sizes, index, index > threshold))
-            standard = day if index > threshold else standard
+    summary = F.min("p_stay").alias("lo"), F.max("p_stay").alias("hi"), F.count("*").alias("rows")
+    samples = {row.feed_date: row for row in scores.groupBy("feed_date").agg(*summary).collect()}
+    first_baseline = samples.pop(None, None)
+    days = sorted(samples.values())
+    if first_baseline:
+        decisions = _replay(scores, first_baseline, days, threshold)
+    else:
+        decisions = [(day.feed_date, None, 0, day.rows, None, False) for day in days]
     schema = "feed_date date, baseline_date date, baseline_rows bigint, day_rows bigint, psi double, drifted boolean"
     return local_table(feed.sparkSession, decisions, schema)
 
 
+def _replay(scores: DataFrame, baseline: Row, days: Sequence[Row], threshold: float) -> Iterator[tuple]:
+    for month in batched(days, REPLAYED_DAYS_PER_PASS):
+        cells = _count_for_any_pair(scores, [baseline, *month])
+        for day in month:
+            counts = (cells.histogram((side.feed_date,), *_pooled(baseline, day)) for side in (baseline, day))
+            index = float(psi_of_counts(*counts))
+            yield day.feed_date, baseline.feed_date, baseline.rows, day.rows, index, index > threshold
+            if index > threshold:
+                baseline = day
+
+
 def _pooled(one: Row, other: Row) -> tuple[float, float]:
     return min(one.lo, other.lo), max(one.hi, other.hi)
 
@@ -176,7 +170,7 @@ def saved_versus_refitted_codes(baseline: DataFrame, candidate: DataFrame, panel
         figures = index_table(pooled_histograms(before, after, "p_stay", ["model_version"]), ["model_version"])
         return figures.select("model_version", F.col("psi").alias(name))
 
-    report = panel.versions(baseline).select("model_version")
+    report = local_table(spark, [(model.version,) for model in panel.models], "model_version bigint")
     ways = partial(index_by_version, saved, "psi_saved"), partial(index_by_version, refitted, "psi_refit")
     for figures in together(spark, *ways):
         report = for_every(report, figures, ["model_version"])

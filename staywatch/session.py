@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, and records with many features would produce one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

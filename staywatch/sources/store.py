@@ -1,7 +1,7 @@
 """The model store: training runs, registered versions, the current data and the drift baseline.
 
-Everything in it is written once and never changed. What is *live* is said by the newest entry of
-the ``state`` journal alone. So model, data and baseline advance in one step, and a job that stops
+What is *live* is said by the newest entry of the ``state`` journal alone, and whatever an entry
+names is never changed. So model, data and baseline advance in one step, and a job that stops
 before that step leaves readers on the old state. One job should write at a time.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import replace
-from datetime import datetime, timezone
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,40 +24,56 @@ from staywatch.sources.folder import Folder, Journal
 from staywatch.sources.local import local_table
 from staywatch.sources.model_files import load_model, save_model
 
-PARAMETER, METRIC = "parameter", "metric"
-
 _TRACKING_SCHEMA = "run_id string, model_version bigint, figures array<struct<kind string, name string, value double>>"
+_REGISTRY_SCHEMA = (
+    "model_version bigint, run_id string, registered_at timestamp_ntz, is_latest boolean, "
+    "test_rows bigint, test_accuracy double"
+)
+
+
+@dataclass(frozen=True)
+class Registration:
+    """A version. It names one save of its run, so saving the run again cannot change it."""
+
+    version: int
+    run_id: str
+    save_no: int
+    registered_at: str
+    imported: bool = False
+    test_rows: int | None = None
+    test_accuracy: float | None = None
+
+    @property
+    def time(self) -> datetime:
+        return datetime.fromisoformat(self.registered_at)
 
 
 class ModelStore:
+    """The store at ``path``, which need not exist yet. It keeps nothing in memory, so it always sees new versions."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self._folder = Folder(spark, path)
         self._state = self.journal("state")
         self._tracking = self.journal("tracking")
 
     @property
     def path(self) -> str:
-        return self.folder.path
+        return self._folder.path
 
     def journal(self, name: str) -> Journal:
-        return Journal(self.folder, name)
+        """A journal in which a job can keep its own records."""
+        return Journal(self._folder, name)
+
+    # Runs
 
     def run_path(self, run_id: str) -> str:
         """The folder for what a run produces, such as the rows it set aside."""
         return f"{self.path}/{_run_folder(run_id)}"
 
-    def _saved_models(self, run_id: str) -> Journal:
-        return self.journal(f"{_run_folder(run_id)}/model")
-
-    def _last_save(self, run_id: str) -> int:
-        if number := self._saved_models(run_id).last_number():
-            return number
-        raise StoreError(f"{self.path} holds no model of run {run_id}")
-
     def save_run(self, model: ChurnModel) -> int:
         """Save a model under its run id without making it live. Returns how often the run has been saved."""
-        return self._saved_models(model.run_id).append(save_model(self.folder, model))
+        return self._saves(model.run_id).append(save_model(self._folder, model))
 
     def log(
         self,
@@ -69,7 +85,7 @@ class ModelStore:
         """Record figures of a run. A name logged again for the same run and ``version`` replaces its value."""
         figures = [
             {"kind": kind, "name": name, "value": None if value is None else float(value)}
-            for kind, values in ((PARAMETER, parameters), (METRIC, metrics))
+            for kind, values in (("parameter", parameters), ("metric", metrics))
             for name, value in (values or {}).items()
         ]
         self._tracking.append({"run_id": run_id, "model_version": version, "figures": figures})
@@ -79,47 +95,53 @@ class ModelStore:
         logged = self._tracking.as_table(_TRACKING_SCHEMA).select("*", F.inline("figures")).drop("figures")
         return latest_per_key(logged, ["run_id", "model_version", "kind", "name"], ["entry_no"]).drop("entry_no")
 
-    def _versions(self) -> list[dict]:
-        return self._state.latest().get("versions", [])
+    def _saves(self, run_id: str) -> Journal:
+        return self.journal(f"{_run_folder(run_id)}/model")
+
+    def _last_save_no(self, run_id: str) -> int:
+        if number := self._saves(run_id).last_number():
+            return number
+        raise StoreError(f"{self.path} holds no model of run {run_id}")
+
+    # Versions
 
     def versions(self) -> list[int]:
         """The registered version numbers, rising."""
-        return [entry["version"] for entry in self._versions()]
+        return list(self._registrations())
+
+    def registration(self, version: int | None = None) -> Registration:
+        """How a version, by default the latest, was registered."""
+        registrations = self._registrations()
+        if found := registrations.get(max(registrations, default=None) if version is None else version):
+            return found
+        raise StoreError(f"{self.path} holds no registered model" + ("" if version is None else f" numbered {version}"))
 
     def version_of(self, run_id: str) -> int | None:
         """The version that :meth:`register` gave the run, if it has."""
-        registered = (entry for entry in self._versions() if entry["run_id"] == run_id and not entry["imported"])
-        return next((entry["version"] for entry in registered), None)
-
-    def test_accuracy(self, version: int | None) -> float | None:
-        """The accuracy with which a version was registered, if there is such a version and figure."""
-        return next((entry.get("test_accuracy") for entry in self._versions() if entry["version"] == version), None)
+        own = (entry for entry in self._registrations().values() if not entry.imported)
+        return next((entry.version for entry in own if entry.run_id == run_id), None)
 
     def registry(self) -> DataFrame:
         """One row per version: model_version, run_id, registered_at, is_latest, test_rows and test_accuracy."""
-        entries = self._versions()
+        registrations = self._registrations()
         rows = [
-            (
-                *(entry["version"], entry["run_id"], datetime.fromisoformat(entry["registered_at"])),
-                *(entry is entries[-1], entry.get("test_rows"), entry.get("test_accuracy")),
-            )
-            for entry in entries
+            (version, entry.run_id, entry.time, version == max(registrations), entry.test_rows, entry.test_accuracy)
+            for version, entry in registrations.items()
         ]
-        schema = "model_version bigint, run_id string, registered_at timestamp_ntz, is_latest boolean"
-        return local_table(self.spark, rows, f"{schema}, test_rows bigint, test_accuracy double")
+        return local_table(self.spark, rows, _REGISTRY_SCHEMA)
 
     def import_models(self, models: Iterable[ChurnModel]) -> None:
         """Take over models that were registered elsewhere, with their numbers and times. Known numbers are skipped."""
-        state = self._state.latest()
-        entries = {entry["version"]: entry for entry in state.get("versions", [])}
-        new = [model for model in models if model.version not in entries]
-        for model in new:
-            entry = _entry(model.version, model.run_id, self.save_run(model), model.registered_at)
-            entries[model.version] = entry | {"imported": True}
-        if new:
-            self._state.amend(state, versions=[entries[version] for version in sorted(entries)])
-
-    def register(self, run_id: str, evaluation: Mapping[str, float | None], data: Dataset | None = None) -> int:
+        state, known = self._state.latest(), self.versions()
+        added = [
+            Registration(model.version, model.run_id, self.save_run(model), str(model.registered_at), imported=True)
+            for model in models
+            if model.version not in known
+        ]
+        if added:
+            self._add_versions(state, added)
+
+    def register(self, run_id: str, test_rows: int, test_accuracy: float | None, data: Dataset | None = None) -> int:
         """Make a saved run the next version, unless it is registered already, and return its number.
 
         ``data`` becomes the current table and the drift baseline in the same step.
@@ -127,37 +149,44 @@ class ModelStore:
         state = self._state.latest()
         if (version := self.version_of(run_id)) is not None:
             return version
-        entries = state.get("versions", [])
-        version = entries[-1]["version"] + 1 if entries else 1
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        entry = _entry(version, run_id, self._last_save(run_id), now) | dict(evaluation)
+        entry = Registration(
+            version=max(self.versions(), default=0) + 1,
+            run_id=run_id,
+            save_no=self._last_save_no(run_id),
+            registered_at=str(datetime.now(UTC).replace(tzinfo=None)),
+            test_rows=test_rows,
+            test_accuracy=test_accuracy,
+        )
         adopted = {"current": data.name, "baseline": data.name} if data else {}
-        self._state.amend(state, versions=[*entries, entry], **adopted)
-        return version
+        self._add_versions(state, [entry], **adopted)
+        return entry.version
 
     def load(self, version: int | None = None, run_id: str | None = None) -> ChurnModel:
-        """The model with that version, or of that run even if unregistered; by default the latest."""
-        if version is not None and run_id is not None:
-            raise ValueError("name a model by its version or by its run id, not both")
-        matches = [
-            entry
-            for entry in self._versions()
-            if version in (None, entry["version"]) and run_id in (None, entry["run_id"])
-        ]
-        if run_id is not None:
-            save_no = self._last_save(run_id)
-            matches = [entry for entry in matches if entry["save_no"] == save_no]
-            if not matches:
-                return load_model(self.folder, self._saved_models(run_id).entry(save_no))
-        if not matches:
-            raise StoreError(f"{self.path} holds no registered model" + (f" of version {version}" if version else ""))
-        entry = matches[-1]
-        model = load_model(self.folder, self._saved_models(entry["run_id"]).entry(entry["save_no"]))
-        return replace(model, version=entry["version"], registered_at=datetime.fromisoformat(entry["registered_at"]))
+        """The model with that version, or of that run even if it is not registered; by default the latest."""
+        if run_id is None:
+            entry = self.registration(version)
+            model = load_model(self._folder, self._saves(entry.run_id).entry(entry.save_no))
+            return replace(model, version=entry.version, registered_at=entry.time)
+        if version is not None:
+            raise StoreError("name a model by its version or by its run id, not both")
+        save_no = self._last_save_no(run_id)
+        for entry in self._registrations().values():
+            if (entry.run_id, entry.save_no) == (run_id, save_no):
+                return self.load(entry.version)
+        return load_model(self._folder, self._saves(run_id).entry(save_no))
+
+    def _registrations(self) -> dict[int, Registration]:
+        return {entry["version"]: Registration(**entry) for entry in self._state.latest().get("versions", [])}
+
+    def _add_versions(self, state: dict, added: Iterable[Registration], **other_changes: str) -> None:
+        entries = [*state.get("versions", []), *map(asdict, added)]
+        self._state.amend(state, versions=sorted(entries, key=lambda entry: entry["version"]), **other_changes)
+
+    # Data
 
     def add_dataset(self, records: DataFrame) -> Dataset:
         """Copy a snapshot into the store without making it current."""
-        return Dataset.add(self.folder, records)
+        return Dataset.add(self._folder, records)
 
     def promote(self, data: Dataset, as_baseline: bool = False) -> None:
         """Make ``data`` the current table and, if asked, its test rows the drift baseline."""
@@ -167,22 +196,20 @@ class ModelStore:
             self._state.amend(state, **roles)
 
     def current(self) -> Dataset:
+        """The snapshot in use."""
         return self._dataset("current")
 
     def baseline(self) -> Dataset:
+        """The snapshot whose test rows candidates are compared with."""
         return self._dataset("baseline")
 
     def _dataset(self, role: str) -> Dataset:
         if name := self._state.latest().get(role):
-            return Dataset(self.folder, name)
+            return Dataset(self._folder, name)
         raise StoreError(f"{self.path} has no {role} data; train a model or initialise the store first")
 
 
-def _entry(version: int, run_id: str, save_no: int, registered_at: datetime) -> dict:
-    when = registered_at.isoformat()
-    return {"version": version, "run_id": run_id, "save_no": save_no, "registered_at": when, "imported": False}
-
-
 def _run_folder(run_id: str) -> str:
+    """Run ids may come from other systems, so only plain ones are used as folder names."""
     is_plain = re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,99}", run_id)
     return f"runs/{run_id if is_plain else hashlib.sha256(run_id.encode()).hexdigest()}"

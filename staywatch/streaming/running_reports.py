@@ -150,7 +150,10 @@ class DailyAccuracy(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         layout = self._layout
         scored = self._model.with_margin(batch.where(F.isnotnull(layout.identifier))).select(
-            *(layout.identifier, "feed_date", "loaded_at", layout.key),
+            layout.identifier,
+            "feed_date",
+            "loaded_at",
+            layout.key,
             layout.is_churner().alias("churned"),
             F.when(layout.is_labelled(), F.col("margin")).alias("margin"),
         )

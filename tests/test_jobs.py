@@ -58,7 +58,7 @@ def test_retraining_logs_sets_aside_and_publishes_without_learning_from_test_lab
     assert retrain(dataset(store, misleading), store) == 2
     assert store.load().linear.weights == pytest.approx(first.linear.weights, abs=1e-9)
     assert store.load().sigmoid.a == pytest.approx(first.sigmoid.a)
-    assert store.test_accuracy(2) == pytest.approx(1 - logged["test_accuracy"])
+    assert store.registration(2).test_accuracy == pytest.approx(1 - logged["test_accuracy"])
 
 
 def test_the_monitor_needs_a_model_and_a_baseline(spark, store):

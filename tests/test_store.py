@@ -46,8 +46,8 @@ def test_a_missing_model_is_an_error(store, which):
 def test_a_saved_run_goes_live_only_when_registered_and_only_once(spark, store):
     store.save_run(model(spark, run_id="trial"))
     assert store.versions() == [] and store.load(run_id="trial").version is None
-    assert [store.register("trial", {"test_accuracy": 0.0}) for _ in range(2)] == [1, 1]
-    assert store.versions() == [1] and store.test_accuracy(1) == 0.0
+    assert [store.register("trial", 10, 0.0) for _ in range(2)] == [1, 1]
+    assert store.versions() == [1] and store.registration(1).test_accuracy == 0.0
 
 
 def test_logging_again_replaces_a_figure_and_keeps_the_others(store):
