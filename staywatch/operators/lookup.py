@@ -35,9 +35,12 @@ def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], side_bytes: int
     if side_bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(side), on, "left")
 
-    uses = rows.groupBy(*on).agg(F.count("*").alias("_uses"))
+    uses = checkpointed(rows.groupBy(*on).agg(F.count("*").alias("_uses")))
+    all_uses, key_bytes = (total or 1 for total in uses.agg(F.sum("_uses"), F.sum(row_bytes(uses))).first())
+    if key_bytes <= BROADCAST_BYTES:
+        # Few distinct keys, as in a micro-batch, pick their entries out of the side without shuffling it.
+        side = join_null_safe(side, F.broadcast(uses), on, "left_semi")
     entries = checkpointed(join_null_safe(uses, side, on, "left"))
-    all_uses = entries.agg(F.sum("_uses")).first()[0] or 1
     # An entry's share of the broadcast is at most its share of the rows, and those add up to 1.
     is_hot = F.col("_uses") / all_uses >= row_bytes(entries) / BROADCAST_BYTES
     hot = F.broadcast(entries.where(is_hot).drop("_uses"))

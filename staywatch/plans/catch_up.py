@@ -16,6 +16,7 @@ from staywatch.operators.stability import histograms_against, index_table
 from staywatch.operators.svm import TrainingSettings
 from staywatch.plans.training import retrain
 from staywatch.session import together
+from staywatch.sources.local import local_table
 from staywatch.sources.scratch import materialize
 from staywatch.sources.store import ModelStore
 
@@ -66,13 +67,13 @@ class FeedMonitor:
         self._decisions = store.journal("feed_decisions")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Work through the days of ``feed`` that are not decided yet, and return the whole :meth:`history`."""
+        """Work through the undecided days of ``feed``. Returns the :meth:`history`, and a row for days that wait."""
         layout = self._store.load().layout
         last = self._decisions.latest()
         if last["entry_no"]:
             self._act_on(last, feed, layout)
             feed = feed.where(F.col("feed_date") > date.fromisoformat(last["last_date"]))
-        pending = self._periods(feed, layout)
+        pending, waiting = self._periods(feed, layout)
         while pending:
             # Until the next alarm the model and baseline stay the same, so several days share a pass.
             for decision in self._check(feed, pending[:PERIODS_PER_PASS]):
@@ -80,38 +81,34 @@ class FeedMonitor:
                 del pending[0]
                 if self._act_on(decision, feed, layout):
                     break
-        return self.history()
+        unchecked = [(waiting.first, waiting.last, "waiting", self._store.versions()[-1])] if waiting else []
+        schema = "first_date date, last_date date, action string, live_version bigint"
+        return self.history().unionByName(local_table(self._store.spark, unchecked, schema), allowMissingColumns=True)
 
     def history(self) -> DataFrame:
-        """One row per checked period, with the version live after it and a new version's test accuracy."""
+        """One row per checked period: what was done, the version live after it, and a new version's test accuracy."""
         published = self._store.registry().select("run_id", "model_version", "test_accuracy")
-        return (
-            self._decisions.as_table(_DECISIONS_SCHEMA)
-            .join(published, "run_id", "left")
-            .select(
-                "first_date",
-                "last_date",
-                "checked_version",
-                "baseline_rows",
-                "candidate_rows",
-                "psi",
-                "drifted",
-                F.coalesce("model_version", "checked_version").alias("live_version"),
-                "test_accuracy",
-            )
+        decisions = self._decisions.as_table(_DECISIONS_SCHEMA).drop("entry_no")
+        outcome = F.when(F.isnull("model_version"), "interrupted").otherwise("retrained")
+        return decisions.join(published, "run_id", "left").select(
+            *decisions.drop("run_id").columns,
+            F.when(F.col("drifted"), outcome).otherwise("kept").alias("action"),
+            F.coalesce("model_version", "checked_version").alias("live_version"),
+            "test_accuracy",
         )
 
-    def _periods(self, feed: DataFrame, layout: RecordLayout) -> list[Period]:
+    def _periods(self, feed: DataFrame, layout: RecordLayout) -> tuple[list[Period], Period | None]:
+        """The periods that are large enough to check, and the days left over after them."""
         churned = F.when(layout.is_usable(), layout.is_churner()).alias("churned")
         days = feed.select(layout.key, "feed_date", churned).distinct().groupBy("feed_date").agg(*class_counts())
-        periods, waiting = [], []
+        periods, waiting, churners, stayers = [], None, 0, 0
         for day in sorted(days.collect()):
-            waiting.append(day)
-            classes = sum(row.churners for row in waiting), sum(row.stayers for row in waiting)
-            if sum(classes) >= self._min_rows and min(classes) >= MIN_ROWS_PER_CLASS:
-                periods.append(Period(waiting[0].feed_date, day.feed_date))
-                waiting = []
-        return periods
+            waiting = Period(waiting.first if waiting else day.feed_date, day.feed_date)
+            churners, stayers = churners + day.churners, stayers + day.stayers
+            if churners + stayers >= self._min_rows and min(churners, stayers) >= MIN_ROWS_PER_CLASS:
+                periods.append(waiting)
+                waiting, churners, stayers = None, 0, 0
+        return periods, waiting
 
     def _check(self, feed: DataFrame, periods: Sequence[Period]) -> list[dict]:
         model = self._store.load()

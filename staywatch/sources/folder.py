@@ -52,7 +52,7 @@ class Folder:
     def read_document(self, name: str) -> dict:
         stream = self._files.open(self._at(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
         finally:
             stream.close()
 

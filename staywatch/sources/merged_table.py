@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.sources.folder import Folder, Journal
 from staywatch.sources.local import local_table
 
-ALWAYS_REWRITTEN_BYTES = 8 * 2**20
+ALWAYS_REWRITTEN_BYTES = 2**20
 REMEMBERED_DELIVERIES = 1000
 
 

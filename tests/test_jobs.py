@@ -114,17 +114,20 @@ def test_catching_up_pools_small_days_resumes_an_alarm_and_then_uses_the_new_mod
         for day, (size, longest_tenure) in enumerate(days)
         for row in learnable_records(size, day + 5, day * 10_000, longest_tenure)
     ]
-    feed = table(spark, rows + rows[::3], feed_schema()).coalesce(2)
+    odd_rows = [feed_row(-1, day=1, tenure=None), feed_row(-2, day=3, customer_id=None, market=None, churn="?")]
+    feed = table(spark, rows + rows[::3] + odd_rows, feed_schema()).coalesce(2)
     stop_before(ModelStore, "register")
     with pytest.raises(Stopped):
         FeedMonitor(live_store).catch_up(feed)
     assert live_store.versions() == [4]
+    assert [row.action for row in sorted(FeedMonitor(live_store).history().collect())] == ["kept", "interrupted"]
 
     history = sorted(FeedMonitor(live_store).catch_up(feed).collect())
     periods = [((row.first_date - START.date()).days, (row.last_date - START.date()).days) for row in history]
-    assert periods == [(0, 0), (1, 2), (3, 3)]
+    assert periods == [(0, 0), (1, 2), (3, 3), (4, 4)]
+    assert [row.action for row in history] == ["kept", "retrained", "kept", "waiting"]
     decisions = [(row.checked_version, row.baseline_rows, row.candidate_rows, row.live_version) for row in history]
-    assert decisions == [(4, 1500, 1200, 4), (4, 1500, 1200, 5), (5, 1200, 1200, 5)]
+    assert decisions == [(4, 1500, 1200, 4), (4, 1500, 1200, 5), (5, 1200, 1201, 5), (None, None, None, 5)]
     assert sorted(FeedMonitor(live_store).catch_up(feed).collect()) == history
     assert live_store.versions() == [4, 5]
 

@@ -14,11 +14,11 @@ from tests.comparison import assert_same_rows
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
-@pytest.mark.parametrize("budget", [lookup.BROADCAST_BYTES, 1000, 1])
+@pytest.mark.parametrize("budget", [lookup.BROADCAST_BYTES, 5000, 1000, 1])
 def test_attach_is_a_null_safe_left_join_whatever_fits_a_broadcast(spark, monkeypatch, budget):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", budget)
     keys = ["hot"] * 100 + [None] * 50 + ["hot but absent"] * 100 + [f"k{number}" for number in range(60)]
-    entries = {"hot": 1, None: 2, "": 3, **{f"k{number}": number for number in range(0, 90, 2)}}
+    entries = {"hot": 1, None: 2, "": 3, **{f"k{number}": number for number in range(0, 400, 2)}}
     joined = lookup.attach(column(spark, keys, "string"), local_table(spark, entries.items(), "x string, y int"), ["x"])
     assert_same_rows(joined, [(number, key, entries.get(key)) for number, key in enumerate(keys)])
 

@@ -1,11 +1,13 @@
 """Queries that estimate, draw or fit, held to their error bounds by exact computations outside Spark."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
 from staywatch.errors import TrainingError
+from staywatch.plans.catch_up import MIN_ROWS
 from staywatch.queries import drift, drift_sql, evaluation, ingestion, ingestion_sql, preparation, training
 from staywatch.queries import shared_sql as sql
 from staywatch.reports import score_drift
@@ -14,6 +16,19 @@ from tests.builders import write_awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 ENCODED = [f"x_{name}" for name in sql.FEATURES]
+FITTING_QUERIES = [
+    training.replay_monitor_with_retraining,
+    drift.drift_classifier,
+    training.train_linear_svm,
+    training.svm_iteration_sweep,
+    training.calibrate_out_of_fold,
+    training.retrain_model,
+    training.monitor_and_retrain,
+    training.tune_svm_cost,
+    training.train_per_market,
+    training.recalibrate_sigmoid,
+    training.retrain_gain,
+]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -23,6 +38,15 @@ def folder(request, data_root, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    """Starts the fits ahead of their tests: on tables this small, one fit keeps only one core busy."""
+    pool = ThreadPoolExecutor(max_workers=3)
+    started = {query: pool.submit(query, spark, folder) for query in FITTING_QUERIES}
+    yield lambda query: query(spark, folder) if started[query].cancel() else started[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def fetch(folder):
     with connect(folder) as connection:
@@ -144,7 +168,7 @@ def test_bootstrap_intervals(spark, folder, daily_scores):
         assert row.psi == pytest.approx(brute_force.psi(baseline, days[row.feed_date]))
 
 
-def test_drift_classifier(spark, folder, fetch):
+def test_drift_classifier(result_of, fetch):
     encoded = sql.with_saved_codes(sql.with_split("subscribers_@"))
     sides = sql.stacked(f"SELECT '@' AS snapshot, * FROM {encoded}", ["current", "candidate"])
     rows = fetch(", ".join(["snapshot", "row_id", "split", *ENCODED]), f"({sides}) WHERE {sql.COMPLETE}")
@@ -152,25 +176,25 @@ def test_drift_classifier(spark, folder, fetch):
     targets = (train.snapshot == "candidate").to_numpy(float)
     weights = brute_force.optimal_logistic(train[ENCODED].to_numpy(float), targets)
     attainable = brute_force.roc_auc(test[ENCODED].to_numpy(float) @ weights[:-1], test.snapshot == "candidate")
-    found = drift.drift_classifier(spark, folder).toPandas()
+    found = result_of(drift.drift_classifier).toPandas()
     assert sorted(zip(found.snapshot, found.row_id)) == sorted(zip(test.snapshot, test.row_id))
     (area,) = set(found.roc_auc)
     assert area == pytest.approx(brute_force.roc_auc(found.p_candidate, found.snapshot == "candidate"))
     assert area >= attainable - 0.02
 
 
-def test_trained_svm(spark, folder, examples):
+def test_trained_svm(result_of, examples):
     _, x, churned = examples("subscribers_current", "train")
-    rows = {row.term: row for row in training.train_linear_svm(spark, folder).collect()}
+    rows = {row.term: row for row in result_of(training.train_linear_svm).collect()}
     weights = [rows[name].weight for name in sql.FEATURES]
     objective = brute_force.svm_objective(x, churned, weights, rows["intercept"].weight)
     assert_same_rows([row[2:] for row in rows.values()], [(len(x), objective)] * 11)
     assert objective <= 1.02 * brute_force.optimal_svm(x, churned)[2]
 
 
-def test_iteration_sweep(spark, folder, examples):
+def test_iteration_sweep(result_of, examples):
     (_, x, churned), (_, test_x, test_churned) = (examples("subscribers_current", side) for side in ("train", "test"))
-    rows = sorted(training.svm_iteration_sweep(spark, folder).collect())
+    rows = sorted(result_of(training.svm_iteration_sweep).collect())
     for row in rows:
         assert (row.training_rows, row.test_rows) == (len(x), len(test_x))
         assert row.objective == pytest.approx(brute_force.svm_objective(x, churned, row.weights, row.intercept))
@@ -179,9 +203,9 @@ def test_iteration_sweep(spark, folder, examples):
     assert rows[2].objective <= 1.001 * brute_force.optimal_svm(x, churned)[2]
 
 
-def test_out_of_fold_calibration(spark, folder, examples):
+def test_out_of_fold_calibration(result_of, examples):
     expected, _, churned = examples("subscribers_current", "train")
-    rows = training.calibrate_out_of_fold(spark, folder).orderBy("row_id").toPandas()
+    rows = result_of(training.calibrate_out_of_fold).orderBy("row_id").toPandas()
     assert list(rows.row_id) == list(expected.row_id) and list(rows.churn) == list(expected.churn)
     assert all(abs((rows.fold_no == fold).sum() - len(rows) / 5) <= 2 * math.sqrt(len(rows)) for fold in range(1, 6))
     a, b = brute_force.optimal_logistic(rows[["margin"]].to_numpy(), brute_force.churn_targets(churned))
@@ -189,10 +213,10 @@ def test_out_of_fold_calibration(spark, folder, examples):
     np.testing.assert_allclose(rows.p_stay, 1 / (1 + np.exp(a * rows.margin + b)), atol=1e-6)
 
 
-def test_cost_search(spark, folder, examples):
+def test_cost_search(result_of, examples):
     _, x, churned = examples("subscribers_current", "train")
     folds = np.arange(len(x)) % 5
-    rows = sorted(training.tune_svm_cost(spark, folder).collect())
+    rows = sorted(result_of(training.tune_svm_cost).collect())
     assert [row[:2] for row in rows] == [(exponent, len(x)) for exponent in (-2, -1, 0, 1)]
     assert [row for row in rows if row.chosen] == [max(rows, key=lambda row: row.cv_accuracy)]
     for row in rows:
@@ -203,11 +227,11 @@ def test_cost_search(spark, folder, examples):
         assert row.cv_accuracy == pytest.approx(correct / len(x), abs=0.02 + len(x) ** -0.5)
 
 
-def test_models_per_market(spark, folder, examples):
+def test_models_per_market(result_of, examples):
     records, x, churned = examples("subscribers_current", "train")
     markets = {market: np.array([value == market for value in records.market]) for market in set(records.market)}
     eligible = {market for market, own in markets.items() if own.sum() >= 30 and len(set(churned[own])) == 2}
-    rows = training.train_per_market(spark, folder).collect()
+    rows = result_of(training.train_per_market).collect()
     assert {row.market for row in rows} == eligible and len(rows) == len(eligible) > 0
     for row in rows:
         own = x[markets[row.market], 1:], churned[markets[row.market]]
@@ -216,7 +240,7 @@ def test_models_per_market(spark, folder, examples):
         assert row.objective <= brute_force.optimal_svm(*own)[2] + 1 + 0.01 * row.training_rows
 
 
-def test_recalibration(spark, folder, fetch):
+def test_recalibration(result_of, fetch):
     scored = sql.scored("subscribers_candidate", sql.USABLE, sql.ALL_MODELS)
     expected = []
     for version, rows in fetch("model_version, churn, margin, sigmoid_a, sigmoid_b", scored).groupby("model_version"):
@@ -224,11 +248,11 @@ def test_recalibration(spark, folder, fetch):
         a, b = brute_force.optimal_logistic(rows[["margin"]].to_numpy(), targets).tolist()
         odds = rows.sigmoid_a * rows.margin + rows.sigmoid_b, a * rows.margin + b
         expected.append((version, len(rows), a, b, *(brute_force.cross_entropy(side, targets) for side in odds)))
-    assert_same_rows(training.recalibrate_sigmoid(spark, folder), expected, tolerance=1e-7)
+    assert_same_rows(result_of(training.recalibrate_sigmoid), expected, tolerance=1e-7)
 
 
-def test_retrain_gain(spark, folder, examples):
-    result = training.retrain_gain(spark, folder)
+def test_retrain_gain(result_of, folder, examples):
+    result = result_of(training.retrain_gain)
     tested = sql.scored(sql.with_split("subscribers_candidate"), f"split = 'test' AND {sql.USABLE}")
     figures = "margin AS live_margin, avg((prediction = churn)::INT) OVER () AS live_accuracy"
     live = f"SELECT row_id, churn, {figures} FROM {tested}"
@@ -238,10 +262,10 @@ def test_retrain_gain(spark, folder, examples):
     assert_near_optimal_accuracy(rows.new_accuracy[0], examples, "subscribers_candidate")
 
 
-def test_retraining_from_the_export(spark, folder, fetch, examples):
+def test_retraining_from_the_export(result_of, fetch, examples):
     staged = f"({ingestion_sql.STAGED_RECORDS})"
     expected, x, _ = examples(staged, "test")
-    rows = training.retrain_model(spark, folder).orderBy("row_id").toPandas()
+    rows = result_of(training.retrain_model).orderBy("row_id").toPandas()
     assert list(rows.row_id) == list(expected.row_id) and list(rows.churn) == list(expected.churn)
     assert set(rows.model_version) == {fetch("model_version", "model_versions").model_version.max() + 1}
     design = np.c_[x, np.ones(len(x))]
@@ -250,18 +274,21 @@ def test_retraining_from_the_export(spark, folder, fetch, examples):
     assert_near_optimal_accuracy(rows.test_accuracy[0], examples, staged)
 
 
-def test_two_monitor_runs(spark, folder, fetch, examples):
+def test_two_monitor_runs(result_of, fetch, examples):
     gate = fetch("*", f"({drift_sql.GATE_DECISIONS}) WHERE snapshot = 'candidate'").to_dict("records")[0]
     state = gate["model_version"] + 1, len(fetch("row_id", "subscribers_candidate"))
-    first, second = sorted(training.monitor_and_retrain(spark, folder).collect())
+    first, second = sorted(result_of(training.monitor_and_retrain).collect())
     assert_same_rows([first[:-1]], [(1, gate["baseline_rows"], gate["candidate_rows"], gate["psi"], True, *state)])
     assert second == (2, gate["candidate_rows"], gate["candidate_rows"], 0.0, False, *state, None)
     assert_near_optimal_accuracy(first.test_accuracy, examples, "subscribers_candidate")
 
 
-def test_catching_up_publishes_one_version_per_alarm(spark, data_root):
-    history = sorted(training.replay_monitor_with_retraining(spark, str(data_root / "sf0.01")).collect())
-    assert any(row.drifted for row in history)
+def test_catching_up_publishes_one_version_per_alarm(result_of, fetch):
+    periods = result_of(training.replay_monitor_with_retraining)
+    history = sorted(periods.where("action <> 'waiting'").collect())
+    days = fetch("feed_date", "daily_feed").feed_date.dt.date
+    assert (min(periods.collect()).first_date, max(periods.collect()).last_date) == (days.min(), days.max())
+    assert any(row.drifted for row in history) if len(days) >= MIN_ROWS else not history
     for row in history:
         assert row.drifted == (row.psi > 0.1) == (row.test_accuracy is not None)
         assert row.live_version == row.checked_version + row.drifted
