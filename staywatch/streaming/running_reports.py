@@ -44,10 +44,7 @@ class HourlyPredictions(StreamJob):
         return totals.withColumn("mean_p_stay", ratio("p_stay_sum", F.col("requests") - F.col("rejected")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # ``date_trunc`` goes through the session's time zone, in which some hours do not exist.
-        midnight = F.to_date(_request_time()).cast("timestamp_ntz")
-        hour_start = midnight + F.make_dt_interval(hours=F.hour(_request_time()))
-        scored = self._model.with_margin(batch).withColumn("hour_start", hour_start)
+        scored = self._model.with_margin(batch).withColumn("hour_start", F.window(_request_time(), "1 hour").start)
         fresh = DatedBatch(self._seen, batch, batch_id, "received_at").store_first_seen(scored, "request_id")
         added = fresh.groupBy("hour_start", "caller").agg(
             F.count("*").alias("requests"),
