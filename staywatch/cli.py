@@ -7,7 +7,6 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +22,12 @@ from staywatch.queries.catalog import all_queries
 from staywatch.session import build_session
 from staywatch.sources.csv_files import read_export, write_csv
 from staywatch.sources.outputs import ensure_apart, replace_table
-from staywatch.sources.scratch import discard_scratch, scratch_root
+from staywatch.sources.scratch import scratch_scope
 from staywatch.sources.store import ModelStore
 from staywatch.sources.tables import models_from_registry
 from staywatch.streaming.running_reports import DailyAccuracy, DailyDrift, HourlyPredictions, LatestRisk
 from staywatch.streaming.serving import AsOfService, PayloadService, RequestService
-from staywatch.streaming.staging import ExportStaging
-
-logger = logging.getLogger(__name__)
+from staywatch.streaming.staging import ExportFileStaging, ExportStaging
 
 SHOWN_ROWS = 100
 
@@ -48,7 +45,8 @@ STREAM_JOBS = {
     "requests-following": lambda store, output: RequestService(store, output, follow=True),
     "requests-as-of": AsOfService,
     "payloads": PayloadService,
-    "exports": lambda store, output: ExportStaging(store.spark, output, store.load().layout),
+    "export-files": lambda store, output: ExportFileStaging(store.spark, output, store.load().layout),
+    "export-lines": lambda store, output: ExportStaging(store.spark, output, store.load().layout),
     "hourly-predictions": HourlyPredictions,
     "daily-drift": lambda store, output: DailyDrift(store, output, store.current().records()),
     "latest-risk": LatestRisk,
@@ -162,7 +160,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Run the prediction service or a running report on the Parquet files that arrive in SOURCE."""
+    """Run the prediction service or a running report on the files that arrive in SOURCE."""
     job = STREAM_JOBS[args.job](ModelStore(spark, args.store), args.output)
     job.start(args.source, args.interval, args.files_per_batch).awaitTermination()
 
@@ -242,13 +240,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staywatch").setLevel(logging.INFO)
-    callers_session = SparkSession.getActiveSession()
-    spark = callers_session or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        with ExitStack() as at_end:
-            logger.info("intermediate results go to %s", scratch_root(spark))
-            if callers_session is None:
-                at_end.callback(discard_scratch, spark)
+        with scratch_scope(spark):
             if (result := args.run(spark, args)) is not None:
                 result.show(SHOWN_ROWS, truncate=60)
     except StaywatchError as error:

@@ -17,7 +17,7 @@ from staywatch.functions.literals import array_literal
 from staywatch.operators.lookup import ROW_OVERHEAD_BYTES, attach, row_bytes, union_all
 from staywatch.operators.ordering import with_position
 from staywatch.sources.local import local_table
-from staywatch.sources.scratch import checkpointed
+from staywatch.sources.scratch import materialize
 
 UNSEEN = 0
 LISTED_BYTES = 2 * 2**20
@@ -116,7 +116,7 @@ class Dictionary:
     def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
         self.columns = list(columns)
         cells = rows.unpivot([], self.columns, "column_name", "category")
-        self._counts = checkpointed(cells.groupBy("column_name", "category").agg(F.count("*").alias("row_count")))
+        self._counts = materialize(cells.groupBy("column_name", "category").agg(F.count("*").alias("row_count")))
         sizes = self._counts.groupBy("column_name").agg(
             F.count("*").alias("size"),
             F.sum(row_bytes(self._counts)).alias("table_bytes"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.literals import quoted
-from staywatch.sources.scratch import checkpointed
+from staywatch.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 64
@@ -22,6 +22,10 @@ def row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES}L", *texts, *arrays]))
 
 
+def table_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+
 def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], side_bytes: int | None = None) -> DataFrame:
     """Left-join ``side``, which has at most one row per key, to ``rows``. Null keys match each other.
 
@@ -30,17 +34,17 @@ def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], side_bytes: int
     rare keys are shuffled then, so a hot key can never swamp a task.
     """
     if side_bytes is None:
-        side = checkpointed(side)
-        side_bytes = side.agg(F.sum(row_bytes(side))).first()[0] or 0
+        side = materialize(side)
+        side_bytes = table_bytes(side)
     if side_bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(side), on, "left")
 
-    uses = checkpointed(rows.groupBy(*on).agg(F.count("*").alias("_uses")))
+    uses = materialize(rows.groupBy(*on).agg(F.count("*").alias("_uses")))
     all_uses, key_bytes = (total or 1 for total in uses.agg(F.sum("_uses"), F.sum(row_bytes(uses))).first())
     if key_bytes <= BROADCAST_BYTES:
         # Few distinct keys, as in a micro-batch, pick their entries out of the side without shuffling it.
         side = join_null_safe(side, F.broadcast(uses), on, "left_semi")
-    entries = checkpointed(join_null_safe(uses, side, on, "left"))
+    entries = materialize(join_null_safe(uses, side, on, "left"))
     # An entry's share of the broadcast is at most its share of the rows, and those add up to 1.
     is_hot = F.col("_uses") / all_uses >= row_bytes(entries) / BROADCAST_BYTES
     hot = F.broadcast(entries.where(is_hot).drop("_uses"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staywatch.operators.lookup import attach
 from staywatch.operators.ordering import PLACE, RANGE, in_earlier_ranges, running_totals, sorted_in_ranges
 from staywatch.operators.scoring import Sigmoid
-from staywatch.sources.scratch import checkpointed
+from staywatch.sources.scratch import materialize
 
 # Probabilities are kept this far from 0 and 1 before their logarithm is taken.
 PROBABILITY_FLOOR = 2.0**-52
@@ -92,7 +92,7 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str], max_error: float =
     computed exactly instead.
     """
     lower_bands = Window.partitionBy(*by).orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
-    estimates = checkpointed(
+    estimates = materialize(
         with_band(scored, AUC_BANDS_PER_UNIT)
         .groupBy(*by, "band")
         .agg(*class_counts(), (F.min("margin") < F.max("margin")).alias("is_mixed"))

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from staywatch.functions import psi
 from staywatch.functions.psi import DEFAULT_BINS, DRIFT_THRESHOLD
-from staywatch.operators.lookup import attach, join_null_safe
+from staywatch.operators.lookup import attach, join_null_safe, table_bytes
 from staywatch.operators.ordering import running_totals
 from staywatch.sources.local import local_table
-from staywatch.sources.scratch import checkpointed
+from staywatch.sources.scratch import materialize
 
 # The reported outer edges lie this far outside the range, so that the lowest value is inside bin 1.
 OUTER_EDGE_MARGIN = 0.0001
@@ -77,16 +77,17 @@ def histograms_against(
     """Compare each ``by`` group of ``samples`` with the whole baseline that has its ``within`` columns.
 
     Every group has its own bins, yet the baseline is counted once and never copied per group.
+    There may be any number of groups, but ``within`` should have few values, as model versions do.
     """
     keys = [*within, *by]
     baseline_range = value_range(baseline, value, within).toDF(*within, "baseline_lo", "baseline_hi")
-    ranges = checkpointed(
+    ranges = materialize(
         _with_figures(value_range(samples, value, keys), baseline_range, within).select(
             *keys, F.least("lo", "baseline_lo").alias("lo"), F.greatest("hi", "baseline_hi").alias("hi")
         )
     )
     candidate_counts = (
-        attach(samples, ranges, keys)
+        attach(samples, ranges, keys, table_bytes(ranges))
         .withColumn("bin_no", psi.equal_width_bin(value, bins))
         .groupBy(*keys, "lo", "hi")
         .agg(psi.count_per_bin(bins).alias("candidate_counts"))

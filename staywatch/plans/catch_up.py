@@ -17,7 +17,7 @@ from staywatch.operators.svm import TrainingSettings
 from staywatch.plans.training import retrain
 from staywatch.session import together
 from staywatch.sources.local import local_table
-from staywatch.sources.scratch import materialize
+from staywatch.sources.scratch import materialize, scratch_scope
 from staywatch.sources.store import ModelStore
 
 MIN_ROWS = 1000
@@ -75,12 +75,9 @@ class FeedMonitor:
             feed = feed.where(F.col("feed_date") > date.fromisoformat(last["last_date"]))
         pending, waiting = self._periods(feed, layout)
         while pending:
-            # Until the next alarm the model and baseline stay the same, so several days share a pass.
-            for decision in self._check(feed, pending[:PERIODS_PER_PASS]):
-                self._decisions.append(decision)
-                del pending[0]
-                if self._act_on(decision, feed, layout):
-                    break
+            with scratch_scope(self._store.spark):
+                decided = self._decide_until_alarm(feed, pending[:PERIODS_PER_PASS], layout)
+            pending = pending[decided:]
         unchecked = [(waiting.first, waiting.last, "waiting", self._store.versions()[-1])] if waiting else []
         schema = "first_date date, last_date date, action string, live_version bigint"
         return self.history().unionByName(local_table(self._store.spark, unchecked, schema), allowMissingColumns=True)
@@ -110,6 +107,14 @@ class FeedMonitor:
                 waiting, churners, stayers = None, 0, 0
         return periods, waiting
 
+    def _decide_until_alarm(self, feed: DataFrame, periods: Sequence[Period], layout: RecordLayout) -> int:
+        """Check the periods in one pass, and return how many are decided. An alarm makes the later figures stale."""
+        for decided, decision in enumerate(self._check(feed, periods), 1):
+            self._decisions.append(decision)
+            if self._act_on(decision, feed, layout):
+                return decided
+        return len(periods)
+
     def _check(self, feed: DataFrame, periods: Sequence[Period]) -> list[dict]:
         model = self._store.load()
         period_no = sum(((F.col("feed_date") > period.last).cast("int") for period in periods), F.lit(0))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,5 +30,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in running]

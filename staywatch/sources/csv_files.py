@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from staywatch.operators.ordering import running_totals
 from staywatch.sources.folder import Folder
 from staywatch.sources.scratch import materialize
 
+_SPLIT = ("file_path", "file_block_start")
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with UTF-8 header files. Null, empty text and NaN become empty fields."""
@@ -41,27 +43,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or a folder of files as line_id, file_name, line_no and line_text.
+    """Read a file or a folder of files as line_id, file_name, line_no and line_text."""
+    return number_lines(with_origin(spark.read.text(str(path))))
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """Say for each line of a text source, batch or stream, which file and which split of it the line is from."""
+    return text.select(*(f"_metadata.{name}" for name in (*_SPLIT, "file_name")), F.col("value").alias("line_text"))
+
 
-    Ids number the lines of all files in order of file name, so they do not depend on how Spark
-    splits the files. Lines are counted per split, and only those counts are put in order.
+def number_lines(texts: DataFrame) -> DataFrame:
+    """Number the lines that :func:`with_origin` gave, within their files and overall.
+
+    Ids follow the order of the files' paths, so they do not depend on how Spark splits the files.
+    Lines are counted per split, and only those counts are put in order.
     """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(str(path)).select(
-            *(f"_metadata.{name}" for name in [*split, "file_name"]),
-            F.monotonically_increasing_id().alias("read_no"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
-    in_file = running_totals(sizes, split[:1], split[1:], ["lines"]).withColumnRenamed("running_lines", "last_line_no")
-    ends = running_totals(in_file, [], split, ["lines"]).withColumnRenamed("running_lines", "last_line_id")
+    lines = materialize(texts.withColumn("read_no", F.monotonically_increasing_id()))
+    sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
+    ends = running_totals(sizes, [], _SPLIT, ["lines"]).withColumnRenamed("running_lines", "last_line_id")
+    ends = ends.withColumn("last_line_no", F.sum("lines").over(Window.partitionBy("file_path").orderBy("last_line_id")))
     lines_to_go = F.col("last_read_no") - F.col("read_no")
-    return attach(lines, ends, split).select(
+    return attach(lines, ends, _SPLIT).select(
         (F.col("last_line_id") - lines_to_go).alias("line_id"),
         "file_name",
-        (F.col("last_line_no") - lines_to_go).alias("line_no"),
+        (F.col("last_line_no") - lines_to_go).cast("int").alias("line_no"),
         "line_text",
     )
 
@@ -75,6 +80,12 @@ def header_names(lines: DataFrame) -> list[str]:
     return next(csv.reader([variants[0].header]))
 
 
+def check_headers(lines: DataFrame, layout: RecordLayout) -> None:
+    """Fields are taken by position, so a file with other columns would be misread without any error."""
+    if (names := header_names(lines)) != layout.columns:
+        raise LayoutError(f"the export has the columns {names}, expected {layout.columns}")
+
+
 def infer_layout(lines: DataFrame, **roles: str) -> RecordLayout:
     """Describe an export by its header and the types that hold all its values. ``roles`` name its special columns."""
     names = header_names(lines)
@@ -87,11 +98,12 @@ def infer_layout(lines: DataFrame, **roles: str) -> RecordLayout:
 def read_export(
     spark: SparkSession, path: str, layout: RecordLayout | None = None, **roles: str
 ) -> tuple[DataFrame, RecordLayout]:
-    """An export's lines and its layout, which is inferred unless given. Fields go by position, so headers must fit."""
+    """An export's lines and its layout, which is inferred unless given."""
     lines = read_export_lines(spark, path)
-    if layout and (names := header_names(lines)) != layout.columns:
-        raise LayoutError(f"{path} has the columns {names}, expected {layout.columns}")
-    return lines, layout or infer_layout(lines, **roles)
+    if layout is None:
+        return lines, infer_layout(lines, **roles)
+    check_headers(lines, layout)
+    return lines, layout
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:

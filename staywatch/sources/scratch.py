@@ -7,6 +7,9 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,12 @@ from staywatch.sources.folder import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_OWN_FOLDER = f"staywatch-{uuid.uuid4().hex}"
+
+def _new_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+_scope_folder = ContextVar("scratch_scope", default=_new_name("staywatch"))
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,27 +45,26 @@ def _local_root() -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new location in the folder that this process keeps below the scratch root."""
-    return f"{scratch_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    """A new location below the scratch root. It lasts until the enclosing :func:`scratch_scope` ends, if any."""
+    return f"{scratch_root(spark)}/{_scope_folder.get()}/{_new_name(purpose)}"
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove what this process wrote at its scratch paths. DataFrames that read from there stop working."""
-    files, own_folder = locate(spark, f"{scratch_root(spark)}/{_OWN_FOLDER}")
-    files.delete(own_folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove that afterwards. Its DataFrames must not be used later."""
+    own_name = _new_name("staywatch")
+    files, own_folder = locate(spark, f"{scratch_root(spark)}/{own_name}")
+    token = _scope_folder.set(own_name)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        files.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Fix a large result as a Parquet table, so that later passes read only the columns they need."""
+    """Compute a result once and fix it as a Parquet table, of which later passes read only what they need."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Fix an aggregate that several actions read, as a reliable checkpoint."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_root(rows.sparkSession))
-    return rows.checkpoint()

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from staywatch.layout import SUBSCRIBER, RecordLayout
 from staywatch.operators.export_lines import is_data_line, malformed_lines, staged_records
 from staywatch.operators.lookup import union_all
 from staywatch.session import together
+from staywatch.sources.csv_files import check_headers, number_lines, with_origin
 from staywatch.sources.merged_table import MergedTable
 from staywatch.sources.tables import EXPORT_LINES_SCHEMA
 from staywatch.streaming.batch_tables import BatchTable
 from staywatch.streaming.job import StreamJob
 
+IDS_PER_BATCH = 2**40
+
 _TALLIES = ("total_lines", "skipped_lines", "staged_rows", "quarantined_lines", "usable_rows")
 
 
@@ -46,6 +50,19 @@ class ExportStaging(StreamJob):
         return self._files.read()
 
 
+class ExportFileStaging(ExportStaging):
+    """The same for the CSV files themselves. A file with a wrong header stops the job before it is staged."""
+
+    def open(self, reader: DataStreamReader, source: str) -> DataFrame:
+        return with_origin(reader.schema("value string").text(source))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch).withColumn("line_id", F.col("line_id") + batch_id * IDS_PER_BATCH)
+        if not lines.isEmpty():
+            check_headers(lines, self._layout)
+            super().process(lines, batch_id)
+
+
 def _tally(rows: DataFrame, **counts: Column) -> DataFrame:
     return rows.groupBy("file_name").agg(*(counts.get(name, F.lit(0)).alias(name) for name in _TALLIES))
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywatch.errors import StaywatchError, StoreError
+from staywatch.session import together
 from staywatch.sources import merged_table
 from staywatch.sources.folder import Folder, Journal
 from staywatch.sources.merged_table import MergedTable
 from staywatch.sources.outputs import ensure_apart
-from staywatch.sources.scratch import materialize, scratch_root
+from staywatch.sources.scratch import materialize, scratch_root, scratch_scope
 from staywatch.sources.store import ModelStore
 from tests.builders import CANDIDATE_SCHEMA, TEXTS, model, record, table
 from tests.comparison import assert_same_rows
@@ -114,3 +115,12 @@ def test_scratch_space_is_the_configured_folder_and_a_cluster_must_name_one(spar
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StaywatchError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scratch_scope_removes_what_it_and_its_threads_wrote_and_nothing_else(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = together(spark, lambda: materialize(spark.range(3)))
+        assert inside.count() == 3
+    assert not any(Folder(spark, file).exists() for file in inside.inputFiles())
+    assert outside.count() == 3

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staywatch.layout import SUBSCRIBER
 from staywatch.plans.monitoring import initialise
 from staywatch.queries import ingestion_sql, streams_sql
 from staywatch.sources.local import local_table
@@ -18,8 +19,9 @@ from staywatch.streaming.batch_tables import BatchTable, DatedBatch
 from staywatch.streaming.live_system import LiveSystem
 from staywatch.streaming.running_reports import DailyAccuracy, DailyDrift, HourlyPredictions, LatestRisk
 from staywatch.streaming.serving import AsOfService, PayloadService, RequestService
-from staywatch.streaming.staging import ExportStaging
+from staywatch.streaming.staging import ExportFileStaging, ExportStaging
 from tests.builders import (
+    PLAIN_RECORD,
     START,
     feed_row,
     learnable_records,
@@ -98,6 +100,19 @@ def test_cuts_order_and_a_repeated_batch_do_not_change_the_result(spark, store,
         assert_same_rows(job.quarantined().where("reason IS NOT NULL").drop("reason"), rejected)
 
 
+def test_csv_files_are_staged_as_they_arrive_under_keys_that_never_repeat(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    header, line = ",".join(SUBSCRIBER.columns), ",".join(map(str, PLAIN_RECORD.values()))
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("\n".join([header, line, line, "", line[:9]]))
+    run_and_stop_before_commit(ExportFileStaging(spark, output), inbox)
+    (inbox / "b.csv").write_text("\n".join([header, line]))
+    job = ExportFileStaging(spark, output)
+    assert_same_rows(job.run(inbox), [("a.csv", 5, 2, 2, 1, 2), ("b.csv", 2, 1, 1, 0, 1)])
+    assert job.staged.read().select("row_id").distinct().count() == 3
+    assert job.quarantine.read().select("file_name", "line_no").collect() == [("a.csv", 5)]
+
+
 def test_a_stop_between_noting_requests_and_counting_them_loses_none(spark, store, tmp_path, stop_before):
     store.import_models([model(spark)])
     deliver_requests(tmp_path / "inbox", "a", request(1), request(2))
