@@ -42,8 +42,8 @@ CONFUSION_MATRIX = f"""
 CURVE_POINTS = f"""
     WITH points AS (
         SELECT DISTINCT dense_rank() OVER falling AS point_no, margin AS threshold,
-            count(*) FILTER (churn = 'Yes') OVER falling AS true_positives,
-            count(*) FILTER (churn = 'No') OVER falling AS false_positives
+            (sum((churn = 'Yes')::INTEGER) OVER falling)::BIGINT AS true_positives,
+            (sum((churn = 'No')::INTEGER) OVER falling)::BIGINT AS false_positives
         FROM {_TRAINING} WINDOW falling AS (ORDER BY margin DESC))
     SELECT *, true_positives / nullif(max(true_positives) OVER (), 0) AS true_positive_rate,
         false_positives / nullif(max(false_positives) OVER (), 0) AS false_positive_rate,
@@ -97,7 +97,7 @@ CALIBRATION_BANDS = f"""
 BEST_THRESHOLDS = f"""
     WITH thresholds AS (
         SELECT DISTINCT model_version, margin AS threshold, count(*) OVER falling AS flagged_rows,
-            count(*) FILTER (churn = 'Yes') OVER falling AS true_positives,
+            (sum((churn = 'Yes')::INTEGER) OVER falling)::BIGINT AS true_positives,
             count(*) FILTER (churn = 'Yes') OVER whole AS churners,
             count(*) FILTER (margin > 0) OVER whole AS default_flagged,
             count(*) FILTER (margin > 0 AND churn = 'Yes') OVER whole AS default_caught
