@@ -13,6 +13,7 @@ from staywatch.functions.literals import quoted
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 NUMBER_TYPES = (*INTEGER_TYPES, "float", "double")
+RESERVED_NAMES = ("split", "churned", "margin", "prediction", "p_stay", "model_version", "fold_no", "cost_no")
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ class RecordLayout:
         for name, kind in self.fields:
             if "." in name or "`" in name:
                 raise LayoutError(f"column name {name!r} holds a dot or a backtick")
+            if name.startswith("_") or name.lower() in RESERVED_NAMES:
+                raise LayoutError(f"column name {name} is reserved for columns that jobs add")
             if kind not in ("string", *NUMBER_TYPES):
                 raise LayoutError(f"column {name} is {kind}, not text or a number")
 

@@ -39,25 +39,30 @@ def _f1(caught: Column, flagged: Column) -> Column:
     return ratio(2 * caught, flagged + F.col("all_churners"))
 
 
-def best_f1_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each group with churners, the margin at or above which flagging gives the greatest F1.
-
-    Ties go to the highest margin. Returns ``by``, threshold, flagged_rows, true_positives, f1, and
-    default_f1 for flagging positive margins.
-    """
-    banded, group = with_band(scored, BANDS_PER_UNIT), Window.partitionBy(*by)
+def _rate_bands(banded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Say for each band whether it ``may_win``: whether its best case reaches the best cut between bands."""
+    group = Window.partitionBy(*by)
     caught, flagged = F.col("churners_above") + F.col("churners"), F.col("rows_above") + F.col("rows")
     if_churners_lead = _f1(caught, F.col("rows_above") + F.col("churners"))
-    by_default = [F.zeroifnull(F.max(F.when(F.col("band") > 0, count)).over(group)) for count in (caught, flagged)]
-    bands = _band_summary(banded, by).select(
+    above_zero = [F.zeroifnull(F.max(F.when(F.col("band") > 0, count)).over(group)) for count in (caught, flagged)]
+    return _band_summary(banded, by).select(
         *by,
         "band",
         "all_churners",
-        _f1(*by_default).alias("default_f1"),
+        _f1(*above_zero).alias("default_f1"),
         (if_churners_lead >= F.max(_f1(caught, flagged)).over(group)).alias("may_win"),
     )
+
+
+def best_f1_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each group with churners, the margin at or above which flagging gives the greatest F1.
+
+    Ties go to the highest margin. Returns ``by``, threshold, flagged_rows, true_positives, f1, and
+    default_f1 for flagging positive margins.
+    """
+    banded = with_band(scored, BANDS_PER_UNIT)
     steps = (
-        attach(banded, bands, [*by, "band"])
+        attach(banded, _rate_bands(banded, by), [*by, "band"])
         .where(F.col("all_churners") > 0)
         .groupBy(*by, "all_churners", "default_f1", "band", F.when(F.col("may_win"), F.col("margin")).alias("apart"))
         .agg(F.min("margin").alias("threshold"), *class_counts())

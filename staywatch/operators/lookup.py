@@ -23,6 +23,7 @@ def row_bytes(table: DataFrame) -> Column:
 
 
 def table_bytes(table: DataFrame) -> int:
+    """Measure, in one pass, the memory that a broadcast of the table would take."""
     return table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
 

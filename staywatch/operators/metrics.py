@@ -25,6 +25,7 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 
 
 def is_correct(margin: str = "margin") -> Column:
+    """Whether the sign of the named margin gives the true class; null without a margin."""
     return (F.col(margin) > 0) == F.col("churned")
 
 

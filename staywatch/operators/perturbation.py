@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.errors import LayoutError
 from staywatch.functions.draws import DEFAULT_SEED, FastDraws, PortableDraws
 from staywatch.functions.literals import array_literal
 from staywatch.functions.numbers import amount, to_cents
@@ -45,6 +46,7 @@ class Perturbation:
 
 
 def noise(uniform: Column, bias: Column | float) -> Column:
+    """Stretch a draw from [0, 1) to the range from ``bias - 1`` to ``bias + 1``."""
     return (bias - 1) + 2 * uniform
 
 
@@ -63,6 +65,8 @@ class Perturber:
             [name for name in names if name not in perturbation.exclude]
             for names in (perturbation.fractional, perturbation.whole)
         )
+        if absent := [name for name in (*fractional, *self._whole) if name not in rows.columns]:
+            raise LayoutError(f"there is no column named {', '.join(absent)} to disturb")
         redrawn = text_columns(rows, excluding=[key, *fractional, *self._whole, *perturbation.exclude])
         means = [F.avg(amount(rows, name)).alias(name) for name in fractional]
         self._categories, self._means = together(

@@ -50,6 +50,7 @@ class Sigmoid:
 
 
 def stay_probability(margin: Column, a: Column, b: Column) -> Column:
+    """The sigmoid's formula, for parameters that may differ from row to row."""
     return 1.0 / (1.0 + F.exp(a * margin + b))
 
 

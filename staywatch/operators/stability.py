@@ -131,6 +131,7 @@ class CellCounts:
         return self._counts[group]
 
     def histogram(self, group: tuple, lo: float, hi: float) -> np.ndarray:
+        """The group's count in each bin of one of the ranges that were given."""
         at_or_below = np.cumsum(self._cells_of(group))
         last_cells = np.searchsorted(self._edges, psi.inner_edges(lo, hi, self._bins))
         return np.diff(at_or_below[last_cells], prepend=0, append=at_or_below[-1])

@@ -62,6 +62,7 @@ class CustomerTable:
         return numbered.select(layout.key, *layout.columns)
 
     def quarantined(self) -> DataFrame:
+        """The rows that name no customer, each once."""
         return self._unidentified.read()
 
 

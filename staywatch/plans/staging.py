@@ -47,4 +47,5 @@ def stage_source(
 
 
 def quarantine_path(store: ModelStore, dataset: Dataset) -> str:
+    """The Parquet table of the lines that were set aside when the dataset was staged."""
     return f"{store.path}/malformed_lines/{dataset.name}"

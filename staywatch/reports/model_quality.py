@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.psi import bin_between
@@ -65,13 +65,13 @@ def rank_versions(records: DataFrame, panel: ModelPanel) -> DataFrame:
     """Each version's accuracy, exact ROC AUC and place by accuracy; ties go to the newer version."""
     scored = panel.score_usable(records)
     figures = roc_auc(scored, ["model_version"], row_count=F.lit(1), correct_rows=is_correct().cast("int"))
-    measured = {row.model_version: (row.correct_rows, row.row_count, row.roc_auc) for row in figures.collect()}
-    standings = [(*measured.get(model.version, (0, 0, None)), model) for model in panel.models]
-    standings.sort(key=lambda standing: (standing[0], standing[-1].version), reverse=True)
-    rows = [
-        (model.version, model.run_id, scored, right, right / scored if scored else None, area, place)
-        for place, (right, scored, area, model) in enumerate(standings, 1)
-    ]
+    measured = {row.model_version: row for row in figures.collect()}
+    without_rows = Row(row_count=0, correct_rows=0, roc_auc=None)
+    newest_first = [(model, measured.get(model.version, without_rows)) for model in reversed(panel.models)]
+    rows = []
+    for place, (model, own) in enumerate(sorted(newest_first, key=lambda pair: -pair[1].correct_rows), 1):
+        share = own.correct_rows / own.row_count if own.row_count else None
+        rows.append((model.version, model.run_id, own.row_count, own.correct_rows, share, own.roc_auc, place))
     schema = "model_version bigint, run_id string, row_count bigint, correct_rows bigint"
     return local_table(records.sparkSession, rows, f"{schema}, accuracy double, roc_auc double, accuracy_rank int")
 

@@ -163,7 +163,8 @@ def saved_versus_refitted_codes(baseline: DataFrame, candidate: DataFrame, panel
         return panel.score_each(snapshot.where(layout.is_complete()))
 
     def refitted(snapshot: DataFrame) -> DataFrame:
-        return panel.score_each_encoded(fit_encoder(snapshot, layout).transform(snapshot.where(layout.is_complete())))
+        encoded = fit_encoder(snapshot, layout).transform(snapshot.where(layout.is_complete()))
+        return panel.score_each_encoded(materialize(encoded.select(*layout.features)))
 
     def index_by_version(score: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
         before, after = together(spark, partial(score, baseline), partial(score, candidate))

@@ -30,7 +30,8 @@ class Dataset:
         part = folder.write_part(records, "snapshots")
         row_count, name = _fingerprint(folder.read_parts(part))
         dataset = cls(folder, name)
-        if dataset._journal.last_number():
+        stored = dataset._journal.latest().get("records")
+        if stored and folder.exists(stored["name"]):
             folder.discard_part(part)
         else:
             dataset._journal.append({"records": part, "row_count": row_count})
@@ -38,10 +39,10 @@ class Dataset:
 
     @property
     def row_count(self) -> int:
-        return self._journal.entry(1)["row_count"]
+        return self._journal.latest()["row_count"]
 
     def records(self) -> DataFrame:
-        return self._folder.read_parts(self._journal.entry(1)["records"])
+        return self._folder.read_parts(self._journal.latest()["records"])
 
     def splits(self, layout: RecordLayout) -> SplitTable:
         """The encoded table, stored with one folder per side. It is made and written on first use."""

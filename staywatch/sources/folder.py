@@ -89,7 +89,7 @@ class Folder:
 
 
 class Journal:
-    """Documents numbered 1, 2, 3 and so on. Adding the next one is the commit point of a change."""
+    """Documents numbered from 1 without gaps. Adding the next one is the commit point of a change."""
 
     def __init__(self, folder: Folder, name: str) -> None:
         self._folder = folder

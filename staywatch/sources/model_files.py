@@ -12,6 +12,7 @@ from staywatch.sources.folder import Folder
 
 
 def save_model(folder: Folder, model: ChurnModel) -> dict:
+    """Write the model's large tables into ``folder``, and return the document that :func:`load_model` needs."""
     return {
         "run_id": model.run_id,
         "linear": asdict(model.linear),

@@ -26,7 +26,9 @@ def test_whole_numbers_fit_a_fractional_column_but_not_the_reverse(spark):
         SUBSCRIBER.check(table(spark, []).withColumn("tenure", F.lit(1.5)))
 
 
-@pytest.mark.parametrize("extra", [("a.b", "int"), ("since", "date"), ("MARKET", "string"), ("row_id", "bigint")])
+@pytest.mark.parametrize(
+    "extra", [("a.b", "int"), ("since", "date"), ("MARKET", "string"), ("row_id", "bigint"), ("Margin", "double")]
+)
 def test_unusable_columns_are_refused(extra):
     with pytest.raises(LayoutError):
         RecordLayout((*SUBSCRIBER.fields, extra))

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from staywatch.errors import LayoutError
 from staywatch.functions.draws import FastDraws, PortableDraws
 from staywatch.operators import categories
 from staywatch.operators.perturbation import Perturbation, perturb
@@ -60,6 +61,11 @@ def test_the_result_depends_on_the_seed_but_not_on_partitioning(many):
     assert sorted(disturb(rows, seed=1).collect()) != sorted(first)
 
 
+def test_a_column_that_is_not_there_is_named(many):
+    with pytest.raises(LayoutError, match="no column named months"):
+        disturb(many.drop("months"))
+
+
 def test_excluded_columns_stay(many):
     assert_same_rows(disturb(many, chance=1, exclude=["bill", "plan"]).drop("months"), many.drop("months"))
 

@@ -1,4 +1,5 @@
 import math
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -78,6 +79,13 @@ def test_promotion_is_all_or_nothing_and_leaves_earlier_readers_their_table(spar
     assert set(Path(store.path).rglob("*")) == files
 
 
+def test_a_snapshot_whose_files_were_expired_can_be_added_again(spark, store):
+    rows = table(spark, [record(1)])
+    store.add_dataset(rows)
+    shutil.rmtree(f"{store.path}/snapshots")
+    assert_same_rows(store.add_dataset(rows).records(), rows)
+
+
 def test_datasets_that_differ_only_in_where_a_null_is_are_told_apart(spark, store):
     one, other = record(1, market=None, tariff="x"), record(1, market="x", tariff=None)
     assert store.add_dataset(table(spark, [one])).name != store.add_dataset(table(spark, [other])).name
