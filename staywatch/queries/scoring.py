@@ -8,9 +8,15 @@ from staywatch.operators.cutoffs import gains_table
 from staywatch.plans.batch_scoring import write_scores
 from staywatch.queries.workspace import new_store
 from staywatch.reports import model_quality, retention
+from staywatch.sources.local import local_table
 from staywatch.sources.scratch import scratch_path
 from staywatch.sources.tables import Tables
 
+_FLIPS_SCHEMA = (
+    "row_id bigint, customer_id string, old_version bigint, new_version bigint, "
+    "old_prediction string, new_prediction string, old_p_stay double, new_p_stay double"
+)
+
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate record's score under the latest model, stored as a table."""
@@ -28,9 +34,9 @@ def rank_scores(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_flips(spark: SparkSession, folder: str) -> DataFrame:
     """The candidate records whose prediction changes from the previous version to the latest."""
     tables = Tables(spark, folder)
-    new = tables.latest_model()
-    old = tables.models[-2] if len(tables.models) > 1 else new
-    return model_quality.prediction_flips(tables.snapshot("candidate"), old, new)
+    if len(tables.models) < 2:
+        return local_table(spark, [], _FLIPS_SCHEMA)
+    return model_quality.prediction_flips(tables.snapshot("candidate"), *tables.models[-2:])
 
 
 def gains_by_decile(spark: SparkSession, folder: str) -> DataFrame:
