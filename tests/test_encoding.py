@@ -9,7 +9,8 @@ from staywatch.operators.categories import Dictionary, ListedCategories, TabledC
 from staywatch.operators.encoding import encode_fractional, fit_encoder
 from staywatch.operators.panel import ModelPanel
 from staywatch.sources.tables import requests_schema
-from tests.builders import START, TEXTS, column, model, record, request, table
+from staywatch.streaming.serving import RequestService
+from tests.builders import START, TEXTS, column, model, record, request, table, write_parquet
 from tests.comparison import assert_same_rows
 
 
@@ -100,6 +101,16 @@ def test_a_model_with_tabled_codes_reloads_and_scores_alone_and_in_a_panel(spark
     assert_same_rows(ModelPanel([tabled, small]).score_each(free_text, ["row_id"]), expected[0] + expected[1])
 
 
+def test_a_model_with_tabled_codes_serves_a_stream(spark, store, free_text, tight_memory, tmp_path):
+    listed = replace(model(spark, w_tariff=0.01), encoder=fit_encoder(free_text).for_features())
+    rows = [request(number, tariff=tariff) for number, tariff in enumerate(["hot", "hot", "note 7", "new", None])]
+    expected = listed.score(table(spark, rows, requests_schema())).select("request_id", "p_stay").collect()
+    tight_memory()
+    store.import_models([replace(listed, encoder=fit_encoder(free_text).for_features())])
+    source = write_parquet(tmp_path / "requests.parquet", rows, requests_schema())
+    assert_same_rows(RequestService(store, tmp_path / "output").run(source).select("request_id", "p_stay"), expected)
+
+
 def test_a_score_follows_the_formula_and_needs_a_complete_record(spark):
     rows = table(spark, [record(1, total_charges=" "), record(2, tenure=20, total_charges="0"), record(3, tenure=None)])
     scored = model(spark, w_total_charges=0.01).score(rows).select("margin", "prediction", "p_stay")
