@@ -1,96 +1,97 @@
 """Unpacking the JSON calls of the prediction service.
 
 A call is ``{"dataframe_records": [{name: value}]}`` or
-``{"dataframe_split": {"columns": [name], "data": [[value]]}}``. It is read with Python's parser in
-Arrow batches, because ``from_json`` is too forgiving to reject calls: it ignores text after the
-closing brace and keeps parts of a value whose shape is wrong.
+``{"dataframe_split": {"columns": [name], "data": [[value]]}}``. It is parsed as a variant, which keeps
+every value's own type. ``from_json`` is too forgiving to reject calls: it takes text for numbers and
+keeps parts of a value whose shape is wrong.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from staywatch.shipping import ship_by_value
+from staywatch.functions.literals import quoted
+from staywatch.functions.numbers import finite
 
-ship_by_value(__name__)
-
-
-class Rejection(Exception):
-    """Carries the reason why a call cannot be answered."""
+# The parser refuses a whole text for an integer this long, which as a double is simply infinite.
+_ENDLESS_INTEGER = r"(?<![0-9.eE])(?<![eE][+-])[1-9][0-9]{999,}+(?![.eE])"
 
 
 def unpack_calls(calls: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``records``, each an array of the ``features`` in order, or else the ``reason`` for rejection.
 
-    ``payload`` is kept only for rejected calls.
+    ``payload`` is kept only for rejected calls. Of a repeated name the last counts, for which this
+    turns on ``spark.sql.variant.allowDuplicateKeys`` in the table's session; a stream has its own.
     """
-    kept = [field for field in calls.schema if field.name != "payload"]
-    added = [
-        StructField("payload", StringType()),
-        StructField("reason", StringType()),
-        StructField("records", ArrayType(ArrayType(DoubleType()))),
-    ]
-    outcome_type = pa.struct(
-        {"payload": pa.string(), "reason": pa.string(), "records": pa.list_(pa.list_(pa.float64()))}
+    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    payload, reason = F.col("payload"), F.col("reason")
+    call = F.coalesce(_parse_whole(payload), _parse_whole(F.regexp_replace(payload, _ENDLESS_INTEGER, "1e999")))
+    cells = _with_cells(calls.withColumn("_call", call), features)
+    numbers = cells.withColumn("_numbers", F.transform("_cells", lambda record: F.transform(record, _finite_number)))
+    return numbers.withColumn("reason", _reason()).select(
+        *(name for name in calls.columns if name != "payload"),
+        F.when(reason.isNotNull(), payload).alias("payload"),
+        reason,
+        F.when(reason.isNull(), F.col("_numbers")).alias("records"),
     )
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
-        for batch in batches:
-            outcomes = [_outcome(decoder, payload, features) for payload in batch["payload"].to_pylist()]
-            others = batch.drop_columns(["payload"])
-            yield pa.record_batch(
-                [*others.columns, *pa.array(outcomes, outcome_type).flatten()],
-                names=[*others.schema.names, *outcome_type.names],
-            )
-
-    return calls.mapInArrow(unpack, StructType(kept + added))
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _outcome(decoder: json.JSONDecoder, payload: str | None, features: Sequence[str]) -> tuple:
-    if payload is None:
-        return None, "no_payload", None
-    try:
-        return None, None, [_numbers(record, features) for record in _records(decoder.decode(payload))]
-    except Rejection as rejection:
-        return payload, str(rejection), None
-    except (ValueError, RecursionError):
-        return payload, "invalid_json", None
-
-
-def _records(call: object) -> list[dict]:
-    match call:
-        case {"dataframe_records": _, "dataframe_split": _}:
-            raise Rejection("unknown_shape")
-        case {"dataframe_records": list(records)} if all(isinstance(record, dict) for record in records):
-            pass
-        case {"dataframe_split": {"columns": list(names), "data": list(rows)}}:
-            if not all(isinstance(row, list) and len(row) == len(names) for row in rows):
-                raise Rejection("ragged_rows")
-            names = [name if isinstance(name, str) else None for name in names]
-            records = [dict(zip(names, row)) for row in rows]
-        case _:
-            raise Rejection("unknown_shape")
-    if not records:
-        raise Rejection("no_records")
-    return records
-
-
-def _numbers(record: dict, features: Sequence[str]) -> list[float]:
-    try:
-        values = [record[name] for name in features]
-    except KeyError:
-        raise Rejection("missing_feature") from None
-    if set(map(type, values)) != {float} or not all(map(math.isfinite, values)):
-        raise Rejection("not_a_number")
-    return values
+
+def _parse_whole(text: Column) -> Column:
+    """The one JSON value that is the whole text; otherwise null.
+
+    The parser ignores whatever follows the first value. So the text is put into an array, before its
+    own digest: no text can hold that, and so none can close the array early or add to it unnoticed.
+    """
+    seal = F.sha2(text, 256)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))).try_cast("array<variant>")
+
+    def sealed_value(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1).try_cast("string") == seal), F.get(items, 0))
+
+    # A one-element array binds the parsed text to a variable, so that it is parsed once.
+    return F.transform(F.array(parsed), sealed_value)[0]
+
+
+def _with_cells(calls: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the parts of both shapes, null where absent or of another kind, and each record's values as ``_cells``."""
+    record = ", ".join(f"{quoted(name)}: variant" for name in features)
+    parts = calls.withColumns(
+        {
+            "_objects": F.try_variant_get("_call", "$.dataframe_records", f"array<struct<{record}>>"),
+            "_names": F.reverse(F.try_variant_get("_call", "$.dataframe_split.columns", "array<string>")),
+            "_rows": F.try_variant_get("_call", "$.dataframe_split.data", "array<array<variant>>"),
+        }
+    )
+    from_the_end = F.transform(F.lit(list(features)), lambda name: -F.array_position("_names", name).cast("int"))
+    by_name = F.transform("_objects", lambda values: F.array(*(values[name] for name in features)))
+    by_place = F.transform(
+        "_rows", lambda row: F.transform("_places", lambda place: F.when(place < 0, F.try_element_at(row, place)))
+    )
+    return parts.withColumn("_places", from_the_end).withColumn("_cells", F.coalesce(by_name, by_place))
+
+
+def _finite_number(value: Column) -> Column:
+    """A cast alone would also take text and truth values. JSON's numbers are BIGINT, DOUBLE or DECIMAL(p,s)."""
+    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DOUBLE", "DECIMAL")
+    return F.when(is_number, finite(value.try_cast("double")))
+
+
+def _reason() -> Column:
+    def has(name: str) -> Column:
+        return F.try_variant_get("_call", f"$.{name}", "variant").isNotNull()
+
+    is_by_name = F.forall("_objects", lambda values: values.isNotNull()) & ~has("dataframe_split")
+    is_by_place = F.isnotnull("_names") & F.isnotnull("_rows") & ~has("dataframe_records")
+    return (
+        F.when(F.isnull("payload"), "no_payload")
+        .when(F.isnull("_call"), "invalid_json")
+        .when(~F.when(F.isnotnull("_objects"), is_by_name).otherwise(is_by_place), "unknown_shape")
+        .when(F.exists("_rows", lambda row: ~F.array_size(row).eqNullSafe(F.array_size("_names"))), "ragged_rows")
+        .when(F.size("_cells") == 0, "no_records")
+        .when(F.forall(F.flatten("_numbers"), lambda number: number.isNotNull()), None)
+        .when(F.exists(F.flatten("_cells"), lambda value: value.isNull()), "missing_feature")
+        .otherwise("not_a_number")
+    )

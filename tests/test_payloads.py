@@ -1,5 +1,8 @@
+import re
+
 from staywatch.operators.payloads import unpack_calls
-from tests.builders import column
+from staywatch.streaming.serving import answer_calls
+from tests.builders import column, model
 
 
 def by_name(*records):
@@ -26,6 +29,15 @@ CALLS = [
     (by_name(GOOD) + " x", "invalid_json"),
     (by_name('{"a": NaN, "b": 1}'), "invalid_json"),
     ("[" * 100_000, "invalid_json"),
+    *((by_name(GOOD) + tail, "invalid_json") for tail in ["]", ",", ",1", ',"seal"]', "],[1", " " + by_name(GOOD)]),
+    *((head + by_name(GOOD), "invalid_json") for head in ["[", "]", "1,", '"', "/* note */"]),
+    (by_name(GOOD).replace('"', "'"), "invalid_json"),
+    *((by_name(GOOD.replace("2.5", value)), "invalid_json") for value in ["02", "+2", ".5", "2.", "Infinity"]),
+    *((text, "unknown_shape") for text in ["null", "7", "{}", '{"dataframe_records": null}', by_name("null")]),
+    (by_name(GOOD)[:-1] + ', "dataframe_split": null}', "unknown_shape"),
+    (by_place('["a", "b"]', "[[1, 2], null]"), "ragged_rows"),
+    (by_place('["a", "c"]', "[[1, 2]]"), "missing_feature"),
+    (by_place('["a", "b"]', f"[[0.1234567890123456789, {10**40}]]"), [[0.1234567890123456789, 1e40]]),
     (f"[{GOOD}]", "unknown_shape"),
     (by_name(GOOD, "[1, 2]"), "unknown_shape"),
     (by_name(GOOD)[:-1] + ", " + by_place('["a", "b"]', "[[1, 2]]")[1:], "unknown_shape"),
@@ -46,3 +58,8 @@ def test_a_call_gives_its_records_or_is_rejected_whole(spark):
     assert [row.records or row.reason for row in unpacked] == [outcome for _, outcome in CALLS]
     kept = [payload if isinstance(outcome, str) else None for payload, outcome in CALLS]
     assert [row.payload for row in unpacked] == kept
+
+
+def test_calls_are_answered_without_python(spark, capsys):
+    answer_calls(column(spark, [GOOD], "string").toDF("call_id", "payload").repartition(1), model(spark)).explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
