@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.literals import array_literal
-from staywatch.operators.lookup import ROW_OVERHEAD_BYTES, attach, row_bytes, union_all
+from staywatch.operators.lookup import ROW_OVERHEAD_BYTES, attach, may_broadcast, row_bytes, union_all
 from staywatch.operators.ordering import with_position
 from staywatch.sources.local import local_table
 from staywatch.sources.scratch import materialize
@@ -33,6 +33,8 @@ class ListedCategories:
 
     values: tuple[str | None, ...]
 
+    needs_shuffle = False
+
     @property
     def size(self) -> int:
         return len(self.values)
@@ -94,7 +96,13 @@ class TabledCategories:
     def decode(self, rows: DataFrame, code: Column, helper: str) -> tuple[DataFrame, Column]:
         """Meant for evenly spread codes such as random draws, which a plain join handles best."""
         key = f"{helper}_code"
-        return rows.withColumn(key, code).join(self.table.toDF(helper, key), key, "left"), F.col(helper)
+        side = self.table.toDF(helper, key)
+        joined = rows.withColumn(key, code).join(side if self.needs_shuffle else F.broadcast(side), key, "left")
+        return joined, F.col(helper)
+
+    @property
+    def needs_shuffle(self) -> bool:
+        return not may_broadcast(self.table_bytes)
 
 
 Categories = ListedCategories | TabledCategories
@@ -111,18 +119,30 @@ def text_columns(table: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
 
 
 class Dictionary:
-    """The distinct values of some text columns, counted in one pass over the table."""
+    """The distinct values of some text columns and the ``means`` of some numbers, from one pass over the table."""
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, columns: Sequence[str], numbers: Sequence[Column] = ()) -> None:
         self.columns = list(columns)
-        cells = rows.unpivot([], self.columns, "column_name", "category")
-        self._counts = materialize(cells.groupBy("column_name", "category").agg(F.count("*").alias("row_count")))
-        sizes = self._counts.groupBy("column_name").agg(
+        names = [f"_number_{place}" for place in range(len(numbers))]
+        valued = rows.select(*columns, *(number.cast("double").alias(name) for name, number in zip(names, numbers)))
+        cells = valued.unpivot(names, self.columns, "column_name", "category")
+        # The numbers ride on the cells of one column only, so that each row counts once.
+        carried = {name: F.when(F.col("column_name") == self.columns[-1], F.col(name)) for name in names}
+        totals = {f"{name}_{add.__name__}": add(number) for name, number in carried.items() for add in (F.sum, F.count)}
+        counted = cells.groupBy("column_name", "category").agg(
+            F.count("*").alias("row_count"), *(total.alias(name) for name, total in totals.items())
+        )
+        stored = materialize(counted)
+        self._counts = stored.drop(*totals)
+        sizes = stored.groupBy("column_name").agg(
             F.count("*").alias("size"),
             F.sum(row_bytes(self._counts)).alias("table_bytes"),
             F.bool_or(F.isnull("category")).alias("has_null"),
+            *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in names),
         )
-        self._large = {row.column_name: row for row in sizes.collect() if row.table_bytes > LISTED_BYTES}
+        measured = {row.column_name: row for row in sizes.collect()}
+        self.means = [measured[self.columns[-1]][name] if measured else None for name in names]
+        self._large = {name: row for name, row in measured.items() if row.table_bytes > LISTED_BYTES}
         self._small = self._counts.where(~F.col("column_name").isin(list(self._large)))
 
     @cached_property
@@ -160,4 +180,14 @@ def _in_code_order(values: list[str | None]) -> ListedCategories:
 
 def fit_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, Categories]:
     """Find and number the values of each of the text ``columns``."""
-    return Dictionary(rows, columns).categories() if columns else {}
+    return categories_and_means(rows, columns, ())[0]
+
+
+def categories_and_means(
+    rows: DataFrame, columns: Sequence[str], numbers: Sequence[Column]
+) -> tuple[dict[str, Categories], list[float | None]]:
+    """:func:`fit_categories` and, from the same pass, the mean of each of the ``numbers``."""
+    if not columns:
+        return {}, list(rows.agg(*map(F.avg, numbers)).first()) if numbers else []
+    dictionary = Dictionary(rows, columns, numbers)
+    return dictionary.categories(), dictionary.means

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import amount, clean_number, whole_amount
 from staywatch.layout import SUBSCRIBER, RecordLayout
-from staywatch.operators.categories import UNSEEN, Categories, fit_categories, text_columns
-from staywatch.session import together
+from staywatch.operators.categories import UNSEEN, Categories, categories_and_means, text_columns
 
 
 @dataclass(frozen=True)
@@ -76,6 +75,7 @@ def encode_fractional(rows: DataFrame, layout: RecordLayout = SUBSCRIBER) -> Dat
     return rows.select(layout.key, *(encoded[name].alias(name) for name in layout.columns if name in encoded))
 
 
-def _codes_and_mean(rows: DataFrame, layout: RecordLayout, total: Column) -> list:
+def _codes_and_mean(rows: DataFrame, layout: RecordLayout, total: Column) -> tuple[dict[str, Categories], float | None]:
     coded = text_columns(rows.select(*layout.columns), excluding=[layout.identifier, layout.total])
-    return together(rows.sparkSession, lambda: fit_categories(rows, coded), lambda: rows.agg(F.avg(total)).first()[0])
+    categories, (mean,) = categories_and_means(rows, coded, [total])
+    return categories, mean

@@ -27,6 +27,15 @@ def table_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
 
+def may_broadcast(measured_bytes: int) -> bool:
+    return measured_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it measures at most ``BROADCAST_BYTES``."""
+    return F.broadcast(table) if may_broadcast(table_bytes(table)) else table
+
+
 def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], side_bytes: int | None = None) -> DataFrame:
     """Left-join ``side``, which has at most one row per key, to ``rows``. Null keys match each other.
 
@@ -37,12 +46,12 @@ def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], side_bytes: int
     if side_bytes is None:
         side = materialize(side)
         side_bytes = table_bytes(side)
-    if side_bytes <= BROADCAST_BYTES:
+    if may_broadcast(side_bytes):
         return join_null_safe(rows, F.broadcast(side), on, "left")
 
     uses = materialize(rows.groupBy(*on).agg(F.count("*").alias("_uses")))
     all_uses, key_bytes = (total or 1 for total in uses.agg(F.sum("_uses"), F.sum(row_bytes(uses))).first())
-    if key_bytes <= BROADCAST_BYTES:
+    if may_broadcast(key_bytes):
         # Few distinct keys, as in a micro-batch, pick their entries out of the side without shuffling it.
         side = join_null_safe(side, F.broadcast(uses), on, "left_semi")
     entries = materialize(join_null_safe(uses, side, on, "left"))

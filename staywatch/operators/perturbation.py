@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,7 @@ from staywatch.errors import LayoutError
 from staywatch.functions.draws import DEFAULT_SEED, FastDraws, PortableDraws
 from staywatch.functions.literals import array_literal
 from staywatch.functions.numbers import amount, to_cents
-from staywatch.operators.categories import fit_categories, text_columns
-from staywatch.session import together
+from staywatch.operators.categories import categories_and_means, text_columns
 
 # A unit of noise moves a fractional number by this share of its column's mean, and a whole one by this much.
 FRACTIONAL_SCALE = 0.1
@@ -68,19 +69,26 @@ class Perturber:
         if absent := [name for name in (*fractional, *self._whole) if name not in rows.columns]:
             raise LayoutError(f"there is no column named {', '.join(absent)} to disturb")
         redrawn = text_columns(rows, excluding=[key, *fractional, *self._whole, *perturbation.exclude])
-        means = [F.avg(amount(rows, name)).alias(name) for name in fractional]
-        self._categories, self._means = together(
-            rows.sparkSession,
-            lambda: fit_categories(rows, redrawn),
-            lambda: rows.agg(*means).first().asDict() if means else {},
-        )
+        self._categories, means = categories_and_means(rows, redrawn, [amount(rows, name) for name in fractional])
+        self._means = dict(zip(fractional, means))
 
     @property
     def columns(self) -> list[str]:
         return [*self._categories, *self._whole, *self._means]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The same rows and columns, disturbed. Fractional columns come out as doubles."""
+        """The same rows and columns, disturbed. Fractional columns come out as doubles.
+
+        Where a column has too many values to broadcast, only the rows selected in it are shuffled to them.
+        """
+        joined = [name for name, known in self._categories.items() if known.needs_shuffle]
+        if not joined:
+            return self._disturb(rows)
+        is_selected = reduce(or_, (self._draws.happens(f"{name}|gate", self._settings.chance) for name in joined))
+        is_selected = is_selected.eqNullSafe(True)
+        return self._disturb(rows.where(is_selected)).unionByName(self._disturb(rows.where(~is_selected), joined))
+
+    def _disturb(self, rows: DataFrame, unselected: Sequence[str] = ()) -> DataFrame:
         order = rows.columns
         numbers = {name: amount(rows, name) for name in [*self._means, *self._whole]}
         rows = rows.withColumns({**numbers, "_draws": self._cell_draws()})
@@ -90,6 +98,8 @@ class Perturber:
         disturbed = {name: F.coalesce(to_cents(F.col(f"_proposed_{name}")), name) for name in self._means}
         disturbed |= {name: F.coalesce(f"_proposed_{name}", F.col(name).try_cast("int")) for name in self._whole}
         for name, known in self._categories.items():
+            if name in unselected:
+                continue
             # Unselected cells get codes that stand for nothing; as nulls they would be one hot key in a join.
             no_code = -F.pmod(F.xxhash64(self._draws.key), F.lit(_LARGEST_INT))
             rows, redrawn = known.decode(rows, F.coalesce(f"_proposed_{name}", no_code), f"_redrawn_{name}")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ TEST_SHARE = 0.2
 
 SORTED_DIGESTS = 20_000
 DIGITS_PER_PASS = 3
+BANDS_PER_DOUBLING = 256
+LEADING_DIGITS = 13
 
 
 @dataclass(frozen=True)
@@ -49,27 +53,44 @@ def _draw(key: str, seed: int) -> list[Column]:
 
 
 def _last_test_row(drawn: DataFrame, test_share: Fraction) -> tuple:
-    """Narrow down the leading digits of the cut by counting, until few enough digests share them to sort."""
-    counts = _count_by_prefix(drawn, "")
-    place = math.ceil(test_share * sum(size for _, size in counts))
+    """Find the cut by counting digests in bands, and look at single rows only if it falls inside a band.
+
+    Digests are uniform, so the cut lies near ``test_share``, and the bands narrow toward that point.
+    The one that holds the cut has about sqrt(n) / 1000 rows: one pass often is enough, and two nearly always.
+    """
+    leading = F.conv(F.substring("digest", 1, LEADING_DIGITS), 16, 10).cast("long")
+    offset = F.col("leading") - math.floor(test_share * 16**LEADING_DIGITS)
+    band = F.signum(offset) * F.ceil(F.log2(F.abs(offset) + 1) * BANDS_PER_DOUBLING)
+    counted = drawn.select(leading.alias("leading")).groupBy(band.alias("band"))
+    bands = counted.agg(F.min("leading"), F.max("leading"), F.count("*")).toArrow().sort_by("band")
+    _, firsts, lasts, sizes = (column.to_pylist() for column in bands.columns)
+    place, passed = math.ceil(test_share * sum(sizes)), list(accumulate(sizes))
     if place == 0:
         return ()
-    while True:
+    at = bisect_left(passed, place)
+    first, last = f"{firsts[at]:0{LEADING_DIGITS}x}", f"{lasts[at]:0{LEADING_DIGITS}x}".ljust(32, "f")
+    if passed[at] == place:
+        return last, 2**63 - 1
+    return _nth_row(drawn.where(F.col("digest").between(first, last)), sizes[at], place - passed[at] + sizes[at])
+
+
+def _nth_row(drawn: DataFrame, size: int, place: int) -> tuple:
+    """Narrow down the leading digits of the row at ``place`` by counting, until few enough share them to sort."""
+    prefix = ""
+    while size > SORTED_DIGESTS:
+        counts = _count_by_prefix(drawn, prefix)
+        if counts[0][0] == prefix:
+            raise ValueError(f"an exact split needs a unique key, but {size} rows share one")
         for prefix, size in counts:
             if place <= size:
                 break
             place -= size
-        if size <= SORTED_DIGESTS:
-            return tuple(sorted(drawn.where(F.col("digest").startswith(prefix)).collect())[place - 1])
-        counts = _count_by_prefix(drawn, prefix)
-        if counts[0][0] == prefix:
-            raise ValueError(f"an exact split needs a unique key, but {size} rows share one")
+    return tuple(sorted(drawn.where(F.col("digest").startswith(prefix)).collect())[place - 1])
 
 
 def _count_by_prefix(drawn: DataFrame, prefix: str) -> list[tuple[str, int]]:
     longer = F.substring("digest", 1, len(prefix) + DIGITS_PER_PASS)
-    matching = drawn.where(F.col("digest").startswith(prefix)) if prefix else drawn
-    return sorted(matching.groupBy(longer).count().collect())
+    return sorted(drawn.where(F.col("digest").startswith(prefix)).groupBy(longer).count().collect())
 
 
 def stable_split(key: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:

@@ -73,11 +73,13 @@ def histograms_against(
     by: Sequence[str],
     within: Sequence[str] = (),
     bins: int = DEFAULT_BINS,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Compare each ``by`` group of ``samples`` with the whole baseline that has its ``within`` columns.
 
     Every group has its own bins, yet the baseline is counted once and never copied per group.
     There may be any number of groups, but ``within`` should have few values, as model versions do.
+    ``also`` are further aggregates of the samples, to be taken in the pass that counts them.
     """
     keys = [*within, *by]
     baseline_range = value_range(baseline, value, within).toDF(*within, "baseline_lo", "baseline_hi")
@@ -90,7 +92,7 @@ def histograms_against(
         attach(samples, ranges, keys, table_bytes(ranges))
         .withColumn("bin_no", psi.equal_width_bin(value, bins))
         .groupBy(*keys, "lo", "hi")
-        .agg(psi.count_per_bin(bins).alias("candidate_counts"))
+        .agg(psi.count_per_bin(bins).alias("candidate_counts"), *also)
     )
     range_key = [*within, "lo", "hi"]
     distinct_ranges = ranges.where(F.col("lo").isNotNull()).select(*range_key).distinct()

@@ -47,11 +47,12 @@ def gate_sensitivity(
     shifted = F.when(F.col("_gate") < F.col("chance_percent") / 100, moved).otherwise(F.col(feature))
     variants = encoded.select("*", each_setting).withColumns({"_original": F.col(feature), feature: shifted})
 
-    histograms = histograms_against(model.score_encoded(encoded), model.score_encoded(variants), "p_stay", keys)
-    changes = variants.groupBy(*keys).agg(F.count_if(F.col(feature) != F.col("_original")).alias("changed_rows"))
-    report = for_every(local_table(snapshot.sparkSession, settings, schema), changes, keys, ["changed_rows"])
-    figures = index_table(histograms, keys).select(*keys, "psi", "drifted")
-    return for_every(report, figures, keys).fillna({"drifted": False})
+    changes = [F.count_if(F.col(feature) != F.col("_original")).alias("changed_rows")]
+    before, after = model.score_encoded(encoded), model.score_encoded(variants)
+    figures = index_table(histograms_against(before, after, "p_stay", keys, also=changes), [*keys, "changed_rows"])
+    listed = local_table(snapshot.sparkSession, settings, schema)
+    report = for_every(listed, figures.drop("baseline_rows", "candidate_rows"), keys, ["changed_rows"])
+    return report.fillna({"drifted": False})
 
 
 def flips_under_perturbation(

@@ -27,6 +27,7 @@ def test_exactly_a_fifth_is_taken_by_digest(spark, size, expected):
 def test_the_cut_is_narrowed_in_further_passes_when_too_many_rows_share_its_prefix(spark, monkeypatch):
     monkeypatch.setattr(split, "SORTED_DIGESTS", 2)
     monkeypatch.setattr(split, "DIGITS_PER_PASS", 1)
+    monkeypatch.setattr(split, "BANDS_PER_DOUBLING", 0.1)
     assert keys_on_test_side(spark.range(3000), test_share=0.07, seed=5) == smallest_digests(range(3000), 210, seed=5)
     with pytest.raises(ValueError, match="unique key"):
         exact_split(spark.range(10).select(F.lit(1).alias("id")), "id")
