@@ -48,13 +48,16 @@ def drift_drill(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_psi_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Where the latest model's scores on the candidate differ from those on the current snapshot."""
-    tables = Tables(spark, folder)
+    return _score_bins(Tables(spark, folder)).dropna(subset="psi_term")
+
+
+def _score_bins(tables: Tables) -> DataFrame:
     return score_drift.score_bins(tables.snapshot("current"), tables.snapshot("candidate"), tables.latest_model())
 
 
 def psi_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The column totals of the per-bin score table: both sample sizes, the smoothed shares, and the index itself."""
-    return column_totals(score_psi_bins(spark, folder)).withColumnRenamed("psi_term", "psi")
+    return column_totals(_score_bins(Tables(spark, folder))).withColumnRenamed("psi_term", "psi")
 
 
 def score_psi_by_market(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,9 +62,9 @@ SCORE_BINS = f"""
     WHERE psi_term IS NOT NULL"""
 
 SCORE_BIN_TOTALS = f"""
-    SELECT sum(baseline_rows)::BIGINT AS baseline_rows, sum(candidate_rows)::BIGINT AS candidate_rows,
+    SELECT (SELECT count(*) FROM {_CURRENT}) AS baseline_rows, (SELECT count(*) FROM {_CANDIDATE}) AS candidate_rows,
         sum(baseline_share) AS baseline_share, sum(candidate_share) AS candidate_share, sum(psi_term) AS psi
-    FROM ({SCORE_BINS})"""
+    FROM {psi_bins(f"SELECT 0, p_stay FROM {_CURRENT}", f"SELECT 0, p_stay FROM {_CANDIDATE}")}"""
 
 MARKET_DRIFT = f"""
     SELECT * RENAME (g AS market)

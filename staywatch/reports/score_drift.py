@@ -45,9 +45,9 @@ def _scores_once(records: DataFrame, model: ChurnModel, key: str, day: str | Col
 
 
 def score_bins(baseline: DataFrame, candidate: DataFrame, model: ChurnModel) -> DataFrame:
-    """The per-bin drift table of the model's scores; no rows if a side has no score."""
+    """The per-bin drift table of the model's scores. If a side has no score, its shares and the terms are null."""
     before, after = _stored(_scores(baseline, model), _scores(candidate, model))
-    return compare_bins(before, after, "p_stay").dropna(subset="psi_term")
+    return compare_bins(before, after, "p_stay")
 
 
 def psi_by_segment(baseline: DataFrame, candidate: DataFrame, model: ChurnModel, segment: str) -> DataFrame:
