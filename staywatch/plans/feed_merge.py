@@ -36,9 +36,9 @@ class CustomerTable:
     def start_from(self, snapshot: DataFrame) -> None:
         """Take in the snapshot that deliveries are applied to."""
         undated = {"feed_date": F.lit(None).cast("date"), "loaded_at": F.lit(None).cast("timestamp_ntz")}
-        self.upsert(snapshot.withColumns(undated), "snapshot")
+        self.upsert(snapshot.withColumns(undated))
 
-    def upsert(self, delivery: DataFrame, name: str) -> None:
+    def upsert(self, delivery: DataFrame) -> None:
         """Apply a delivery and quarantine its rows without a customer. Doing so again changes nothing."""
         layout = self._layout
         record = (F.col(column).cast(kind) for column, kind in layout.fields)
@@ -46,8 +46,8 @@ class CustomerTable:
         is_identified = F.col(layout.identifier).isNotNull()
         together(
             self._spark,
-            lambda: self._customers.merge(rows.where(is_identified), name),
-            lambda: self._unidentified.merge(rows.where(~is_identified), name),
+            lambda: self._customers.merge(rows.where(is_identified)),
+            lambda: self._unidentified.merge(rows.where(~is_identified)),
         )
 
     def read(self) -> DataFrame:
@@ -66,24 +66,22 @@ class CustomerTable:
         return self._unidentified.read()
 
 
-def deliveries_by_arrival(feed: DataFrame, days: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a backlog into spans of arrival ``days``, each with a name that changes when rows are added to it."""
+def deliveries_by_arrival(feed: DataFrame, days: int) -> Iterator[DataFrame]:
+    """Cut a backlog into spans of arrival ``days``, each of which readers see as soon as it is in."""
     arrival = F.col("loaded_at").cast("date")
-    arrivals = sorted(feed.groupBy(arrival).count().collect())
+    arrivals = sorted(day for (day,) in feed.select(arrival).distinct().collect())
     while arrivals:
-        first = arrivals[0][0]
-        span = [(day, rows) for day, rows in arrivals if day - first < timedelta(days)]
+        span = [day for day in arrivals if day - arrivals[0] < timedelta(days)]
         arrivals = arrivals[len(span) :]
-        last = span[-1][0]
-        yield f"{first}/{last}/{sum(rows for _, rows in span)}", feed.where(arrival.between(first, last))
+        yield feed.where(arrival.between(span[0], span[-1]))
 
 
 def merge_feed(
     snapshot: DataFrame, feed: DataFrame, path: str, layout: RecordLayout = SUBSCRIBER, days_per_delivery: int = 14
 ) -> CustomerTable:
-    """Bring the customer table at ``path`` up to date. After a stop, finished deliveries are skipped."""
+    """Bring the customer table at ``path`` up to date. Rows that it has seen before change nothing."""
     table = CustomerTable(snapshot.sparkSession, path, layout)
     table.start_from(snapshot)
-    for name, delivery in deliveries_by_arrival(feed, days_per_delivery):
-        table.upsert(delivery, name)
+    for delivery in deliveries_by_arrival(feed, days_per_delivery):
+        table.upsert(delivery)
     return table

@@ -35,6 +35,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether anything below the folder fits a glob pattern."""
+        return bool(self._files.globStatus(self._at(pattern)))
+
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
@@ -77,8 +81,11 @@ class Folder:
         size = self._files.getContentSummary(self._at(name)).getLength()
         return {"name": name, "schema": rows.schema.jsonValue(), "bytes": size}
 
+    def wrote(self, part: dict) -> bool:
+        return part["name"] in self._own_parts
+
     def discard_part(self, part: dict) -> None:
-        """Take back a part that this very object wrote and that turned out not to be needed."""
+        """Take back a part that this very object wrote and that is no longer needed."""
         self._own_parts.remove(part["name"])
         self._files.delete(self._at(part["name"]), True)
 

@@ -1,7 +1,9 @@
-"""A Parquet table that takes deliveries atomically and exactly once."""
+"""A Parquet table that takes deliveries atomically, and the numbered batches of a stream exactly once."""
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from staywatch.sources.folder import Folder, Journal
 from staywatch.sources.local import local_table
 
 ALWAYS_REWRITTEN_BYTES = 2**20
-REMEMBERED_DELIVERIES = 1000
+READER_GRACE_SECONDS = 3600
 
 
 class MergedTable:
@@ -28,24 +30,35 @@ class MergedTable:
         self._journal = Journal(self._folder, "journal")
         self._schema = schema
         self._combine = combine
+        self._superseded: deque[tuple[float, dict]] = deque()
 
-    def merge(self, rows: DataFrame, delivery: str) -> bool:
-        """Merge ``rows`` in, unless a recent delivery had the same name. Returns whether it did."""
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Merge ``rows`` in, unless a batch with this or a higher number already was. Returns whether it did.
+
+        Rows without a number are always merged, which suits a ``combine`` that repeats cannot change.
+        """
         state = self._journal.latest()
-        parts, deliveries = state.get("parts", []), state.get("deliveries", [])
-        if delivery in deliveries:
+        parts, last_batch = state.get("parts", []), state.get("last_batch", -1)
+        if batch_id is not None and batch_id <= last_batch:
             return False
         kept = _parts_to_keep([part["bytes"] for part in parts])
         if parts[kept:]:
             rows = rows.unionByName(self._folder.read_parts(*parts[kept:]).select(*rows.columns))
         written = self._folder.write_part(self._combine(rows), "parts")
-        self._journal.amend(
-            state, parts=[*parts[:kept], written], deliveries=[*deliveries, delivery][-REMEMBERED_DELIVERIES:]
-        )
+        progress = {} if batch_id is None else {"last_batch": batch_id}
+        self._journal.amend(state, parts=[*parts[:kept], written], **progress)
+        self._retire(parts[kept:])
         return True
 
+    def _retire(self, parts: list[dict]) -> None:
+        """Remove the superseded parts that this object wrote, once their readers have had time to finish."""
+        now = time.monotonic()
+        self._superseded.extend((now, part) for part in parts if self._folder.wrote(part))
+        while self._superseded and now - self._superseded[0][0] >= READER_GRACE_SECONDS:
+            self._folder.discard_part(self._superseded.popleft()[1])
+
     def read(self) -> DataFrame:
-        """The table as of now. Later deliveries do not disturb the returned DataFrame."""
+        """The table as of now. For ``READER_GRACE_SECONDS``, later deliveries do not disturb the returned DataFrame."""
         parts = self._journal.latest().get("parts", [])
         if not parts:
             return local_table(self._folder.spark, [], self._schema)
@@ -53,7 +66,7 @@ class MergedTable:
         return rows if len(parts) == 1 else self._combine(rows)
 
     def superseded_paths(self) -> list[str]:
-        """Parts outside the present state. They may be removed while nothing reads or writes the table."""
+        """Parts outside the present state, such as earlier runs left. They may go while nothing uses the table."""
         live = {part["name"] for part in self._journal.latest().get("parts", [])}
         stored = (f"parts/{name}" for name in self._folder.names("parts"))
         return [f"{self._folder.path}/{name}" for name in stored if name not in live]

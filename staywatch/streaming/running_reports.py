@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions import psi
 from staywatch.functions.literals import array_literal
+from staywatch.layout import RecordLayout
+from staywatch.operators.lookup import broadcast_if_small
 from staywatch.operators.metrics import is_correct, ratio
 from staywatch.operators.scoring import ChurnModel
 from staywatch.operators.selection import latest_per_key
 from staywatch.operators.stability import index_table, value_range
+from staywatch.sources.folder import Folder
 from staywatch.sources.merged_table import MergedTable
 from staywatch.sources.scratch import materialize
 from staywatch.sources.store import ModelStore
 from staywatch.sources.tables import feed_schema, requests_schema
 from staywatch.streaming.batch_tables import BatchTable, DatedBatch
-from staywatch.streaming.job import StreamJob
+from staywatch.streaming.job import StreamJob, decide_once
 
 # Requests are filed by the service's clock, which copies share and which a caller cannot set.
 _REQUEST = "request_id bigint, received_at timestamp_ntz"
@@ -26,16 +31,34 @@ def _request_time() -> Column:
     return F.coalesce("requested_at", "received_at")
 
 
-class HourlyPredictions(StreamJob):
+class RunningReport(StreamJob):
+    """A report on the model that was latest at its first start; every stored row names that ``model_version``.
+
+    Figures made under different models cannot be added up, so a restart keeps the version, whatever
+    has been published since. For a new model, start the job with a new ``output``.
+    """
+
+    def __init__(self, store: ModelStore, output: str, source_schema: Callable[[RecordLayout], str]) -> None:
+        version = decide_once(Folder(store.spark, output), "model", lambda: {"version": store.registration().version})
+        self._model = store.load(**version)
+        super().__init__(store.spark, output, source_schema(self._model.layout))
+
+    def _table(self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        def combine_and_sign(rows: DataFrame) -> DataFrame:
+            return combine(rows).withColumn("model_version", self._model.version_column())
+
+        return MergedTable(self.spark, self.location(name), f"{schema}, model_version bigint", combine_and_sign)
+
+
+class HourlyPredictions(RunningReport):
     """Requests, rejections, predicted churners and the mean score, for each clock hour and caller."""
 
     def __init__(self, store: ModelStore, output: str) -> None:
-        self._model = store.load()
-        super().__init__(store.spark, output, requests_schema(self._model.layout))
+        super().__init__(store, output, requests_schema)
         keys = "hour_start timestamp_ntz, caller string"
         figures = "requests bigint, rejected bigint, predicted_churners bigint, p_stay_sum double, mean_p_stay double"
         self._seen = BatchTable(self.spark, self.location("requests"), f"{_REQUEST}, {keys}, margin double")
-        self._hours = MergedTable(self.spark, self.location("hours"), f"{keys}, {figures}", self._add_up)
+        self._hours = self._table("hours", f"{keys}, {figures}", self._add_up)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -52,27 +75,21 @@ class HourlyPredictions(StreamJob):
             F.count_if(F.col("margin") > 0).alias("predicted_churners"),
             F.sum(self._model.sigmoid.p_stay(F.col("margin"))).alias("p_stay_sum"),
         )
-        self._hours.merge(added, f"batch-{batch_id}")
+        self._hours.merge(added, batch_id)
 
     def result(self) -> DataFrame:
-        return self._hours.read().drop("p_stay_sum")
+        return self._hours.read().drop("p_stay_sum", "model_version")
 
 
-class DailyDrift(StreamJob):
-    """Each day's stability index of request scores, in bins fixed by the baseline's range.
-
-    The model version, bins and baseline counts are settled at the first start, because counts made
-    under different ones cannot be added up. For a new model, start the job with a new ``output``.
-    """
+class DailyDrift(RunningReport):
+    """Each day's stability index of request scores. The baseline's bins and counts are settled with the model."""
 
     def __init__(self, store: ModelStore, output: str, baseline: DataFrame) -> None:
-        latest = store.load()
-        super().__init__(store.spark, output, requests_schema(latest.layout))
-        self._baseline = self.decide_once("baseline", lambda: _measure_baseline(baseline, latest))
-        self._model = store.load(self._baseline["version"])
+        super().__init__(store, output, requests_schema)
+        self._baseline = decide_once(self.output, "baseline", lambda: _measure_baseline(baseline, self._model))
         self._seen = BatchTable(self.spark, self.location("requests"), f"{_REQUEST}, request_date date, bin_no int")
         figures = "request_date date, candidate_counts array<bigint>, requests bigint, psi double, drifted boolean"
-        self._days = MergedTable(self.spark, self.location("days"), figures, self._add_up)
+        self._days = self._table("days", figures, self._add_up)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = F.array(*(F.sum(F.col("candidate_counts")[index]) for index in range(psi.DEFAULT_BINS)))
@@ -88,10 +105,10 @@ class DailyDrift(StreamJob):
         )
         fresh = DatedBatch(self._seen, batch, batch_id, "received_at").store_first_seen(binned, "request_id")
         added = fresh.groupBy("request_date").agg(psi.count_per_bin().alias("candidate_counts"))
-        self._days.merge(added, f"batch-{batch_id}")
+        self._days.merge(added, batch_id)
 
     def result(self) -> DataFrame:
-        return self._days.read().drop("candidate_counts")
+        return self._days.read().drop("candidate_counts", "model_version")
 
 
 def _measure_baseline(records: DataFrame, model: ChurnModel) -> dict:
@@ -99,19 +116,18 @@ def _measure_baseline(records: DataFrame, model: ChurnModel) -> dict:
     lo, hi = value_range(scores, "p_stay").first()
     edges = [] if lo is None else psi.inner_edges(lo, hi)
     (counts,) = scores.withColumn("bin_no", psi.bin_between("p_stay", edges)).agg(psi.count_per_bin()).first()
-    return {"version": model.version, "edges": edges, "counts": counts}
+    return {"edges": edges, "counts": counts}
 
 
-class LatestRisk(StreamJob):
+class LatestRisk(RunningReport):
     """Each customer's score from their most recent complete request."""
 
     def __init__(self, store: ModelStore, output: str) -> None:
-        self._model = store.load()
+        super().__init__(store, output, requests_schema)
         self._customer = self._model.layout.identifier
-        super().__init__(store.spark, output, requests_schema(self._model.layout))
         risk = "request_id bigint, request_time timestamp_ntz, prediction string, p_stay double"
         schema = f"`{self._customer}` string, {risk}"
-        self._customers = MergedTable(self.spark, self.location("customers"), schema, self._newest)
+        self._customers = self._table("customers", schema, self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self._customer], ["request_time", "request_id"])
@@ -119,30 +135,31 @@ class LatestRisk(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         scored = self._model.score_complete(batch.where(F.isnotnull(self._customer)))
         risk = ["request_id", _request_time().alias("request_time"), "prediction", "p_stay"]
-        self._customers.merge(scored.select(self._customer, *risk), f"batch-{batch_id}")
+        self._customers.merge(scored.select(self._customer, *risk), batch_id)
 
     def result(self) -> DataFrame:
-        return self._customers.read()
+        return self._customers.read().drop("model_version")
 
 
-class DailyAccuracy(StreamJob):
+class DailyAccuracy(RunningReport):
     """The model's accuracy on each day of the labelled feed, where a customer's last row of a day stands.
 
-    A correction withdraws an earlier row, so the days that a batch touches are counted afresh.
+    For each customer and day in a batch, the row that stood before is subtracted and the one that
+    stands now is added. So a batch shuffles only its own rows and their rivals, never a whole day.
     """
 
     def __init__(self, store: ModelStore, output: str) -> None:
-        self._model = store.load()
+        super().__init__(store, output, feed_schema)
         layout = self._layout = self._model.layout
-        super().__init__(store.spark, output, feed_schema(layout))
         keys = f"`{layout.identifier}` string, feed_date date, loaded_at timestamp_ntz, `{layout.key}` bigint"
         self._rows = BatchTable(self.spark, self.location("rows"), f"{keys}, churned boolean, margin double")
-        figures = "feed_date date, row_count bigint, churners bigint, predicted_churners bigint, accuracy double"
-        self._days = MergedTable(self.spark, self.location("days"), f"{figures}, batch_id bigint", self._last_counted)
+        counts = ", ".join(f"{name} bigint" for name in _accuracy_counts())
+        self._days = self._table("days", f"feed_date date, {counts}, accuracy double", self._add_up)
 
     @staticmethod
-    def _last_counted(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["feed_date"], ["batch_id"])
+    def _add_up(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("feed_date").agg(*(F.sum(name).alias(name) for name in _accuracy_counts()))
+        return totals.withColumn("accuracy", ratio("correct_rows", "row_count"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         layout = self._layout
@@ -155,16 +172,24 @@ class DailyAccuracy(StreamJob):
             F.when(layout.is_labelled(), F.col("margin")).alias("margin"),
         )
         dated = DatedBatch(self._rows, batch, batch_id, "feed_date")
-        rivals = dated.store(scored).unionByName(dated.earlier_rows())
-        standing = latest_per_key(rivals, [layout.identifier, "feed_date"], ["loaded_at", layout.key])
-        figures = standing.groupBy("feed_date").agg(
-            F.count("margin").alias("row_count"),
-            F.count_if(F.col("churned") & F.isnotnull("margin")).alias("churners"),
-            F.count_if(F.col("margin") > 0).alias("predicted_churners"),
-            ratio(F.count_if(is_correct()), F.count("margin")).alias("accuracy"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        self._days.merge(figures, f"batch-{batch_id}")
+        keys, order = [layout.identifier, "feed_date"], ["loaded_at", layout.key]
+        arrived = dated.store(latest_per_key(scored, keys, order))
+        rivals = dated.earlier_rows().join(broadcast_if_small(arrived.select(*keys)), keys, "left_semi")
+        before = latest_per_key(rivals, keys, order)
+        now = latest_per_key(before.unionByName(arrived), keys, order)
+        signed = now.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        changes = (F.when(test, F.col("sign")).otherwise(0).alias(name) for name, test in _accuracy_counts().items())
+        self._days.merge(signed.select("feed_date", *changes), batch_id)
 
     def result(self) -> DataFrame:
-        return self._days.read().where(F.col("row_count") > 0).drop("batch_id")
+        return self._days.read().where(F.col("row_count") > 0).drop("correct_rows", "model_version")
+
+
+def _accuracy_counts() -> dict[str, Column]:
+    """Which rows each figure counts. Only usable rows have a margin."""
+    return {
+        "row_count": F.isnotnull("margin"),
+        "churners": F.isnotnull("margin") & F.col("churned"),
+        "predicted_churners": F.col("margin") > 0,
+        "correct_rows": is_correct(),
+    }

@@ -44,7 +44,7 @@ class ExportStaging(StreamJob):
             _tally(staged, staged_rows=F.count("*"), usable_rows=F.count_if(self._layout.is_usable())),
             _tally(quarantined, quarantined_lines=F.count("*")),
         ]
-        self._files.merge(union_all(tallies), f"batch-{batch_id}")
+        self._files.merge(union_all(tallies), batch_id)
 
     def result(self) -> DataFrame:
         return self._files.read()

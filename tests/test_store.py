@@ -98,12 +98,13 @@ def test_a_merged_table_adds_each_delivery_once(spark, tmp_path, monkeypatch, st
     totals = MergedTable(spark, tmp_path, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(add_up))
     assert totals.read().collect() == []
     ones = spark.range(2000).withColumn("n", F.lit(1))
-    totals.merge(ones, "large")
+    totals.merge(ones)
     large_files = set(totals.read().inputFiles())
     stop_before(Journal, "amend")
     with pytest.raises(Stopped):
-        totals.merge(ones.limit(2), "0")
-    assert [totals.merge(ones.where("id < 2"), name) for name in "001213"] == [True, False, True, True, False, True]
+        totals.merge(ones.limit(2), 0)
+    merged = [totals.merge(ones.where("id < 2"), batch_id) for batch_id in (0, 0, 1, 5000, 1, 5001)]
+    assert merged == [True, False, True, True, False, True]
     assert_same_rows(totals.read(), [(key, 5 if key < 2 else 1) for key in range(2000)])
     live_files = totals.read().inputFiles()
     assert (large_files <= set(live_files)) is (rewritten_bytes == 0)
@@ -111,6 +112,16 @@ def test_a_merged_table_adds_each_delivery_once(spark, tmp_path, monkeypatch, st
     assert superseded and not any(path in file for path in superseded for file in live_files)
 
 
+def test_a_merged_table_removes_only_the_superseded_parts_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "READER_GRACE_SECONDS", 0)
+    earlier_run, this_run = (MergedTable(spark, tmp_path, "id bigint", lambda rows: rows.distinct()) for _ in range(2))
+    earlier_run.merge(spark.range(1))
+    inherited = earlier_run.read()
+    for size in (2, 3, 4):
+        this_run.merge(spark.range(size))
+    assert (this_run.read().count(), inherited.count(), len(this_run.superseded_paths())) == (4, 1, 1)
+
+
 @pytest.mark.parametrize("target", ["in", "in/", "in/part", ".", "other/../in"])
 def test_an_output_may_not_overlap_an_input(spark, tmp_path, target):
     ensure_apart(spark, f"{tmp_path}/input", f"{tmp_path}/in")

@@ -1,5 +1,6 @@
 """The streaming jobs under shuffled deliveries, stops and changing models."""
 
+import json
 import random
 import threading
 from datetime import timedelta
@@ -14,7 +15,8 @@ from staywatch.queries import ingestion_sql, streams_sql
 from staywatch.sources.local import local_table
 from staywatch.sources.merged_table import MergedTable
 from staywatch.sources.store import ModelStore
-from staywatch.sources.tables import Tables, feed_schema, requests_schema
+from staywatch.sources.tables import PAYLOADS_SCHEMA, Tables, feed_schema, requests_schema
+from staywatch.streaming import running_reports
 from staywatch.streaming.batch_tables import BatchTable, DatedBatch
 from staywatch.streaming.live_system import LiveSystem
 from staywatch.streaming.running_reports import DailyAccuracy, DailyDrift, HourlyPredictions, LatestRisk
@@ -162,6 +164,51 @@ def test_a_batch_repeated_after_a_stop_keeps_its_version(spark, store, tmp_path,
     assert versions_by_request(service(store, output).run(inbox)) == [(1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("report", [DailyAccuracy, HourlyPredictions, LatestRisk])
+def test_a_report_keeps_its_model_when_another_is_published_during_a_stop(spark, store, tmp_path, report):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    make, schema = (feed_row, feed_schema()) if report is DailyAccuracy else (request, requests_schema())
+    store.import_models([model(spark, 1)])
+    uninterrupted = report(store, tmp_path / "uninterrupted")
+    write_parquet(inbox / "a.parquet", [make(1, customer_id="a")], schema)
+    run_and_stop_before_commit(report(store, output), inbox)
+    store.import_models([model(spark, 2, intercept=-5.0)])
+    write_parquet(inbox / "b.parquet", [make(2, customer_id="b")], schema)
+    assert_same_rows(report(store, output).run(inbox), uninterrupted.run(inbox))
+    assert spark.read.parquet(f"{output}/*/parts/*").select("model_version").distinct().collect() == [(1,)]
+
+
+def test_a_stored_answer_to_a_call_outlasts_a_publication_during_a_stop(spark, store, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    call = {"received_at": START, "payload": json.dumps({"dataframe_records": [dict.fromkeys(SUBSCRIBER.features, 1)]})}
+    store.import_models([model(spark, 1)])
+    write_parquet(inbox / "a.parquet", [call | {"call_id": 1}], PAYLOADS_SCHEMA)
+    run_and_stop_before_commit(PayloadService(store, output), inbox)
+    store.import_models([model(spark, 2, intercept=-5.0)])
+    write_parquet(inbox / "b.parquet", [call | {"call_id": 2}], PAYLOADS_SCHEMA)
+    answers = PayloadService(store, output).run(inbox)
+    assert dict(answers.select("call_id", "prediction").collect()) == {1: "Yes", 2: "No"}
+
+
+def test_a_correction_meets_only_its_own_rival_however_full_its_day_is(spark, store, tmp_path, monkeypatch):
+    store.import_models([model(spark)])
+    inbox, job, compared = tmp_path / "inbox", DailyAccuracy(store, tmp_path / "output"), []
+    for number in range(6):
+        rows = [feed_row(key, customer_id=f"C{key}") for key in range(100 * number, 100 * number + 100)]
+        write_parquet(inbox / f"{number}.parquet", rows, feed_schema())
+    job.run(inbox, files_per_batch=1)
+    latest_per_key = running_reports.latest_per_key
+
+    def count_and_pick(rows, *arguments):
+        compared.append(rows.count())
+        return latest_per_key(rows, *arguments)
+
+    monkeypatch.setattr(running_reports, "latest_per_key", count_and_pick)
+    write_parquet(inbox / "late.parquet", [feed_row(999, customer_id="C7", churn="Yes")], feed_schema())
+    assert job.run(inbox).collect() == [(START.date(), 600, 1, 600, 1 / 600)]
+    assert max(compared) == 2
+
+
 def test_an_unusable_correction_withdraws_a_row_and_with_it_the_day(spark, store, tmp_path):
     store.import_models([model(spark)])
     inbox, job = tmp_path / "inbox", DailyAccuracy(store, tmp_path / "output")
@@ -198,6 +245,7 @@ def test_requests_are_answered_during_a_retrain_and_by_the_new_model_after_it(sp
     deliver_requests(inbox, "before", request(1))
     with LiveSystem(store, inbox, tmp_path / "output", interval="100 milliseconds") as system:
         outcome = system.submit(table(spark, learnable_records(500, seed=1, longest_tenure=30)).coalesce(1))
+        outcome.add_done_callback(lambda failed_early: trained.set())
         assert trained.wait(300)
         deliver_requests(inbox, "during", request(2))
         system.drain()
@@ -205,4 +253,4 @@ def test_requests_are_answered_during_a_retrain_and_by_the_new_model_after_it(sp
         assert outcome.result().new_version == 2
         deliver_requests(inbox, "after", request(3))
     assert versions_by_request(system.answers()) == [(1, 1), (2, 1), (3, 2)]
-    assert not spark.streams.active
+    assert not spark.streams.active and spark.conf.get("spark.scheduler.mode") == "FAIR"
