@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,11 @@ class RecordLayout:
         key, total = roles.get("key", cls.key), roles.get("total", cls.total)
         return cls(tuple((name, "string" if name == total else kind) for name, kind in columns if name != key), **roles)
 
+    @property
+    def roles(self) -> dict[str, str]:
+        """The special columns and the two labels, as :meth:`of_columns` takes them."""
+        return {role: name for role, name in asdict(self).items() if role != "fields"}
+
     @property
     def columns(self) -> list[str]:
         return [name for name, _ in self.fields]

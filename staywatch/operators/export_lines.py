@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.functions.csv_text import WIDENING_TYPES, is_well_formed, split_fields, type_width, typed_field
+from staywatch.functions.csv_text import (
+    MISSING_MARKS,
+    WIDENING_TYPES,
+    is_well_formed,
+    split_fields,
+    type_width,
+    typed_field,
+)
 from staywatch.functions.literals import array_literal
 from staywatch.layout import SUBSCRIBER, RecordLayout
 
@@ -23,18 +30,33 @@ def _with_fields(lines: DataFrame, names: Sequence[str], keep: Sequence[str | Co
     return well_formed.withColumn("_fields", split_fields(text, names)).select(*keep, "_fields.*")
 
 
-def staged_records(lines: DataFrame, layout: RecordLayout = SUBSCRIBER, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed record per well-formed data line, keyed by the line's id."""
-    fields = _with_fields(lines, layout.columns, [*keep, F.col("line_id").alias(layout.key)])
-    return fields.withColumns({name: typed_field(F.col(name), kind) for name, kind in layout.fields})
+def staged_records(
+    lines: DataFrame,
+    layout: RecordLayout = SUBSCRIBER,
+    keep: Sequence[str] = (),
+    header: Sequence[str] = (),
+    missing_marks: Sequence[str] = MISSING_MARKS,
+) -> DataFrame:
+    """One typed record per well-formed data line, whose fields are the ``header``'s or else the layout's columns.
+
+    The key is the line's id, unless it is one of the fields.
+    """
+    names = header or layout.columns
+    if layout.key in names:
+        fields = _with_fields(lines, names, keep).withColumn(layout.key, typed_field(F.col(layout.key), "bigint"))
+    else:
+        fields = _with_fields(lines, names, [*keep, F.col("line_id").alias(layout.key)])
+    typed = (typed_field(F.col(name), kind, missing_marks).alias(name) for name, kind in layout.fields if name in names)
+    return fields.select(*keep, layout.key, *typed)
 
 
-def malformed_lines(lines: DataFrame, layout: RecordLayout = SUBSCRIBER) -> DataFrame:
+def malformed_lines(lines: DataFrame, layout: RecordLayout = SUBSCRIBER, header: Sequence[str] = ()) -> DataFrame:
     """The data lines that :func:`staged_records` leaves out, each with a ``reason``."""
     text = F.col("line_text")
     outside_quoted_fields = F.regexp_replace(text, r'(?<![^,])"[^"]*(?:""[^"]*)*+"(?![^,])', "")
     reason = F.when(outside_quoted_fields.contains('"'), "stray_quote").otherwise("wrong_field_count")
-    return lines.where(is_data_line() & ~is_well_formed(text, len(layout.columns))).withColumn("reason", reason)
+    is_malformed = is_data_line() & ~is_well_formed(text, len(header or layout.columns))
+    return lines.where(is_malformed).withColumn("reason", reason)
 
 
 def infer_types(

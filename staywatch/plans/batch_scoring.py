@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.sources.outputs import ensure_apart, replace_table
+from staywatch.sources.snapshots import read_records
 from staywatch.sources.store import ModelStore
 
 
@@ -15,6 +16,6 @@ def write_scores(
     ensure_apart(spark, target, source, store)
     model = ModelStore(spark, store).load(version, run_id)
     layout = model.layout
-    scored = model.score(spark.read.parquet(str(source)))
+    scored = model.score(read_records(spark, source, layout))
     columns = [layout.key, layout.identifier, model.version_column(), "margin", "prediction", "p_stay"]
     return replace_table(scored.select(*columns), target)

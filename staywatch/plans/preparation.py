@@ -1,40 +1,54 @@
-"""Jobs that derive one table from a snapshot. Each replaces ``target`` and returns what it stored."""
+"""Jobs that derive one table from a snapshot. Each replaces ``target`` and returns what it stored.
+
+The source is Parquet or CSV, as :func:`read_snapshot` takes it with the ``layout`` and ``roles``. When
+CSV is encoded, only an empty field is null, so that a text such as ``None`` stays a category.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staywatch.functions.draws import DEFAULT_SEED
 from staywatch.layout import SUBSCRIBER, RecordLayout
 from staywatch.operators.categories import Dictionary
 from staywatch.operators.encoding import encode_fractional, fit_encoder
+from staywatch.operators.lookup import union_all
 from staywatch.operators.perturbation import Perturbation, perturb
-from staywatch.operators.split import TEST_SHARE
+from staywatch.operators.split import TEST, TEST_SHARE, TRAIN
 from staywatch.operators.split_table import SplitTable, encode_and_split
+from staywatch.session import together
+from staywatch.sources.csv_files import read_csv, write_csv
 from staywatch.sources.outputs import ensure_apart, replace_table
-
-
-def _read_snapshot(spark: SparkSession, source: str, target: str, layout: RecordLayout) -> DataFrame:
-    ensure_apart(spark, target, source)
-    records = spark.read.parquet(str(source))
-    layout.check(records, str(source))
-    return records
+from staywatch.sources.scratch import materialize
+from staywatch.sources.snapshots import ONLY_EMPTY_FIELDS, read_snapshot
 
 
 def write_encoded(
-    spark: SparkSession, source: str, target: str, layout: RecordLayout = SUBSCRIBER, fractional: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    layout: RecordLayout | None = SUBSCRIBER,
+    fractional: bool = False,
+    as_csv: bool = False,
+    **roles: str,
 ) -> DataFrame:
     """Make a snapshot all numeric, with codes and a fill value fitted on that snapshot alone."""
-    records = _read_snapshot(spark, source, target, layout)
+    ensure_apart(spark, target, source)
+    records, layout = read_snapshot(spark, source, layout, ONLY_EMPTY_FIELDS, **roles)
     encoded = encode_fractional(records, layout) if fractional else fit_encoder(records, layout).transform(records)
-    return replace_table(encoded, target)
+    return _replace_numbers(encoded, target) if as_csv else replace_table(encoded, target)
 
 
-def write_dictionary(spark: SparkSession, source: str, target: str, layout: RecordLayout = SUBSCRIBER) -> DataFrame:
+def write_dictionary(
+    spark: SparkSession, source: str, target: str, layout: RecordLayout | None = SUBSCRIBER, **roles: str
+) -> DataFrame:
     """Save the codes of the text features and the label, so that others can encode and decode alike."""
-    records = _read_snapshot(spark, source, target, layout)
+    ensure_apart(spark, target, source)
+    records, layout = read_snapshot(spark, source, layout, ONLY_EMPTY_FIELDS, **roles)
     return replace_table(Dictionary(records, [*layout.text_features, layout.label]).table(), target)
 
 
@@ -42,21 +56,61 @@ def write_splits(
     spark: SparkSession,
     source: str,
     target: str,
-    layout: RecordLayout = SUBSCRIBER,
+    layout: RecordLayout | None = SUBSCRIBER,
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
+    as_csv: bool = False,
+    **roles: str,
 ) -> SplitTable:
-    """Encode and split a snapshot into the folders ``split=train`` and ``split=test``."""
-    table = encode_and_split(_read_snapshot(spark, source, target, layout), layout, test_share, seed)
-    return replace(table, rows=replace_table(table.rows, target, partition_by=["split"]))
+    """Encode and split a snapshot into the Parquet folders ``split=train`` and ``split=test``.
+
+    With ``as_csv`` the folders are ``encoded``, ``train_features``, ``train_labels``, ``test_features``
+    and ``test_labels``, all with the key, by which features and labels are matched.
+    """
+    ensure_apart(spark, target, source)
+    table = encode_and_split(*read_snapshot(spark, source, layout, ONLY_EMPTY_FIELDS, **roles), test_share, seed)
+    stored = _replace_csv_splits(table, target) if as_csv else replace_table(table.rows, target, ["split"])
+    return replace(table, rows=stored)
 
 
 def write_perturbed(
     spark: SparkSession,
     source: str,
     target: str,
-    layout: RecordLayout = SUBSCRIBER,
+    layout: RecordLayout | None = SUBSCRIBER,
     perturbation: Perturbation = Perturbation(),
+    as_csv: bool = False,
+    **roles: str,
 ) -> DataFrame:
-    """Write a disturbed copy of a snapshot, to be used as a candidate for the monitor."""
-    return replace_table(perturb(_read_snapshot(spark, source, target, layout), layout.key, perturbation), target)
+    """Write a disturbed copy of a snapshot, to be used as a candidate for the monitor.
+
+    With ``as_csv`` the files have no key; taken in name order, they hold the records in the key's order.
+    """
+    ensure_apart(spark, target, source)
+    records, layout = read_snapshot(spark, source, layout, **roles)
+    disturbed = perturb(records, layout.key, perturbation)
+    if not as_csv:
+        return replace_table(disturbed, target)
+    disturbed = materialize(disturbed)
+    write_csv(disturbed.orderBy(layout.key).drop(layout.key), target)
+    return disturbed
+
+
+def _replace_csv_splits(table: SplitTable, target: str) -> DataFrame:
+    table = replace(table, rows=materialize(table.rows))
+    parts = {"encoded": table.rows.drop("split")}
+    for side in (TRAIN, TEST):
+        parts |= {f"{side}_features": table.features(side), f"{side}_labels": table.labels(side)}
+    writes = (partial(_replace_numbers, rows, f"{target}/{name}") for name, rows in parts.items())
+    stored = dict(zip(parts, together(table.rows.sparkSession, *writes)))
+    sides = (
+        stored[f"{side}_features"].join(stored[f"{side}_labels"], table.layout.key).withColumn("split", F.lit(side))
+        for side in (TRAIN, TEST)
+    )
+    return union_all(sides).select(*table.rows.columns)
+
+
+def _replace_numbers(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table without text as CSV files, in place of earlier ones, and return what they hold."""
+    write_csv(rows, path)
+    return read_csv(rows.sparkSession, path, rows.schema)

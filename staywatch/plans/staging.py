@@ -2,48 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from staywatch.errors import LayoutError
 from staywatch.layout import SUBSCRIBER, RecordLayout
-from staywatch.operators.export_lines import malformed_lines, staged_records
 from staywatch.session import together
-from staywatch.sources.csv_files import holds_csv, infer_layout, read_export
+from staywatch.sources.csv_files import Export, holds_csv, infer_layout, read_export
 from staywatch.sources.datasets import Dataset
+from staywatch.sources.folder import Folder
 from staywatch.sources.outputs import ensure_apart, replace_table
 from staywatch.sources.store import ModelStore
 
 
 def stage_lines(lines: DataFrame, target: str, quarantine: str, layout: RecordLayout = SUBSCRIBER) -> DataFrame:
     """Replace the staged table and the quarantine with what ``lines`` hold, and return the staged table."""
-    ensure_apart(lines.sparkSession, target, quarantine)
+    return _stage(Export(lines, layout), target, quarantine)
+
+
+def stage_files(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    quarantine: str,
+    layout: RecordLayout | None = SUBSCRIBER,
+    multi_line: bool = False,
+    **roles: str,
+) -> DataFrame:
+    """:func:`stage_lines` for the CSV files at ``source``. With ``multi_line``, quoted values may hold line breaks."""
+    for output in (target, quarantine):
+        ensure_apart(spark, output, source)
+    return _stage(read_export(spark, source, layout, multi_line, **roles), target, quarantine)
+
+
+def _stage(export: Export, target: str, quarantine: str) -> DataFrame:
+    spark = export.lines.sparkSession
+    ensure_apart(spark, target, quarantine)
     staged, _ = together(
-        lines.sparkSession,
-        lambda: replace_table(staged_records(lines, layout), target),
-        lambda: replace_table(malformed_lines(lines, layout), quarantine),
+        spark, lambda: replace_table(export.records(), target), lambda: replace_table(export.malformed(), quarantine)
     )
     return staged
 
 
 def stage_source(
-    source: str, store: ModelStore, layout: RecordLayout | None = SUBSCRIBER, **roles: str
+    source: str, store: ModelStore, layout: RecordLayout | None = SUBSCRIBER, multi_line: bool = False, **roles: str
 ) -> tuple[Dataset, RecordLayout]:
     """Copy a snapshot into the store, from CSV files, from a Parquet table of their lines, or from one of records.
 
-    Without a ``layout``, one is inferred from the source and the ``roles`` of its special columns.
-    Malformed lines go to the dataset's :func:`quarantine_path`.
+    Without a ``layout``, one is inferred. Columns then keep the types and, unless ``roles`` name others,
+    the parts that they have for the live model. Malformed lines go to the dataset's :func:`quarantine_path`.
     """
-    if holds_csv(store.spark, source):
-        rows, layout = read_export(store.spark, source, layout, **roles)
+    spark, live = store.spark, store.load().layout if layout is None and store.versions() else None
+    known = live or SUBSCRIBER
+    roles = known.roles | roles
+    if holds_csv(spark, source):
+        export = read_export(spark, source, layout, multi_line, known, **roles)
+    elif "line_text" in (rows := spark.read.parquet(str(source))).columns:
+        export = Export(rows, layout or infer_layout(rows, known, **roles))
     else:
-        rows = store.spark.read.parquet(str(source))
-    if "line_text" not in rows.columns:
         layout = layout or RecordLayout.of_columns(rows.dtypes, **roles)
         layout.check(rows, str(source))
+        if live:
+            _refuse_changed_kinds(layout, live)
         return store.add_dataset(rows), layout
-    layout = layout or infer_layout(rows, **roles)
-    dataset = store.add_dataset(staged_records(rows, layout))
-    replace_table(malformed_lines(rows, layout), quarantine_path(store, dataset))
-    return dataset, layout
+    dataset = store.add_dataset(export.records(), made_from=export.lines)
+    if not Folder(spark, quarantine_path(store, dataset)).exists("_SUCCESS"):
+        replace_table(export.malformed(), quarantine_path(store, dataset))
+    return dataset, export.layout
+
+
+def _refuse_changed_kinds(inferred: RecordLayout, live: RecordLayout) -> None:
+    shared = set(inferred.features) & set(live.features)
+    if changed := sorted(shared & (set(inferred.text_features) ^ set(live.text_features))):
+        raise LayoutError(f"{', '.join(changed)} would change between text and number; declare a schema to allow that")
 
 
 def quarantine_path(store: ModelStore, dataset: Dataset) -> str:

@@ -32,7 +32,7 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The current snapshot written as CSV files and read back from them."""
     snapshot, target = Tables(spark, folder).snapshot("current"), scratch_path(spark, "csv")
     write_csv(snapshot, target)
-    return read_csv(spark, target, snapshot.schema)
+    return read_csv(spark, target, snapshot.schema, multi_line=True)
 
 
 def merge_feed_into_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,9 @@ from staywatch.queries.shared_sql import (
 )
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
-_MISSING_MARKS = """'', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
+MISSING_MARKS = """'', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
     'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"""
-_TEXT_COLUMNS = ("customer_id", *TEXT, "total_charges", "churn")
+TEXT_COLUMNS = ("customer_id", *TEXT, "total_charges", "churn")
 _UNQUOTED = """CASE WHEN starts_with(f[#], '"') THEN replace(f[#][2:-2], '""', '"') ELSE f[#] END AS @"""
 
 _EXPORT_FIELDS = f"""(
@@ -27,9 +27,9 @@ _EXPORT_FIELDS = f"""(
         WHERE line_no <> 1 AND regexp_full_match(line_text, '({_FIELD})(,({_FIELD})){{11}}')))"""
 
 STAGED_RECORDS = f"""
-    WITH marks(mark) AS (SELECT unnest([{_MISSING_MARKS}]))
+    WITH marks(mark) AS (SELECT unnest([{MISSING_MARKS}]))
     SELECT * EXCLUDE (file_name) REPLACE (
-        {each("CASE WHEN @ NOT IN (FROM marks) THEN @ END AS @", _TEXT_COLUMNS)},
+        {each("CASE WHEN @ NOT IN (FROM marks) THEN @ END AS @", TEXT_COLUMNS)},
         {each(f"CASE WHEN {number('@')} % 1 = 0 THEN TRY_CAST({number('@')} AS INTEGER) END AS @", NUMERIC[:2])},
         {number("monthly_charges")} AS monthly_charges)
     FROM {_EXPORT_FIELDS}"""
@@ -46,7 +46,7 @@ EXPORT_TYPES = f"""
     FROM cells GROUP BY ALL"""
 
 RECORDS_AS_EXPORTED = f"""
-    SELECT * REPLACE ({each("nullif(@, '') AS @", _TEXT_COLUMNS)},
+    SELECT * REPLACE ({each("nullif(@, '') AS @", TEXT_COLUMNS)},
         CASE WHEN NOT isnan(monthly_charges) THEN monthly_charges END AS monthly_charges)
     FROM subscribers_current"""
 

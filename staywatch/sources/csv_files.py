@@ -4,23 +4,42 @@ from __future__ import annotations
 
 import csv
 import re
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staywatch.errors import LayoutError
-from staywatch.functions.csv_text import DIALECT, MISSING_MARKS
-from staywatch.layout import RecordLayout
-from staywatch.operators.export_lines import infer_types
+from staywatch.functions.csv_text import DIALECT, MISSING_MARKS, WIDENING_TYPES, split_fields, type_width
+from staywatch.layout import SUBSCRIBER, RecordLayout
+from staywatch.operators.export_lines import infer_types, is_data_line, malformed_lines, staged_records
 from staywatch.operators.lookup import attach
 from staywatch.operators.ordering import running_totals
 from staywatch.sources.folder import Folder
 from staywatch.sources.scratch import materialize
 
+# A quoted value that seems to run over more lines than this is taken for a stray quote, and stops the job.
+LONGEST_RECORD_LINES = 100_000
+
 _SPLIT = ("file_path", "file_block_start")
 
 
+class Export(NamedTuple):
+    """The lines of CSV files, the record that they hold, and their ``header``, which may name the key as well."""
+
+    lines: DataFrame
+    layout: RecordLayout = SUBSCRIBER
+    header: Sequence[str] = ()
+
+    def records(self, missing_marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
+        return staged_records(self.lines, self.layout, header=self.header, missing_marks=missing_marks)
+
+    def malformed(self) -> DataFrame:
+        return malformed_lines(self.lines, self.layout, self.header)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with UTF-8 header files. Null, empty text and NaN become empty fields."""
     blanked = {}
@@ -32,19 +51,72 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(blanked).write.mode("overwrite").options(**DIALECT).csv(str(path), header=True, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read sound files, whose quoted values may span lines; only empty fields are null.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Read sound files, each by as many tasks as it has splits. Only empty fields are null.
 
-    Without a schema, types are inferred in an extra pass. Each file is read by one task. For exports
-    that are huge or damaged, use :func:`read_export_lines`.
+    Without a schema, types are inferred in an extra pass. ``multi_line`` allows line breaks in quoted
+    values. Spark's own option for that reads each file in one task, so here the lines are joined first.
     """
-    reader = spark.read.options(**DIALECT, header=True, multiLine=True, mode="FAILFAST")
-    return reader.csv(str(path), schema=schema, inferSchema=schema is None)
+    if not multi_line:
+        reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST")
+        return reader.csv(str(path), schema=schema, inferSchema=schema is None)
+    lines = read_export_lines(spark, path, multi_line=True)
+    names = header_names(lines)
+    require_sound(malformed_lines(lines, header=names), path)
+    split = lines.where(is_data_line()).select(split_fields(F.col("line_text"), names).alias("fields"))
+    fields = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in names}
+    kinds = {field.name: field.dataType for field in schema} if schema else _narrowest_types(split, fields)
+    return split.select(*(fields[name].cast(kind).alias(name) for name, kind in kinds.items()))
+
+
+def _narrowest_types(rows: DataFrame, fields: dict[str, Column]) -> dict[str, str]:
+    def width(field: Column) -> Column:
+        is_non_finite = field.isin("NaN", "Infinity", "-Infinity")
+        return F.when(is_non_finite, WIDENING_TYPES.index("double")).otherwise(type_width(field, [""]))
 
+    widths = rows.agg(*(F.max(width(field)) for field in fields.values())).first()
+    return {name: "string" if widest is None else WIDENING_TYPES[widest] for name, widest in zip(fields, widths)}
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or a folder of files as line_id, file_name, line_no and line_text."""
-    return number_lines(with_origin(spark.read.text(str(path))))
+
+def require_sound(malformed: DataFrame, path: str) -> None:
+    """Raise if there is any malformed line. Only staging has a quarantine to put one in."""
+    if line := malformed.first():
+        raise LayoutError(f"line {line.line_no} of {line.file_name} is malformed ({line.reason}); stage {path} first")
+
+
+def read_export_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a file or a folder of files as line_id, file_name, line_no and line_text.
+
+    With ``multi_line``, a record whose quoted values hold line breaks becomes one row, numbered as its
+    first line. That trusts every quote, so it is for sound files; otherwise each line stands alone.
+    """
+    if not multi_line:
+        return number_lines(with_origin(spark.read.text(str(path))))
+    records = join_quoted_lines(number_lines(with_origin(spark.read.text(str(path), lineSep="\n"))))
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has line breaks inside quotes. Only those lines are shuffled.
+
+    A line with an odd number of quotes either opens such a record or closes it, and in a file they
+    take turns. So it is enough to put these few lines in order. A last one without a partner stays alone.
+    """
+    text = F.col("line_text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    odd = lines.where(quotes % 2 == 1).select("line_id", (F.col("line_id") - F.col("line_no")).alias("file_id"))
+    turns = running_totals(materialize(odd.withColumn("turn", F.lit(1))), ["file_id"], ["line_id"], ["turn"])
+    spans = turns.groupBy("file_id", F.ceil(F.col("running_turn") / 2)).agg(
+        F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id")
+    )
+    too_long = F.raise_error(f"a quoted value runs over {LONGEST_RECORD_LINES} lines; read the files line by line")
+    line_ids = F.when(F.col("last_id") - F.col("first_id") < LONGEST_RECORD_LINES, F.sequence("first_id", "last_id"))
+    members = spans.select("first_id", F.explode(line_ids.otherwise(too_long)).alias("line_id"))
+    marked = attach(lines, members, ["line_id"])
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    parts = marked.where(F.isnotnull("first_id")).groupBy("first_id", "file_name")
+    joined = materialize(parts.agg(F.min("line_no"), F.array_join(in_order, "\n")).toDF(*lines.columns))
+    return marked.where(F.isnull("first_id")).drop("first_id").unionByName(joined)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -82,28 +154,44 @@ def header_names(lines: DataFrame) -> list[str]:
 
 def check_headers(lines: DataFrame, layout: RecordLayout) -> None:
     """Fields are taken by position, so a file with other columns would be misread without any error."""
-    if (names := header_names(lines)) != layout.columns:
+    _require_columns(header_names(lines), layout)
+
+
+def _require_columns(names: list[str], layout: RecordLayout) -> None:
+    if names != layout.columns:
         raise LayoutError(f"the export has the columns {names}, expected {layout.columns}")
 
 
-def infer_layout(lines: DataFrame, **roles: str) -> RecordLayout:
-    """Describe an export by its header and the types that hold all its values. ``roles`` name its special columns."""
+def infer_layout(lines: DataFrame, known: RecordLayout = SUBSCRIBER, **roles: str) -> RecordLayout:
+    """Describe an export by its header. ``roles`` name its special columns.
+
+    A column that the ``known`` layout has keeps its type, so that one damaged value cannot turn a
+    number into a category. Any other feature gets the narrowest type that holds all its values.
+    """
     names = header_names(lines)
-    layout = RecordLayout(tuple((name, "string") for name in names), **roles)
-    inferred = infer_types(lines, names, by=[], missing_marks=MISSING_MARKS).select("column_name", "inferred_type")
-    kinds = {name: kind for name, kind in inferred.collect() if name in layout.features}
-    return RecordLayout.of_columns(((name, kinds.get(name, "string")) for name in names), **roles)
+    features = RecordLayout.of_columns(((name, "string") for name in names), **roles).features
+    kinds = dict(known.fields)
+    if not kinds.keys() >= set(features):
+        inferred = infer_types(lines, names, by=[], missing_marks=(*MISSING_MARKS, " "))
+        kinds = dict(inferred.select("column_name", "inferred_type").collect()) | kinds
+    columns = [(name, kinds.get(name, "string") if name in features else "string") for name in names]
+    return RecordLayout.of_columns(columns, **roles)
 
 
 def read_export(
-    spark: SparkSession, path: str, layout: RecordLayout | None = None, **roles: str
-) -> tuple[DataFrame, RecordLayout]:
-    """An export's lines and its layout, which is inferred unless given."""
-    lines = read_export_lines(spark, path)
-    if layout is None:
-        return lines, infer_layout(lines, **roles)
-    check_headers(lines, layout)
-    return lines, layout
+    spark: SparkSession,
+    path: str,
+    layout: RecordLayout | None = None,
+    multi_line: bool = False,
+    known: RecordLayout = SUBSCRIBER,
+    **roles: str,
+) -> Export:
+    """Read an export, with or without the key column. Unless its ``layout`` is given, it is inferred."""
+    lines = read_export_lines(spark, path, multi_line)
+    layout = layout or infer_layout(lines, known, **roles)
+    header = header_names(lines)
+    _require_columns([name for name in header if name != layout.key], layout)
+    return Export(lines, layout, header)
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:

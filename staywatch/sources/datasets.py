@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.literals import quoted
@@ -25,21 +26,23 @@ class Dataset:
         self._journal = Journal(folder, f"datasets/{name}")
 
     @classmethod
-    def add(cls, folder: Folder, records: DataFrame) -> Dataset:
-        """Store ``records``. The same rows again, in any order, give the existing dataset with its splits."""
-        part = folder.write_part(records, "snapshots")
-        row_count, name = _fingerprint(folder.read_parts(part))
-        dataset = cls(folder, name)
+    def add(cls, folder: Folder, records: DataFrame, made_from: DataFrame | None = None) -> Dataset:
+        """Store ``records``. The same rows again, in any order, give the existing dataset and write nothing.
+
+        Records that are dear to compute can be recognised by the table that they are ``made_from`` instead.
+        """
+        source = records if made_from is None else made_from
+        row_count, total = source.agg(F.count("*"), checksum(source.columns)).first()
+        dataset = cls(folder, hashlib.sha256(f"{records.dtypes}|{row_count}|{total}".encode()).hexdigest()[:32])
         stored = dataset._journal.latest().get("records")
-        if stored and folder.exists(stored["name"]):
-            folder.discard_part(part)
-        else:
-            dataset._journal.append({"records": part, "row_count": row_count})
+        if not stored or not folder.exists(stored["name"]):
+            counted = {"row_count": row_count} if made_from is None else {}
+            dataset._journal.append({"records": folder.write_part(records, "snapshots"), **counted})
         return dataset
 
     @property
     def row_count(self) -> int:
-        return self._journal.latest()["row_count"]
+        return self._journal.latest().get("row_count") or self.records().count()
 
     def records(self) -> DataFrame:
         return self._folder.read_parts(self._journal.latest()["records"])
@@ -64,8 +67,8 @@ class Dataset:
         return self.splits(layout).split.side(self.records(), TEST)
 
 
-def _fingerprint(rows: DataFrame) -> tuple[int, str]:
+def checksum(columns: Sequence[str]) -> Column:
+    """Aggregate: a number that depends on every row's values in the ``columns``, but not on the rows' order."""
     # xxhash64 skips nulls, so without the flags a value could move to a null neighbour unnoticed.
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, rows.columns))
-    row_count, checksum = rows.agg(F.count("*"), F.expr(f"sum(cast(xxhash64({cells}) AS decimal(28, 0)))")).first()
-    return row_count, hashlib.sha256(f"{rows.dtypes}|{row_count}|{checksum}".encode()).hexdigest()[:32]
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return F.expr(f"sum(cast(xxhash64({cells}) AS decimal(28, 0)))")

@@ -42,11 +42,17 @@ class Registration:
     imported: bool = False
     test_rows: int | None = None
     test_accuracy: float | None = None
+    withdraws: int | None = None
 
     @property
     def time(self) -> datetime:
         return datetime.fromisoformat(self.registered_at)
 
+    @property
+    def model(self) -> tuple[str, int]:
+        """Equal for versions that are the same saved model."""
+        return self.run_id, self.save_no
+
 
 class ModelStore:
     """The store at ``path``, which need not exist yet. It keeps nothing in memory, so it always sees new versions."""
@@ -95,8 +101,12 @@ class ModelStore:
         logged = self._tracking.as_table(_TRACKING_SCHEMA).select("*", F.inline("figures")).drop("figures")
         return latest_per_key(logged, ["run_id", "model_version", "kind", "name"], ["entry_no"]).drop("entry_no")
 
+    def run_journal(self, run_id: str, name: str) -> Journal:
+        """A journal that belongs to one run."""
+        return self.journal(f"{_run_folder(run_id)}/{name}")
+
     def _saves(self, run_id: str) -> Journal:
-        return self.journal(f"{_run_folder(run_id)}/model")
+        return self.run_journal(run_id, "model")
 
     def _last_save_no(self, run_id: str) -> int:
         if number := self._saves(run_id).last_number():
@@ -153,7 +163,7 @@ class ModelStore:
             version=max(self.versions(), default=0) + 1,
             run_id=run_id,
             save_no=self._last_save_no(run_id),
-            registered_at=str(datetime.now(UTC).replace(tzinfo=None)),
+            registered_at=_now(),
             test_rows=test_rows,
             test_accuracy=test_accuracy,
         )
@@ -161,6 +171,24 @@ class ModelStore:
         self._add_versions(state, [entry], **adopted)
         return entry.version
 
+    def withdraw(self, version: int) -> int | None:
+        """Undo the latest ``version``: register the last one before it that was not withdrawn as the next version.
+
+        Returns that new number, also when asked again, or None if there is no model to go back to.
+        """
+        state, registrations = self._state.latest(), self._registrations()
+        replacements = {entry.withdraws: entry.version for entry in registrations.values()}
+        if version in replacements:
+            return replacements[version]
+        if version != self.registration().version:
+            raise StoreError(f"only the latest version can be withdrawn, which is not {version}")
+        bad = {entry.model for entry in registrations.values() if entry.version in (version, *replacements)}
+        sound = [entry for entry in registrations.values() if entry.model not in bad]
+        if not sound:
+            return None
+        self._add_versions(state, [replace(sound[-1], version=version + 1, registered_at=_now(), withdraws=version)])
+        return version + 1
+
     def load(self, version: int | None = None, run_id: str | None = None) -> ChurnModel:
         """The model with that version, or of that run even if it is not registered; by default the latest."""
         if run_id is None:
@@ -184,9 +212,9 @@ class ModelStore:
 
     # Data
 
-    def add_dataset(self, records: DataFrame) -> Dataset:
-        """Copy a snapshot into the store without making it current."""
-        return Dataset.add(self._folder, records)
+    def add_dataset(self, records: DataFrame, made_from: DataFrame | None = None) -> Dataset:
+        """Copy a snapshot into the store, unless it is there already, without making it current."""
+        return Dataset.add(self._folder, records, made_from)
 
     def promote(self, data: Dataset, as_baseline: bool = False) -> None:
         """Make ``data`` the current table and, if asked, its test rows the drift baseline."""
@@ -209,6 +237,10 @@ class ModelStore:
         raise StoreError(f"{self.path} has no {role} data; train a model or initialise the store first")
 
 
+def _now() -> str:
+    return str(datetime.now(UTC).replace(tzinfo=None))
+
+
 def _run_folder(run_id: str) -> str:
     """Run ids may come from other systems, so only plain ones are used as folder names."""
     is_plain = re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,99}", run_id)

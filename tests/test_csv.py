@@ -11,12 +11,14 @@ from staywatch.errors import LayoutError
 from staywatch.functions.csv_text import MISSING_MARKS, is_well_formed, split_fields
 from staywatch.layout import SUBSCRIBER
 from staywatch.operators.export_lines import infer_types, staged_records
-from staywatch.plans.staging import stage_lines
+from staywatch.plans.staging import stage_files, stage_lines
+from staywatch.sources import csv_files
 from staywatch.sources.csv_files import read_csv, read_export, read_export_lines, write_csv
 from staywatch.sources.local import local_table
+from staywatch.sources.snapshots import read_snapshot
 from staywatch.sources.tables import EXPORT_LINES_SCHEMA
 from tests import brute_force
-from tests.builders import column
+from tests.builders import column, record, table
 from tests.comparison import assert_same_rows
 
 HEADER = ",".join(SUBSCRIBER.columns)
@@ -74,7 +76,7 @@ def test_awkward_text_survives_writing_for_spark_and_for_other_readers(spark, tm
     rows = column(spark, [*texts, "", None], "string").select("x", "row_id", F.col("x").alias("y")).repartition(3)
     write_csv(rows, tmp_path / "out")
     expected = [(text, number, text) for number, text in enumerate([*texts, None, None])]
-    assert_same_rows(read_csv(spark, tmp_path / "out", rows.schema), expected)
+    assert_same_rows(read_csv(spark, tmp_path / "out", rows.schema, multi_line=True), expected)
     foreign = []
     for path in (tmp_path / "out").glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
@@ -82,9 +84,10 @@ def test_awkward_text_survives_writing_for_spark_and_for_other_readers(spark, tm
     assert_same_rows(foreign, expected)
 
 
-def test_types_are_inferred_without_a_schema(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_types_are_inferred_without_a_schema(spark, tmp_path, multi_line):
     (tmp_path / "a.csv").write_bytes(b'a,b,c\r\n1,1.5,"x""y"\r\n2,, \r\n')
-    read = read_csv(spark, tmp_path / "a.csv")
+    read = read_csv(spark, tmp_path / "a.csv", multi_line=multi_line)
     assert read.dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
     assert read.collect() == [(1, 1.5, 'x"y'), (2, None, " ")]
 
@@ -109,3 +112,46 @@ def test_a_layout_is_inferred_from_files_and_other_headers_are_refused(spark, tm
         read_export(spark, tmp_path, SUBSCRIBER)
     with pytest.raises(LayoutError, match="has the columns"):
         read_export(spark, tmp_path / "b.csv", SUBSCRIBER)
+
+
+NOTES = ["two\nlines", "cr\rlf\r\n", "\n\n", f'"\n{HEADER}\n{LINE}\n"', "plain"]
+
+
+def write_notes(path, numbers):
+    with path.open("w", newline="") as file:
+        rows = [list(record(number, tariff=NOTES[number % 5]).values())[1:] for number in numbers]
+        csv.writer(file).writerows([SUBSCRIBER.columns, *rows])
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[LINE] * 200]))
+    tasks = read_csv(spark, tmp_path / "a.csv").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(rows for _, rows in tasks) == 200
+
+
+def test_records_that_span_lines_and_splits_are_numbered_through_the_files(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", "2500")
+    write_notes(tmp_path / "a.csv", range(1, 120))
+    write_notes(tmp_path / "b.csv", [])
+    write_notes(tmp_path / "c.csv", range(120, 130))
+    expected = table(spark, [record(number, tariff=NOTES[number % 5]) for number in range(1, 130)])
+    assert_same_rows(read_snapshot(spark, tmp_path).records, expected)
+
+
+def test_an_export_is_staged_again_with_its_keys_and_line_breaks(spark, tmp_path):
+    rows = table(spark, [record(-7 * number, tariff=note, churn=note) for number, note in enumerate(NOTES)])
+    write_csv(rows, tmp_path / "files")
+    staged = stage_files(spark, tmp_path / "files", tmp_path / "staged", tmp_path / "aside", multi_line=True)
+    assert_same_rows(staged, rows)
+    assert spark.read.parquet(str(tmp_path / "aside")).isEmpty()
+
+
+def test_files_that_are_not_sound_stop_a_job_that_has_no_quarantine(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, LINE, 'cut,"off', LINE]))
+    with pytest.raises(LayoutError, match="line 3 of a.csv is malformed"):
+        read_snapshot(spark, tmp_path)
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD_LINES", 3)
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, 'stray"', *[LINE] * 5, 'stray"']))
+    with pytest.raises(Exception, match="runs over 3 lines"):
+        read_snapshot(spark, tmp_path)
