@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywatch.functions.literals import array_literal
 from staywatch.operators.lookup import attach
 from staywatch.operators.ordering import PLACE, RANGE, in_earlier_ranges, running_totals, sorted_in_ranges
 from staywatch.operators.scoring import Sigmoid
@@ -17,6 +18,7 @@ PROBABILITY_FLOOR = 2.0**-52
 
 OUTERMOST_MARGIN = 16.0
 AUC_BANDS_PER_UNIT = 128
+CONFUSION_CELLS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -119,6 +121,25 @@ def classification_metrics(scored: DataFrame, sigmoid: Sigmoid) -> DataFrame:
         cleared=(~churned & is_correct()).cast("int"),
         surprise=_surprise(F.when(churned, 1 - p_stay).otherwise(p_stay)),
     )
+    return _metrics_of_totals(totals)
+
+
+def metrics_of_curve(points: DataFrame, sigmoid: Sigmoid) -> DataFrame:
+    """The same as :func:`classification_metrics`, without another sort, for :func:`counted_curve_points` at hand."""
+    p_stay = sigmoid.p_stay(F.col("threshold"))
+    surprise = F.col("churners") * _surprise(1 - p_stay) + F.col("stayers") * _surprise(p_stay)
+    cells = confusion_cells()
+    totals = points.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("churners", "stayers")),
+        cells["true_positives"].alias("caught"),
+        cells["true_negatives"].alias("cleared"),
+        F.sum(surprise).alias("surprise"),
+        *curve_areas(),
+    )
+    return _metrics_of_totals(totals)
+
+
+def _metrics_of_totals(totals: DataFrame) -> DataFrame:
     churners, stayers, caught, cleared = map(F.col, ("churners", "stayers", "caught", "cleared"))
     rows, flagged = churners + stayers, caught + stayers - cleared
 
@@ -143,16 +164,43 @@ def _surprise(probability: Column) -> Column:
 
 def curve_points(scored: DataFrame) -> DataFrame:
     """The ROC and precision-recall curves, one point per distinct margin from the highest down."""
-    counts = scored.groupBy("margin").agg(*class_counts(), F.lit(1).alias("points"))
-    points = running_totals(counts, [], [F.desc("margin")], ["points", "churners", "stayers"])
-    all_churners, all_stayers = (F.lit(total or 0) for total in points.agg(F.sum("churners"), F.sum("stayers")).first())
+    return counted_curve_points(scored.withColumn("_all", F.lit(0)), "_all").drop("_all", "churners", "stayers")
+
+
+def counted_curve_points(scored: DataFrame, model: str) -> DataFrame:
+    """:func:`curve_points` for each of the few models numbered in a column, with the churners and stayers at each."""
+    counts = scored.groupBy(model, "margin").agg(*class_counts(), F.lit(1).alias("points"))
+    points = running_totals(counts, [model], [F.desc("margin")], ["points", "churners", "stayers"])
+    totals = points.groupBy(model).agg(F.sum("churners"), F.sum("stayers")).collect()
+    models, churners, stayers = (array_literal((row[place] for row in totals), "bigint") for place in range(3))
+    slot = (F.array_position(models, F.col(model)) - 1).cast("int")
     caught, misjudged = F.col("running_churners"), F.col("running_stayers")
     return points.select(
+        model,
         F.col("running_points").alias("point_no"),
         F.col("margin").alias("threshold"),
         caught.alias("true_positives"),
         misjudged.alias("false_positives"),
-        ratio(caught, all_churners).alias("true_positive_rate"),
-        ratio(misjudged, all_stayers).alias("false_positive_rate"),
+        ratio(caught, F.get(churners, slot)).alias("true_positive_rate"),
+        ratio(misjudged, F.get(stayers, slot)).alias("false_positive_rate"),
         ratio(caught, caught + misjudged).alias("yes_precision"),
+        "churners",
+        "stayers",
     )
+
+
+def confusion_cells() -> dict[str, Column]:
+    """Aggregates over :func:`counted_curve_points`: the four cells, with churn as the positive class."""
+    flagged = F.col("threshold") > 0
+    cells = (F.when(side, F.col(rows)) for side in (flagged, ~flagged) for rows in ("churners", "stayers"))
+    return {name: F.zeroifnull(F.sum(cell)).alias(name) for name, cell in zip(CONFUSION_CELLS, cells)}
+
+
+def curve_areas() -> list[Column]:
+    """Aggregates over :func:`counted_curve_points`: ``roc_auc`` and ``average_precision``."""
+    churners, stayers = F.col("churners").cast("double"), F.col("stayers").cast("double")
+    wins = stayers * (F.col("true_positives") - churners / 2)
+    return [
+        ratio(F.sum(wins), F.sum(churners) * F.sum(stayers)).alias("roc_auc"),
+        ratio(F.sum(churners * F.col("yes_precision")), F.sum(churners)).alias("average_precision"),
+    ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staywatch.layout import SUBSCRIBER
 from staywatch.operators.metrics import classification_metrics, curve_points
 from staywatch.operators.split import TRAIN, exact_split
+from staywatch.plans.run_curves import RunCurves
 from staywatch.plans.training import backfill_metrics
 from staywatch.queries.workspace import new_store
 from staywatch.reports import model_quality, robustness
@@ -51,6 +52,14 @@ def log_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return store.tracking().select("model_version", "run_id", *figures)
 
 
+def log_run_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version's confusion matrix and curves on the current training rows, stored by run and summarised."""
+    tables = Tables(spark, folder)
+    log = RunCurves(new_store(spark, tables.models))
+    log.log_versions(_training_records(tables))
+    return log.summary()
+
+
 def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """All versions ranked on the candidate, to see whether the latest is really the best."""
     tables = Tables(spark, folder)

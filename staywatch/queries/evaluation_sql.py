@@ -61,6 +61,21 @@ LOGGED_METRICS = f"""
         LEFT JOIN {scored(with_split("subscribers_current"), USABLE, ALL_MODELS)} USING (model_version) GROUP BY ALL)
     UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (training_rows, test_rows, training_accuracy, test_accuracy))"""
 
+CURVE_SUMMARIES = f"""
+    WITH training AS {scored(with_split("subscribers_current"), f"split = 'train' AND {USABLE}", ALL_MODELS)},
+    ranked AS (
+        SELECT *, avg((churn = 'Yes')::INTEGER) OVER (PARTITION BY model_version ORDER BY margin DESC) AS yes_precision
+        FROM training)
+    SELECT model_version, v.run_id,
+        count(*) FILTER (churn = 'Yes' AND prediction = 'Yes') AS true_positives,
+        count(*) FILTER (churn = 'No' AND prediction = 'Yes') AS false_positives,
+        count(*) FILTER (churn = 'Yes' AND prediction = 'No') AS false_negatives,
+        count(*) FILTER (churn = 'No' AND prediction = 'No') AS true_negatives,
+        count(DISTINCT margin) AS curve_points, any_value(roc_auc) AS roc_auc,
+        avg(yes_precision) FILTER (churn = 'Yes') AS average_precision
+    FROM model_versions v LEFT JOIN ranked USING (model_version)
+    LEFT JOIN {auc("training", "model_version")} USING (model_version) GROUP BY ALL"""
+
 VERSION_RANKING = f"""
     WITH judged AS {_CANDIDATE_BY_VERSION},
     counts AS (

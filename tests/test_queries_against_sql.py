@@ -52,6 +52,7 @@ QUERY_SQL = {
     evaluation.training_metrics: evaluation_sql.TRAINING_METRICS,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.roc_pr_curve: evaluation_sql.CURVE_POINTS,
+    evaluation.log_run_curves: evaluation_sql.CURVE_SUMMARIES,
     evaluation.log_run_metrics: evaluation_sql.LOGGED_METRICS,
     evaluation.compare_model_versions: evaluation_sql.VERSION_RANKING,
     evaluation.accuracy_by_segment: evaluation_sql.SEGMENT_ACCURACY,
