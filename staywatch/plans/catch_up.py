@@ -2,142 +2,129 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from staywatch.functions.psi import DRIFT_THRESHOLD
-from staywatch.layout import RecordLayout
-from staywatch.operators.metrics import class_counts
+from staywatch.errors import TrainingError
 from staywatch.operators.stability import histograms_against, index_table
 from staywatch.operators.svm import TrainingSettings
+from staywatch.plans.monitoring import Gate
 from staywatch.plans.training import retrain
 from staywatch.session import together
-from staywatch.sources.local import local_table
+from staywatch.sources.datasets import checksum
 from staywatch.sources.scratch import materialize, scratch_scope
 from staywatch.sources.store import ModelStore
 
-MIN_ROWS = 1000
-MIN_ROWS_PER_CLASS = 30
-PERIODS_PER_PASS = 14
+logger = logging.getLogger(__name__)
 
-_DECISIONS_SCHEMA = (
-    "first_date date, last_date date, checked_version bigint, baseline_rows bigint, candidate_rows bigint, "
-    "psi double, drifted boolean, run_id string"
-)
-
-
-@dataclass(frozen=True)
-class Period:
-    """Consecutive delivered days that are checked as one candidate."""
+DAYS_PER_PASS = 7
 
-    first: date
-    last: date
+KEPT, RETRAINED, UNFIT, OUTDATED, INTERRUPTED = "kept", "retrained", "unfit", "outdated", "interrupted"
 
-    def rows_of(self, feed: DataFrame) -> DataFrame:
-        return feed.where(F.col("feed_date").between(self.first, self.last))
+_CHECKS_SCHEMA = (
+    "feed_date date, content string, delivered_rows bigint, checked_version bigint, "
+    "baseline_rows bigint, candidate_rows bigint, psi double, drifted boolean"
+)
+_OUTCOMES_SCHEMA = "check_no bigint, action string, live_version bigint, test_accuracy double"
 
 
 class FeedMonitor:
-    """Checks each delivered day against the store's current data, and retrains on it at every alarm.
+    """Checks every delivered day, however small, against the store's current data, and retrains at every alarm.
 
-    A day is scored whole and under the live model's saved codes: on a delivery's few rows, a test
-    split would be noise, and refitted codes would shift daily. For the same reason a day with fewer
-    than ``min_rows`` usable rows, or too few of a class, waits and is checked with the following ones.
+    A day is scored whole and under the live model's saved codes, since refitted codes would shift
+    daily. It is known by the keys of its rows, so when late rows have arrived it is checked again.
 
-    Each decision is recorded before it is acted on, and an alarm's run id is derived from its date.
-    A restart therefore finishes an interrupted alarm, publishes nothing twice, and goes on from there.
-    Rows that arrive for a day already decided do not reopen it.
+    An alarm ends as ``retrained``; as ``unfit`` if no model can be fitted to the day; or as
+    ``outdated`` if a later day has been adopted already. In the last two cases the live model stays.
+    A check is recorded before it is acted on, and names the run that it starts. A restart therefore
+    finishes an ``interrupted`` alarm, publishes nothing twice, and goes on from there.
     """
 
-    def __init__(
-        self,
-        store: ModelStore,
-        min_rows: int = MIN_ROWS,
-        threshold: float = DRIFT_THRESHOLD,
-        settings: TrainingSettings = TrainingSettings(),
-    ) -> None:
+    def __init__(self, store: ModelStore, gate: Gate = Gate(), settings: TrainingSettings = TrainingSettings()) -> None:
         self._store = store
-        self._min_rows = min_rows
-        self._threshold = threshold
+        self._gate = gate
         self._settings = settings
-        self._decisions = store.journal("feed_decisions")
+        self._layout = store.load().layout
+        self._checks = store.journal("feed_checks")
+        self._outcomes = store.journal("feed_alarms")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Work through the undecided days of ``feed``. Returns the :meth:`history`, and a row for days that wait."""
-        layout = self._store.load().layout
-        last = self._decisions.latest()
-        if last["entry_no"]:
-            self._act_on(last, feed, layout)
-            feed = feed.where(F.col("feed_date") > date.fromisoformat(last["last_date"]))
-        pending, waiting = self._periods(feed, layout)
+        """Work through the days of ``feed`` that are new or have changed, and return the :meth:`history`."""
+        last = self._checks.latest()
+        if last.get("drifted") and self._outcomes.latest().get("check_no") != last["entry_no"]:
+            with scratch_scope(self._store.spark):
+                self._act_on_alarm(last, feed)
+        pending = self._unchecked_days(feed)
         while pending:
             with scratch_scope(self._store.spark):
-                decided = self._decide_until_alarm(feed, pending[:PERIODS_PER_PASS], layout)
+                decided = self._decide_until_retrained(feed, pending[:DAYS_PER_PASS])
             pending = pending[decided:]
-        unchecked = [(waiting.first, waiting.last, "waiting", self._store.versions()[-1])] if waiting else []
-        schema = "first_date date, last_date date, action string, live_version bigint"
-        return self.history().unionByName(local_table(self._store.spark, unchecked, schema), allowMissingColumns=True)
+        return self.history()
 
     def history(self) -> DataFrame:
-        """One row per checked period: what was done, the version live after it, and a new version's test accuracy."""
-        published = self._store.registry().select("run_id", "model_version", "test_accuracy")
-        decisions = self._decisions.as_table(_DECISIONS_SCHEMA).drop("entry_no")
-        outcome = F.when(F.isnull("model_version"), "interrupted").otherwise("retrained")
-        return decisions.join(published, "run_id", "left").select(
-            *decisions.drop("run_id").columns,
-            F.when(F.col("drifted"), outcome).otherwise("kept").alias("action"),
-            F.coalesce("model_version", "checked_version").alias("live_version"),
+        """One row per check: its figures, what was done, the version live after it, and a new version's accuracy.
+
+        ``delivered_rows`` counts the day's distinct rows, and ``candidate_rows`` those that have a score.
+        """
+        checks = self._checks.as_table(_CHECKS_SCHEMA).withColumnRenamed("entry_no", "check_no").drop("content")
+        outcomes = self._outcomes.as_table(_OUTCOMES_SCHEMA).drop("entry_no")
+        return checks.join(outcomes, "check_no", "left").select(
+            *checks.columns,
+            (F.row_number().over(Window.partitionBy("feed_date").orderBy("check_no")) > 1).alias("is_recheck"),
+            F.coalesce("action", F.when(F.col("drifted"), INTERRUPTED).otherwise(KEPT)).alias("action"),
+            F.coalesce("live_version", "checked_version").alias("live_version"),
             "test_accuracy",
         )
 
-    def _periods(self, feed: DataFrame, layout: RecordLayout) -> tuple[list[Period], Period | None]:
-        """The periods that are large enough to check, and the days left over after them."""
-        churned = F.when(layout.is_usable(), layout.is_churner()).alias("churned")
-        days = feed.select(layout.key, "feed_date", churned).distinct().groupBy("feed_date").agg(*class_counts())
-        periods, waiting, churners, stayers = [], None, 0, 0
-        for day in sorted(days.collect()):
-            waiting = Period(waiting.first if waiting else day.feed_date, day.feed_date)
-            churners, stayers = churners + day.churners, stayers + day.stayers
-            if churners + stayers >= self._min_rows and min(churners, stayers) >= MIN_ROWS_PER_CLASS:
-                periods.append(waiting)
-                waiting, churners, stayers = None, 0, 0
-        return periods, waiting
-
-    def _decide_until_alarm(self, feed: DataFrame, periods: Sequence[Period], layout: RecordLayout) -> int:
-        """Check the periods in one pass, and return how many are decided. An alarm makes the later figures stale."""
-        for decided, decision in enumerate(self._check(feed, periods), 1):
-            self._decisions.append(decision)
-            if self._act_on(decision, feed, layout):
+    def _unchecked_days(self, feed: DataFrame) -> list[Row]:
+        rows = feed.select("feed_date", self._layout.key).distinct()
+        content = checksum([self._layout.key]).cast("string").alias("content")
+        days = rows.groupBy("feed_date").agg(content, F.count("*").alias("delivered_rows"))
+        checked = self._checks.as_table(_CHECKS_SCHEMA).select(*days.columns)
+        return sorted(set(days.collect()) - set(checked.collect()))
+
+    def _decide_until_retrained(self, feed: DataFrame, days: Sequence[Row]) -> int:
+        """Check the days in one pass, and return how many are decided. A new model makes the later figures stale."""
+        for decided, check in enumerate(self._check(feed, days), 1):
+            number = self._checks.append(check)
+            if check["drifted"] and self._act_on_alarm(check | {"entry_no": number}, feed) == RETRAINED:
                 return decided
-        return len(periods)
+        return len(days)
 
-    def _check(self, feed: DataFrame, periods: Sequence[Period]) -> list[dict]:
+    def _check(self, feed: DataFrame, days: Sequence[Row]) -> list[dict]:
         model = self._store.load()
-        period_no = sum(((F.col("feed_date") > period.last).cast("int") for period in periods), F.lit(0))
-        delivered = model.score_complete(Period(periods[0].first, periods[-1].last).rows_of(feed))
+        delivered = model.score(feed.where(F.col("feed_date").isin([day.feed_date for day in days])))
         baseline, samples = together(
             self._store.spark,
             lambda: materialize(model.score_complete(self._store.current().records()).select("p_stay")),
-            lambda: materialize(delivered.select(model.layout.key, period_no.alias("period_no"), "p_stay").distinct()),
+            lambda: materialize(delivered.select(self._layout.key, "feed_date", "p_stay").distinct()),
         )
-        histograms = histograms_against(baseline, samples, "p_stay", ["period_no"])
-        figures = sorted(index_table(histograms, ["period_no"], self._threshold).collect())
+        histograms = histograms_against(baseline, samples, "p_stay", ["feed_date"], bins=self._gate.bins)
+        indices = index_table(histograms, ["feed_date"], self._gate.threshold).fillna(0, "baseline_rows")
         return [
-            row.asDict()
-            | {"first_date": str(period.first), "last_date": str(period.last)}
-            | {"checked_version": model.version, "run_id": f"feed-{period.last}"}
-            for period, row in zip(periods, figures, strict=True)
+            day.asDict() | row.asDict() | {"feed_date": str(day.feed_date), "checked_version": model.version}
+            for day, row in zip(days, sorted(indices.collect()), strict=True)
         ]
 
-    def _act_on(self, decision: dict, feed: DataFrame, layout: RecordLayout) -> bool:
-        """Retrain if the decision is an alarm that has no model yet. Returns whether it did."""
-        if not decision["drifted"] or self._store.version_of(decision["run_id"]) is not None:
-            return False
-        period = Period(date.fromisoformat(decision["first_date"]), date.fromisoformat(decision["last_date"]))
-        data = self._store.add_dataset(period.rows_of(feed).select(layout.key, *layout.columns).distinct())
-        retrain(data, self._store, layout, self._settings, decision["run_id"])
-        return True
+    def _act_on_alarm(self, check: dict, feed: DataFrame) -> str:
+        """Retrain on the alarm's day if that is possible and no later day has been adopted. Returns the action."""
+        adopted_day = self._outcomes.latest().get("adopted_day", "")
+        outcome = {"action": OUTDATED} if check["feed_date"] < adopted_day else self._retrain(check, feed)
+        self._outcomes.append({"check_no": check["entry_no"], "adopted_day": adopted_day} | outcome)
+        return outcome["action"]
+
+    def _retrain(self, check: dict, feed: DataFrame) -> dict:
+        day, layout = check["feed_date"], self._layout
+        rows = feed.where(F.col("feed_date") == date.fromisoformat(day)).select(layout.key, *layout.columns)
+        data = self._store.add_dataset(rows.distinct(), made_from=rows)
+        try:
+            version = retrain(data, self._store, layout, self._settings, f"feed-{day}-{check['entry_no']}")
+        except TrainingError as error:
+            logger.warning("%s has drifted, but the live model stays: %s", day, error)
+            return {"action": UNFIT}
+        accuracy = self._store.registration(version).test_accuracy
+        return {"action": RETRAINED, "adopted_day": day, "live_version": version, "test_accuracy": accuracy}

@@ -2,21 +2,29 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from staywatch.errors import LayoutError, StoreError, TrainingError
-from staywatch.operators.split import TEST
+from staywatch.operators.metrics import classification_metrics, curve_points
+from staywatch.operators.split import TEST, TRAIN
 from staywatch.plans.batch_scoring import write_scores
 from staywatch.plans.catch_up import FeedMonitor
 from staywatch.plans.feed_merge import CustomerTable, merge_feed
-from staywatch.plans.monitoring import check_candidate, initialise, monitor, monitor_from, recorded_checks
+from staywatch.plans.monitoring import Gate, check_candidate, initialise, monitor, monitor_from, recorded_checks
+from staywatch.plans.rollback import roll_back
+from staywatch.plans.run_curves import RunCurves
 from staywatch.plans.training import retrain
 from staywatch.plans.validation import validate
+from staywatch.reports.model_quality import confusion_matrix
+from staywatch.sources.folder import Folder
 from staywatch.sources.merged_table import MergedTable
 from staywatch.sources.store import ModelStore
-from staywatch.sources.tables import feed_schema
-from tests.builders import START, feed_row, learnable_records, model, record, table, write_parquet
+from staywatch.sources.tables import feed_schema, requests_schema
+from staywatch.streaming.serving import RequestService
+from tests import brute_force
+from tests.builders import START, feed_row, learnable_records, model, record, request, table, write_parquet
 from tests.comparison import assert_same_rows
 from tests.conftest import Stopped
 
@@ -107,31 +115,104 @@ def test_a_candidate_that_cannot_be_learned_from_is_not_adopted(spark, live_stor
     assert live_state(live_store) == before
 
 
-def test_catching_up_pools_small_days_resumes_an_alarm_and_then_uses_the_new_model(spark, live_store, stop_before):
-    days = [(1200, 72), (300, 30), (900, 30), (1200, 30), (100, 30)]
-    rows = [
-        feed_row(day=day, **row)
-        for day, (size, longest_tenure) in enumerate(days)
-        for row in learnable_records(size, day + 5, day * 10_000, longest_tenure)
-    ]
-    odd_rows = [feed_row(-1, day=1, tenure=None), feed_row(-2, day=3, customer_id=None, market=None, churn="?")]
-    feed = table(spark, rows + rows[::3] + odd_rows, feed_schema()).coalesce(2)
+def test_the_gate_takes_its_number_of_bins_and_a_known_candidate_is_not_written_again(live_store, stop_before):
+    candidate = dataset(live_store, CURRENT[30:])
+    assert len(check_candidate(candidate, live_store, Gate(bins=4)).bins) == 4
+    stop_before(Folder, "write_part")
+    assert monitor(dataset(live_store, CURRENT[30:]), live_store).new_version is None
+
+
+def day_of(day, size, longest_tenure, first_id=0, **changes):
+    rows = learnable_records(size, day + 5, day * 10_000 + first_id, longest_tenure)
+    return [feed_row(day=day, **row | changes) for row in rows]
+
+
+def assert_indices_match_brute_force(store, history, feeds):
+    """``feeds`` holds, for each check, the feed's rows at that time."""
+    baseline = CURRENT
+    for check, feed in zip(history, feeds, strict=True):
+        day = list({row["row_id"]: row for row in feed if row["feed_date"] == check.feed_date}.values())
+        scorer = store.load(check.checked_version).score_complete
+        sides = [[row.p_stay for row in scorer(table(store.spark, rows)).collect()] for rows in (baseline, day)]
+        assert (check.delivered_rows, check.baseline_rows, check.candidate_rows) == (len(day), *map(len, sides))
+        assert check.psi == (pytest.approx(brute_force.psi(*sides)) if sides[1] else None)
+        baseline = day if check.action == "retrained" else baseline
+
+
+def test_catching_up_checks_every_day_resumes_an_alarm_and_survives_an_unfit_day(spark, live_store, stop_before):
+    rows = [*day_of(0, 1200, 72), *day_of(1, 300, 30, churn=None), *day_of(2, 900, 30), *day_of(3, 1200, 30)]
+    rows += [*rows[::3], feed_row(-1, day=4, tenure=None), feed_row(-2, day=5)]
+    feed = table(spark, rows, feed_schema()).coalesce(2)
     stop_before(ModelStore, "register")
     with pytest.raises(Stopped):
         FeedMonitor(live_store).catch_up(feed)
-    assert live_store.versions() == [4]
-    assert [row.action for row in sorted(FeedMonitor(live_store).history().collect())] == ["kept", "interrupted"]
+    so_far = sorted(FeedMonitor(live_store).history().collect())
+    assert live_store.versions() == [4] and [row.action for row in so_far] == ["kept", "unfit", "interrupted"]
 
     history = sorted(FeedMonitor(live_store).catch_up(feed).collect())
-    periods = [((row.first_date - START.date()).days, (row.last_date - START.date()).days) for row in history]
-    assert periods == [(0, 0), (1, 2), (3, 3), (4, 4)]
-    assert [row.action for row in history] == ["kept", "retrained", "kept", "waiting"]
-    decisions = [(row.checked_version, row.baseline_rows, row.candidate_rows, row.live_version) for row in history]
-    assert decisions == [(4, 1500, 1200, 4), (4, 1500, 1200, 5), (5, 1200, 1201, 5), (None, None, None, 5)]
+    assert [row.action for row in history] == ["kept", "unfit", "retrained", "kept", "kept", "unfit"]
+    assert [row.live_version for row in history] == [4, 4, 5, 5, 5, 5]
+    assert_indices_match_brute_force(live_store, history, [rows] * 6)
     assert sorted(FeedMonitor(live_store).catch_up(feed).collect()) == history
     assert live_store.versions() == [4, 5]
 
 
+def test_late_rows_reopen_their_day_so_that_every_row_is_checked(spark, live_store):
+    first = [*day_of(0, 900, 72), *day_of(1, 900, 72)]
+    second = [*first, *day_of(1, 1500, 20, first_id=1000)]
+    third = [*second, *day_of(0, 5, 72, first_id=1000), *second[-9:]]
+    for rows in (first, second, third):
+        history = sorted(FeedMonitor(live_store).catch_up(table(spark, rows, feed_schema()).coalesce(2)).collect())
+    steps = [((row.feed_date - START.date()).days, row.is_recheck, row.action) for row in history]
+    assert steps == [(0, False, "kept"), (1, False, "kept"), (1, True, "retrained"), (0, True, "outdated")]
+    assert_indices_match_brute_force(live_store, history, [first, first, second, third])
+    assert sum(row.candidate_rows for row in history[2:]) == len({row["row_id"] for row in third})
+    assert {row.row_id for row in live_store.current().records().collect()} == {row["row_id"] for row in second[900:]}
+
+
+def test_a_run_records_its_matrix_and_curves_and_a_backfill_replaces_only_its_versions(spark, store):
+    store.import_models([model(spark, 1, run_id="shared"), model(spark, 2, run_id="shared", intercept=2.0)])
+    data, log = dataset(store, CURRENT[:400]), RunCurves(store)
+    retrain(data, store, run_id="monday")
+    new = store.load()
+    learned = data.splits(new.layout).split.side(data.records(), TRAIN)
+    assert_same_rows(log.confusion_matrix("monday"), confusion_matrix(learned, new))
+    assert_same_rows(log.curves("monday").drop("churners", "stayers"), curve_points(new.score_usable(learned)))
+    logged = dict(store.tracking().select("name", "value").collect())
+    direct = classification_metrics(new.score_usable(learned), new.sigmoid).drop("row_count").first().asDict()
+    assert {name: logged[f"training_{name}"] for name in direct} == pytest.approx(direct)
+
+    log.log_versions(table(spark, CURRENT[:50]), [1, 2])
+    log.log_versions(table(spark, CURRENT[:10]), [1])
+    assert [sum(row[2:6]) for row in sorted(log.summary().collect())] == [10, 50, 320]
+    assert_same_rows(log.confusion_matrix("shared", 1), confusion_matrix(table(spark, CURRENT[:10]), store.load(1)))
+    with pytest.raises(StoreError, match="no curves"):
+        log.curves("unknown")
+
+
+def test_a_rollback_restores_the_previous_model_once_and_leaves_the_answers(spark, store, tmp_path, stop_before):
+    store.import_models([model(spark, 1), model(spark, 3, intercept=-5.0)])
+    requests = [request(1), request(1), request(2, tenure=40), request(3, tenure=None)]
+    source = write_parquet(tmp_path / "requests.parquet", requests, requests_schema())
+    RequestService(store, tmp_path / "service").run(source)
+    locations = store.path, source, tmp_path / "service" / "answers", tmp_path / "corrections"
+    answers = {path: path.read_bytes() for path in Path(locations[2]).rglob("*.parquet")}
+    with pytest.raises(StoreError, match="only the latest"):
+        roll_back(spark, 1, *locations)
+    stop_before(ModelStore, "load")
+    with pytest.raises(Stopped):
+        roll_back(spark, 3, *locations)
+
+    for _ in range(2):
+        corrected = roll_back(spark, 3, *locations).drop("customer_id", "served_p_stay", "p_stay")
+        assert_same_rows(corrected, [(1, 3, "No", 4, "run-1", "Yes", True), (2, 3, "No", 4, "run-1", "No", False)])
+    assert store.versions() == [1, 3, 4] and store.load().linear == store.load(1).linear
+    assert answers == {path: path.read_bytes() for path in Path(locations[2]).rglob("*.parquet")}
+    nothing_left = roll_back(spark, 4, *locations)
+    assert nothing_left.isEmpty() and store.versions() == [1, 3, 4]
+    assert nothing_left.dtypes == roll_back(spark, 3, *locations).dtypes
+
+
 SNAPSHOT = [record(key, customer_id=customer) for key, customer in {900: "a", 1: "b", 2: "b", 3: None}.items()]
 FEED = [
     feed_row(1, day=20, customer_id="a"),
@@ -151,20 +232,32 @@ def assert_merged(customers):
 def test_deliveries_may_come_in_any_order_and_twice(spark, tmp_path):
     customers, shuffled = CustomerTable(spark, tmp_path), random.Random(2).sample(FEED, len(FEED))
     customers.start_from(table(spark, SNAPSHOT))
-    for name, rows in {"first": shuffled[:3], "second": shuffled[3:], "first, renamed": shuffled[:3]}.items():
-        customers.upsert(table(spark, rows, feed_schema()), name)
+    for rows in (shuffled[:3], shuffled[3:], shuffled[:3]):
+        customers.upsert(table(spark, rows, feed_schema()))
     assert_merged(customers)
     assert dict(customers.as_snapshot().select("row_id", "customer_id").collect()) == {1: "A", 2: "a", 3: "b"}
 
 
 def test_a_stopped_merge_is_finished_by_its_rerun(spark, tmp_path, stop_before):
     inputs = table(spark, SNAPSHOT), table(spark, FEED, feed_schema()), tmp_path
-    stop_before(MergedTable, "merge", lambda target, rows, delivery: delivery.startswith("2025-03-29"))
+    stop_before(MergedTable, "merge", lambda target, rows: not rows.where("row_id = 9").isEmpty())
     with pytest.raises(Stopped):
         merge_feed(*inputs)
     assert_merged(merge_feed(*inputs))
 
 
+def test_deliveries_of_equal_dates_and_size_and_a_changed_snapshot_are_all_merged(spark, tmp_path):
+    def merge(known, delivered):
+        snapshot = table(spark, [record(ord(name), customer_id=name) for name in known])
+        feed = table(spark, [feed_row(ord(delivered), customer_id=delivered)], feed_schema())
+        return sorted(merge_feed(snapshot, feed, tmp_path).read().collect())
+
+    merge("a", "x")
+    merged = merge("ab", "y")
+    assert [row.customer_id for row in merged] == ["a", "b", "x", "y"]
+    assert merge("ab", "y") == merged
+
+
 def test_scores_come_from_the_chosen_model_and_replace_earlier_ones(spark, store, tmp_path):
     store.import_models([model(spark, 1), model(spark, 2, intercept=0.0)])
     source = write_parquet(tmp_path / "in.parquet", [record(1)])

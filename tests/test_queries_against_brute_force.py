@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from staywatch.errors import TrainingError
-from staywatch.plans.catch_up import MIN_ROWS
 from staywatch.queries import drift, drift_sql, evaluation, ingestion, ingestion_sql, preparation, training
 from staywatch.queries import shared_sql as sql
 from staywatch.reports import score_drift
@@ -101,6 +100,16 @@ def test_upward_perturbation(spark, folder, fetch):
         gains = (after[name] - before)[before >= 0] / (0.1 * before.mean())
         assert gains.between(0, 2.001).all()
         assert gains.mean() == pytest.approx(0.3, abs=5 * math.sqrt(0.31 / len(gains)))
+    before = fetch("*", "subscribers_initial ORDER BY row_id")
+    steps = (after.tenure - before.tenure.astype(float))[before.tenure.astype(float) >= 0]
+    assert steps.between(0, 19).all()
+    assert steps.mean() == pytest.approx(0.3 * 9.5, abs=5 * math.sqrt(29 / len(steps)))
+    for name in sql.TEXT:
+        known, is_null = set(before[name].dropna()), before[name].isna()
+        chances = np.where(is_null, 0.3, 0.3 * (1 - 1 / len(known)))
+        redrawn = (after[name] != before[name]) & ~(is_null & after[name].isna())
+        assert set(after[name][redrawn]) <= known
+        assert redrawn.mean() == pytest.approx(chances.mean(), abs=5 * math.sqrt(0.21 / len(redrawn)))
 
 
 def test_daily_auc(spark, folder, fetch):
@@ -283,18 +292,18 @@ def test_two_monitor_runs(result_of, fetch, examples):
     assert_near_optimal_accuracy(first.test_accuracy, examples, "subscribers_candidate")
 
 
-def test_catching_up_publishes_one_version_per_alarm(result_of, fetch):
-    periods = result_of(training.replay_monitor_with_retraining)
-    history = sorted(periods.where("action <> 'waiting'").collect())
-    days = fetch("feed_date", "daily_feed").feed_date.dt.date
-    assert (min(periods.collect()).first_date, max(periods.collect()).last_date) == (days.min(), days.max())
-    assert any(row.drifted for row in history) if len(days) >= MIN_ROWS else not history
+def test_catching_up_checks_every_day_and_publishes_one_version_per_alarm(result_of, fetch):
+    history = sorted(result_of(training.replay_monitor_with_retraining).collect())
+    days = fetch("feed_date, count(DISTINCT row_id) AS size", "daily_feed GROUP BY ALL ORDER BY ALL")
+    assert [(row.feed_date, row.delivered_rows) for row in history] == list(zip(days.feed_date.dt.date, days["size"]))
+    assert any(row.action == "retrained" for row in history)
     for row in history:
-        assert row.drifted == (row.psi > 0.1) == (row.test_accuracy is not None)
-        assert row.live_version == row.checked_version + row.drifted
+        assert row.drifted == (row.psi > 0.1) == (row.action in ("retrained", "unfit"))
+        assert row.live_version == row.checked_version + (row.action == "retrained")
     for earlier, later in zip(history, history[1:]):
-        assert earlier.last_date < later.first_date and later.checked_version == earlier.live_version
-        assert later.baseline_rows == (earlier.candidate_rows if earlier.drifted else earlier.baseline_rows)
+        adopted = earlier.action == "retrained"
+        assert later.checked_version == earlier.live_version
+        assert later.baseline_rows == (earlier.candidate_rows if adopted else earlier.baseline_rows)
 
 
 def test_an_empty_baseline_gives_no_index_and_no_model(spark, tmp_path):
