@@ -5,9 +5,11 @@ import csv
 import pytest
 
 from staywatch.cli import main
+from staywatch.layout import SUBSCRIBER
 from staywatch.queries.catalog import all_queries
 from staywatch.sources.store import ModelStore
-from tests.builders import learnable_records
+from tests.builders import SNAPSHOT_SCHEMA, learnable_records, table, write_parquet
+from tests.comparison import assert_same_rows
 
 ROLES = ["--identifier=Account No", "--total=Billed", "--label=Status", "--churned=gone", "--stayed=here"]
 
@@ -54,6 +56,45 @@ def test_commands_that_derive_a_table(spark, small_tables, tmp_path, command, co
     assert spark.read.parquet(str(tmp_path / "out")).select(column).count() > 0
 
 
+def read_files(folder):
+    return [row for path in sorted(folder.glob("*.csv")) for row in csv.DictReader(path.read_text().splitlines())]
+
+
+def test_single_jobs_go_from_csv_to_csv(spark, tmp_path):
+    rows, source = learnable_records(30), tmp_path / "in.csv"
+    source.write_text("\n".join(",".join(map(str, fields)) for _, *fields in [rows[0], *map(dict.values, rows)]))
+    run("split", source, tmp_path / "splits", "--csv")
+    features, labels = (read_files(tmp_path / "splits" / f"test_{part}") for part in ("features", "labels"))
+    assert len(labels) == 6 and {row["row_id"] for row in features} == {row["row_id"] for row in labels}
+    assert len(read_files(tmp_path / "splits" / "encoded")) == 30
+    run("perturb", source, tmp_path / "candidate", "--csv", "--exclude", "customer_id")
+    disturbed = read_files(tmp_path / "candidate")
+    assert list(disturbed[0]) == SUBSCRIBER.columns
+    assert [row["customer_id"] for row in disturbed] == [row["customer_id"] for row in rows]
+
+
+def test_odd_numbers_in_an_export_do_not_change_the_types_of_its_features(spark, tmp_path, capsys):
+    rows, export, store = learnable_records(200, first_id=2), tmp_path / "export.csv", tmp_path / "store"
+    written = [row | {"tenure": float(row["tenure"])} for row in rows]
+    rows[0]["monthly_charges"], written[0]["monthly_charges"] = None, " "
+    export.write_text("\n".join(",".join(map(str, fields)) for _, *fields in [rows[0], *map(dict.values, written)]))
+    declared = SUBSCRIBER.ddl().replace("`tenure` int", "`tenure` bigint")
+    for options, schema in {(): SNAPSHOT_SCHEMA, ("--schema", declared): f"row_id bigint, {declared}"}.items():
+        run("stage", export, tmp_path / "staged", tmp_path / "quarantine", *options)
+        staged, expected = spark.read.parquet(str(tmp_path / "staged")), table(spark, rows, schema)
+        assert staged.dtypes == expected.dtypes
+        assert_same_rows(staged, expected)
+
+    run("retrain", export, store, "--schema", declared)
+    run("promote", export, store)
+    assert ModelStore(spark, store).current().records().dtypes == expected.dtypes
+    run("score", export, store, tmp_path / "scores")
+    assert spark.read.parquet(str(tmp_path / "scores")).where("margin IS NOT NULL").count() == 199
+    as_text = write_parquet(tmp_path / "text.parquet", [], SNAPSHOT_SCHEMA.replace("double", "string"))
+    assert main(["retrain", as_text, str(store)]) == 1
+    assert "monthly_charges would change between text and number" in capsys.readouterr().err
+
+
 def test_commands_on_an_imported_store(spark, small_tables, tmp_path, capsys):
     store, path = tmp_path / "store", small_tables.path
     run("init", path("subscribers_current"), path("model_versions"), store)
@@ -63,10 +104,20 @@ def test_commands_on_an_imported_store(spark, small_tables, tmp_path, capsys):
     run("backfill", store)
     run("show", store, "tracking")
     assert "training_accuracy" in capsys.readouterr().out
-    run("catch-up", path("daily_feed"), store, "--min-rows", 400, "--threshold", 100)
+    run("catch-up", path("daily_feed"), store, "--bins", 5, "--threshold", 100, "--output", tmp_path / "checks")
     assert "live_version" in capsys.readouterr().out
+    days = small_tables.feed().select("feed_date").distinct()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "checks")).select("feed_date"), days)
+    run("show", store, "tracking", "--output", tmp_path / "tracking")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "tracking")), ModelStore(spark, store).tracking())
+    latest = small_tables.latest_model()
+    run("curves", store, latest.run_id)
+    assert "true_positive_rate" in capsys.readouterr().out
     run("stream", path("score_requests"), store, tmp_path / "service")
     assert spark.read.parquet(f"{tmp_path}/service/answers").count() == small_tables.requests().count()
+    logs = path("score_requests"), tmp_path / "service" / "answers"
+    run("roll-back", store, *logs, tmp_path / "corrections", "--version", latest.version)
+    assert f"version {latest.version + 1} is live" in capsys.readouterr().out
 
 
 def test_a_query_runs_by_name_and_every_query_says_what_it_is_for(spark, small_tables, capsys):
