@@ -20,10 +20,14 @@ def fingerprint(text: str | None) -> int:
     return int("0" + "".join("01"[2 * bits.count("1") > len(hashes)] for bits in zip(*hashes)), 2)
 
 
+def distance(one: int, other: int) -> int:
+    return ((one ^ other) % 2**64).bit_count()
+
+
 def close_groups(prints: set[int], max_distance: int = 4) -> list[set[int]]:
     groups = []
     for one in prints:
-        near = [group for group in groups if any(((one ^ other) % 2**64).bit_count() <= max_distance for other in group)]
+        near = [group for group in groups if any(distance(one, other) <= max_distance for other in group)]
         groups = [group for group in groups if group not in near] + [{one}.union(*near)]
     return groups
 
@@ -81,7 +85,8 @@ def without_repeats(rows: list[tuple], length: int = 50) -> list[tuple]:
     for doc_id, words in split:
         starts = range(len(words) - length + 1) if doc_id is not None else ()
         gone = {at + step for at in starts if first[words[at : at + length]] < doc_id for step in range(length)}
-        result.append((doc_id, len(words), len(gone), " ".join(word for at, word in enumerate(words) if at not in gone)))
+        kept = " ".join(word for at, word in enumerate(words) if at not in gone)
+        result.append((doc_id, len(words), len(gone), kept))
     return result
 
 
@@ -91,7 +96,8 @@ def archive_records(pages: list[tuple]) -> list[tuple]:
         payload = (html or "").encode()
         earlier = [other for other, same in pages if same == html and None not in (other, page_id) and other < page_id]
         refers_to = min(earlier, default=None) if len(payload) >= 100 else None
-        result.append((page_id, len(payload), sha256(payload), "response" if refers_to is None else "revisit", refers_to))
+        kind = "response" if refers_to is None else "revisit"
+        result.append((page_id, len(payload), sha256(payload), kind, refers_to))
     return result
 
 

@@ -53,10 +53,11 @@ def test_odd_pages_and_revisits_survive_the_round_trip_in_sound_zip_files(spark,
     records = read_records(locate_records(write_packages(with_clashing_columns(table).coalesce(2), folder)))
 
     expected = brute_force.archive_records(pages)
-    resolved = resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    assert_same_rows(resolved, expected)
+    described = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert_same_rows(resolve_revisits(records).select(described), expected)
     stored = [(page_id, html or "") for (page_id, html), row in zip(pages, expected) if row[3] == "response"]
-    assert_same_rows(records.where("record_type = 'response'").select("page_id", F.col("payload").cast("string")), stored)
+    responses = records.where("record_type = 'response'")
+    assert_same_rows(responses.select("page_id", F.col("payload").cast("string")), stored)
 
     assert len(list(folder.glob("*.wacz"))) >= len(pages) / 5
     for path in folder.glob("*.wacz"):
@@ -92,14 +93,17 @@ def test_a_damaged_record_is_refused(record):
 
 def test_a_foreign_package_with_several_archives_and_compressed_indexes(spark, tmp_path):
     def record(url: str) -> bytes:
-        return f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: {url}\r\nContent-Length: 1\r\n\r\n{url}\r\n\r\n".encode()
+        head = ["WARC/1.0", "warc-type: resource", f"WARC-Target-URI: {url}", "Content-Length: 1"]
+        return "\r\n".join([*head, "", url, "", ""]).encode()
 
     def line(url: str, filename: str, offset: int, data: bytes) -> bytes:
-        return f"key 0 {json.dumps({'url': url, 'filename': filename, 'offset': str(offset), 'length': len(data)})}\n".encode()
+        entry = {"url": url, "filename": filename, "offset": str(offset), "length": len(data)}
+        return f"key 0 {json.dumps(entry)}\n".encode()
 
     a, b, c = record("a"), record("b"), gzip.compress(record("c"))
+    plain_index = b"!meta 0 {}\n" + line("a", "1.warc", 0, a) + line("b", "1.warc", len(a), b)
     members = [
-        ("indexes/plain.cdxj", b"!meta 0 {}\n" + line("a", "1.warc", 0, a) + line("b", "1.warc", len(a), b), zipfile.ZIP_DEFLATED),
+        ("indexes/plain.cdxj", plain_index, zipfile.ZIP_DEFLATED),
         ("indexes/packed.cdx.gz", gzip.compress(line("c", "2.warc.gz", 0, c)), zipfile.ZIP_STORED),
         ("archive/1.warc", a + b, zipfile.ZIP_STORED),
         ("archive/2.warc.gz", c, zipfile.ZIP_STORED),

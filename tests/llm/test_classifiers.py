@@ -52,7 +52,8 @@ def test_a_sample_keeps_its_bounds_favours_rare_classes_and_ignores_partitioning
 
 def test_uncertain_languages_are_rejected():
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
-    model = language_id.train(sample_of([(prose(n, 40, own), name) for n in range(400) for name, own in letters.items()]))
+    examples = [(prose(seed, 40, own), name) for seed in range(400) for name, own in letters.items()]
+    model = language_id.train(sample_of(examples))
     answers, scores, rejected = model.predict(pa.array([prose(99, 12, "fghij").upper(), "語語 語語語", "42 ½", None]))
     assert answers.to_pylist()[0] == "bb" and answers.to_pylist()[2:] == ["und", "und"]
     assert rejected.tolist() == [False, True, True, True] and scores[0] > 0.99 and scores[2] == 0
@@ -105,7 +106,8 @@ CLASSIFIERS = {
 def test_odd_rows_are_learned_from_and_scored_whatever_classes_there_are(spark, name, classes):
     fit, score, label_type = CLASSIFIERS[name]
     docs, labels = labelled(spark, [(text, label) for (_, text), label in zip(odd_rows(), classes * 20)])
-    model = fit(with_clashing_columns(docs), with_clashing_columns(labels.withColumn("label", labels.label.cast(label_type))))
+    labels = labels.withColumn("label", F.col("label").cast(label_type))
+    model = fit(with_clashing_columns(docs), with_clashing_columns(labels))
     scored = score(with_clashing_columns(documents(spark, odd_rows())), model).collect()
     assert [(row.doc_id, row.text, row.letter_share) for row in scored] == [(*row, "kept") for row in odd_rows()]
     assert all(0 <= row.score <= 1 for row in scored)

@@ -19,9 +19,8 @@ def benchmark(spark, items):
 
 
 def hits(found):
-    return [
-        (row.doc_id, row.n_words, [at for span in row.spans for at in range(*span)], row.item_ids) for row in found.collect()
-    ]
+    rows = found.select("doc_id", "n_words", "spans", "item_ids").collect()
+    return [(doc_id, size, [at for span in spans for at in range(*span)], ids) for doc_id, size, spans, ids in rows]
 
 
 @given(SYMBOLS, st.sampled_from([1, 2**28]))
@@ -53,7 +52,8 @@ def test_odd_texts_and_items_in_any_blocks_and_shards(spark, monkeypatch, block_
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     words = prose(9, 14).split()
     question = " ".join(words)
-    items = [(9, question), (10, question), (10, question), (2, "Go, go!"), (3, None), (4, "?!"), (None, "語"), (5, "ünï")]
+    items = [(9, question), (10, question), (10, question)]
+    items += [(2, "Go, go!"), (3, None), (4, "?!"), (None, "語"), (5, "ünï")]
     rows = [
         *odd_rows(),
         (1, f"so: {'-'.join(words[2:]).upper()} go go"),

@@ -14,7 +14,7 @@ ACCESS = "AKIA" + "MADEUP" * 3
 PRIVATE_KEY = "-----BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END PRIVATE KEY-----"
 WITH_SECRETS = [
     f'😀é API_KEY" = "{HEX}" and {ACCESS}, not {HEX[1:]} or {ACCESS[:17]}',
-    "token=secret: made-up-but-swallowed, Passwd :'made-up-value' token\t=made-up-after-tab toKen=made-up-kelvin",
+    "token=secret: made-up-but-swallowed, Passwd :'made-up-value' token\t=made-up-after-tab to\u212aen=made-up-kelvin",
     f"{HEX} " * 5000,
 ]
 
@@ -50,7 +50,8 @@ def test_odd_rows_match_brute_force(spark, ledger, monkeypatch, broadcast_bytes)
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scan(rows, rules):
         ledger = SecretLedger(spark, tmp_path / "ledger", rules)
-        found = findings(ledger.scan(local_table(spark, rows, "path string, revision int, text string"), ["path", "revision"]))
+        versions = local_table(spark, rows, "path string, revision int, text string")
+        found = findings(ledger.scan(versions, ["path", "revision"]))
         return sorted(found), ledger.entries().agg(F.sum(F.size("rules"))).first()[0]
 
     history, in_hex = [("a", 1, HEX), ("a", 2, "abc123"), ("b", 1, HEX)], [("hex", 0, 16)]
@@ -64,7 +65,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 def test_redaction_replaces_overlapping_findings_once_and_nothing_else(spark, ledger):
     cases = {
-        f'﻿😀 token = "x{HEX}-{HEX}" {ACCESS}﻿.': '﻿😀 token = "#" #﻿.',
+        f'\ufeff😀 token = "x{HEX}-{HEX}" {ACCESS}\ufeff.': '\ufeff😀 token = "#" #\ufeff.',
         f"{HEX}{ACCESS}": "#",
         f"key:\n{PRIVATE_KEY}\n": "key:\n#\n",
         "see db://user:made-up@host/ eyJtYWRlIjoi.dXAifQmadeup.bWFkZS11cA": "see db://user:#@host/ #",

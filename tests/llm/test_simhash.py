@@ -46,7 +46,8 @@ def test_every_spread_of_four_errors_over_the_segments_shares_a_bucket(spark):
     for errors in (errors for errors in product(range(5), repeat=3) if sum(errors) <= 4):
         for _ in range(100):
             value = signed(draw.getrandbits(64))
-            bits = [low + bit for (low, width), n in zip(simhash.SEGMENTS, errors) for bit in draw.sample(range(width), n)]
+            segments = (range(low, low + width) for low, width in simhash.SEGMENTS)
+            bits = [bit for segment, count in zip(segments, errors) for bit in draw.sample(segment, count)]
             pairs.append((value, flipped(value, bits)))
     buckets = defaultdict(set)
     for value, bucket in simhash.bucket_members(fingerprint_table(spark, set(sum(pairs, ())))).collect():

@@ -15,7 +15,8 @@ from tests.comparison import assert_same_rows
 from tests.llm.brute_force import sha256
 from tests.llm.texts import documents, odd_rows, with_clashing_columns
 
-PIECES = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "İ", "ΟΣ", "é", "aaa", "!!", "12"]
+SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+PIECES = [*SPECIAL, "'s", "'LL", " ", "\n", "İ", "ΟΣ", "e\u0301", "aaa", "!!", "12"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

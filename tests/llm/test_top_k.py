@@ -34,7 +34,8 @@ def test_ties_copies_and_large_scores_over_several_query_blocks(spark, monkeypat
 
 def test_a_winner_that_heads_no_list_is_found_among_negative_scores(spark):
     vectors = {number: [-1, -30] if number % 2 else [-30, -1] for number in range(1, 40)} | {40: [-9, -9]}
-    assert search.top_k(vector_table(spark, [(0, [1, 1])]), vector_table(spark, vectors.items()), 1).collect() == [(0, 1, 40, -18)]
+    found = search.top_k(vector_table(spark, [(0, [1, 1])]), vector_table(spark, vectors.items()), k=1)
+    assert found.collect() == [(0, 1, 40, -18)]
 
 
 def test_odd_embeddings_and_fewer_candidates_than_k(spark):
