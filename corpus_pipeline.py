@@ -8,6 +8,8 @@ treated alike, until the second stage leaves one of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from staywatch.llm.secret_scan import SecretLedger
 from staywatch.llm.simhash import drop_near_duplicates
 from staywatch.llm.tokenization import encode
 from staywatch.llm.toxicity import drop_toxic, fit_toxicity_model
-from staywatch.sources.scratch import materialize, scratch_path
+from staywatch.session import build_session
+from staywatch.sources.scratch import materialize, scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to write the token table; it must not exist yet")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

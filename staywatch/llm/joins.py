@@ -18,7 +18,8 @@ def join_to_texts(docs: DataFrame, side: DataFrame, on: Sequence[str], how: str)
     """Join a table that has at most one row per key. Null keys match; the key columns come from ``docs``.
 
     ``side`` is stored and measured. Within ``BROADCAST_BYTES`` it is broadcast and the texts stay
-    where they are; beyond that they are shuffled once, but not sorted.
+    where they are; beyond that they are shuffled once, but not sorted. Both sides are then plain
+    shuffles, so adaptive execution splits the partition of a hot key.
     """
     side = materialize(side)
     # JSON is a generous measure of a row, and one that covers nested columns.
