@@ -97,17 +97,30 @@ class SecretLedger:
         """Bring the ledger up to date, and return the ``place`` and ``blob`` of every row."""
         texts = versions.select(F.struct(*key).alias("place"), _blob().alias("blob"), "text")
         places = materialize(texts.drop("text"))
-        # One place is picked to stand for each blob, so that no text has to be shuffled by its content.
-        handle = F.xxhash64("place", "blob")
-        blobs = places.groupBy("blob").agg(F.min(handle).alias("handle"))
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-        missing = F.coalesce(F.array_except(self._versions, "seen"), self._versions)
-        due = F.transform(missing, lambda version: F.array_position(self._versions, version).cast("int"))
-        pending = blobs.join(seen, "blob", "left").select("handle", "blob", due.alias("due")).where(F.size("due") > 0)
-        unseen = join_to_texts(texts.withColumn("handle", handle), pending, ["handle", "blob"], "inner")
-        self._run_rules(unseen).write.mode("append").parquet(self.path)
+        self._run_rules(self._unseen(texts, places)).write.mode("append").parquet(self.path)
         return places
 
+    def _unseen(self, texts: DataFrame, places: DataFrame) -> DataFrame:
+        """The texts to scan, with the numbers of the rules that are ``due``. One place stands for each blob.
+
+        Only the exceptions are joined to the texts, since a short list moves none of them. Usually those
+        are the blobs with work to do; in a first scan they are the few that are known or have copies.
+        """
+        every_rule, handle = F.lit(list(range(1, len(self.rules) + 1))), F.xxhash64("place")
+        blobs = places.groupBy("blob").agg(F.min(handle).alias("handle"), F.count("*").alias("places"))
+        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+        done = F.transform(F.coalesce("seen", F.array()), lambda version: F.array_position(self._versions, version))
+        due = F.array_except(every_rule, done.cast("array<int>")).alias("due")
+        work = materialize(blobs.join(seen, "blob", "left").select("blob", "handle", "places", due))
+
+        is_due, is_special = F.size("due") > 0, (F.col("places") > 1) | (F.size("due") < len(self.rules))
+        if work.agg(F.count_if(is_special) < F.count_if(is_due)).first()[0]:
+            marked = join_to_texts(texts, work.where(is_special), ["blob"], "left")
+        else:
+            marked = join_to_texts(texts, work.where(is_due), ["blob"], "inner")
+        chosen = marked.where(F.isnull("handle") | (F.col("handle") == handle))
+        return chosen.withColumn("due", F.coalesce("due", every_rule)).where(is_due)
+
     def _run_rules(self, unseen: DataFrame) -> DataFrame:
         """Ledger entries for texts whose ``due`` lists the numbers, from 1, of the rules to run."""
         matches = F.concat(*(_matches(rule, number) for number, rule in enumerate(self.rules, 1)))
