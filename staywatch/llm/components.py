@@ -37,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own smallest neighbour."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
+    # Stored, so that both sides of the join are plain shuffles, and Spark can split the partition of a large star.
+    lowest = materialize(links.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root"))
     return links.join(lowest, "root", "left").select(
         "node", F.coalesce("lowest", "root").alias("root"), F.col("lowest").isNotNull().alias("moved")
     )
