@@ -54,12 +54,17 @@ def near_duplicate_groups(
     member, but names a group only if all its ids are null.
     """
     prints = materialize(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    distinct = materialize(distinct)
     roots = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    named = attach(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    return attach(prints, named.select("fingerprint", "component_id", "root"), ["fingerprint"])
+    # Most documents are alone in their group. Only the others are looked up.
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("size"))
+    grouped = attach(rooted, names.where("size > 1"), ["root"]).where("size > 1")
+    named = attach(prints, grouped.select("fingerprint", "component_id", "root"), ["fingerprint"])
+    alone = {"component_id": F.coalesce("component_id", "doc_id"), "root": F.coalesce("root", "fingerprint")}
+    return named.withColumns(alone)
 
 
 def drop_near_duplicates(
