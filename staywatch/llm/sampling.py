@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.errors import TrainingError
+from staywatch.sources.scratch import materialize
 
 MAX_CLASSES = 1000
+# A text that would fill more of the sample than this is not drawn, since it would crowd out the others.
+LONGEST_TEXT_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -47,31 +50,29 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     """Draw from ``docs (doc_id, text)`` those with a row in ``labels (doc_id, label)``, as many as the bound allows.
 
     The classes take turns, so a rare one is taken whole before a common one is cut. The ids are
-    chosen first and then broadcast, so no text is shuffled. Null ids and labels are ignored, a null
-    text is empty, and a repeated id counts once, with its largest label and text.
+    chosen first and then broadcast, so the texts are read once and only the chosen ones move. Null ids
+    and labels are ignored, a null text is empty, and a repeated id counts once, with its largest label and text.
     """
     spark = docs.sparkSession
     present = labels.dropna(subset=["doc_id", "label"]).join(docs.select("doc_id"), "doc_id", "left_semi")
-    labelled = present.groupBy("doc_id").agg(F.max("label").alias("label"))
-    sizes = labelled.groupBy("label").count().limit(MAX_CLASSES + 1).toArrow()
-    if len(sizes) > MAX_CLASSES:
+    labelled = materialize(present.groupBy("doc_id").agg(F.max("label").alias("label")))
+    size_of = dict(labelled.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
+    if len(size_of) > MAX_CLASSES:
         raise TrainingError(f"the labels have more than {MAX_CLASSES} different values")
 
     # A uniform draw times the size of its class is the row's expected rank in that class.
-    turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
-    ranked = labelled.join(F.broadcast(spark.createDataFrame(sizes)), "label").withColumn("turn", turn)
+    class_size = F.coalesce(*(F.when(F.col("label") == label, size) for label, size in size_of.items()), F.lit(0))
+    ranked = labelled.withColumn("turn", (F.xxhash64("doc_id") / 2.0**64 + 0.5) * class_size)
     chosen = spark.createDataFrame(ranked.orderBy("turn", "doc_id").limit(bound.rows).toArrow())
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = texts.where(F.octet_length("text") <= bound.text_bytes)
+    modest = texts.where(F.octet_length("text") <= bound.text_bytes * LONGEST_TEXT_SHARE)
+    stored = materialize(modest.groupBy(*chosen.columns).agg(F.max("text").alias("text")))
 
-    longest = F.max(F.octet_length("text")).alias("bytes")
-    lengths = texts.groupBy("doc_id", "turn").agg(longest).toArrow().sort_by("turn")
+    lengths = stored.select("turn", F.octet_length("text").alias("bytes")).toArrow().sort_by("turn")
     beyond = lengths["turn"].to_numpy()[np.cumsum(lengths["bytes"].to_numpy()) > bound.text_bytes]
-    fitting = texts.where(F.col("turn") < float(beyond.min(initial=np.inf)))
-    rows = fitting.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    table = rows.withColumn("order", F.xxhash64(F.lit("order"), "doc_id")).toArrow().sort_by("order")
+    fitting = stored.where(F.col("turn") < float(beyond.min(initial=np.inf)))
+    table = fitting.withColumn("order", F.xxhash64(F.lit("order"), "doc_id")).toArrow().sort_by("order")
 
     classes, places = np.unique(table["label"].to_numpy(), return_inverse=True)
-    size_of = dict(zip(sizes["label"].to_pylist(), sizes["count"].to_pylist()))
     counts = np.array([size_of[label] for label in classes], float)
     return Sample(table["text"].combine_chunks(), places, classes.tolist(), counts / max(counts.sum(), 1))
