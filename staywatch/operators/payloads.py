@@ -2,19 +2,19 @@
 
 A call is ``{"dataframe_records": [{name: value}]}`` or
 ``{"dataframe_split": {"columns": [name], "data": [[value]]}}``. It is parsed as a variant, which keeps
-every value's own type. ``from_json`` is too forgiving to reject calls: it takes text for numbers and
-keeps parts of a value whose shape is wrong.
+every value's own type. ``from_json`` is too forgiving to reject calls: it ignores text after the
+closing brace and keeps parts of a value whose shape is wrong.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.literals import quoted
-from staywatch.functions.numbers import finite
 
 # The parser refuses a whole text for an integer this long, which as a double is simply infinite.
 _ENDLESS_INTEGER = r"(?<![0-9.eE])(?<![eE][+-])[1-9][0-9]{999,}+(?![.eE])"
@@ -30,7 +30,7 @@ def unpack_calls(calls: DataFrame, features: Sequence[str]) -> DataFrame:
     payload, reason = F.col("payload"), F.col("reason")
     call = F.coalesce(_parse_whole(payload), _parse_whole(F.regexp_replace(payload, _ENDLESS_INTEGER, "1e999")))
     cells = _with_cells(calls.withColumn("_call", call), features)
-    numbers = cells.withColumn("_numbers", F.transform("_cells", lambda record: F.transform(record, _finite_number)))
+    numbers = cells.withColumn("_numbers", F.transform("_cells", lambda record: F.transform(record, _number)))
     return numbers.withColumn("reason", _reason()).select(
         *(name for name in calls.columns if name != "payload"),
         F.when(reason.isNotNull(), payload).alias("payload"),
@@ -73,10 +73,9 @@ def _with_cells(calls: DataFrame, features: Sequence[str]) -> DataFrame:
     return parts.withColumn("_places", from_the_end).withColumn("_cells", F.coalesce(by_name, by_place))
 
 
-def _finite_number(value: Column) -> Column:
-    """A cast alone would also take text and truth values. JSON's numbers are BIGINT, DOUBLE or DECIMAL(p,s)."""
-    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DOUBLE", "DECIMAL")
-    return F.when(is_number, finite(value.try_cast("double")))
+def _number(value: Column) -> Column:
+    """Casting the variant itself would also take text and truth values; as JSON, only a number reads as one."""
+    return F.to_json(value).try_cast("double")
 
 
 def _reason() -> Column:
@@ -91,7 +90,7 @@ def _reason() -> Column:
         .when(~F.when(F.isnotnull("_objects"), is_by_name).otherwise(is_by_place), "unknown_shape")
         .when(F.exists("_rows", lambda row: ~F.array_size(row).eqNullSafe(F.array_size("_names"))), "ragged_rows")
         .when(F.size("_cells") == 0, "no_records")
-        .when(F.forall(F.flatten("_numbers"), lambda number: number.isNotNull()), None)
+        .when(F.forall(F.flatten("_numbers"), lambda number: F.abs(number) < math.inf), None)
         .when(F.exists(F.flatten("_cells"), lambda value: value.isNull()), "missing_feature")
         .otherwise("not_a_number")
     )
