@@ -1,8 +1,8 @@
 """Removing long passages that an earlier document has too, with a count-min prefilter.
 
 1. Every window of words is counted in a count-min sketch. Its key is the smallest hash of the half
-   windows inside it. Equal windows have equal keys, so counts are only ever too high; and since
-   neighbouring windows mostly share their key, a dozen of them cost one entry.
+   windows inside it. Equal windows have equal keys, so an estimate is never below the number of
+   documents that have the window; and since neighbours mostly share their key, a dozen cost one entry.
 2. A second pass cuts out the stretches whose windows are estimated to repeat. Equal stretches, as in
    copies of a document, are settled as a whole. The windows of the remaining ones are grouped by a
    128-bit cryptographic digest of their words, which decides what goes.
@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
         raise ValueError("a window needs at least one word")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
     removals = _removals(_suspect_stretches(texts.where(F.col("doc_id").isNotNull()), window_words), window_words)
-    marked = join_to_texts(texts, _ranges_by_row(removals), ROW_KEY, "left")
+    marked = join_to_texts(texts, _ranges_by_row(removals, window_words), ROW_KEY, "left")
     cleaned = annotate(marked, _without_ranges, "n_words bigint, n_removed bigint, text string", ("text", "ranges"))
     return cleaned.select("doc_id", "n_words", "n_removed", "text")
 
@@ -57,7 +57,8 @@ def _suspect_stretches(texts: DataFrame, window_words: int) -> DataFrame:
     """The word ranges, with their ``text``, that hold all windows which the sketch estimates to repeat."""
     keyed_runs = partial(_keyed_runs, window_words=window_words)
     runs = materialize(map_texts(texts, keyed_runs, f"{RANGE_SCHEMA}, key bigint"))
-    suspects = join_to_texts(texts, _ranges_by_row(RepeatSketch.of(runs).repeated(runs)), ROW_KEY, "inner")
+    ranges = _ranges_by_row(RepeatSketch.of(runs).repeated(runs), window_words)
+    suspects = join_to_texts(texts, ranges, ROW_KEY, "inner")
     stretches = map_texts(suspects, _stretches, f"{RANGE_SCHEMA}, text string")
     return materialize(stretches.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
@@ -80,8 +81,14 @@ def _later_holders(rows: DataFrame, digest: list[str]) -> DataFrame:
     return rows.join(shared.hint("shuffle_hash"), digest).where("first_id < doc_id").drop("first_id", *digest)
 
 
-def _ranges_by_row(ranges: DataFrame) -> DataFrame:
-    """Merge each document's overlapping ranges into one list, whose length the document's own bounds."""
+def _ranges_by_row(ranges: DataFrame, window_words: int) -> DataFrame:
+    """Merge each document's overlapping ranges, none shorter than a window, into one list.
+
+    Ranges that start within one window's length of each other overlap, so an aggregate unites those
+    first. What is left for a row is bounded by its length, however often the row is repeated.
+    """
+    nearby = ranges.groupBy(*ROW_KEY, F.floor(F.col("start") / window_words))
+    ranges = nearby.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     ordered = "PARTITION BY doc_id, text_hash ORDER BY start, stop"
     reached = F.expr(f"max(stop) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     marked = ranges.select(*ROW_KEY, "start", "stop", (F.col("start") > reached).alias("opens"))
