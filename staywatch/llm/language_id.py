@@ -37,7 +37,8 @@ WORDS_AT_ONCE = 2**13
 DIMENSIONS = 16
 PASSAGE_WORDS = 8
 PASSAGES_PER_STEP = 128
-MIN_STEPS = 400
+WANTED_STEPS = 400
+MAX_EPOCHS = 20
 LEARNING_RATE = 1.0
 CALIBRATION_EVERY = 8
 TEMPERATURES = (0.15, 0.2, 0.3, 0.45, 0.7, 1.0, 1.5, 2.2)
@@ -159,8 +160,9 @@ def _descend(languages: list[str], passages: Words, labels: np.ndarray, random:
     weights = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(languages))).astype(np.float32)
     vocabulary, numbers = passages.vocabulary()
     subwords, lengths = Subwords.of(vocabulary), passages.counts
-    steps = max(MIN_STEPS, -(-len(labels) // PASSAGES_PER_STEP)) if len(labels) else 0
-    for step, batch in enumerate(np.resize(random.permutation(len(labels)), (steps, PASSAGES_PER_STEP))):
+    per_epoch = -(-len(labels) // PASSAGES_PER_STEP)
+    steps, batch_size = min(max(WANTED_STEPS, per_epoch), MAX_EPOCHS * per_epoch), min(PASSAGES_PER_STEP, len(labels))
+    for step, batch in enumerate(np.resize(random.permutation(len(labels)), (steps, batch_size))):
         words = numbers[expand_ranges(passages.bounds[batch], passages.bounds[batch + 1])]
         starts, stops = subwords.offsets[words], subwords.offsets[words + 1]
         buckets = subwords.buckets[expand_ranges(starts, stops)]
