@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.batches import spare_name
+from staywatch.llm.key_filter import KeyFilter
 from staywatch.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -17,14 +18,27 @@ ROW_OVERHEAD_BYTES = 48
 def join_to_texts(docs: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join a table that has at most one row per key. Null keys match; the key columns come from ``docs``.
 
-    ``side`` is stored and measured. Within ``BROADCAST_BYTES`` it is broadcast and the texts stay
-    where they are; beyond that they are shuffled once, but not sorted. Both sides are then plain
-    shuffles, so adaptive execution splits the partition of a hot key.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``side`` is stored and measured.
+    Within ``BROADCAST_BYTES`` it is broadcast and the texts stay where they are. Beyond that, a Bloom
+    filter of its keys is broadcast in its place, and only the texts that pass are shuffled; the others
+    are read a second time if the join keeps them. Keys too many even for that make all texts move once.
+    Texts are never sorted, and both sides are plain shuffles, so adaptive execution splits a hot key.
     """
     side = materialize(side)
     # JSON is a generous measure of a row, and one that covers nested columns.
-    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    count, size = side.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    if size <= BROADCAST_BYTES:
+        return _join(docs, F.broadcast(side), on, how)
+    keys = side.select(*(F.col(name).try_cast(docs.schema[name].dataType).alias(name) for name in on))
+    if not (key_filter := KeyFilter.of(keys, count, BROADCAST_BYTES)):
+        return _join(docs, side.hint("shuffle_hash"), on, how)
+    named, unnamed = key_filter.split(docs)
+    # Spark plans no join against an empty table: it keeps the rows as they are, or drops their scan.
+    return _join(named, side.hint("shuffle_hash"), on, how).union(_join(unnamed, side.limit(0), on, how))
+
+
+def _join(docs: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {name: spare_name() for name in on}
-    side = side.withColumnsRenamed(renamed).hint("broadcast" if size <= BROADCAST_BYTES else "shuffle_hash")
     condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return docs.join(side, condition, how).drop(*renamed.values())
+    return docs.join(side.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
