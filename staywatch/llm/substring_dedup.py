@@ -3,9 +3,11 @@
 1. Every window of words is counted in a count-min sketch. Its key is the smallest hash of the half
    windows inside it. Equal windows have equal keys, so an estimate is never below the number of
    documents that have the window; and since neighbours mostly share their key, a dozen cost one entry.
-2. A second pass cuts out the stretches whose windows are estimated to repeat. Equal stretches, as in
-   copies of a document, are settled as a whole. The windows of the remaining ones are grouped by a
-   128-bit cryptographic digest of their words, which decides what goes.
+2. Only the *runs* of such neighbours that are estimated to repeat are grouped exactly, by a 128-bit
+   cryptographic digest of their words. Runs are cut by their content, so inside a copied passage they
+   are equal, and all but the first go as a whole.
+3. Where different runs share a key, as at the ends of a copied passage, a second pass over those texts
+   groups their windows one by one.
 
 Groups are only ever reduced to their smallest ``doc_id``, so a passage may be in any number of documents.
 """
@@ -32,6 +34,7 @@ DIGEST_BYTES = 16
 # Rows that share a doc_id are told apart by a hash of their text.
 ROW_KEY = ["doc_id", "text_hash"]
 RANGE_SCHEMA = "doc_id bigint, text_hash bigint, start int, stop int"
+DIGEST, DIGEST_SCHEMA = ["high", "low"], "high bigint, low bigint"
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -47,38 +50,52 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
-    removals = _removals(_suspect_stretches(texts.where(F.col("doc_id").isNotNull()), window_words), window_words)
+    removals = _removals(texts.where(F.col("doc_id").isNotNull()), window_words)
     marked = join_to_texts(texts, _ranges_by_row(removals, window_words), ROW_KEY, "left")
     cleaned = annotate(marked, _without_ranges, "n_words bigint, n_removed bigint, text string", ("text", "ranges"))
     return cleaned.select("doc_id", "n_words", "n_removed", "text")
 
 
-def _suspect_stretches(texts: DataFrame, window_words: int) -> DataFrame:
-    """The word ranges, with their ``text``, that hold all windows which the sketch estimates to repeat."""
+def _removals(texts: DataFrame, window_words: int) -> DataFrame:
+    """The ranges to remove: whole runs that came before, and such windows of the contested runs."""
     keyed_runs = partial(_keyed_runs, window_words=window_words)
-    runs = materialize(map_texts(texts, keyed_runs, f"{RANGE_SCHEMA}, key bigint"))
-    ranges = _ranges_by_row(RepeatSketch.of(runs).repeated(runs), window_words)
-    suspects = join_to_texts(texts, ranges, ROW_KEY, "inner")
-    stretches = map_texts(suspects, _stretches, f"{RANGE_SCHEMA}, text string")
-    return materialize(stretches.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    runs = materialize(map_texts(texts, keyed_runs, f"{RANGE_SCHEMA}, key bigint, {DIGEST_SCHEMA}"))
+    judged = materialize(_copied_or_contested(materialize(RepeatSketch.of(runs).repeated(runs))))
+    repeats = _repeated_windows(texts, judged.where("NOT copied"), window_words)
+    return judged.where("copied").drop("copied").unionByName(repeats)
 
 
-def _removals(stretches: DataFrame, window_words: int) -> DataFrame:
-    """The ranges to remove: whole stretches that came before, and such windows of the other stretches."""
-    copies = materialize(_later_holders(stretches.drop("text"), ["digest"]))
-    originals = join_to_texts(stretches, copies.select(*ROW_KEY, "start").distinct(), [*ROW_KEY, "start"], "left_anti")
-    schema = "doc_id bigint, text_hash bigint, start int, high bigint, low bigint"
-    windows = map_texts(originals.drop("digest"), partial(_window_digests, window_words=window_words), schema)
-    repeats = _later_holders(windows, ["high", "low"]).withColumn("stop", F.col("start") + window_words)
-    return copies.unionByName(repeats)
+def _copied_or_contested(runs: DataFrame) -> DataFrame:
+    """The runs ``copied`` from an earlier document, and first holders that share their key with another document's.
+
+    The first holder of a window is the first holder of its run, so copies need not be looked at again.
+    """
+    holders = materialize(_holders(runs, ["key", *DIGEST]))
+    keys = holders.groupBy("key").agg((F.min("first_id") < F.max("first_id")).alias("contested"))
+    marked = _join_stored(holders, keys.where("contested"), ["key"], "left")
+    wanted = marked.where("contested OR first_id < last_id").select(*DIGEST, "first_id", "contested")
+    judged = _join_stored(runs, wanted, DIGEST).withColumn("copied", F.col("first_id") < F.col("doc_id"))
+    return judged.where("copied OR contested").select(*ROW_KEY, "start", "stop", "copied")
+
+
+def _repeated_windows(texts: DataFrame, runs: DataFrame, window_words: int) -> DataFrame:
+    """Those windows within the runs that also lie within a run of an earlier document."""
+    marked = join_to_texts(texts, _ranges_by_row(runs, window_words), ROW_KEY, "inner")
+    stretches = materialize(map_texts(marked, _stretches, f"{RANGE_SCHEMA}, text string"))
+    schema = f"doc_id bigint, text_hash bigint, start int, {DIGEST_SCHEMA}"
+    windows = map_texts(stretches, partial(_window_digests, window_words=window_words), schema)
+    shared = _holders(windows, DIGEST).where("first_id < last_id").drop("last_id")
+    repeats = _join_stored(windows, shared, DIGEST).where("first_id < doc_id")
+    return repeats.select(*ROW_KEY, "start", (F.col("start") + window_words).alias("stop"))
 
 
-def _later_holders(rows: DataFrame, digest: list[str]) -> DataFrame:
-    """The rows whose digest also occurs under a smaller ``doc_id``."""
-    holders = rows.groupBy(*digest).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    # Stored, so that both sides of the join are plain shuffles, whose hot partitions Spark can split.
-    shared = materialize(holders.where("first_id < last_id").drop("last_id"))
-    return rows.join(shared.hint("shuffle_hash"), digest).where("first_id < doc_id").drop("first_id", *digest)
+def _holders(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+
+
+def _join_stored(rows: DataFrame, side: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """``side`` is stored first, so that both sides are plain shuffles, whose hot partitions Spark can split."""
+    return rows.join(materialize(side).hint("shuffle_hash"), on, how)
 
 
 def _ranges_by_row(ranges: DataFrame, window_words: int) -> DataFrame:
@@ -98,7 +115,7 @@ def _ranges_by_row(ranges: DataFrame, window_words: int) -> DataFrame:
 
 
 def _keyed_runs(batch: pa.RecordBatch, window_words: int) -> Columns:
-    """One row for each run of neighbouring windows with the same sketch key."""
+    """One row for each run of neighbouring windows with the same sketch key, with the digest of its words."""
     words, half = Words.split(batch["text"], BY_WHITE_SPACE), (window_words + 1) // 2
     half_starts, half_stops, _ = words.windows(half)
     hashes = np.zeros(words.bounds[-1], np.uint64)
@@ -108,7 +125,8 @@ def _keyed_runs(batch: pa.RecordBatch, window_words: int) -> Columns:
     first = starts_run(rows, keys)
     rows, base = rows[first], words.bounds[rows[first]]
     spread = (keys[first] * SPREAD >> np.uint64(1)).astype(np.int64)
-    return [*_row_keys(batch, rows), starts[first] - base, stops[np.roll(first, -1)] - base, spread]
+    starts, stops = starts[first], stops[np.roll(first, -1)]
+    return [*_row_keys(batch, rows), starts - base, stops - base, spread, *_digests(words, starts, stops)]
 
 
 def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
@@ -128,10 +146,15 @@ def _stretches(batch: pa.RecordBatch) -> Columns:
 def _window_digests(batch: pa.RecordBatch, window_words: int) -> Columns:
     words = Words.split(batch["text"], BY_WHITE_SPACE)
     starts, stops, offsets = words.windows(window_words)
-    digests = b"".join(sha256(window).digest()[:DIGEST_BYTES] for window in words.phrases(starts, stops))
     rows = owners(offsets)
     places = starts - words.bounds[rows] + batch["start"].to_numpy()[rows]
-    return [*_row_keys(batch, rows), places, *np.frombuffer(digests, np.int64).reshape(-1, 2).T]
+    return [*_row_keys(batch, rows), places, *_digests(words, starts, stops)]
+
+
+def _digests(words: Words, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The high and the low halves of the ranges' digests."""
+    digests = b"".join(sha256(phrase).digest()[:DIGEST_BYTES] for phrase in words.phrases(starts, stops))
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
 def _without_ranges(texts: pa.Array, ranges: pa.Array) -> Columns:

@@ -59,5 +59,17 @@ def test_texts_of_two_words_with_many_overlapping_repeats(spark, window_words):
     assert_same_rows(remove_repeated_passages(documents(spark, rows), window_words), expected)
 
 
+def test_edited_copies_and_excerpts_of_copies(spark, either_plan):
+    draw, texts = random.Random(0), [prose(seed, 300).split() for seed in range(3)]
+    for number in range(120):
+        source = draw.choice(texts)
+        words = source[draw.randrange(30) :][: draw.choice([50, 51, 75, 400])] if number % 3 else list(source)
+        if number % 4:
+            words.insert(draw.randrange(len(words) + 1), f"edit{number}")
+        texts.append([*words, *draw.choice(texts)[:60]] if number % 5 == 0 else words)
+    rows = list(zip(draw.sample(range(1000), len(texts)), map(" ".join, texts)))
+    assert_same_rows(remove_repeated_passages(documents(spark, rows)), brute_force.without_repeats(rows))
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
