@@ -19,15 +19,18 @@ REMEMBERED_PAIRS = 2**18
 
 
 class Memo(dict):
-    """A table that fills itself from a function, and starts afresh when it reaches its capacity."""
+    """A table that fills itself from a function, and starts afresh when its keys' weights exceed its capacity."""
 
-    def __init__(self, compute: Callable, capacity: int) -> None:
+    def __init__(self, compute: Callable, capacity: int, weigh: Callable[..., int] = lambda key: 1) -> None:
         super().__init__()
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._weigh, self._load = compute, capacity, weigh, 0
 
     def __missing__(self, key):
-        if len(self) >= self._capacity:
+        weight = self._weigh(key)
+        self._load += weight
+        if self._load > self._capacity:
             self.clear()
+            self._load = weight
         value = self[key] = self._compute(key)
         return value
 

@@ -24,7 +24,8 @@ from staywatch.llm.arrays import offsets_of
 from staywatch.llm.batches import Columns, annotate
 from staywatch.llm.bpe import BacktrackingEncoder, Memo
 
-REMEMBERED_WORDS = 2**19
+# Counted in characters, since a word of a script without spaces may be a whole paragraph.
+REMEMBERED_CHARACTERS = 2**22
 ID_TYPE = np.dtype("<u4")
 # Anything but the Latin blocks, dashes and quotation marks, on which all Unicode versions agree.
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f\u2010-\u2027]")
@@ -81,7 +82,7 @@ class Tokenizer:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._encoder = BacktrackingEncoder(alphabet, ((ids[a], ids[b], ids[a + b]) for a, b in pairs))
         self._splitter = WordSplitter(spec)
-        self._packed_words = Memo(self._pack_word, REMEMBERED_WORDS)
+        self._packed_words = Memo(self._pack_word, REMEMBERED_CHARACTERS, weigh=len)
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self.decoder = OffsetDecoder(ids | self._added, byte_level=spec["decoder"] is not None)

@@ -93,3 +93,10 @@ def test_other_kinds_of_vocabulary_are_refused(tokenizer_folder):
 def test_a_memo_stays_within_its_capacity():
     squares = Memo(lambda number: number**2, capacity=3)
     assert [squares[number] for number in range(10)] == [number**2 for number in range(10)] and len(squares) <= 3
+
+
+def test_a_memo_holds_fewer_long_keys_than_short_ones():
+    capitals = Memo(str.upper, capacity=10, weigh=len)
+    for word in ["a", "b", "c", "d", "longer", "longest", "e"]:
+        assert capitals[word] == word.upper() and sum(map(len, capitals)) <= 10
+    assert list(capitals) == ["longest", "e"]
