@@ -4,6 +4,9 @@ A fingerprint is cut into three segments. If two differ in at most four bits, th
 equal, or two segments differ in one bit each. So a fingerprint goes into a bucket for each segment,
 and for each pair of segments into one bucket per combination of their Golay keys: about 33 in all.
 Linked fingerprints always share a bucket; of unrelated pairs, one in 40,000 does.
+
+With billions of fingerprints every bucket is crowded by chance alone. A crowded one is subdivided by
+the same argument, applied to the segments that its key ignores, which parts over 97% of those pairs.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.functions.literals import array_literal
 from staywatch.llm import golay
 from staywatch.llm.arrays import owners, starts_run
 from staywatch.llm.batches import Columns, annotate, map_partitions
 from staywatch.llm.components import connected_components, unite
 from staywatch.llm.joins import join_to_texts
 from staywatch.llm.words import FOLDED_BY_WHITE_SPACE, Words
-from staywatch.operators.lookup import attach
+from staywatch.operators.lookup import attach, table_bytes
 from staywatch.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -32,6 +36,8 @@ MAX_DISTANCE = 4
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 TABLE_SHIFT = 2 * golay.INDEX_BITS
 CHUNK_ROWS = 1024
+# The segments behind each table of buckets, in the order of the tables' numbers.
+TABLES = [keyed for size in (1, 2) for keyed in combinations(SEGMENTS, size)]
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -93,7 +99,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) ->
     """Links ``(node, root)`` that connect exactly those distinct fingerprints which all close pairs would.
 
     The fingerprints of a bucket are joined and verified inside a task, which returns a spanning
-    forest instead of the pairs. A crowded bucket is first dealt into tiles of bounded size.
+    forest instead of the pairs. A crowded bucket is first subdivided, and what is
+    still crowded is dealt into tiles of bounded size.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the Golay keys cover distances from 0 to {MAX_DISTANCE}, not {max_distance}")
@@ -118,10 +125,42 @@ def _buckets(batch: pa.RecordBatch) -> Columns:
     return [prints[rows], buckets[rows, columns]]
 
 
+def subdivide(members: DataFrame) -> DataFrame:
+    """Replace each bucket by finer ones, of which linked fingerprints still share at least one."""
+    masks = array_literal([_piece_masks(keyed) for keyed in TABLES], "array<bigint>")
+    pieces = members.withColumn("mask", F.explode(F.get(masks, F.shiftright("bucket", TABLE_SHIFT))))
+    finer = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return pieces.select("fingerprint", finer.alias("bucket"))
+
+
+def _piece_masks(keyed: tuple[tuple[int, int], ...]) -> list[int]:
+    """Cut the bits outside the ``keyed`` segments into more pieces than they can have errors, so that one is equal.
+
+    The table of two segments is needed only for links with an error in each, which leaves two fewer.
+    """
+    errors = MAX_DISTANCE if len(keyed) == 1 else MAX_DISTANCE - len(keyed)
+    bits = np.concatenate([low + np.arange(width) for low, width in SEGMENTS if (low, width) not in keyed])
+    return [int(np.bitwise_or.reduce(1 << piece)) for piece in np.array_split(bits, errors + 1)]
+
+
 def _tiles(members: DataFrame) -> DataFrame:
+    """Rows ``(bucket, tile, fingerprint)``. A bucket that is not crowded is one tile."""
+    one_tile = [F.col("bucket").cast("bigint"), F.lit(0).cast("bigint").alias("tile"), "fingerprint"]
+    crowded = materialize(_crowded(members))
+    if not (crowded_bytes := table_bytes(crowded)):
+        return members.select(one_tile)
+    marked = attach(members, crowded, ["bucket"], crowded_bytes)
+    finer = materialize(subdivide(marked.where(F.isnotnull("chunks"))))
+    return marked.where(F.isnull("chunks")).select(one_tile).union(_chunk_pairs(finer))
+
+
+def _crowded(members: DataFrame) -> DataFrame:
+    return members.groupBy("bucket").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks")).where("chunks > 2")
+
+
+def _chunk_pairs(members: DataFrame) -> DataFrame:
     """Cut crowded buckets into chunks, and make a tile of every two chunks. Other buckets are one tile."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("chunks"))
-    members = attach(members, sizes.where("chunks > 2"), ["bucket"]).fillna(1, ["chunks"])
+    members = attach(members, _crowded(members), ["bucket"]).fillna(1, ["chunks"])
     chunks, other = F.col("chunks"), F.col("other")
     own = F.pmod(F.xxhash64("fingerprint"), chunks)
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))

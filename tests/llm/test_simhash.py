@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staywatch.llm import golay, joins, queries, simhash
 from staywatch.llm.components import connected_components
@@ -96,3 +97,19 @@ def test_an_empty_table_has_no_groups(spark):
 def test_a_distance_that_the_keys_do_not_cover_is_refused(spark):
     with pytest.raises(ValueError, match="0 to 4"):
         simhash.spanning_links(fingerprint_table(spark, []), max_distance=5)
+
+
+def test_linked_fingerprints_still_share_a_bucket_when_all_are_subdivided(spark):
+    flips = " | ".join(f"shiftleft(1L, cast(pmod(xxhash64(id, {flip}), 64) AS int))" for flip in range(4))
+    pairs = spark.range(5000).selectExpr("id", "xxhash64(id) AS one", f"xxhash64(id) ^ ({flips}) AS other")
+    prints = pairs.select("id", F.explode(F.array("one", "other")).alias("fingerprint"))
+    members = simhash.subdivide(simhash.bucket_members(prints.select("fingerprint"))).join(prints, "fingerprint")
+    met = members.distinct().groupBy("id", "bucket").count().where("count = 2")
+    assert met.select("id").distinct().count() == 5000
+
+
+def test_subdividing_parts_fingerprints_that_share_only_a_segment(spark):
+    prints = spark.range(4000).select(F.shiftleft(F.xxhash64("id"), simhash.SEGMENTS[0][1]).alias("fingerprint"))
+    crowd = simhash.bucket_members(prints).where("bucket = 0")
+    sizes = [size for _, size in simhash.subdivide(crowd).groupBy("bucket").count().collect()]
+    assert sum(sizes) == 5 * 4000 and sum(size**2 for size in sizes) < 0.03 * 4000**2
