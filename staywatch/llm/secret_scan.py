@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywatch.llm.batches import spare_name
-from staywatch.llm.joins import join_to_texts
+from staywatch.llm.joins import BROADCAST_BYTES, join_to_texts
+from staywatch.llm.key_filter import KeyFilter
 from staywatch.sources.folder import Folder
 from staywatch.sources.scratch import materialize
 
@@ -81,26 +82,35 @@ class SecretLedger:
         A finding is ``(kind, start, end)`` in code points, end exclusive; they are ordered by start,
         then as the rules are listed. A null text is the empty blob. Keys may be null or repeated.
         """
-        places = self._record(versions, key)
-        found = join_to_texts(places, self._findings(), ["blob"], "left")
+        places, by_blob = self._record(versions, key)
+        found = join_to_texts(places, by_blob, ["blob"], "left")
         return found.select("place.*", "blob", F.coalesce("findings", F.array().cast(FINDINGS_TYPE)).alias("findings"))
 
     def redact(self, versions: DataFrame, key: Sequence[str] = ("doc_id",), marker: str = REDACTED) -> DataFrame:
         """The same rows and columns, with each stretch of ``text`` that findings cover replaced by ``marker``."""
-        self._record(versions, key)
+        _, by_blob = self._record(versions, key)
         blob, findings = spare_name(), spare_name()
-        found = join_to_texts(versions.withColumn(blob, _blob()), self._findings().toDF(blob, findings), [blob], "left")
+        found = join_to_texts(versions.withColumn(blob, _blob()), by_blob.toDF(blob, findings), [blob], "left")
         cleaned = F.when(F.col(findings).isNull(), F.col("text")).otherwise(_redacted(F.col(findings), marker))
         return found.withColumn("text", cleaned).drop(blob, findings)
 
-    def _record(self, versions: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Bring the ledger up to date, and return the ``place`` and ``blob`` of every row."""
+    def _record(self, versions: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Bring the ledger up to date. Returns the ``place`` and ``blob`` of every row, and the blobs' findings.
+
+        An existing ledger is read through a Bloom filter of the blobs, so a small scan shuffles little of a long one.
+        """
         texts = versions.select(F.struct(*key).alias("place"), _blob().alias("blob"), "text")
         places = materialize(texts.drop("text"))
-        self._run_rules(self._unseen(texts, places)).write.mode("append").parquet(self.path)
-        return places
+        blobs, has_history = places.select("blob").distinct(), Folder(self.spark, self.path).exists()
+        wanted = KeyFilter.of(blobs, places.count(), BROADCAST_BYTES) if has_history else None
+
+        def relevant_entries() -> DataFrame:
+            return wanted.split(self.entries())[0] if wanted else self.entries()
+
+        self._run_rules(self._unseen(texts, places, relevant_entries())).write.mode("append").parquet(self.path)
+        return places, self._findings(relevant_entries())
 
-    def _unseen(self, texts: DataFrame, places: DataFrame) -> DataFrame:
+    def _unseen(self, texts: DataFrame, places: DataFrame, entries: DataFrame) -> DataFrame:
         """The texts to scan, with the numbers of the rules that are ``due``. One place stands for each blob.
 
         Only the exceptions are joined to the texts, since a short list moves none of them. Usually those
@@ -108,7 +118,7 @@ class SecretLedger:
         """
         every_rule, handle = F.lit(list(range(1, len(self.rules) + 1))), F.xxhash64("place")
         blobs = places.groupBy("blob").agg(F.min(handle).alias("handle"), F.count("*").alias("places"))
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+        seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         done = F.transform(F.coalesce("seen", F.array()), lambda version: F.array_position(self._versions, version))
         due = F.array_except(every_rule, done.cast("array<int>")).alias("due")
         work = materialize(blobs.join(seen, "blob", "left").select("blob", "handle", "places", due))
@@ -134,9 +144,9 @@ class SecretLedger:
         ran = F.transform("due", lambda number: F.element_at(self._versions, number))
         return entries.select("blob", ran.alias("rules"), "findings")
 
-    def _findings(self) -> DataFrame:
+    def _findings(self, entries: DataFrame) -> DataFrame:
         """The ordered ``findings`` of the present rule versions, for each ``blob`` that has any."""
-        stored = self.entries().select("blob", F.inline("findings"))
+        stored = entries.select("blob", F.inline("findings"))
         number = F.array_position(self._versions, F.col("rule")).cast("int")
         current = stored.withColumn("number", number).where("number > 0")
         kinds = F.lit([rule.kind for rule in self.rules])

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staywatch.llm import joins, queries
+from staywatch.llm import joins, queries, secret_scan
 from staywatch.llm.secret_scan import BASE_RULES, Rule, SecretLedger
 from staywatch.sources.local import local_table
 from tests.comparison import assert_same_rows
@@ -63,6 +63,20 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan(history, BASE_RULES) == ([("a", 1, in_hex), ("a", 2, []), ("b", 1, in_hex)], 11)
 
 
+def test_a_small_scan_gathers_only_its_own_findings_from_a_long_ledger(spark, ledger, monkeypatch):
+    ledger.scan(documents(spark, [(number, f"{number} {HEX}") for number in range(2000)]))
+    side_rows = []
+
+    def counting_join(docs, side, on, how):
+        side_rows.append(side.count())
+        return joins.join_to_texts(docs, side, on, how)
+
+    monkeypatch.setattr(secret_scan, "join_to_texts", counting_join)
+    scanned = ledger.scan(documents(spark, [(1, f"7 {HEX}"), (2, ACCESS)]))
+    assert sorted(findings(scanned)) == [(1, [("hex", 2, 18)]), (2, [("access", 0, 22)])]
+    assert max(side_rows) == 2 and ledger.entries().count() == 2001
+
+
 def test_redaction_replaces_overlapping_findings_once_and_nothing_else(spark, ledger):
     cases = {
         f'\ufeff😀 token = "x{HEX}-{HEX}" {ACCESS}\ufeff.': '\ufeff😀 token = "#" #\ufeff.',
