@@ -110,6 +110,13 @@ def numeric_feature_psi(spark: SparkSession, folder: str) -> DataFrame:
     return feature_drift.numeric_psi(tables.snapshot("current"), tables.snapshot("candidate"))
 
 
+def numeric_feature_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each numeric feature moved from the current snapshot to the candidate, measured without bins."""
+    tables = Tables(spark, folder)
+    current, candidate = tables.snapshot("current"), tables.snapshot("candidate")
+    return feature_drift.numeric_distances(current, candidate, SUBSCRIBER.numeric_features)
+
+
 def approx_quantile_psi(spark: SparkSession, folder: str) -> DataFrame:
     """Each numeric feature's drift in bins cut at the current snapshot's deciles."""
     tables = Tables(spark, folder)

@@ -102,6 +102,19 @@ def _numeric_drift(feature: str) -> str:
 
 NUMERIC_FEATURE_DRIFT = " UNION ALL ".join(map(_numeric_drift, NUMERIC))
 
+NUMERIC_FEATURE_DISTANCES = stacked(
+    f"""SELECT '@' AS feature, coalesce(sum(a), 0)::BIGINT AS baseline_rows,
+        coalesce(sum(b), 0)::BIGINT AS candidate_rows, max(gap) AS ks_distance, sum(gap * width) AS wasserstein_distance
+    FROM (SELECT a, b, coalesce(lead(x) OVER up - x, 0) AS width,
+            abs(sum(a) OVER up / nullif(sum(a) OVER (), 0) - sum(b) OVER up / nullif(sum(b) OVER (), 0)) AS gap
+        FROM (SELECT x, count(*) FILTER (side = 0) AS a, count(*) FILTER (side = 1) AS b
+            FROM (SELECT {number("@")} AS x, 0 AS side FROM subscribers_current
+                UNION ALL SELECT {number("@")}, 1 FROM subscribers_candidate)
+            WHERE x IS NOT NULL GROUP BY x)
+        WINDOW up AS (ORDER BY x))""",
+    NUMERIC,
+)
+
 CATEGORY_DRIFT = stacked(
     f"""SELECT '@' AS feature, count(*) AS categories, sum((p - q) * ln(p / q)) AS psi,
         coalesce(psi > 0.1, false) AS drifted

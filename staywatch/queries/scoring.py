@@ -63,3 +63,8 @@ def score_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The three features that raise each predicted churner's score the most."""
     tables = Tables(spark, folder)
     return retention.churn_reasons(tables.snapshot("candidate"), tables.latest_model())
+
+
+def survival_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of customers who stay beyond each month of tenure, for every kind of contract."""
+    return retention.survival_curves(Tables(spark, folder).snapshot("current"))

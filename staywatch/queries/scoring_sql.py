@@ -1,6 +1,6 @@
 """The results of :mod:`staywatch.queries.scoring` in plain DuckDB SQL."""
 
-from staywatch.queries.shared_sql import COMPLETE, FEATURES, USABLE, last_per_customer, scored, stacked
+from staywatch.queries.shared_sql import COMPLETE, FEATURES, LABELLED, USABLE, last_per_customer, scored, stacked
 
 _PREVIOUS_MODEL = "(SELECT * FROM model_versions ORDER BY model_version DESC LIMIT 1 OFFSET 1)"
 _REMAINING = scored(last_per_customer("subscribers_candidate"), f"{COMPLETE} AND churn IS DISTINCT FROM 'Yes'")
@@ -48,3 +48,9 @@ CHURN_REASONS = f"""
     SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY contribution DESC, place))::INTEGER AS reason_no,
         feature, contribution
     FROM ({stacked(_CONTRIBUTION, FEATURES)}) WHERE prediction = 'Yes' QUALIFY reason_no <= 3"""
+
+SURVIVAL_CURVES = f"""
+    SELECT *, product(1 - leavers / at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS survival
+    FROM (SELECT contract, tenure, (sum(count(*)) OVER (PARTITION BY contract ORDER BY tenure DESC))::BIGINT AS at_risk,
+            count(*) FILTER (churn = 'Yes') AS leavers
+        FROM {last_per_customer("subscribers_current")} WHERE {LABELLED} AND tenure >= 0 GROUP BY contract, tenure)"""

@@ -14,6 +14,7 @@ from staywatch.functions import psi
 from staywatch.functions.literals import array_literal
 from staywatch.functions.numbers import amount, whole_amount
 from staywatch.layout import SUBSCRIBER, RecordLayout
+from staywatch.operators.distances import sample_distances
 from staywatch.operators.encoding import Encoder
 from staywatch.operators.lookup import for_every
 from staywatch.operators.metrics import roc_auc
@@ -43,6 +44,17 @@ def numeric_psi(baseline: DataFrame, candidate: DataFrame, layout: RecordLayout
     return listed.fillna({"drifted": False})
 
 
+def numeric_distances(baseline: DataFrame, candidate: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The exact Kolmogorov-Smirnov and Wasserstein distances of each numeric feature. Missing numbers are skipped."""
+
+    def cells(snapshot: DataFrame) -> DataFrame:
+        numbers = snapshot.withColumns({name: amount(snapshot, name) for name in features})
+        return numbers.unpivot([], list(features), "feature", "value")
+
+    figures = sample_distances(cells(baseline), cells(candidate), "value", ["feature"])
+    return for_every(_feature_list(baseline, features), figures, ["feature"], ["baseline_rows", "candidate_rows"])
+
+
 def quantile_psi(
     baseline: DataFrame,
     candidate: DataFrame,

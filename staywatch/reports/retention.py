@@ -1,4 +1,4 @@
-"""Scores put to use: whom to call, why, and how much revenue is at stake."""
+"""What a retention team asks: whom to call, why, how much revenue is at stake, and how long customers stay."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.literals import array_literal
-from staywatch.operators.ordering import with_position
+from staywatch.layout import SUBSCRIBER, RecordLayout
+from staywatch.operators.ordering import running_totals, with_position
 from staywatch.operators.scoring import ChurnModel
 from staywatch.operators.selection import latest_per_customer, top_per_group
 from staywatch.sources.scratch import materialize
@@ -77,3 +78,25 @@ def churn_reasons(snapshot: DataFrame, model: ChurnModel, count: int = 3) -> Dat
         F.get(array_literal(layout.features, "string"), -F.col("reason.precedence")).alias("feature"),
         "reason.contribution",
     )
+
+
+def survival_curves(
+    snapshot: DataFrame, segment: str = "contract", age: str = "tenure", layout: RecordLayout = SUBSCRIBER
+) -> DataFrame:
+    """Per segment and ``age``: the customers ``at_risk``, the ``leavers``, and the share that stays beyond it.
+
+    ``survival`` is the Kaplan-Meier estimate, in which those who have not left count for as long as they
+    were observed. A customer counts by their last record, if that is labelled and has an age of 0 or more.
+    """
+    known_age = F.when(layout.is_labelled() & (F.col(age) >= 0), F.col(age)).alias(age)
+    records = snapshot.select(layout.key, layout.identifier, segment, known_age, layout.is_churner().alias("churned"))
+    customers = latest_per_customer(records, layout).where(F.isnotnull(age))
+    steps = customers.groupBy(segment, age).agg(F.count("*").alias("customers"), F.count_if("churned").alias("leavers"))
+    at_risk = running_totals(steps, [segment], [F.desc(age)], ["customers"]).withColumnRenamed(
+        "running_customers", "at_risk"
+    )
+    # A running product is a running sum of logarithms. Only at a segment's last age can everybody leave.
+    staying = 1 - F.col("leavers") / F.col("at_risk")
+    curves = running_totals(at_risk.withColumn("log", F.zeroifnull(F.ln(staying))), [segment], [age], ["log"])
+    survival = F.when(staying > 0, F.exp("running_log")).otherwise(0.0)
+    return curves.select(segment, age, "at_risk", "leavers", survival.alias("survival"))

@@ -49,6 +49,7 @@ QUERY_SQL = {
     scoring.top_risk_by_market: scoring_sql.CALL_LISTS,
     scoring.revenue_at_risk: scoring_sql.REVENUE_AT_RISK,
     scoring.score_reasons: scoring_sql.CHURN_REASONS,
+    scoring.survival_by_contract: scoring_sql.SURVIVAL_CURVES,
     evaluation.training_metrics: evaluation_sql.TRAINING_METRICS,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.roc_pr_curve: evaluation_sql.CURVE_POINTS,
@@ -69,6 +70,7 @@ QUERY_SQL = {
     drift.request_psi_by_caller: drift_sql.CALLER_DRIFT,
     drift.psi_saved_versus_refit: drift_sql.SAVED_AND_REFITTED_DRIFT,
     drift.numeric_feature_psi: drift_sql.NUMERIC_FEATURE_DRIFT,
+    drift.numeric_feature_distances: drift_sql.NUMERIC_FEATURE_DISTANCES,
     drift.category_feature_psi: drift_sql.CATEGORY_DRIFT,
     drift.margin_shift_by_feature: drift_sql.MARGIN_SHIFTS,
     drift.drift_sensitivity_sweep: drift_sql.GATE_SENSITIVITY,
