@@ -15,20 +15,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.arrays import expand_ranges, merge_ranges, offsets_of, owners
-from staywatch.llm.batches import Columns, annotate
+from staywatch.llm.batches import Columns, annotate, spare_name
 from staywatch.llm.blocks import in_blocks
 from staywatch.llm.fm_index import FmIndex
+from staywatch.llm.joins import join_to_texts
 from staywatch.llm.words import FOLDED_BY_PUNCTUATION, Words
+from staywatch.operators.lookup import union_all
 from staywatch.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 * 2**20
 BENCHMARK_BLOCK_BYTES = 8 * 2**20
-SPANS_TYPE = "array<struct<start: bigint, stop: bigint>>"
+HIT_TYPES = {"spans": "array<struct<start: bigint, stop: bigint>>", "item_ids": "array<string>"}
 # Symbols of the index: the end of a document, a word that the shard lacks, and its first real word.
 DOCUMENT_END, ABSENT, FIRST_WORD = 1, 2, 3
 
@@ -42,15 +44,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
 
     Null texts have no words. Repeated documents are judged alike, and repeated items count once. An
     item without an id marks words but is not listed. A benchmark beyond ``BENCHMARK_BLOCK_BYTES`` is
-    searched in blocks, with a pass over the corpus for each.
+    searched in blocks. Each takes a pass over the corpus, of which only the hits are stored.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull())
-    found = docs.withColumns({"spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")})
-    schema = f"n_words bigint, spans {SPANS_TYPE}, item_ids array<string>"
-    for number, block in enumerate(in_blocks(items, F.octet_length("text") + 1, BENCHMARK_BLOCK_BYTES)):
-        search = BenchmarkWindows.of(block, window_words).add_hits
-        so_far = materialize(found) if number else found
-        found = annotate(so_far, search, schema, ("text", "spans", "item_ids"), SHARD_BYTES)
+    blocks = in_blocks(items, F.octet_length("text") + 1, BENCHMARK_BLOCK_BYTES)
+    searches = (BenchmarkWindows.of(block, window_words) for block in blocks)
+    final = next(searches)
+    earlier = [materialize(_hits_by_content(docs, windows)) for windows in searches]
+    found = _search(_with_hits(docs, union_all(earlier)) if earlier else docs.withColumns(_no_hits()), final)
     covered = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
     return found.withColumn("n_hit", covered)
 
@@ -66,6 +67,35 @@ def cut_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_
     return annotate(find_leaks(docs, benchmark, window_words), _cut_spans, "text string", ("text", "spans"))
 
 
+def _search(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
+    """Count each text's words, and add a block's hits to the ``spans`` and ``item_ids`` that it has."""
+    schema = ", ".join(["n_words bigint", *(f"{name} {kind}" for name, kind in HIT_TYPES.items())])
+    return annotate(docs, windows.add_hits, schema, ("text", *HIT_TYPES), SHARD_BYTES)
+
+
+def _hits_by_content(docs: DataFrame, windows: BenchmarkWindows) -> DataFrame:
+    """One block's hits, once for each distinct text that has any."""
+    found = _search(docs.select("text").withColumns(_no_hits()), windows)
+    return found.where(F.size("spans") > 0).select(_content().alias("content"), *HIT_TYPES).distinct()
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give each row the hits of its text. ``hits`` has at most one row for each text and block."""
+    content = spare_name()
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in HIT_TYPES)
+    by_text = hits.groupBy(F.col("content").alias(content)).agg(*gathered)
+    joined = join_to_texts(docs.drop(*HIT_TYPES).withColumn(content, _content()), by_text, [content], "left")
+    return joined.withColumns({name: F.coalesce(name, empty) for name, empty in _no_hits().items()}).drop(content)
+
+
+def _no_hits() -> dict[str, Column]:
+    return {name: F.array().cast(kind) for name, kind in HIT_TYPES.items()}
+
+
+def _content() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 @dataclass(frozen=True)
 class BenchmarkWindows:
     """The windows of a block of items: window ``w`` is ``words[starts[w]:stops[w]]``, of item ``items[w]``."""
@@ -84,7 +114,7 @@ class BenchmarkWindows:
         return cls(block["item_id"].to_pylist(), *words.vocabulary(), starts, stops, owners(offsets))
 
     def add_hits(self, texts: pa.Array, known_spans: pa.Array, known_items: pa.Array) -> Columns:
-        """Index one shard, and add this block's hits to those of earlier blocks."""
+        """Index one shard, and merge this block's hits with those of earlier blocks."""
         words = Words.split(texts, FOLDED_BY_PUNCTUATION)
         vocabulary, numbers = words.vocabulary()
         index = FmIndex(np.insert(numbers + FIRST_WORD, words.bounds[1:], DOCUMENT_END))
@@ -93,7 +123,7 @@ class BenchmarkWindows:
 
         spans, item_ids = known_spans.to_pylist(), known_items.to_pylist()
         first_hits = np.searchsorted(starts, text_starts)
-        for text in np.flatnonzero(np.diff(first_hits)):
+        for text in np.flatnonzero(np.diff(first_hits) + known_spans.value_lengths().to_numpy()):
             hits = slice(first_hits[text], first_hits[text + 1])
             spans[text] = _with_spans(spans[text], starts[hits] - text_starts[text], stops[hits] - text_starts[text])
             listed = set(item_ids[text]).union(*(items_of_phrase[phrase] for phrase in np.unique(phrases[hits])))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,6 +9,7 @@ from staywatch.llm import decontamination, queries
 from staywatch.llm.decontamination import cut_leaks, drop_contaminated, find_leaks
 from staywatch.llm.fm_index import FmIndex, suffix_array
 from staywatch.sources.local import local_table
+from staywatch.sources.scratch import scratch_path, scratch_scope
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns
@@ -65,6 +68,19 @@ def test_odd_texts_and_items_in_any_blocks_and_shards(spark, monkeypatch, block_
     assert_same_rows(hits(found), brute_force.leaks(rows, items))
 
 
+def test_hits_of_several_blocks_are_merged_without_storing_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 150)
+    words = prose(5, 60).split()
+    items = [(start, " ".join(words[start : start + 12])) for start in range(0, 48, 6)]
+    quoting = [(start, " ".join(words[start : start + 20])) for start in range(0, 40, 2)]
+    rows = [*quoting, *quoting[:3], *((seed, prose(seed, 5000)) for seed in range(100, 130))]
+    with scratch_scope(spark):
+        found = hits(find_leaks(documents(spark, rows), benchmark(spark, items)))
+        stored = sum(file.stat().st_size for file in Path(scratch_path(spark, "any")).parent.rglob("*.parquet"))
+    assert_same_rows(found, brute_force.leaks(rows, items))
+    assert 0 < stored < sum(len(text) for _, text in rows) / 20
+
+
 def test_spans_are_cut_and_the_rest_of_the_text_is_untouched(spark):
     docs = documents(spark, [(1, "É:  What is\n2+2? Four. what IS 2 2"), (2, " clean  text "), (3, None)])
     cut = cut_leaks(docs, benchmark(spark, [(1, "what is 2 + 2")])).select("doc_id", "text", "n_hit")
