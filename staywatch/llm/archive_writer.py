@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from staywatch.llm import warc
 from staywatch.llm.batches import Columns, map_partitions, slice_bounds
-from staywatch.operators.lookup import attach
+from staywatch.llm.joins import join_to_texts
 from staywatch.sources.folder import locate
 
 MIN_REVISIT_BYTES = 100
@@ -49,7 +49,7 @@ def write_packages(
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.length("payload")})
     holders = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("digest")
     shared = holders.agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
-    marked = attach(rows, shared.where("first_id < last_id").drop("last_id"), ["digest"])
+    marked = join_to_texts(rows, shared.where("first_id < last_id").drop("last_id"), ["digest"], "left")
     marked = marked.withColumn("is_revisit", F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False)))
 
     address = locate(spark, str(folder))[1].toUri().toASCIIString()

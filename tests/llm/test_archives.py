@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from staywatch.llm import archive_writer, queries, warc
+from staywatch.llm import archive_writer, joins, queries, warc
 from staywatch.llm.archive_reader import locate_records, read_records, resolve_revisits
 from staywatch.llm.archive_writer import write_packages
+from staywatch.llm.key_filter import BLOCK_BITS
 from staywatch.llm.zip_directory import ArchiveError, list_members
 from staywatch.sources.local import local_table
 from tests.comparison import assert_same_rows
@@ -43,6 +44,18 @@ def test_the_sample_pages_match_brute_force(spark, corpus_folder, corpus_rows):
     assert_same_rows(queries.archived_pages(spark, corpus_folder), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BLOCK_BITS // 8, 0])
+def test_revisits_are_found_when_the_repeated_payloads_outgrow_a_broadcast(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    pages = [(number, f"{number % 400 if number % 3 else 0:0100}") for number in range(600)]
+    table = local_table(spark, [(page_id, None, html) for page_id, html in pages], PAGES_SCHEMA)
+    records = resolve_revisits(read_records(locate_records(write_packages(table, tmp_path / "crawl"))))
+    described = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert_same_rows(described, brute_force.archive_records(pages))
+
+
 def test_odd_pages_and_revisits_survive_the_round_trip_in_sound_zip_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive_writer, "PACKAGE_RECORDS", 5)
     htmls = ["é" * 50, "é" * 50, "x" * 99, "x" * 99, IMITATION, IMITATION, IMITATION]
