@@ -15,6 +15,8 @@ from staywatch.sources.scratch import materialize
 MAX_CLASSES = 1000
 # A text that would fill more of the sample than this is not drawn, since it would crowd out the others.
 LONGEST_TEXT_SHARE = 1 / 16
+# Twice the wanted turns and this many more fall short of filling a sample less than once in 10^40 draws.
+SPARE_TURNS = 200
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,9 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     # A uniform draw times the size of its class is the row's expected rank in that class.
     class_size = F.coalesce(*(F.when(F.col("label") == label, size) for label, size in size_of.items()), F.lit(0))
     ranked = labelled.withColumn("turn", (F.xxhash64("doc_id") / 2.0**64 + 0.5) * class_size)
-    chosen = spark.createDataFrame(ranked.orderBy("turn", "doc_id").limit(bound.rows).toArrow())
+    # Without the cut, the task that picks the first rows would get a full list from every partition.
+    contenders = ranked.where(F.col("turn") < 2 * bound.rows + SPARE_TURNS)
+    chosen = spark.createDataFrame(contenders.orderBy("turn", "doc_id").limit(bound.rows).toArrow())
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     modest = texts.where(F.octet_length("text") <= bound.text_bytes * LONGEST_TEXT_SHARE)
     stored = materialize(modest.groupBy(*chosen.columns).agg(F.max("text").alias("text")))
