@@ -1,8 +1,8 @@
 """Finding benchmark passages in training texts with one FM-index per shard.
 
-Each task cuts its documents into shards, indexes a shard's words, searches every benchmark window
+Each task cuts its documents into shards, indexes a shard's words, searches the benchmark's windows
 backwards and locates the occurrences. Matching is on the words themselves, not on hashes, and the
-corpus is never shuffled. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
+search shuffles nothing. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
 in lower case.
 """
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.llm.arrays import expand_ranges, merge_ranges, offsets_of, owners
+from staywatch.llm.arrays import expand_ranges, merge_ranges, offsets_of, owners, starts_run
 from staywatch.llm.batches import Columns, annotate, spare_name
 from staywatch.llm.blocks import in_blocks
 from staywatch.llm.fm_index import FmIndex
@@ -139,19 +139,35 @@ class BenchmarkWindows:
         shared = np.flatnonzero(shard_places >= 0)
         symbols = np.full(len(self.vocabulary), ABSENT)
         symbols[shard_places[shared]] = shared + FIRST_WORD
-        rows = index.search(symbols[self.words], self.starts, self.stops)
+        symbols = symbols[self.words]
+        windows = self._possible(index, symbols)
+        rows = index.search(symbols, self.starts[windows], self.stops[windows])
 
         occurring = np.flatnonzero(rows[0] < rows[1])
-        matches = np.vstack([rows, self.stops - self.starts])[:, occurring]
+        matches = np.vstack([rows, self.stops[windows] - self.starts[windows]])[:, occurring]
         (low, high, lengths), phrase_of_window = np.unique(matches, axis=1, return_inverse=True)
         items_of_phrase = [set() for _ in low]
-        for phrase, item in zip(phrase_of_window.ravel(), self.items[occurring]):
+        for phrase, item in zip(phrase_of_window.ravel(), self.items[windows[occurring]]):
             items_of_phrase[phrase].add(self.item_ids[item])
 
         starts, phrases = index.locate(expand_ranges(low, high)), owners(offsets_of(high - low))
         order = np.argsort(starts)
         return starts[order], (starts + lengths[phrases])[order], phrases[order], items_of_phrase
 
+    def _possible(self, index: FmIndex, symbols: np.ndarray) -> np.ndarray:
+        """The windows worth a search: those of which the shard has every word, and a stretch of half the length.
+
+        The stretches start on a grid, so neighbouring windows share one, and a single search rules them all out.
+        """
+        absent = offsets_of(symbols == ABSENT)
+        windows = np.flatnonzero(absent[self.starts] == absent[self.stops])
+        starts, lengths = self.starts[windows], self.stops[windows] - self.starts[windows]
+        halves = (lengths + 1) // 2
+        on_grid = starts + -starts % (lengths - halves + 1)
+        first = starts_run(on_grid, halves)
+        low, high = index.search(symbols, on_grid[first], (on_grid + halves)[first])
+        return windows[(low < high)[np.cumsum(first) - 1]]
+
 
 def _with_spans(known: list[dict], starts: np.ndarray, stops: np.ndarray) -> list[dict]:
     earlier = np.array([(span["start"], span["stop"]) for span in known], np.int64).reshape(-1, 2)

@@ -1,12 +1,13 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staywatch.llm import decontamination, queries
-from staywatch.llm.decontamination import cut_leaks, drop_contaminated, find_leaks
+from staywatch.llm.decontamination import BenchmarkWindows, cut_leaks, drop_contaminated, find_leaks
 from staywatch.llm.fm_index import FmIndex, suffix_array
 from staywatch.sources.local import local_table
 from staywatch.sources.scratch import scratch_path, scratch_scope
@@ -15,6 +16,7 @@ from tests.llm import brute_force
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns
 
 SYMBOLS = st.lists(st.integers(1, 4), max_size=80)
+TEXTS = st.lists(st.text("aaabbc", max_size=25).map(" ".join), min_size=1, max_size=4)
 
 
 def benchmark(spark, items):
@@ -42,6 +44,17 @@ def test_the_index_locates_every_occurrence(symbols, phrase):
     assert sorted(index.locate(np.arange(low, high))) == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(TEXTS, TEXTS, st.integers(1, 10))
+def test_no_window_that_occurs_is_ruled_out(texts, items, window_words):
+    block = pa.table({"item_id": [str(number) for number in range(len(items))], "text": items})
+    none = pa.array([[]] * len(texts))
+    sizes, spans, item_ids = BenchmarkWindows.of(block, window_words).add_hits(pa.array(texts), none, none)
+    covered = [[at for span in own for at in range(span["start"], span["stop"])] for own in spans]
+    expected = brute_force.leaks(list(enumerate(texts)), list(enumerate(items)), window_words)
+    assert list(zip(range(len(texts)), sizes, covered, item_ids)) == expected
+
+
 def test_overlap_of_the_sample_corpus_matches_brute_force(spark, corpus_folder, corpus_rows):
     found = brute_force.leaks(corpus_rows("documents", "doc_id", "text"), corpus_rows("benchmark", "item_id", "text"))
     expected = [(i, n, len(hit), len(ids), brute_force.sha256(",".join(ids)), bool(hit)) for i, n, hit, ids in found]
