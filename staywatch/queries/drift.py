@@ -14,7 +14,7 @@ from staywatch.operators.stability import column_totals, compare_bins
 from staywatch.plans.monitoring import SUMMARY_SCHEMA, check_candidate, check_splits, initialise, record_check
 from staywatch.plans.preparation import write_splits
 from staywatch.queries.workspace import new_store
-from staywatch.reports import feature_drift, robustness, score_drift
+from staywatch.reports import feature_drift, label_drift, robustness, score_drift
 from staywatch.session import together
 from staywatch.sources.local import local_table
 from staywatch.sources.scratch import scratch_path
@@ -104,6 +104,18 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return score_drift.score_quantiles_by_day(tables.requests(), tables.latest_model())
 
 
+def accuracy_shortfall_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered days' accuracy against what the latest model's probabilities promise for them."""
+    tables = Tables(spark, folder)
+    return label_drift.accuracy_shortfall(tables.feed(), tables.latest_model())
+
+
+def churn_shift_by_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the candidate's changed churn rate is a new mix of customers, and how much new behaviour."""
+    tables = Tables(spark, folder)
+    return label_drift.churn_shift(tables.snapshot("current"), tables.snapshot("candidate"))
+
+
 def numeric_feature_psi(spark: SparkSession, folder: str) -> DataFrame:
     """The stability index of each numeric feature between the current snapshot and the candidate."""
     tables = Tables(spark, folder)

@@ -7,9 +7,12 @@ from staywatch.queries.shared_sql import (
     COMPLETE,
     DISTINCT_FEED,
     FEATURES,
+    LABELLED,
     LATEST_MODEL,
     NUMERIC,
     SERVED_REQUESTS,
+    TEXT,
+    USABLE,
     WHOLE_TOTAL,
     draw,
     number,
@@ -152,3 +155,30 @@ _PRICES = "SELECT 0, o_totalprice FROM orders WHERE isfinite(o_totalprice) AND o
 ORDER_VALUE_BINS = f"""
     SELECT bin_no, {_BIN_FIGURES} FROM {psi_bins(f"{_PRICES} < '1998-01-01'", f"{_PRICES} >= '1998-01-01'")}
     WHERE psi_term IS NOT NULL"""
+
+DAILY_ACCURACY_SHORTFALL = f"""
+    WITH judged AS (
+        SELECT feed_date, (prediction = churn)::INTEGER AS correct,
+            CASE prediction WHEN 'Yes' THEN 1 - p_stay ELSE p_stay END AS promised FROM {scored(DISTINCT_FEED, USABLE)})
+    SELECT feed_date, count(*) AS row_count, avg(promised) AS expected_accuracy, avg(correct) AS accuracy,
+        (sum(correct) - sum(promised)) / nullif(sqrt(sum(promised * (1 - promised))), 0) AS z_score,
+        coalesce(z_score < -3, false) AS degraded
+    FROM judged GROUP BY feed_date"""
+
+
+def _churn_by_value(table: str) -> str:
+    return f"""(SELECT @ AS category, count(*) / sum(count(*)) OVER () AS weight, avg((churn = 'Yes')::INTEGER) AS rate
+        FROM {table} WHERE {LABELLED} GROUP BY @)"""
+
+
+_CHURN_SHIFT = f"""
+    SELECT '@' AS feature, sum(a.weight * a.rate) AS baseline_rate, sum(b.weight * b.rate) AS candidate_rate,
+        CASE WHEN candidate_rate - baseline_rate IS NOT NULL
+            THEN coalesce(sum((a.weight + b.weight) / 2 * (b.rate - a.rate)), 0) END AS rate_effect
+    FROM {_churn_by_value("subscribers_current")} a
+    FULL JOIN {_churn_by_value("subscribers_candidate")} b ON a.category IS NOT DISTINCT FROM b.category
+    HAVING count(*) > 0"""
+
+CHURN_SHIFTS = f"""
+    SELECT * EXCLUDE (rate_effect), candidate_rate - baseline_rate - rate_effect AS mix_effect, rate_effect
+    FROM ({stacked(_CHURN_SHIFT, TEXT)})"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from staywatch.layout import SUBSCRIBER
 from staywatch.operators.metrics import classification_metrics, curve_points
-from staywatch.operators.split import TRAIN, exact_split
+from staywatch.operators.panel import ModelPanel
+from staywatch.operators.split import TEST, TRAIN, exact_split
 from staywatch.plans.run_curves import RunCurves
 from staywatch.plans.training import backfill_metrics
 from staywatch.queries.workspace import new_store
@@ -66,6 +67,20 @@ def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     return model_quality.rank_versions(tables.snapshot("candidate"), tables.panel())
 
 
+def version_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which earlier versions beat the latest on the candidate, or lose to it, by more than chance."""
+    tables = Tables(spark, folder)
+    return model_quality.challenge(tables.snapshot("candidate"), tables.latest_model(), ModelPanel(tables.models[:-1]))
+
+
+def split_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """The current test rows whose customer is in the training rows too, and the latest model's accuracy on them."""
+    tables = Tables(spark, folder)
+    records = tables.snapshot("current")
+    split = exact_split(records, SUBSCRIBER.key)
+    return model_quality.split_leakage(split.side(records, TRAIN), split.side(records, TEST), tables.latest_model())
+
+
 def accuracy_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The latest model's accuracy and churn recall for every text value of the candidate."""
     tables = Tables(spark, folder)

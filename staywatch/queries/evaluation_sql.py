@@ -85,6 +85,20 @@ VERSION_RANKING = f"""
         (row_number() OVER (ORDER BY correct_rows DESC, model_version DESC))::INTEGER AS accuracy_rank
     FROM counts LEFT JOIN {auc("judged", "model_version")} USING (model_version)"""
 
+VERSIONS_AGAINST_LATEST = f"""
+    SELECT a.model_version, count(*) AS row_count,
+        count(*) FILTER (a.prediction = a.churn AND b.prediction <> a.churn) AS wins,
+        count(*) FILTER (a.prediction <> a.churn AND b.prediction = a.churn) AS losses,
+        (wins - losses) / row_count AS accuracy_gain, (wins - losses) / nullif(sqrt(wins + losses), 0) AS z_score,
+        CASE WHEN z_score > 2.576 THEN 'better' WHEN z_score < -2.576 THEN 'worse' ELSE 'alike' END AS outcome
+    FROM {_CANDIDATE_BY_VERSION} a JOIN {_CANDIDATE} b USING (row_id)
+    WHERE a.model_version < b.model_version GROUP BY a.model_version"""
+
+SPLIT_LEAKAGE = f"""
+    SELECT coalesce(customer_id IN (SELECT customer_id FROM {_TRAINING}), false) AS seen_in_training,
+        count(DISTINCT customer_id) AS customers, count(*) AS test_rows, avg((prediction = churn)::INTEGER) AS accuracy
+    FROM {scored(with_split("subscribers_current"), f"split = 'test' AND {USABLE}")} GROUP BY 1"""
+
 _SEGMENTS = """
     SELECT '@' AS feature, @ AS category, count(*) AS row_count, count(*) FILTER (churn = 'Yes') AS churners,
         count(*) FILTER (prediction = 'Yes') AS predicted_churners, avg((prediction = churn)::INTEGER) AS accuracy,

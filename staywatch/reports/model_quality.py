@@ -17,6 +17,9 @@ from staywatch.operators.scoring import ChurnModel, predicted_label
 from staywatch.operators.selection import latest_per_key
 from staywatch.sources.local import local_table
 
+# Two equally good models are this many standard deviations apart in one comparison out of a hundred.
+SIGNIFICANT_DEVIATIONS = 2.576
+
 
 def confusion_matrix(records: DataFrame, model: ChurnModel) -> DataFrame:
     """True against predicted classes, all four cells, with each cell's share of its true class."""
@@ -76,6 +79,51 @@ def rank_versions(records: DataFrame, panel: ModelPanel) -> DataFrame:
     return local_table(records.sparkSession, rows, f"{schema}, accuracy double, roc_auc double, accuracy_rank int")
 
 
+def challenge(
+    records: DataFrame, champion: ChurnModel, challengers: ModelPanel, deviations: float = SIGNIFICANT_DEVIATIONS
+) -> DataFrame:
+    """Whether each challenger is ``better`` or ``worse`` than the champion by more than chance, or ``alike``.
+
+    This is McNemar's test. Only the records that just one of the two gets right are evidence: the
+    challenger's ``wins`` and ``losses``. Without usable records there are no rows.
+    """
+    scored = challengers.score_usable(champion.with_margin(records, "rival"), keep=["rival"])
+    counts = scored.groupBy("model_version").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_correct() & ~is_correct("rival")).alias("wins"),
+        F.count_if(~is_correct() & is_correct("rival")).alias("losses"),
+    )
+    lead = F.col("wins") - F.col("losses")
+    z_score = ratio(lead, F.sqrt(F.col("wins") + F.col("losses")))
+    outcome = F.when(z_score > deviations, "better").when(z_score < -deviations, "worse").otherwise("alike")
+    return counts.withColumns({"accuracy_gain": ratio(lead, "row_count"), "z_score": z_score, "outcome": outcome})
+
+
+def split_leakage(training: DataFrame, test: DataFrame, model: ChurnModel) -> DataFrame:
+    """Test accuracy apart for the customers who also have a training record, which may flatter it, and the others.
+
+    Only usable records count. Those without an identifier are no customer, and are never taken as seen.
+    """
+    customer = model.layout.identifier
+    trained = training.where(model.layout.is_usable()).select(customer, F.isnotnull(customer).alias("trained"))
+    tested = model.score_usable(test).select(customer, F.lit(False).alias("trained"), is_correct().alias("correct"))
+    customers = (
+        trained.unionByName(tested, allowMissingColumns=True)
+        .groupBy(customer)
+        .agg(
+            F.bool_or("trained").alias("seen_in_training"),
+            F.count("correct").alias("test_rows"),
+            F.count_if("correct").alias("correct_rows"),
+        )
+        .where(F.col("test_rows") > 0)
+    )
+    return customers.groupBy("seen_in_training").agg(
+        F.count(customer).alias("customers"),
+        F.sum("test_rows").alias("test_rows"),
+        ratio(F.sum("correct_rows"), F.sum("test_rows")).alias("accuracy"),
+    )
+
+
 def best_thresholds(records: DataFrame, panel: ModelPanel) -> DataFrame:
     """For each version, the margin cut-off with the best F1 for churn, beside the F1 of the cut-off in use."""
     return best_f1_thresholds(panel.score_usable(records), ["model_version"])

@@ -56,6 +56,8 @@ QUERY_SQL = {
     evaluation.log_run_curves: evaluation_sql.CURVE_SUMMARIES,
     evaluation.log_run_metrics: evaluation_sql.LOGGED_METRICS,
     evaluation.compare_model_versions: evaluation_sql.VERSION_RANKING,
+    evaluation.version_significance: evaluation_sql.VERSIONS_AGAINST_LATEST,
+    evaluation.split_leakage: evaluation_sql.SPLIT_LEAKAGE,
     evaluation.accuracy_by_segment: evaluation_sql.SEGMENT_ACCURACY,
     evaluation.served_accuracy: evaluation_sql.SERVED_ACCURACY,
     evaluation.calibration_table: evaluation_sql.CALIBRATION_BANDS,
@@ -73,6 +75,8 @@ QUERY_SQL = {
     drift.numeric_feature_distances: drift_sql.NUMERIC_FEATURE_DISTANCES,
     drift.category_feature_psi: drift_sql.CATEGORY_DRIFT,
     drift.margin_shift_by_feature: drift_sql.MARGIN_SHIFTS,
+    drift.accuracy_shortfall_by_day: drift_sql.DAILY_ACCURACY_SHORTFALL,
+    drift.churn_shift_by_feature: drift_sql.CHURN_SHIFTS,
     drift.drift_sensitivity_sweep: drift_sql.GATE_SENSITIVITY,
     drift.order_value_psi: drift_sql.ORDER_VALUE_BINS,
     streams.serve_requests: streams_sql.ANSWERS,

@@ -23,6 +23,7 @@ def tables_with_versions(folder, versions):
         (scoring.prediction_flips, [7]),
         (scoring.prediction_flips, []),
         (evaluation.compare_model_versions, []),
+        (evaluation.version_significance, [7]),
         (streams.serve_requests_refresh, []),
     ],
 )
@@ -31,6 +32,7 @@ def test_results_match_their_sql(spark, tmp_path, query, versions):
     assert_matches_sql(query(spark, folder), QUERY_SQL[query], folder)
 
 
-def test_scoring_without_a_model_fails_clearly(spark, tmp_path):
+@pytest.mark.parametrize("query", [scoring.score_batch, evaluation.version_significance])
+def test_scoring_without_a_model_fails_clearly(spark, tmp_path, query):
     with pytest.raises(StoreError, match="holds no model"):
-        scoring.score_batch(spark, tables_with_versions(tmp_path, []))
+        query(spark, tables_with_versions(tmp_path, []))
