@@ -47,6 +47,15 @@ def test_odd_rows_match_brute_force(spark, ledger, monkeypatch, broadcast_bytes)
     assert_same_rows(findings(scanned), [(doc_id, brute_force.base_secrets(text)) for doc_id, text in rows])
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_measured_and_redacted(spark, ledger):
+    too_short = "password = 'made-up-val'"
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}"'), (2, too_short), (3, "passwd:made-up-vals")])
+    expected = [(1, [("assign", 2, 27), ("hex", 11, 27)]), (2, []), (3, [("assign", 0, 19)])]
+    assert sorted(findings(ledger.scan(docs))) == expected
+    redacted = ledger.redact(docs, marker="#").select("doc_id", "text")
+    assert_same_rows(redacted, [(1, '😀 Token = "#"'), (2, too_short), (3, "passwd:#")])
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scan(rows, rules):
         ledger = SecretLedger(spark, tmp_path / "ledger", rules)
