@@ -76,29 +76,35 @@ class Perturber:
     def columns(self) -> list[str]:
         return [*self._categories, *self._whole, *self._means]
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, in_key_order: bool = False) -> DataFrame:
         """The same rows and columns, disturbed. Fractional columns come out as doubles.
 
         Where a column has too many values to broadcast, only the rows selected in it are shuffled to them.
+        With ``in_key_order`` the result is sorted by the key. Redrawing makes a rare long text as frequent as
+        any other, so the rows are shuffled into their ranges before the other columns are disturbed.
         """
         joined = [name for name, known in self._categories.items() if known.needs_shuffle]
-        if not joined:
-            return self._disturb(rows)
-        is_selected = reduce(or_, (self._draws.happens(f"{name}|gate", self._settings.chance) for name in joined))
-        is_selected = is_selected.eqNullSafe(True)
-        return self._disturb(rows.where(is_selected)).unionByName(self._disturb(rows.where(~is_selected), joined))
-
-    def _disturb(self, rows: DataFrame, unselected: Sequence[str] = ()) -> DataFrame:
+        others = [name for name in self.columns if name not in joined]
+        if joined:
+            is_selected = reduce(or_, (self._draws.happens(f"{name}|gate", self._settings.chance) for name in joined))
+            is_selected = is_selected.eqNullSafe(True)
+            rows = self._disturb(rows.where(is_selected), joined).unionByName(rows.where(~is_selected))
+        if not in_key_order:
+            return self._disturb(rows, others)
+        return self._disturb(rows.repartitionByRange(self._draws.key), others).sortWithinPartitions(self._draws.key)
+
+    def _disturb(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         order = rows.columns
-        numbers = {name: amount(rows, name) for name in [*self._means, *self._whole]}
-        rows = rows.withColumns({**numbers, "_draws": self._cell_draws()})
+        fractional, whole = ([name for name in names if name in columns] for names in (self._means, self._whole))
+        numbers = {name: amount(rows, name) for name in [*fractional, *whole]}
+        rows = rows.withColumns({**numbers, "_draws": self._cell_draws(columns)})
         # What each selected cell is to become is worked out first, so that the generated code states it only once.
-        proposals = {name: self._proposal(name, F.get("_draws", place)) for place, name in enumerate(self.columns)}
+        proposals = {name: self._proposal(name, F.get("_draws", place)) for place, name in enumerate(columns)}
         rows = rows.withColumns({f"_proposed_{name}": proposal for name, proposal in proposals.items()})
-        disturbed = {name: F.coalesce(to_cents(F.col(f"_proposed_{name}")), name) for name in self._means}
-        disturbed |= {name: F.coalesce(f"_proposed_{name}", F.col(name).try_cast("int")) for name in self._whole}
+        disturbed = {name: F.coalesce(to_cents(F.col(f"_proposed_{name}")), name) for name in fractional}
+        disturbed |= {name: F.coalesce(f"_proposed_{name}", F.col(name).try_cast("int")) for name in whole}
         for name, known in self._categories.items():
-            if name in unselected:
+            if name not in columns:
                 continue
             # Unselected cells get codes that stand for nothing; as nulls they would be one hot key in a join.
             no_code = -F.pmod(F.xxhash64(self._draws.key), F.lit(_LARGEST_INT))
@@ -116,11 +122,11 @@ class Perturber:
         moved = F.col(name) + unit * FRACTIONAL_SCALE * F.lit(self._means[name])
         return F.when(draw.isNotNull(), F.greatest(moved, F.lit(0.0)))
 
-    def _cell_draws(self) -> Column:
+    def _cell_draws(self, columns: Sequence[str]) -> Column:
         """An array with one entry per disturbed column: the cell's uniform draw, or null if it is not selected."""
         cells = [
             {"gate": f"{name}|gate", "use": f"{name}|{'choice' if name in self._categories else 'noise'}"}
-            for name in self.columns
+            for name in columns
         ]
         draws, chance = self._draws, self._settings.chance
         return F.transform(
@@ -129,6 +135,8 @@ class Perturber:
         )
 
 
-def perturb(rows: DataFrame, key: str, perturbation: Perturbation = Perturbation()) -> DataFrame:
+def perturb(
+    rows: DataFrame, key: str, perturbation: Perturbation = Perturbation(), in_key_order: bool = False
+) -> DataFrame:
     """A disturbed copy of ``rows``, with noise and choices taken from the table itself."""
-    return Perturber(rows, key, perturbation).apply(rows)
+    return Perturber(rows, key, perturbation).apply(rows, in_key_order)

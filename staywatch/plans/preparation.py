@@ -88,11 +88,10 @@ def write_perturbed(
     """
     ensure_apart(spark, target, source)
     records, layout = read_snapshot(spark, source, layout, **roles)
-    disturbed = perturb(records, layout.key, perturbation)
+    disturbed = perturb(records, layout.key, perturbation, in_key_order=as_csv)
     if not as_csv:
         return replace_table(disturbed, target)
-    disturbed = materialize(disturbed)
-    write_csv(disturbed.orderBy(layout.key).drop(layout.key), target)
+    write_csv(disturbed.drop(layout.key), target)
     return disturbed
 
 

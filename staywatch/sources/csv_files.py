@@ -15,10 +15,11 @@ from staywatch.errors import LayoutError
 from staywatch.functions.csv_text import DIALECT, MISSING_MARKS, WIDENING_TYPES, split_fields, type_width
 from staywatch.layout import SUBSCRIBER, RecordLayout
 from staywatch.operators.export_lines import infer_types, is_data_line, malformed_lines, staged_records
+from staywatch.operators.id_set import IS_MEMBER, IdSet
 from staywatch.operators.lookup import attach
 from staywatch.operators.ordering import running_totals
 from staywatch.sources.folder import Folder
-from staywatch.sources.scratch import materialize
+from staywatch.sources.scratch import materialize, pin_scan
 
 # A quoted value that seems to run over more lines than this is taken for a stray quote, and stops the job.
 LONGEST_RECORD_LINES = 100_000
@@ -89,10 +90,11 @@ def read_export_lines(spark: SparkSession, path: str, multi_line: bool = False)
 
     With ``multi_line``, a record whose quoted values hold line breaks becomes one row, numbered as its
     first line. That trusts every quote, so it is for sound files; otherwise each line stands alone.
+    Sound files are read in place, so they must stay as they are while the result is used.
     """
     if not multi_line:
         return number_lines(with_origin(spark.read.text(str(path))))
-    records = join_quoted_lines(number_lines(with_origin(spark.read.text(str(path), lineSep="\n"))))
+    records = join_quoted_lines(number_lines(with_origin(spark.read.text(str(path), lineSep="\n")), in_place=True))
     return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
@@ -111,12 +113,14 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     )
     too_long = F.raise_error(f"a quoted value runs over {LONGEST_RECORD_LINES} lines; read the files line by line")
     line_ids = F.when(F.col("last_id") - F.col("first_id") < LONGEST_RECORD_LINES, F.sequence("first_id", "last_id"))
-    members = spans.select("first_id", F.explode(line_ids.otherwise(too_long)).alias("line_id"))
-    marked = attach(lines, members, ["line_id"])
+    members = materialize(spans.select("first_id", F.explode(line_ids.otherwise(too_long)).alias("line_id")))
+    if members.isEmpty():
+        return lines
+    marked = IdSet(members, "line_id").locate(lines, "line_id")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    parts = marked.where(F.isnotnull("first_id")).groupBy("first_id", "file_name")
+    parts = marked.where(F.col(IS_MEMBER)).join(members, "line_id").groupBy("first_id", "file_name")
     joined = materialize(parts.agg(F.min("line_no"), F.array_join(in_order, "\n")).toDF(*lines.columns))
-    return marked.where(F.isnull("first_id")).drop("first_id").unionByName(joined)
+    return marked.where(~F.col(IS_MEMBER)).select(*lines.columns).unionByName(joined)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -124,13 +128,21 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.select(*(f"_metadata.{name}" for name in (*_SPLIT, "file_name")), F.col("value").alias("line_text"))
 
 
-def number_lines(texts: DataFrame) -> DataFrame:
+def number_lines(texts: DataFrame, in_place: bool = False) -> DataFrame:
     """Number the lines that :func:`with_origin` gave, within their files and overall.
 
     Ids follow the order of the files' paths, so they do not depend on how Spark splits the files.
-    Lines are counted per split, and only those counts are put in order.
+    Lines are counted per split, and only those counts are put in order. The result reads a copy of
+    the lines or, with ``in_place``, the files themselves.
     """
-    lines = materialize(texts.withColumn("read_no", F.monotonically_increasing_id()))
+    lines = texts.withColumn("read_no", F.monotonically_increasing_id())
+    if in_place:
+        # As bytes, a line is not decoded and encoded again on every pass.
+        text = F.col("line_text")
+        lines = pin_scan(lines.withColumn("line_text", text.cast("binary")))
+        lines = lines.withColumn("line_text", text.cast("string"))
+    else:
+        lines = materialize(lines)
     sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
     ends = running_totals(sizes, [], _SPLIT, ["lines"]).withColumnRenamed("running_lines", "last_line_id")
     ends = ends.withColumn("last_line_no", F.sum("lines").over(Window.partitionBy("file_path").orderBy("last_line_id")))

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staywatch.errors import LayoutError
 from staywatch.functions.csv_text import MISSING_MARKS
 from staywatch.layout import SUBSCRIBER, RecordLayout
-from staywatch.operators.ordering import with_position
+from staywatch.operators.export_lines import is_data_line
+from staywatch.operators.id_set import SMALLER_MEMBERS, IdSet
 from staywatch.sources.csv_files import Export, header_names, holds_csv, read_export, read_export_lines, require_sound
+from staywatch.sources.scratch import materialize
 
 ONLY_EMPTY_FIELDS = ("",)
 
@@ -26,12 +29,14 @@ def read_snapshot(
     source: str,
     layout: RecordLayout | None = SUBSCRIBER,
     missing_marks: Sequence[str] = MISSING_MARKS,
+    single_pass: bool = False,
     **roles: str,
 ) -> Snapshot:
     """Read keyed records. Without a ``layout``, one is inferred from the source and the ``roles`` of its columns.
 
     CSV records may span lines, and fields that are ``missing_marks`` are null. Where the files have no
     key, their records are numbered from 1, taking the files in name order. A malformed one is an error.
+    Numbered records are stored, so that they are parsed only once, unless they are wanted for a ``single_pass``.
     """
     if not holds_csv(spark, source):
         records = spark.read.parquet(str(source))
@@ -39,7 +44,7 @@ def read_snapshot(
         layout.check(records, str(source))
         return Snapshot(records, layout)
     export = read_export(spark, source, layout, multi_line=True, **roles)
-    return Snapshot(_keyed_records(export, source, missing_marks), export.layout)
+    return Snapshot(_keyed_records(export, source, missing_marks, single_pass), export.layout)
 
 
 def read_records(spark: SparkSession, source: str, layout: RecordLayout) -> DataFrame:
@@ -53,9 +58,11 @@ def read_records(spark: SparkSession, source: str, layout: RecordLayout) -> Data
     return _keyed_records(Export(lines, layout, header), source, MISSING_MARKS)
 
 
-def _keyed_records(export: Export, source: str, missing_marks: Sequence[str]) -> DataFrame:
+def _keyed_records(export: Export, source: str, missing_marks: Sequence[str], single_pass: bool = False) -> DataFrame:
     require_sound(export.malformed(), source)
-    records, key = export.records(missing_marks), export.layout.key
-    if key in export.header:
-        return records
-    return with_position(records.withColumnRenamed(key, "_line_id"), ["_line_id"], key).select(*records.columns)
+    if export.layout.key in export.header:
+        return export.records(missing_marks)
+    located = IdSet(export.lines.where(is_data_line()), "line_id").locate(export.lines, "line_id")
+    renumbered = located.withColumn("line_id", F.col(SMALLER_MEMBERS) + 1)
+    records = export._replace(lines=renumbered).records(missing_marks)
+    return records if single_pass else materialize(records)
