Read sound CSV files in three passes instead of seven

Symptom: perturb_csv_files read 10,603,090 rows to return 403,206.
Evidence: Its source files and its candidate files were each scanned seven times: to count lines, find open quotes, join records that span lines, fetch headers, find malformed lines, number the records and parse them.
Fix: One pass now stores the lines that are not plain records (headers, empty lines, malformed lines, parts of records that span lines), and joining, checking and numbering read only those; plain lines also skip the carriage-return pattern. Records, numbers and errors stay the same for every job that reads such files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1494 -> 900 s, shuffle 1.25 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 13.34 -> 7.39 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5164 -> 3366 s, shuffle 10.76 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 102.39 -> 56.88 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 477 -> 477 MB; with hot keys, at 1 GB of input CPU 1050 -> 926 s, shuffle 1.22 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 7.07 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -17,11 +17,19 @@ _WORD_BITS, _BLOCK_BITS = 6, 4
 
 
 class IdSet:
-    """The non-negative bigints of one column as blocks of a bitmap, each with the number of members before it."""
+    """The non-negative bigints of one column as blocks of a bitmap, each with the number of members before it.
 
-    def __init__(self, members: DataFrame, column: str) -> None:
+    A set ``without_gaps`` also keeps the empty blocks below its greatest member, so it can count for any id.
+    """
+
+    def __init__(self, members: DataFrame, column: str, without_gaps: bool = False) -> None:
         block, word, bit = _address(column)
         words = members.groupBy(block.alias("_block"), word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        self._size = None
+        if without_gaps:
+            last_block, self._size = words.agg(F.max("_block"), F.zeroifnull(F.sum(F.bit_count("bits")))).first()
+            empty = members.sparkSession.range(last_block or 0).selectExpr("id AS _block", "0 AS word", "0L AS bits")
+            words = words.unionByName(empty)
         placed = (F.bit_or(F.when(F.col("word") == n, F.col("bits")).otherwise(0)) for n in range(2**_BLOCK_BITS))
         blocks = words.groupBy("_block").agg(F.array(*placed).alias("words"), F.sum(F.bit_count("bits")).alias("size"))
         counted = running_totals(materialize(blocks), [], ["_block"], ["size"])
@@ -35,17 +43,18 @@ class IdSet:
         self._is_small = may_broadcast(table_bytes(self._blocks))
 
     def locate(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add whether the id in ``column`` ``IS_MEMBER``, and its number of ``SMALLER_MEMBERS`` if it is one.
+        """Add whether the id in ``column`` ``IS_MEMBER``, and its number of ``SMALLER_MEMBERS``, null in a gap.
 
         A broadcast holds the blocks of about 100 million ids. Beyond that the rows are shuffled once, and stored.
         """
         block, word, bit = _address(column)
         blocks = F.broadcast(self._blocks) if self._is_small else self._blocks
         bits = F.zeroifnull(F.get("_words", word))
+        smaller = F.get("_before", word) + F.bit_count(bits.bitwiseAND(_lower_bits(column)))
         located = rows.join(blocks, block == F.col("_block"), "left").select(
             *rows.columns,
             (bits.bitwiseAND(bit) != 0).alias(IS_MEMBER),
-            (F.get("_before", word) + F.bit_count(bits.bitwiseAND(_lower_bits(column)))).alias(SMALLER_MEMBERS),
+            F.coalesce(smaller, F.lit(self._size)).alias(SMALLER_MEMBERS),
         )
         return located if self._is_small else materialize(located)
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staywatch.errors import LayoutError
-from staywatch.functions.csv_text import DIALECT, MISSING_MARKS, WIDENING_TYPES, split_fields, type_width
+from staywatch.functions.csv_text import (
+    DIALECT,
+    MISSING_MARKS,
+    WIDENING_TYPES,
+    is_well_formed,
+    split_fields,
+    type_width,
+)
 from staywatch.layout import SUBSCRIBER, RecordLayout
 from staywatch.operators.export_lines import infer_types, is_data_line, malformed_lines, staged_records
 from staywatch.operators.id_set import IS_MEMBER, IdSet
@@ -24,21 +31,27 @@ from staywatch.sources.scratch import materialize, pin_scan
 # A quoted value that seems to run over more lines than this is taken for a stray quote, and stops the job.
 LONGEST_RECORD_LINES = 100_000
 
+FIELD_COUNT = "_field_count"
+
 _SPLIT = ("file_path", "file_block_start")
 
 
 class Export(NamedTuple):
-    """The lines of CSV files, the record that they hold, and their ``header``, which may name the key as well."""
+    """The lines of CSV files, the record that they hold, and their ``header``, which may name the key as well.
+
+    ``irregular``, if known, is a part of ``lines`` that leaves out only well-formed records of a single line.
+    """
 
     lines: DataFrame
     layout: RecordLayout = SUBSCRIBER
     header: Sequence[str] = ()
+    irregular: DataFrame | None = None
 
     def records(self, missing_marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
         return staged_records(self.lines, self.layout, header=self.header, missing_marks=missing_marks)
 
     def malformed(self) -> DataFrame:
-        return malformed_lines(self.lines, self.layout, self.header)
+        return malformed_lines(self.lines if self.irregular is None else self.irregular, self.layout, self.header)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -61,10 +74,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     if not multi_line:
         reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST")
         return reader.csv(str(path), schema=schema, inferSchema=schema is None)
-    lines = read_export_lines(spark, path, multi_line=True)
-    names = header_names(lines)
-    require_sound(malformed_lines(lines, header=names), path)
-    split = lines.where(is_data_line()).select(split_fields(F.col("line_text"), names).alias("fields"))
+    export = open_export(spark, path, multi_line=True)
+    names = export.header
+    require_sound(export.malformed(), path)
+    split = export.lines.where(is_data_line()).select(split_fields(F.col("line_text"), names).alias("fields"))
     fields = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in names}
     kinds = {field.name: field.dataType for field in schema} if schema else _narrowest_types(split, fields)
     return split.select(*(fields[name].cast(kind).alias(name) for name, kind in kinds.items()))
@@ -85,21 +98,60 @@ def require_sound(malformed: DataFrame, path: str) -> None:
         raise LayoutError(f"line {line.line_no} of {line.file_name} is malformed ({line.reason}); stage {path} first")
 
 
-def read_export_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_export_lines(
+    spark: SparkSession, path: str, multi_line: bool = False, with_field_count: bool = False
+) -> DataFrame:
     """Read a file or a folder of files as line_id, file_name, line_no and line_text.
 
     With ``multi_line``, a record whose quoted values hold line breaks becomes one row, numbered as its
     first line. That trusts every quote, so it is for sound files; otherwise each line stands alone.
     Sound files are read in place, so they must stay as they are while the result is used.
+    ``with_field_count`` keeps the column that :func:`join_quoted_lines` adds to their lines.
     """
     if not multi_line:
         return number_lines(with_origin(spark.read.text(str(path))))
     records = join_quoted_lines(number_lines(with_origin(spark.read.text(str(path), lineSep="\n")), in_place=True))
-    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    return records if with_field_count else records.drop(FIELD_COUNT)
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that has line breaks inside quotes. Only those lines are shuffled.
+    """Join the lines of each record that has line breaks inside quotes, and drop a record's closing carriage return.
+
+    Most lines are regular: well-formed data lines with as many fields as a header line. They stay where
+    they are and get that ``FIELD_COUNT``. One pass stores all the others, and only those are shuffled.
+    Their count is null, so Spark answers a filter for them without reading ``lines`` again.
+    """
+    field_count = _header_field_count(lines)
+    text = _record_text(F.col("line_text"))
+    is_regular = (F.col("line_no") != 1) & (text != "") & is_well_formed(text, field_count)
+    regular, irregular = lines.where(is_regular), materialize(lines.where(~is_regular))
+    members = _quoted_spans(irregular)
+    if not members.isEmpty():
+        # A line inside a quoted value can look like a record. Only such lines cost one more pass.
+        lookalikes = members.join(irregular, "line_id", "left_anti")
+        if not lookalikes.isEmpty():
+            marked = IdSet(lookalikes, "line_id").locate(regular, "line_id")
+            regular = marked.where(~F.col(IS_MEMBER)).select(*lines.columns)
+            irregular = irregular.unionByName(marked.where(F.col(IS_MEMBER)).select(*lines.columns))
+        in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+        parts = irregular.join(members, "line_id", "left").groupBy(F.coalesce("first_id", "line_id"), "file_name")
+        irregular = materialize(parts.agg(F.min("line_no"), F.array_join(in_order, "\n")).toDF(*lines.columns))
+    counted = regular.withColumn(FIELD_COUNT, F.lit(field_count))
+    return counted.unionByName(irregular, allowMissingColumns=True).withColumn("line_text", text)
+
+
+def _header_field_count(lines: DataFrame) -> int:
+    header = lines.where(F.col("line_no") == 1).first()
+    return re.sub(r'"[^"]*"', "", header.line_text if header else "").count(",") + 1
+
+
+def _record_text(line: Column) -> Column:
+    """The line as valid UTF-8 and without a closing carriage return. Most lines are that already."""
+    return F.when(line.endswith("\r") | ~F.is_valid_utf8(line), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """Every line_id in a record that spans lines, with that record's first_id.
 
     A line with an odd number of quotes either opens such a record or closes it, and in a file they
     take turns. So it is enough to put these few lines in order. A last one without a partner stays alone.
@@ -107,20 +159,13 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     odd = lines.where(quotes % 2 == 1).select("line_id", (F.col("line_id") - F.col("line_no")).alias("file_id"))
-    turns = running_totals(materialize(odd.withColumn("turn", F.lit(1))), ["file_id"], ["line_id"], ["turn"])
+    turns = running_totals(odd.withColumn("turn", F.lit(1)), ["file_id"], ["line_id"], ["turn"])
     spans = turns.groupBy("file_id", F.ceil(F.col("running_turn") / 2)).agg(
         F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id")
     )
     too_long = F.raise_error(f"a quoted value runs over {LONGEST_RECORD_LINES} lines; read the files line by line")
     line_ids = F.when(F.col("last_id") - F.col("first_id") < LONGEST_RECORD_LINES, F.sequence("first_id", "last_id"))
-    members = materialize(spans.select("first_id", F.explode(line_ids.otherwise(too_long)).alias("line_id")))
-    if members.isEmpty():
-        return lines
-    marked = IdSet(members, "line_id").locate(lines, "line_id")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    parts = marked.where(F.col(IS_MEMBER)).join(members, "line_id").groupBy("first_id", "file_name")
-    joined = materialize(parts.agg(F.min("line_no"), F.array_join(in_order, "\n")).toDF(*lines.columns))
-    return marked.where(~F.col(IS_MEMBER)).select(*lines.columns).unionByName(joined)
+    return materialize(spans.select("first_id", F.explode(line_ids.otherwise(too_long)).alias("line_id")))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -190,6 +235,17 @@ def infer_layout(lines: DataFrame, known: RecordLayout = SUBSCRIBER, **roles: st
     return RecordLayout.of_columns(columns, **roles)
 
 
+def open_export(spark: SparkSession, path: str, multi_line: bool = False) -> Export:
+    """Read the lines of an export and the header on which its files agree, whichever columns that names."""
+    lines = read_export_lines(spark, path, multi_line, with_field_count=True)
+    if not multi_line:
+        return Export(lines, header=header_names(lines))
+    header = header_names(lines.where(F.isnull(FIELD_COUNT)))
+    # A header that spans lines has more fields than were counted. No line can be taken as well formed then.
+    irregular = lines.where(~F.col(FIELD_COUNT).eqNullSafe(len(header)))
+    return Export(lines.drop(FIELD_COUNT), header=header, irregular=irregular.drop(FIELD_COUNT))
+
+
 def read_export(
     spark: SparkSession,
     path: str,
@@ -199,11 +255,10 @@ def read_export(
     **roles: str,
 ) -> Export:
     """Read an export, with or without the key column. Unless its ``layout`` is given, it is inferred."""
-    lines = read_export_lines(spark, path, multi_line)
-    layout = layout or infer_layout(lines, known, **roles)
-    header = header_names(lines)
-    _require_columns([name for name in header if name != layout.key], layout)
-    return Export(lines, layout, header)
+    export = open_export(spark, path, multi_line)
+    layout = layout or infer_layout(export.lines, known, **roles)
+    _require_columns([name for name in export.header if name != layout.key], layout)
+    return export._replace(layout=layout)
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:

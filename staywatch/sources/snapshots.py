@@ -13,7 +13,7 @@ from staywatch.functions.csv_text import MISSING_MARKS
 from staywatch.layout import SUBSCRIBER, RecordLayout
 from staywatch.operators.export_lines import is_data_line
 from staywatch.operators.id_set import SMALLER_MEMBERS, IdSet
-from staywatch.sources.csv_files import Export, header_names, holds_csv, read_export, read_export_lines, require_sound
+from staywatch.sources.csv_files import Export, holds_csv, open_export, read_export, require_sound
 from staywatch.sources.scratch import materialize
 
 ONLY_EMPTY_FIELDS = ("",)
@@ -51,18 +51,24 @@ def read_records(spark: SparkSession, source: str, layout: RecordLayout) -> Data
     """Read records that are to be scored. Unlike a snapshot's, they need not have the label."""
     if not holds_csv(spark, source):
         return spark.read.parquet(str(source))
-    lines = read_export_lines(spark, source, multi_line=True)
-    header = header_names(lines)
-    if absent := [name for name in layout.columns if name not in (*header, layout.label)]:
+    export = open_export(spark, source, multi_line=True)._replace(layout=layout)
+    if absent := [name for name in layout.columns if name not in (*export.header, layout.label)]:
         raise LayoutError(f"{source} has no column named {', '.join(absent)}")
-    return _keyed_records(Export(lines, layout, header), source, MISSING_MARKS)
+    return _keyed_records(export, source, MISSING_MARKS)
 
 
 def _keyed_records(export: Export, source: str, missing_marks: Sequence[str], single_pass: bool = False) -> DataFrame:
     require_sound(export.malformed(), source)
     if export.layout.key in export.header:
         return export.records(missing_marks)
-    located = IdSet(export.lines.where(is_data_line()), "line_id").locate(export.lines, "line_id")
-    renumbered = located.withColumn("line_id", F.col(SMALLER_MEMBERS) + 1)
+    located = IdSet(_skipped_ids(export.irregular), "line_id", without_gaps=True).locate(export.lines, "line_id")
+    renumbered = located.withColumn("line_id", F.col("line_id") - F.col(SMALLER_MEMBERS))
     records = export._replace(lines=renumbered).records(missing_marks)
     return records if single_pass else materialize(records)
+
+
+def _skipped_ids(lines: DataFrame) -> DataFrame:
+    """Every line_id at which no record starts: headers, empty lines and the further lines of a joined record."""
+    first = F.col("line_id") + is_data_line().cast("int")
+    last = F.col("line_id") + F.regexp_count("line_text", F.lit("\n"))
+    return lines.select(F.explode(F.when(first <= last, F.sequence(first, last))).alias("line_id"))

@@ -139,6 +139,31 @@ def test_records_that_span_lines_and_splits_are_numbered_through_the_files(spark
     assert_same_rows(read_snapshot(spark, tmp_path).records, expected)
 
 
+def test_copies_and_all_null_records_are_numbered_but_empty_lines_are_not(spark, tmp_path):
+    spanning = LINE.replace("T1", '"a\n\nb"')
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, "", spanning, "\r", "," * 11, spanning, *[LINE] * 2500, "", ""]))
+    (tmp_path / "b.csv").touch()
+    (tmp_path / "c.csv").write_text("\n".join([HEADER, *[LINE] * 2500]))
+    odd = [record(1, tariff="a\n\nb"), record(2, **dict.fromkeys(SUBSCRIBER.columns)), record(3, tariff="a\n\nb")]
+    assert_same_rows(read_snapshot(spark, tmp_path).records, table(spark, [*odd, *map(record, range(4, 5004))]))
+
+
+def test_lines_are_checked_against_the_whole_of_a_header_that_spans_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,"b\nc",d\n1,2,3\n')
+    assert read_csv(spark, tmp_path / "a.csv", multi_line=True).collect() == [(1, 2, 3)]
+    (tmp_path / "b.csv").write_text('a,"b\nc",d\n1,2,3\n4,5\n')
+    with pytest.raises(LayoutError, match="line 4 of b.csv is malformed"):
+        read_csv(spark, tmp_path / "b.csv", multi_line=True)
+
+
+def test_bytes_that_are_not_utf8_are_replaced_in_records_and_in_malformed_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, LINE.replace("T1", "caf\xe9"), "cut,\xe9"]), "latin-1")
+    read = read_export(spark, tmp_path, SUBSCRIBER, multi_line=True)
+    assert read.records().toArrow().to_pylist() == [record(2, tariff="caf\ufffd")]
+    line = {"line_id": 3, "file_name": "a.csv", "line_no": 3, "line_text": "cut,\ufffd"}
+    assert read.malformed().toArrow().to_pylist() == [line | {"reason": "wrong_field_count"}]
+
+
 def test_an_export_is_staged_again_with_its_keys_and_line_breaks(spark, tmp_path):
     rows = table(spark, [record(-7 * number, tariff=note, churn=note) for number, note in enumerate(NOTES)])
     write_csv(rows, tmp_path / "files")

@@ -15,13 +15,18 @@ from staywatch.sources.scratch import scratch_path, scratch_scope
 from staywatch.sources.snapshots import read_snapshot
 from tests.builders import column, record, table
 from tests.comparison import assert_same_rows
-from tests.test_csv import NOTES, write_notes
+from tests.test_csv import HEADER, LINE, NOTES, write_notes
 
 
 def folder_bytes(folder):
     return sum(path.stat().st_size for path in folder.rglob("part-*"))
 
 
+def bytes_read(spark):
+    """All that the local session has read from files so far."""
+    return sum(counted.getBytesRead() for counted in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def test_files_are_disturbed_with_one_copy_of_their_records_and_one_of_their_values(spark, tmp_path):
     rows = table(spark, [record(n, tariff=random.Random(n).randbytes(2500).hex()) for n in range(1, 300)])
     write_csv(rows.drop("row_id"), tmp_path / "source")
@@ -44,6 +49,23 @@ def test_records_are_joined_and_numbered_in_place_even_if_split_settings_change(
     assert_same_rows(records, table(spark, [record(n, tariff=NOTES[n % 5]) for n in range(1, 1500)]))
 
 
+def test_files_are_read_once_each_to_count_to_check_and_to_parse(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[LINE] * 20_000, "", *[LINE] * 20_000]))
+    write_notes(tmp_path / "b.csv", range(3))
+    earlier = bytes_read(spark)
+    read_snapshot(spark, tmp_path)
+    assert round((bytes_read(spark) - earlier) / (tmp_path / "a.csv").stat().st_size) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("members", [[], [1500, 1501, 1501, 6143]])
+def test_a_set_without_gaps_counts_the_members_below_any_id(spark, monkeypatch, broadcast_bytes, members):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    ids = IdSet(column(spark, members, "bigint"), "x", without_gaps=True)
+    counts = ids.locate(spark.range(9000), "id").select("id", SMALLER_MEMBERS)
+    assert sorted(counts.collect()) == [(n, sum(member < n for member in set(members))) for n in range(9000)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
 def test_ids_are_found_and_counted_across_words_and_blocks(spark, monkeypatch, many_partitions, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
