Write each CSV split from the rows of its own side

Symptom: prepare_and_split_csv read 7,339,310 rows to return 488,888.
Evidence: The training and test features and labels each scanned all 488,888 encoded rows and then dropped those of the other side.
Fix: The encoded rows are stored in one scratch folder per side, so each of the four writes opens only its side. Tasks keep a file open for each side, which avoids a sort. All five outputs hold the same rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 686 -> 568 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.98 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1682 -> 1527 s, shuffle 3.81 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 22.23 -> 12.03 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 659 -> 579 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.98 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -20,10 +20,10 @@ from staywatch.operators.lookup import union_all
 from staywatch.operators.perturbation import Perturbation, perturb
 from staywatch.operators.split import TEST, TEST_SHARE, TRAIN
 from staywatch.operators.split_table import SplitTable, encode_and_split
-from staywatch.session import together
+from staywatch.session import setting, together
 from staywatch.sources.csv_files import read_csv, write_csv
 from staywatch.sources.outputs import ensure_apart, replace_table
-from staywatch.sources.scratch import materialize
+from staywatch.sources.scratch import scratch_path
 from staywatch.sources.snapshots import ONLY_EMPTY_FIELDS, read_snapshot
 
 
@@ -96,7 +96,7 @@ def write_perturbed(
 
 
 def _replace_csv_splits(table: SplitTable, target: str) -> DataFrame:
-    table = replace(table, rows=materialize(table.rows))
+    table = replace(table, rows=_store_by_side(table.rows))
     parts = {"encoded": table.rows.drop("split")}
     for side in (TRAIN, TEST):
         parts |= {f"{side}_features": table.features(side), f"{side}_labels": table.labels(side)}
@@ -109,6 +109,14 @@ def _replace_csv_splits(table: SplitTable, target: str) -> DataFrame:
     return union_all(sides).select(*table.rows.columns)
 
 
+def _store_by_side(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch folder per side, so that either side is read without the other."""
+    spark = rows.sparkSession
+    # If it may open more files than there are sides, a task writes its rows without sorting them first.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        return replace_table(rows, scratch_path(spark, "sides"), ["split"])
+
+
 def _replace_numbers(rows: DataFrame, path: str) -> DataFrame:
     """Write a table without text as CSV files, in place of earlier ones, and return what they hold."""
     write_csv(rows, path)

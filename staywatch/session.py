@@ -1,9 +1,10 @@
-"""Starting a Spark session, and overlapping independent work within one."""
+"""Starting and adjusting a Spark session, and overlapping independent work within one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -28,6 +29,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block. Other threads see it too, so it must not affect results."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:

@@ -2,15 +2,19 @@
 
 import random
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
 
+from staywatch.layout import SUBSCRIBER
 from staywatch.operators import categories, lookup
 from staywatch.operators.id_set import IS_MEMBER, SMALLER_MEMBERS, IdSet
 from staywatch.operators.perturbation import Perturbation, perturb
-from staywatch.plans.preparation import write_perturbed
-from staywatch.sources.csv_files import write_csv
+from staywatch.operators.split_table import encode_and_split
+from staywatch.plans import preparation
+from staywatch.plans.preparation import write_perturbed, write_splits
+from staywatch.sources.csv_files import read_csv, write_csv
 from staywatch.sources.scratch import scratch_path, scratch_scope
 from staywatch.sources.snapshots import read_snapshot
 from tests.builders import column, record, table
@@ -57,6 +61,37 @@ def test_files_are_read_once_each_to_count_to_check_and_to_parse(spark, tmp_path
     assert round((bytes_read(spark) - earlier) / (tmp_path / "a.csv").stat().st_size) == 3
 
 
+def test_each_csv_split_reads_only_the_rows_of_its_own_side(spark, tmp_path, monkeypatch, set_conf, capsys):
+    written = {}
+
+    def noting_write(rows, path):
+        written[Path(path).name] = rows
+        write_csv(rows, path)
+
+    monkeypatch.setattr(preparation, "write_csv", noting_write)
+    set_conf("spark.sql.maxConcurrentOutputFileWriters", "1")
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[LINE] * 50]))
+    write_splits(spark, tmp_path / "a.csv", tmp_path / "splits", as_csv=True)
+    for side, part in product(["train", "test"], ["features", "labels"]):
+        written[f"{side}_{part}"].explain()
+        assert re.search(rf"PartitionFilters: \[[^]]*split#\d+ = {side}", capsys.readouterr().out)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "1"
+
+
+def test_csv_splits_keep_copies_and_nulls_and_are_replaced_even_by_no_rows(spark, tmp_path):
+    records = [record(1), record(2), record(3, **dict.fromkeys(SUBSCRIBER.columns)), record(4, tariff="None")]
+    for count, test_share in [(4, 0.5), (3, 0), (0, 0.5)]:
+        rows = table(spark, records[:count])
+        write_csv(rows.coalesce(1).drop("row_id"), tmp_path / "source")
+        written = write_splits(spark, tmp_path / "source", tmp_path / "splits", test_share=test_share, as_csv=True)
+        expected = encode_and_split(rows, test_share=test_share).rows
+        assert written.rows.dtypes == expected.dtypes
+        assert_same_rows(written.rows, expected)
+        encoded = expected.drop("split")
+        assert_same_rows(read_csv(spark, tmp_path / "splits" / "encoded", encoded.schema), encoded)
+        assert read_csv(spark, tmp_path / "splits" / "test_labels").columns == ["row_id", "churn"]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("members", [[], [1500, 1501, 1501, 6143]])
 def test_a_set_without_gaps_counts_the_members_below_any_id(spark, monkeypatch, broadcast_bytes, members):
