@@ -52,6 +52,20 @@ def test_exact_auc_shuffles_the_rows_once_and_by_range(small_tables, plan_of):
     assert shuffles(below_first_aggregate) == ["rangepartitioning"] and "Window" not in below_first_aggregate
 
 
+def test_exact_auc_copies_churners_only_after_the_shuffle_and_sorts_them_once(small_tables, plan_of):
+    plan = plan_of(roc_auc(small_tables.panel().score_usable(small_tables.snapshot("candidate")), ["model_version"]))
+    later_stages, scanning_stage = plan.split("Exchange rangepartitioning")
+    assert "_tie_order" not in scanning_stage
+    assert later_stages.rsplit("Exchange", 1)[1].count("Sort [") == 1
+
+
+@pytest.mark.parametrize(("partitions", "ranges"), [(8, 16), (150, 200), (500, 1000)])
+def test_the_ranges_of_exact_auc_follow_the_shuffle_partitions(spark, plan_of, set_conf, partitions, ranges):
+    set_conf("spark.sql.shuffle.partitions", str(partitions))
+    plan = plan_of(roc_auc(spark.range(100).selectExpr("double(id) AS margin", "id % 3 = 0 AS churned")))
+    assert re.search(rf"rangepartitioning\(.*, {ranges}\)", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [
